@@ -1,13 +1,12 @@
 """Training data as blocks of arrays, and sums over all of them.
 
-An iterative fit reads its rows many times. They are packed once into a stored table with one binary
-value per block, so that a pass costs little beyond the arithmetic. A pass holds no state on the
+An iterative fit reads its rows many times. They are packed once into a stored table with one row
+per block, so that a pass costs little beyond the arithmetic. A pass holds no state on the
 executors, so a lost task simply reads its blocks again.
 """
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -20,8 +19,9 @@ from wattmend.sources.tables import write_table
 
 Arrays = Sequence[np.ndarray]
 
-_SCHEMA = "block binary"
-_MIN_TASK_ROWS = 12_000
+_SCHEMA = "block array<struct<dtype: string, shape: array<int>, data: binary>>"
+_ARROW_TYPE = pa.list_(pa.struct({"dtype": pa.string(), "shape": pa.list_(pa.int32()), "data": pa.binary()}))
+_MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 4_000_000
 _FAN_IN = 32
 
@@ -41,33 +41,28 @@ def to_lists(values: np.ndarray) -> pa.Array:
 
 def _encode(blocks: Iterable[Arrays]) -> Iterator[pa.RecordBatch]:
     for arrays in blocks:
-        buffer = io.BytesIO()
-        for array in arrays:
-            np.save(buffer, array, allow_pickle=False)
-        yield pa.record_batch([pa.array([buffer.getvalue()], pa.binary())], names=["block"])
+        parts = [{"dtype": array.dtype.str, "shape": array.shape, "data": array.tobytes()} for array in arrays]
+        yield pa.record_batch([pa.array([parts], _ARROW_TYPE)], names=["block"])
 
 
-def _decode(value: bytes) -> Arrays:
-    buffer, arrays = io.BytesIO(value), []
-    while buffer.tell() < len(value):
-        arrays.append(np.load(buffer))
-    return arrays
-
-
-def _decode_all(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
-    return (_decode(value.as_py()) for batch in batches for value in batch["block"])
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
+    for batch in batches:
+        for block in batch["block"]:
+            yield [np.frombuffer(part["data"], part["dtype"]).reshape(part["shape"]) for part in block.as_py()]
 
 
 def add_up(terms: Iterable[Arrays]) -> Arrays:
     """Sum lists of arrays element by element. Empty lists are skipped."""
     total: Arrays = []
     for arrays in filter(len, terms):
-        total = [left + right for left, right in zip(total, arrays, strict=True)] if total else arrays
+        total = total or [np.zeros_like(array) for array in arrays]
+        for so_far, array in zip(total, arrays, strict=True):
+            so_far += array
     return total
 
 
 def _per_task(table: DataFrame, function: Callable[[Iterator[Arrays]], Iterable[Arrays]]) -> DataFrame:
-    return table.mapInArrow(lambda batches: _encode(function(_decode_all(batches))), _SCHEMA)
+    return table.mapInArrow(lambda batches: _encode(function(_decode(batches))), _SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -100,4 +95,4 @@ class Blocks:
         while count > _FAN_IN:
             count = math.ceil(count / _FAN_IN)
             partials = _per_task(partials.repartition(count), lambda terms: [add_up(terms)])
-        return add_up(_decode_all(partials.toArrow().to_batches()))
+        return add_up(_decode(partials.toArrow().to_batches()))

@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,15 @@ from pyspark.sql import functions as F
 
 from wattmend.errors import TooLittleHistory
 from wattmend.models.blocks import Arrays, Blocks, add_up, to_matrix
-from wattmend.models.forest import NO_SPLIT, Forest, descend, to_bins
+from wattmend.models.forest import BINS, NO_SPLIT, BinnedRows, Forest, to_bins
 from wattmend.sources.scratch import temporary_folder
 
-_BINS = 64
 # Counts as this many extra rows with no residual in each leaf, which damps leaves with few rows.
 _LEAF_PRIOR = 1.0
 # Finished trees are re-applied in each pass until this many are due; then the residuals are rewritten.
-_TREES_PER_REWRITE = 70
+_TREES_PER_REWRITE = 100
+# Blocks are worked on this many at a time, which is about what fits in a core's cache.
+_BLOCKS_AT_ONCE = 3
 # Values are first counted by their leading 16 bits as a float, which keeps about two digits.
 _COARSE_BITS = 16
 
@@ -64,7 +67,9 @@ def fit_forest(
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for batch in batches:
-            yield to_matrix(batch, features), batch[label].to_numpy(), batch["hash"].to_numpy().astype(np.uint32)
+            # Neighbouring readings share their bins, and counting is slow when each add waits for the last.
+            mixed = batch.sort_by("hash")
+            yield to_matrix(mixed, features), mixed[label].to_numpy(), mixed["hash"].to_numpy().astype(np.uint32)
 
     with temporary_folder(frame.sparkSession, "boosting") as folder:
         columns = frame.select(*features, label, F.xxhash64(*key).alias("hash"))
@@ -76,7 +81,8 @@ def fit_forest(
         applied = 0
         for finished, levels in _passes(settings):
             if finished - applied >= _TREES_PER_REWRITE:
-                blocks = blocks.rewrite(_Pass(forest, settings, range(applied, finished), {}).catch_up, f"{folder}/{finished}")
+                catch_up = partial(_subtract_trees, forest, range(applied, finished))
+                blocks = blocks.rewrite(catch_up, f"{folder}/after-{finished}")
                 applied = finished
             step = _Pass(forest, settings, range(applied, finished), levels)
             step.extend_forest(*blocks.total(step.measure))
@@ -129,20 +135,21 @@ def _bin_edges(counts: np.ndarray) -> np.ndarray:
     values = np.nan_to_num((seen.astype(np.uint32) << (32 - _COARSE_BITS)).view(np.float32)).astype(np.float64)
     order = np.argsort(values)
     values, counts = values[order], counts[seen][order]
-    if len(values) <= _BINS:
+    if len(values) <= BINS:
         return values[1:]
     error = np.cbrt(counts[:-1] * np.diff(values) ** 2)
     reach = np.cumsum(0.75 * error / error.sum() + 0.25 * counts[:-1] / counts[:-1].sum())
-    return np.unique(values[1:][np.searchsorted(reach, np.arange(1, _BINS) / _BINS)])
+    return np.unique(values[1:][np.searchsorted(reach, np.arange(1, BINS) / BINS)])
+
+
+def _subtract_trees(forest: Forest, trees: range, block: Arrays) -> Arrays:
+    bins, residual, row_hash = block
+    return bins, residual - forest.sum_of(trees, BinnedRows(bins)), row_hash
 
 
 @dataclass(frozen=True)
 class _Pass:
-    """One pass over the blocks. ``pending`` trees are finished, but not yet in the stored residuals.
-
-    Sums are complex numbers, the residual in the real part and the row count in the imaginary one, so
-    that a single scatter-add gathers both.
-    """
+    """One pass over the blocks. ``pending`` trees are finished, but not yet in the stored residuals."""
 
     forest: Forest
     settings: BoostingSettings
@@ -159,70 +166,79 @@ class _Pass:
     def finishing(self) -> list[int]:
         return [tree for tree, level in self.levels.items() if level == self.settings.depth]
 
-    def catch_up(self, block: Arrays) -> Arrays:
-        bins, residual, row_hash = block
-        return bins, residual - self.forest.sum_of(self.pending, bins), row_hash
-
     def measure(self, blocks: Iterator[Arrays]) -> Arrays:
         """One task's share of the sums that :meth:`extend_forest` needs."""
-        growing, finishing, leaves = self.growing, self.finishing, 2**self.settings.depth
-        histograms = [np.zeros((len(used), _BINS << self.levels[tree]), complex) for tree, used in growing.items()]
-        leaf_sums, cover = np.zeros((len(finishing), leaves), complex), np.zeros((len(finishing), leaves))
-        shared_rows = np.zeros((math.comb(len(finishing), 2), leaves * leaves))
-
-        for bins, residual, row_hash in map(self.catch_up, blocks):
-            counted, wide_bins = residual + 1j, bins.astype(np.intp)
-            for (tree, used), histogram in zip(growing.items(), histograms):
-                sampled = np.where(self.settings.sampled_rows(tree, row_hash), counted, 0)
-                node = descend(bins, self.forest.feature[tree], self.forest.cut[tree], self.levels[tree])
-                first_cell = node.astype(np.intp) * _BINS
-                for cells, feature in zip(histogram, used):
-                    np.add.at(cells, first_cell + wide_bins[feature], sampled)
-
-            reached, pairs = [], iter(shared_rows)
-            for slot, tree in enumerate(finishing):
-                leaf = self.forest.leaves(bins, tree).astype(np.intp)
-                weight = self.settings.sampled_rows(tree, row_hash).astype(float)
-                np.add.at(leaf_sums[slot], leaf, counted * weight)
-                cover[slot] += np.bincount(leaf, minlength=leaves)
-                for earlier_leaf in reached:
-                    np.add.at(next(pairs), leaf * leaves + earlier_leaf, weight)
-                reached.append(leaf)
-        return leaf_sums, cover, shared_rows, *(histogram.astype(np.complex64) for histogram in histograms)
-
-    def extend_forest(
-        self, leaf_sums: np.ndarray, cover: np.ndarray, shared_rows: np.ndarray, *histograms: np.ndarray
-    ) -> None:
-        """Fill in the new splits and leaves.
+        growing = self.growing
+
+        def sums() -> Iterator[Arrays]:
+            while group := list(islice(blocks, _BLOCKS_AT_ONCE)):
+                bins, residual, row_hash = (np.concatenate(parts, axis=-1) for parts in zip(*group))
+                rows = BinnedRows(bins)
+                residual -= self.forest.sum_of(self.pending, rows)
+                yield *self._leaf_sums(rows, residual, row_hash), *self._histograms(growing, bins, rows, residual, row_hash)
+
+        return add_up(sums())
+
+    def _histograms(
+        self, growing: dict[int, np.ndarray], bins: np.ndarray, rows: BinnedRows, residual: np.ndarray, row_hash: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Per growing tree, the residual and the count of its sampled rows by feature, node and bin.
+
+        Each row weighs its residual plus a unit larger than all residuals together, so that one weighted
+        count gives both: the whole units are the rows, and the remainder is their residual.
+        """
+        unit = 4 * np.abs(residual).sum() or 1.0
+        tagged, bins = residual / unit + 1, bins.astype(np.intp)
+        for tree, features in growing.items():
+            weight = tagged * self.settings.sampled_rows(tree, row_hash)
+            first_cell, cells = self.forest.nodes(rows, tree, self.levels[tree]) * BINS, BINS << self.levels[tree]
+            units = np.array([np.bincount(first_cell + bins[feature], weight, cells) for feature in features])
+            counts = np.rint(units)
+            yield np.array([(units - counts) * unit, counts], np.float32)
+
+    def _leaf_sums(self, rows: BinnedRows, residual: np.ndarray, row_hash: np.ndarray) -> Arrays:
+        """Per leaf of the finishing trees: sampled residual, sampled rows and all rows. Also their overlaps."""
+        leaves = 2**self.settings.depth
+        totals, overlaps, reached = [], [], []
+        for tree in self.finishing:
+            leaf = self.forest.nodes(rows, tree, self.settings.depth)
+            sampled = self.settings.sampled_rows(tree, row_hash).astype(float)
+            totals.append([np.bincount(leaf, weight, leaves) for weight in (residual * sampled, sampled, None)])
+            first_cell = leaf * leaves
+            overlaps += [np.bincount(first_cell + earlier, sampled, leaves**2) for earlier in reached]
+            reached.append(leaf)
+        return np.array(totals), np.array(overlaps, np.float32)
+
+    def extend_forest(self, leaf_totals: np.ndarray, overlaps: np.ndarray, *histograms: np.ndarray) -> None:
+        """Fill in the new leaves and splits.
 
         Trees that finish together were all measured on the same residuals. The rows that their leaves
         share tell how much of that each earlier one takes away from the later ones.
         """
-        forest, pairs = self.forest, iter(shared_rows)
-        for slot, tree in enumerate(self.finishing):
-            residual, rows = leaf_sums[slot].real, leaf_sums[slot].imag
+        forest, overlap = self.forest, iter(overlaps)
+        for slot, (tree, (residual, rows, cover)) in enumerate(zip(self.finishing, leaf_totals)):
             for earlier in self.finishing[:slot]:
-                residual = residual - next(pairs).reshape(len(rows), -1) @ forest.value[earlier]
+                residual = residual - next(overlap).reshape(len(rows), -1) @ forest.value[earlier]
             forest.value[tree] = self.settings.learning_rate * residual / (rows + _LEAF_PRIOR)
-            forest.cover[tree] = cover[slot]
+            forest.cover[tree] = cover
 
-        for (tree, used), histogram in zip(self.growing.items(), histograms):
+        for (tree, features), histogram in zip(self.growing.items(), histograms):
             nodes = 2 ** self.levels[tree]
-            choice, cut = _best_splits(histogram.astype(complex).reshape(len(used), nodes, _BINS).swapaxes(0, 1))
-            forest.feature[tree, nodes - 1 : 2 * nodes - 1] = used[choice]
+            choice, cut = _best_splits(histogram.reshape(2, len(features), nodes, BINS).swapaxes(1, 2))
+            forest.feature[tree, nodes - 1 : 2 * nodes - 1] = features[choice]
             forest.cut[tree, nodes - 1 : 2 * nodes - 1] = cut
 
 
 def _best_splits(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From sums by node, feature and bin: each node's feature and cut that most reduce the squared error."""
+    """From residuals and counts by node, feature and bin: each node's split that most reduces squared error."""
 
-    def explained(sums: np.ndarray) -> np.ndarray:
-        return sums.real**2 / (sums.imag + _LEAF_PRIOR)
+    def explained(residual: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return residual**2 / (rows + _LEAF_PRIOR)
 
-    left = histogram.cumsum(axis=2)
-    whole = left[:, :, -1:]
+    left = histogram.cumsum(axis=-1, dtype=np.float64)
+    whole = left[..., -1:]
     right = whole - left
-    divides = (left.imag > 0) & (right.imag > 0)
-    gain = np.where(divides, explained(left) + explained(right) - explained(whole), 0).reshape(len(left), -1)
-    feature, cut = np.divmod(gain.argmax(axis=1), _BINS)
+    divides = (left[1] > 0) & (right[1] > 0)
+    gain = np.where(divides, explained(*left) + explained(*right) - explained(*whole), 0).reshape(len(divides), -1)
+    feature, cut = np.divmod(gain.argmax(axis=1), BINS)
     return feature, np.where(gain.max(axis=1) > 0, cut, NO_SPLIT)

@@ -7,8 +7,9 @@ from typing import Any
 
 import numpy as np
 
+BINS = 64
 # The cut of a node that does not split: no bin is above it, so all rows go left.
-NO_SPLIT = 255
+NO_SPLIT = BINS - 1
 
 
 def to_bins(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
@@ -16,14 +17,24 @@ def to_bins(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.array([np.searchsorted(e, values, side="right") for e, values in zip(edges, features)], np.uint8)
 
 
-def descend(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
-    """Which node of level ``depth`` of one tree each row reaches, counted from the left."""
-    node = np.zeros(bins.shape[1], np.uint8)
-    for level in range(depth):
-        splits = slice(2**level - 1, 2 ** (level + 1) - 1)
-        is_at = node == np.arange(2**level, dtype=np.uint8)[:, None]
-        node = node + node + (is_at & (bins[feature[splits]] > cut[splits, None])).any(axis=0)
-    return node
+class BinnedRows:
+    """Rows with the outcome of every possible split as bits, which makes walking many trees cheap."""
+
+    def __init__(self, bins: np.ndarray) -> None:
+        self.count = bins.shape[1]
+        cuts = np.arange(BINS, dtype=np.uint8)[:, None]
+        self._goes_right = np.array([np.packbits(feature > cuts, axis=1) for feature in bins])
+
+    def descend(self, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
+        """Which node of level ``depth`` of one tree each row reaches, counted from the left."""
+        node = np.zeros(self.count, np.uint8)
+        members = np.full((1, self._goes_right.shape[2]), 0xFF, np.uint8)
+        for level in range(depth):
+            splits = slice(2**level - 1, 2 ** (level + 1) - 1)
+            right = members & self._goes_right[feature[splits], cut[splits]]
+            node += node + np.unpackbits(np.bitwise_or.reduce(right), count=self.count)
+            members = np.concatenate([members ^ right, right], axis=1).reshape(2 ** (level + 1), -1)
+        return node.astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -50,15 +61,18 @@ class Forest:
         """The mean output over the training rows, which is the output with no feature known."""
         return self.offset + float(np.average(self.value, axis=1, weights=self.cover).sum())
 
-    def leaves(self, bins: np.ndarray, tree: int) -> np.ndarray:
-        return descend(bins, self.feature[tree], self.cut[tree], self.depth)
+    def nodes(self, rows: BinnedRows, tree: int, level: int) -> np.ndarray:
+        return rows.descend(self.feature[tree], self.cut[tree], level)
 
-    def sum_of(self, trees: range, bins: np.ndarray) -> np.ndarray:
+    def sum_of(self, trees: range, rows: BinnedRows) -> np.ndarray:
         """What some of the trees add for each row."""
-        return sum((self.value[tree].take(self.leaves(bins, tree)) for tree in trees), np.zeros(bins.shape[1]))
+        total = np.zeros(rows.count)
+        for tree in trees:
+            total += self.value[tree].take(self.nodes(rows, tree, self.depth))
+        return total
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        return self.offset + self.sum_of(range(len(self.value)), to_bins(features, self.edges))
+        return self.offset + self.sum_of(range(len(self.value)), BinnedRows(to_bins(features, self.edges)))
 
     def shapley_values(self, features: np.ndarray) -> np.ndarray:
         """Exact contributions, where an absent feature follows both branches by their training rows.

@@ -1,11 +1,12 @@
 """The costly tier's default: linear quantile autoregression (Koenker and Bassett 1978).
 
-MLlib has no quantile loss, so the fit is a damped Newton method. Each iteration is one Spark pass that
-sums the loss, its gradient and its curvature over all samples, for all seven levels at once.
+MLlib has no quantile loss, so the fit is reweighted least squares (Hunter and Lange 2000). Each iteration
+is one Spark pass that sums small matrices over all samples, for all seven levels at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,13 +23,18 @@ _MAX_DEVIATION = 4.0
 _CLOCK_LAGS = (1, 2, 23, 24, 25, 48)
 # Residuals under this size, in scaled units, are on the rounded tip of the pinball loss.
 _SMOOTHING = 1e-3
+_FIRST_SMOOTHING = 0.5
+# Any step short of twice the way to the bound's minimum lowers the loss, and long ones get there sooner.
+_STRIDE = 1.8
+# Finely spaced near 0, and reaching past any plausible scaled residual.
+_RESIDUAL_EDGES = np.sinh(np.linspace(-12, 12, 2001)) * _SMOOTHING
 
 
 @dataclass(frozen=True)
 class QuantileForecaster:
     """``ridge`` weighs the squared coefficients against the summed loss, so it matters only on little data."""
 
-    iterations: int = 9
+    iterations: int = 8
     ridge: float = 1.0
     name = "quantile"
 
@@ -36,25 +42,20 @@ class QuantileForecaster:
         return fit_sequence_model(readings, self._train)
 
     def _train(self, blocks: Blocks) -> LinearQuantiles:
-        """A level whose step made its loss worse tries a shorter step from its best coefficients so far."""
-        best = step = None
-        lowest, bandwidth = np.full(len(LEVELS), np.inf), 0.5
+        coefficients = None
         for _ in range(self.iterations):
-            trial = None if best is None else best + step
-            measure = partial(_loss_terms, coefficients=trial, bandwidth=bandwidth)
-            samples, loss, descent, curvature = blocks.total(lambda task: add_up(map(measure, task)))
-            if trial is None:
-                trial, best, step = (np.zeros_like(descent) for _ in range(3))
-
-            penalty = np.r_[0.0, np.full(trial.shape[1] - 1, self.ridge)]
-            loss = loss + trial**2 @ penalty / 2
-            damping = np.eye(len(penalty)) * (penalty + 1e-4 * curvature + 1e-9)
-            newton = np.linalg.solve(curvature + damping, (descent - penalty * trial)[..., None])[..., 0]
-            improved = loss < lowest
-            best[improved], lowest[improved] = trial[improved], loss[improved]
-            step = np.where(improved[:, None], newton, step / 3)
-            bandwidth = max(float(lowest.max() / samples), _SMOOTHING)
-        return LinearQuantiles(best)
+            descent, curvature = blocks.total(partial(_loss_bound, coefficients=coefficients))
+            penalty = np.r_[0.0, np.full(descent.shape[1] - 1, self.ridge)]
+            start, stride = (0.0, 1.0) if coefficients is None else (coefficients, _STRIDE)
+            # Several inputs are collinear, and their products were taken in single precision.
+            damped = curvature + np.eye(len(penalty)) * (penalty + 1e-4 * curvature + 1e-9)
+            coefficients = start + stride * np.linalg.solve(damped, (descent - penalty * start)[..., None])[..., 0]
+
+        # The outer levels converge slowly. Setting each constant to the quantile of its residuals calibrates them.
+        [counts] = blocks.total(partial(_residual_counts, coefficients=coefficients))
+        shares = counts.cumsum(axis=1)[:, :-1] / counts.sum(axis=1, keepdims=True)
+        coefficients[:, 0] += [np.interp(level, share, _RESIDUAL_EDGES) for level, share in zip(LEVELS, shares)]
+        return LinearQuantiles(coefficients)
 
 
 @dataclass(frozen=True)
@@ -99,21 +100,33 @@ def _regressors(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(columns), window_mean
 
 
-def _loss_terms(block: Arrays, coefficients: np.ndarray | None, bandwidth: float) -> Arrays:
-    """A block's sample count, and per level its pinball loss, direction of descent and curvature.
-
-    The loss itself is piecewise linear. Its curvature in expectation is the density of residuals at 0,
-    which a kernel of the given ``bandwidth`` estimates.
-    """
+def _residuals(block: Arrays, coefficients: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """A block's inputs, and its residuals with one row per level. No coefficients means all zeros."""
     windows = block_windows(block)
     inputs, window_mean = _regressors(windows)
-    fitted = np.zeros(len(LEVELS)) if coefficients is None else inputs @ coefficients.T.astype(np.float32)
-    residual = (windows.now("scaled_demand") - window_mean)[:, None] - fitted
-
-    size = np.sqrt(residual**2 + _SMOOTHING**2)
-    loss = (size / 2 + (LEVELS - 0.5) * residual).sum(axis=0)
-    descent = (residual / size / 2 + LEVELS - 0.5).T.astype(np.float32) @ inputs
-    density = bandwidth**2 / (2 * (residual**2 + bandwidth**2) ** 1.5)
-    weighted = (inputs * root[:, None] for root in np.sqrt(density.T).astype(np.float32))
-    curvature = np.array([rows.T @ rows for rows in weighted], np.float64)
-    return np.array(len(inputs)), loss, descent.astype(np.float64), curvature
+    fitted = np.zeros((len(LEVELS), 1)) if coefficients is None else coefficients.astype(np.float32) @ inputs.T
+    return inputs, windows.now("scaled_demand") - window_mean - fitted
+
+
+def _loss_bound(blocks: Iterator[Arrays], coefficients: np.ndarray | None) -> Arrays:
+    """Per level, the descent and curvature of a quadratic that touches the pinball loss from above."""
+    smoothing = _FIRST_SMOOTHING if coefficients is None else _SMOOTHING
+
+    def terms(block: Arrays) -> Arrays:
+        inputs, residuals = _residuals(block, coefficients)
+        weights = 0.5 / np.hypot(residuals, smoothing)
+        descent = (residuals * weights + LEVELS[:, None] - 0.5).astype(np.float32) @ inputs
+        weighted = (inputs * root[:, None] for root in np.sqrt(weights).astype(np.float32))
+        return descent.astype(np.float64), np.array([rows.T @ rows for rows in weighted], np.float64)
+
+    return add_up(map(terms, blocks))
+
+
+def _residual_counts(blocks: Iterator[Arrays], coefficients: np.ndarray) -> Arrays:
+    """Per level, how many residuals fall between each pair of ``_RESIDUAL_EDGES``."""
+
+    def counts(block: Arrays) -> Arrays:
+        cells = np.searchsorted(_RESIDUAL_EDGES, _residuals(block, coefficients)[1])
+        return [np.array([np.bincount(row, minlength=len(_RESIDUAL_EDGES) + 1) for row in cells])]
+
+    return add_up(map(counts, blocks))
