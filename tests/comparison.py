@@ -30,3 +30,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     assert_same_table(result.toArrow(), duckdb_table(sql, data_dir))
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
