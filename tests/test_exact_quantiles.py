@@ -36,4 +36,4 @@ def test_narrowing_keeps_quantiles_exact(values, level, size_bound):
 
 
 def test_an_empty_frame_has_no_quantile(values):
-    assert exact_quantile(values.limit(0), "value", 0.5, rows=1_000) is None
+    assert exact_quantile(values.limit(0), "value", 0.5) is None

@@ -5,7 +5,7 @@ from wattmend.errors import InvalidInput
 from wattmend.operators.features import FeatureEncoder, fleet_temperature, impute_covariates
 from wattmend.operators.future import covariate_profiles, future_covariates, future_grid, last_times
 from wattmend.operators.holdout import split_by_time
-from wattmend.operators.sequences import encoder_samples
+from wattmend.operators.sequences import encoder_steps, expand_samples
 
 
 def test_the_cutoff_follows_the_latest_reading_of_any_site(spark):
@@ -48,9 +48,9 @@ def test_horizons_out_of_range_are_refused(spark, horizon_hours):
 
 def test_a_sample_holds_every_step_of_its_window_in_order(spark):
     demands = [None if hour == 30 else float(hour) for hour in range(60)]
-    samples = encoder_samples(impute_covariates(panel(spark, hourly("a", demands, battery_soc=None)), 20.0))
-    last = samples.orderBy("timestamp").collect()[-1]
-    assert (last.target_kwh, last.target_step.time_idx, last.tariff_code) == (59.0, 59, "A")
+    steps = encoder_steps(impute_covariates(panel(spark, hourly("a", demands, battery_soc=None)), 20.0))
+    last = expand_samples(steps.stored()).orderBy("timestamp").collect()[-1]
+    assert (last.target_kwh, last.time_idx, last.tariff_code) == (59.0, 59, "A")
     assert [step.demand_kwh for step in last.steps] == demands[11:59]
     assert [(step.time_idx, step.hour, step.battery_soc) for step in last.steps] == [
         (hour, hour % 24, 0.5) for hour in range(11, 59)

@@ -104,10 +104,11 @@ def test_a_forecast_equals_one_step_predictions_on_its_own_earlier_steps(model,
     pd.testing.assert_frame_equal(stepwise[list(BAND)], forecast[list(BAND)], rtol=1e-4, atol=1e-4)
 
 
-def test_a_saved_model_predicts_exactly_as_before(models, split, tmp_path):
-    models["boosted"].save(str(tmp_path))
-    before, after = models["boosted"], BoostedModel.load(split.readings.spark, str(tmp_path))
-    pd.testing.assert_frame_equal(*(ordered(m.predict(split.readings, 3)) for m in (before, after)), check_exact=True)
+def test_a_saved_model_predicts_exactly_as_before(model, split, forecast, tmp_path):
+    model.save(str(tmp_path))
+    kind = () if isinstance(model, BoostedModel) else (type(model.network),)
+    loaded = type(model).load(split.readings.spark, str(tmp_path), *kind)
+    pd.testing.assert_frame_equal(ordered(loaded.predict(split.train, 30)), forecast, check_exact=True)
 
 
 def test_fitted_quantiles_are_ordered_and_calibrated(models, split):

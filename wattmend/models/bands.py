@@ -28,7 +28,7 @@ def margin_band(output: Column, margin_kwh: float) -> list[Column]:
     return _as_band(prediction, F.greatest(prediction - margin_kwh, zero), prediction + margin_kwh)
 
 
-def error_margin(fitted: DataFrame, *, rows: int) -> float:
+def error_margin(fitted: DataFrame) -> float:
     """The exact quantile of the distance between ``fitted_kwh`` and ``demand_kwh``; 0 without any."""
     errors = fitted.selectExpr("abs(fitted_kwh - demand_kwh) AS error_kwh")
-    return exact_quantile(errors, "error_kwh", MARGIN_LEVEL, rows=rows) or 0.0
+    return exact_quantile(errors, "error_kwh", MARGIN_LEVEL) or 0.0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmend.functions.clock import hour_of_day, reading_date
@@ -64,7 +64,7 @@ def backtest_with_margin(split: TimeSplit) -> DataFrame:
     training_mean = F.expr("avg(IF(is_held_out, NULL, demand_kwh))")
     fitted = marked.with_aggregates({"mean_kwh": training_mean}, per="hour").rows
     fitted = stage(fitted.selectExpr(*DEMAND, "is_held_out", "coalesce(mean_kwh, 0) AS fitted_kwh"), "fitted")
-    margin = error_margin(fitted.where("NOT is_held_out"), rows=marked.census.rows)
+    margin = error_margin(fitted.where("NOT is_held_out"))
     band = margin_band(F.col("fitted_kwh"), margin)
     return fitted.where("is_held_out").select(*KEY, *band, F.lit(margin).alias("margin_kwh"))
 
@@ -72,20 +72,12 @@ def backtest_with_margin(split: TimeSplit) -> DataFrame:
 def rolling_origin_backtest(readings: Panel) -> DataFrame:
     """Score the baseline on every date, each time fitted on the earlier dates only.
 
-    Running totals per site and hour of day give all these fits at once. The windows run over one row per
-    site and clock hour, so their size is bounded by the calendar and not by how often a site reports.
+    Running totals per site and hour of day give all these fits in one pass.
     """
-    dated = readings.with_columns({"test_date": reading_date(), "hour": hour_of_day()})
-    cells = dated.aggregate({"kwh": F.sum("demand_kwh"), "known": F.count("demand_kwh")}, "test_date", "hour")
-    earlier = Window.partitionBy("site_id", "hour").orderBy("test_date").rowsBetween(Window.unboundedPreceding, -1)
-    fits = cells.select(
-        "site_id",
-        "test_date",
-        "hour",
-        F.try_divide(F.sum("kwh").over(earlier), F.sum("known").over(earlier)).alias("mean_kwh"),
-        F.min("test_date").over(Window.partitionBy("site_id")).alias("first_date"),
-    ).where("test_date > first_date")
-    points = dated.rows.join(fits, ["site_id", "test_date", "hour"]).select(
-        "site_id", "test_date", "demand_kwh", *proportional_band(F.expr("coalesce(mean_kwh, 0)"))
+    started = readings.with_aggregates({"first_date": F.min(reading_date())})
+    fitted = started.with_earlier_totals({"kwh": F.col("demand_kwh"), "known": F.expr("int(demand_kwh IS NOT NULL)")})
+    points = fitted.rows.where("date > first_date").select(
+        "site_id", "date", "demand_kwh", *proportional_band(F.expr("coalesce(try_divide(kwh, known), 0)"))
     )
-    return points.groupBy("test_date").agg(F.count_distinct("site_id").alias("site_count"), *named(metrics()))
+    by_date = points.groupBy(F.col("date").alias("test_date"))
+    return by_date.agg(F.count_distinct("site_id").alias("site_count"), *named(metrics()))

@@ -27,9 +27,8 @@ from wattmend.operators.features import (
 from wattmend.operators.future import covariate_profiles, future_covariates
 from wattmend.panel import Panel
 from wattmend.schemas import DEMAND, KEY
-from wattmend.sources import files
+from wattmend.sources.artifacts import load_artifact, save_artifact
 from wattmend.sources.scratch import stage
-from wattmend.sources.tables import write_tables
 
 
 def train_trees(readings: Panel, settings: BoostingSettings) -> tuple[FeatureEncoder, Forest, DataFrame]:
@@ -67,7 +66,7 @@ class BoostedForecaster:
         encoder, forest, training = train_trees(readings, self.settings)
         fitted = stage(apply_forest(forest, training), "fitted")
         profiles = covariate_profiles(impute_covariates(readings, encoder.temperature_c))
-        return BoostedModel(forest, encoder, profiles, error_margin(fitted, rows=readings.census.rows)), fitted
+        return BoostedModel(forest, encoder, profiles, error_margin(fitted)), fitted
 
 
 @dataclass(frozen=True)
@@ -99,25 +98,16 @@ class BoostedModel:
         return fitted.select(*DEMAND, *margin_band(F.col("fitted_kwh"), self.margin_kwh), "is_new_site")
 
     def save(self, folder: str) -> None:
-        """Write the model to an artifact folder, replacing one saved there before."""
-        spark = self.profiles.sparkSession
-        # An empty description first, so that a save that is cut short cannot be loaded as a mix of two models.
-        files.write_json(spark, f"{folder}/model.json", {})
-        write_tables(folder, {"codes": self.encoder.codes.table, "profiles": self.profiles})
-        description = {
+        values = {
             "margin_kwh": self.margin_kwh,
             "temperature_c": self.encoder.temperature_c,
             "tariff_count": self.encoder.codes.tariff_count,
             "forest": self.forest.to_document(),
         }
-        files.write_json(spark, f"{folder}/model.json", description)
+        save_artifact(folder, {"codes": self.encoder.codes.table, "profiles": self.profiles}, values)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel:
-        saved = files.read_json(spark, f"{folder}/model.json")
-        if not saved:
-            raise ValueError(f"the model in {folder} was not saved completely")
-        codes = CategoryCodes(spark.read.parquet(f"{folder}/codes"), saved["tariff_count"])
-        encoder = FeatureEncoder(codes, saved["temperature_c"])
-        profiles = spark.read.parquet(f"{folder}/profiles")
-        return cls(Forest.from_document(saved["forest"]), encoder, profiles, saved["margin_kwh"])
+        saved = load_artifact(spark, folder)
+        encoder = FeatureEncoder(CategoryCodes(saved["codes"], saved["tariff_count"]), saved["temperature_c"])
+        return cls(Forest.from_document(saved["forest"]), encoder, saved["profiles"], saved["margin_kwh"])

@@ -14,7 +14,14 @@ import numpy as np
 
 from wattmend.models.blocks import Arrays, Blocks, add_up
 from wattmend.models.rollout import Windows, known_mean
-from wattmend.models.sequence import LEVELS, SequenceModel, block_windows, fit_sequence_model, target_features
+from wattmend.models.sequence import (
+    LEVELS,
+    SequenceModel,
+    Weights,
+    block_windows,
+    fit_sequence_model,
+    target_features,
+)
 from wattmend.panel import Panel
 
 # Scaled demands further than this from their window's mean count as this far, which tames spikes.
@@ -55,18 +62,18 @@ class QuantileForecaster:
         [counts] = blocks.total(partial(_residual_counts, coefficients=coefficients))
         shares = counts.cumsum(axis=1)[:, :-1] / counts.sum(axis=1, keepdims=True)
         coefficients[:, 0] += [np.interp(level, share, _RESIDUAL_EDGES) for level, share in zip(LEVELS, shares)]
-        return LinearQuantiles(coefficients)
+        return LinearQuantiles({"coefficients": coefficients})
 
 
 @dataclass(frozen=True)
 class LinearQuantiles:
     """One row of ``coefficients`` per level, each predicting a distance from the window's mean."""
 
-    coefficients: np.ndarray
+    weights: Weights
 
     def __call__(self, windows: Windows) -> np.ndarray:
         inputs, window_mean = _regressors(windows)
-        return window_mean[:, None] + inputs @ self.coefficients.T
+        return window_mean[:, None] + inputs @ self.weights["coefficients"].T
 
 
 def _regressors(windows: Windows) -> tuple[np.ndarray, np.ndarray]:

@@ -6,10 +6,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmend.errors import TooLittleHistory
@@ -29,6 +30,7 @@ from wattmend.operators.sequences import (
 from wattmend.panel import Panel
 from wattmend.schemas import COVARIATES, DEMAND, KEY, QUANTILE_PERCENTS, TELEMETRY, ddl
 from wattmend.session import in_parallel
+from wattmend.sources.artifacts import load_artifact, save_artifact
 from wattmend.sources.scratch import stage, temporary_folder
 
 _log = logging.getLogger(__name__)
@@ -42,8 +44,14 @@ _TARIFF_SLOTS = 16
 _KNOWN = ("clock_hour", "hour", "day_of_week", "month", "is_holiday", *COVARIATES, "tariff", "center_kwh", "scale_kwh")
 _CHANNELS = ("scaled_demand", *_KNOWN)
 
-# A fitted network: per sample, the scaled quantiles at LEVELS, then anything else it reports.
-Network = Callable[[Windows], np.ndarray]
+Weights = dict[str, np.ndarray]
+
+
+class Network(Protocol):
+    weights: Weights
+
+    def __call__(self, windows: Windows) -> np.ndarray:
+        """Per sample, the scaled quantiles at ``LEVELS``, followed by anything else the network reports."""
 
 
 def _with_channels(rows: DataFrame) -> DataFrame:
@@ -208,6 +216,19 @@ class SequenceModel:
             f"slice(outputs, {len(LEVELS) + 2}, size(outputs)) AS details",
         )
 
+    def save(self, folder: str) -> None:
+        """Also writes ``left_out``, the sites that this model does not serve."""
+        tables = {"scales": self.inputs.scales, "profiles": self.inputs.profiles, "left_out": self.inputs.left_out}
+        weights = {name: values.tolist() for name, values in self.network.weights.items()}
+        save_artifact(folder, tables, {"temperature_c": self.inputs.temperature_c, "weights": weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, kind: Callable[[Weights], Network]) -> SequenceModel:
+        """``kind`` is the class of the network that was saved, such as ``LinearQuantiles``."""
+        saved = load_artifact(spark, folder)
+        network = kind({name: np.array(values) for name, values in saved["weights"].items()})
+        return cls(network, SequenceInputs(saved["scales"], saved["temperature_c"], saved["profiles"]))
+
     def _score(self, sequences: DataFrame) -> DataFrame:
         network = self.network
 

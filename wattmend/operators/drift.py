@@ -50,10 +50,15 @@ def drift_history(readings: Panel, lookback: int = LOOKBACK_READINGS) -> DataFra
     Looking back from the end of any day reaches at most a day's last ``lookback`` readings. The rest of
     that day is summed into one piece, so the windows see a bounded number of rows per site and day.
     """
-    pieces = readings.mark_latest("in_reach", lookback, per="date").aggregate(
-        {"rows": F.count("*"), "known": F.count("demand_kwh"), "kwh": F.expr("coalesce(sum(demand_kwh), 0)")},
-        "date",
-        F.expr("IF(in_reach, timestamp, NULL) AS piece"),
+    marked = readings.mark_latest("in_reach", lookback, per="date")
+    return marked.per_site(lambda rows: _daily_drift(rows, lookback))
+
+
+def _daily_drift(marked: DataFrame, lookback: int) -> DataFrame:
+    pieces = marked.groupBy("site_id", "date", F.expr("IF(in_reach, timestamp, NULL) AS piece")).agg(
+        F.expr("count(*) AS rows"),
+        F.expr("count(demand_kwh) AS known"),
+        F.expr("coalesce(sum(demand_kwh), 0) AS kwh"),
     )
     in_order = Window.partitionBy("site_id").orderBy("date", F.asc_nulls_first("piece"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)

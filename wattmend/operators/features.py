@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmend.functions.clock import calendar_columns
@@ -53,7 +53,7 @@ ROLLING_MIN_DEMANDS = 6
 def fleet_temperature(readings: Panel) -> float:
     """The exact median temperature over all sites, which fills missing temperatures."""
     temperatures = readings.rows if readings.is_stored else stage(readings.rows.select("temperature_c"), "weather")
-    median = exact_quantile(temperatures, "temperature_c", 0.5, rows=readings.census.rows)
+    median = exact_quantile(temperatures, "temperature_c", 0.5)
     return FILL_VALUES["temperature_c"] if median is None else median
 
 
@@ -71,20 +71,41 @@ def category_codes(readings: Panel) -> DataFrame:
     return number_rows(categories, "column_name", "category", "code", groups=2)
 
 
+def earlier_demands(in_time_order: str, count: int) -> dict[str, Column]:
+    """``back_1`` to ``back_<count>``: the demands that many readings earlier, over a SQL window clause."""
+    return {f"back_{n}": F.expr(f"lag(demand_kwh, {n}) OVER ({in_time_order})") for n in range(1, count + 1)}
+
+
 def with_lags(readings: Panel) -> Panel:
-    """Add the four lag features, unfilled. They count readings, not clock hours, and exclude the present."""
-
-    def lags(in_time_order: WindowSpec) -> dict[str, Column]:
-        recent = in_time_order.rowsBetween(-ROLLING_READINGS, -1)
-        enough = F.count("demand_kwh").over(recent) >= ROLLING_MIN_DEMANDS
-        return {
-            "lag_1": F.lag("demand_kwh", 1).over(in_time_order),
-            "lag_24": F.lag("demand_kwh", ROLLING_READINGS).over(in_time_order),
-            "rolling_mean_24": F.when(enough, F.avg("demand_kwh").over(recent)),
-            "rolling_std_24": F.when(enough, F.stddev_samp("demand_kwh").over(recent)),
-        }
-
-    return readings.with_trailing(ROLLING_READINGS, lags)
+    """Add the four lag features, unfilled. They count readings, not clock hours, and exclude the present.
+
+    Arithmetic on plain lags is about three times as fast as a sliding frame, which Spark aggregates anew
+    for every row. Deviations are taken from a demand in the window, so a flat one gives exactly 0.
+    """
+    recent = [f"back_{n}" for n in range(1, ROLLING_READINGS + 1)]
+
+    def total(term: str) -> str:
+        return " + ".join(f"coalesce({term.format(name)}, 0)" for name in recent)
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        enough = f"known >= {ROLLING_MIN_DEMANDS}"
+        sums = rows.selectExpr("*", f"coalesce({', '.join(recent)}) AS anchor").selectExpr(
+            "*",
+            f"{total('int({0} IS NOT NULL)')} AS known",
+            f"{total('{0}')} AS kwh",
+            f"{total('{0} - anchor')} AS offsets",
+            f"{total('({0} - anchor) * ({0} - anchor)')} AS squares",
+        )
+        return sums.selectExpr(
+            *readings.regular.columns,
+            f"{recent[0]} AS lag_1",
+            f"{recent[-1]} AS lag_24",
+            f"IF({enough}, kwh / known, NULL) AS rolling_mean_24",
+            f"IF({enough}, sqrt((squares - offsets * offsets / known) / (known - 1)), NULL) AS rolling_std_24",
+        )
+
+    lagged = readings.with_trailing(ROLLING_READINGS, lambda window: earlier_demands(window, ROLLING_READINGS))
+    return lagged.transform(summarise)
 
 
 def fill_lags(lagged: Panel) -> Panel:

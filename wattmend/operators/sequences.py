@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmend.errors import InvalidInput
 from wattmend.functions.clock import calendar_columns, hours_between, instant
-from wattmend.functions.values import or_zero
+from wattmend.operators.features import earlier_demands
 from wattmend.operators.holdout import TimeSplit
 from wattmend.panel import Panel
 from wattmend.schemas import COVARIATES, KEY
@@ -17,6 +17,7 @@ MIN_HISTORY_READINGS = 30
 MIN_ENCODER_LENGTH = 24
 MAX_ENCODER_LENGTH = 48
 
+_STEP = ("demand_kwh", "time_idx", "hour", "day_of_week", "month", "is_weekend", "is_holiday", *COVARIATES)
 _CENTER_AND_SCALE = (
     "coalesce(mean, 0) AS center_kwh",
     "IF(lowest < highest AND deviation > 0, deviation, 1) AS scale_kwh",
@@ -74,36 +75,40 @@ def time_index(origin: datetime | None) -> Column:
     return F.floor(hours_between(instant(origin), F.col("timestamp"))).cast("bigint")
 
 
-def encoder_samples(imputed: Panel) -> DataFrame:
-    """One training sample per reading that has a demand and enough readings before it.
+def encoder_steps(imputed: Panel) -> Panel:
+    """All samples in compact form: each reading once, as a step and with a summary of the window before it.
 
-    ``steps`` is the window, oldest first, and ``target_step`` has what is known about the target ahead of
-    time. The remaining columns summarise the window; selecting only those does not build the arrays.
+    ``is_sample`` marks the readings that have a demand and enough readings before them. Windows overlap,
+    so this is 48 times smaller than :func:`expand_samples`, and is the form to store.
     """
-    known = ["time_idx", *calendar_columns(), "is_holiday", *COVARIATES]
-    indexed = imputed.with_columns({"time_idx": time_index(imputed.span().first), **calendar_columns()})
 
-    def window_columns(in_time_order: WindowSpec) -> dict[str, Column]:
-        window = in_time_order.rowsBetween(-MAX_ENCODER_LENGTH, -1)
-        return {
-            "steps": F.collect_list(F.struct("demand_kwh", *known)).over(window),
-            "encoder_length": F.count("*").over(window).cast("int"),
-            "window_start_ts": F.min("timestamp").over(window),
-            "known_steps": F.count("demand_kwh").over(window).cast("int"),
-            "demands": F.collect_list(or_zero("demand_kwh")).over(window),
+    def window_columns(in_time_order: str) -> dict[str, Column]:
+        over = f"OVER ({in_time_order})"
+        return earlier_demands(in_time_order, MAX_ENCODER_LENGTH) | {
+            "encoder_length": F.expr(f"least(row_number() {over} - 1, {MAX_ENCODER_LENGTH})"),
+            "window_start_ts": F.expr(f"coalesce(lag(timestamp, {MAX_ENCODER_LENGTH}) {over}, min(timestamp) {over})"),
         }
 
-    weighted = [f"coalesce(get(demands, {place}), 0) * {place + 1}" for place in range(MAX_ENCODER_LENGTH)]
-    windows = indexed.with_trailing(MAX_ENCODER_LENGTH, window_columns).rows
-    return windows.where(f"demand_kwh IS NOT NULL AND encoder_length >= {MIN_ENCODER_LENGTH}").selectExpr(
+    reach = range(1, MAX_ENCODER_LENGTH + 1)
+    indexed = imputed.with_columns({"time_idx": time_index(imputed.span().first), **calendar_columns()})
+    return indexed.with_trailing(MAX_ENCODER_LENGTH, window_columns).select(
         *KEY,
-        "time_idx",
-        "demand_kwh AS target_kwh",
+        "tariff_code",
+        *_STEP,
         "encoder_length",
         "window_start_ts",
-        "known_steps",
-        f"{' + '.join(weighted)} AS weighted_sum_kwh",
-        "tariff_code",
-        f"struct({', '.join(known)}) AS target_step",
-        "steps",
+        F.expr(" + ".join(f"int(back_{n} IS NOT NULL)" for n in reach)).alias("known_steps"),
+        F.expr(" + ".join(f"coalesce(back_{n} * (encoder_length - {n - 1}), 0)" for n in reach)).alias("weighted_sum_kwh"),
+        F.expr(f"demand_kwh IS NOT NULL AND encoder_length >= {MIN_ENCODER_LENGTH} AS is_sample"),
     )
+
+
+def expand_samples(steps: Panel) -> DataFrame:
+    """One row per sample of :func:`encoder_steps`, with its ``target_kwh`` and all its ``steps``, oldest first."""
+
+    def window_columns(in_time_order: str) -> dict[str, Column]:
+        window = f"{in_time_order} ROWS BETWEEN {MAX_ENCODER_LENGTH} PRECEDING AND 1 PRECEDING"
+        return {"steps": F.expr(f"collect_list(struct({', '.join(_STEP)})) OVER ({window})")}
+
+    samples = steps.with_trailing(MAX_ENCODER_LENGTH, window_columns).rows.where("is_sample")
+    return samples.withColumnRenamed("demand_kwh", "target_kwh").drop("is_sample")

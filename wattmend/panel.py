@@ -40,11 +40,12 @@ class Panel:
     is_stored: bool = False
 
     @classmethod
-    def of(cls, telemetry: DataFrame, columns: Iterable[str] | None = None) -> Panel:
+    def of(cls, telemetry: DataFrame, columns: Iterable[str] | None = None, *, store: bool = False) -> Panel:
         """The current readings of raw telemetry, in all its columns or the chosen ones.
 
         Rows without a site or time are left out. Of several rows for one site and time, the highest
         ``reading_id`` wins; without that column the choice is arbitrary, but the same in every run.
+        ``store`` is a cheaper way to call :meth:`stored` right away.
         """
         columns = list(columns or telemetry.columns)
         keyed = telemetry.where(HAS_KEY).select(*columns, row_version(telemetry).alias("_version"))
@@ -52,10 +53,13 @@ class Panel:
 
         by_arrival = Window.partitionBy("site_id").orderBy("timestamp", "_version")
         followed = raw.regular.withColumn("_next", F.lead("timestamp").over(by_arrival))
-        return raw._derive(
-            followed.where("_next IS DISTINCT FROM timestamp").select(*columns),
+        regular = followed.where("_next IS DISTINCT FROM timestamp").select(*columns)
+        # Most operations on crowded sites take several passes, so those are always stored.
+        current = raw._derive(
+            stage(regular, "readings") if store else regular,
             lambda rows: stage(keep_newest(rows, KEY, "_version").select(*columns), "crowded-readings"),
         )
+        return replace(current, is_stored=store)
 
     @classmethod
     def _divide(cls, rows: DataFrame, census: Census) -> Panel:
@@ -115,13 +119,16 @@ class Panel:
         joined = self._derive(self.regular.join(sites, "site_id", how), join_crowded)
         return joined if how == "left" else replace(joined, is_filtered=True)
 
-    def aggregate(self, aggregates: Mapping[str, Column], *by: Column | str) -> DataFrame:
-        """One row per site and value of ``by``. The aggregates must have buffers of a bounded size."""
+    def per_site(self, function: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a function that treats sites apart and is safe for crowded ones, as partial aggregates are.
 
-        def summarise(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("site_id", *by).agg(*named(aggregates))
+        Unlike calling it on :attr:`rows`, this lets it reuse the partitioning of the regular sites.
+        """
+        return self._gather(function(self.regular), function)
 
-        return self._gather(summarise(self.regular), summarise)
+    def aggregate(self, aggregates: Mapping[str, Column], *by: Column | str) -> DataFrame:
+        """One row per site and value of ``by``. The aggregates must have buffers of a bounded size."""
+        return self.per_site(lambda rows: rows.groupBy("site_id", *by).agg(*named(aggregates)))
 
     def medians(
         self, values: Mapping[str, Column], per: str | None = None, also: Mapping[str, Column] | None = None
@@ -188,18 +195,34 @@ class Panel:
             lambda rows: running_count(rows, "site_id", "timestamp", name, condition, groups=self._groups()),
         )
 
-    def with_trailing(self, lookback: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Panel:
+    def with_earlier_totals(self, totals: Mapping[str, Column]) -> Panel:
+        """Add ``date``, ``hour``, and sums over the site's readings at that hour of day on all earlier dates."""
+        keys = ["site_id", "hour", "date"]
+        panel = self.with_columns({name: _PERIODS[name]() for name in keys[1:]})
+        by_date = Window.partitionBy("site_id", "hour").orderBy(F.unix_date("date"))
+        earlier = by_date.rangeBetween(Window.unboundedPreceding, -1)
+
+        def extend_crowded(rows: DataFrame) -> DataFrame:
+            cells = rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+            running = cells.withColumns({name: F.sum(name).over(earlier) for name in totals})
+            return spread.attach(rows, running, keys, 24 * self._groups("date"))
+
+        sums = {name: F.sum(value).over(earlier) for name, value in totals.items()}
+        return panel._derive(panel.regular.withColumns(sums), extend_crowded)
+
+    def with_trailing(self, lookback: int, columns: Callable[[str], Mapping[str, Column]]) -> Panel:
         """Add window columns that look at most ``lookback`` readings back.
 
-        ``columns`` builds them from a window over a site's readings in time order.
+        ``columns`` builds them from the SQL clause of a window over a site's readings in time order.
         """
 
         def extend_crowded(rows: DataFrame) -> DataFrame:
             blocks = spread.overlapping_blocks(self._positioned(rows), lookback)
-            extended = blocks.withColumns(columns(_in_time_order("_block")))
+            extended = blocks.withColumns(columns("PARTITION BY site_id, _block ORDER BY timestamp"))
             return extended.where("NOT is_context").drop("position", "_block", "is_context")
 
-        return self._derive(self.regular.withColumns(columns(_in_time_order())), extend_crowded)
+        regular = self.regular.withColumns(columns("PARTITION BY site_id ORDER BY timestamp"))
+        return self._derive(regular, extend_crowded)
 
     def in_sequence(self, lookback: int) -> DataFrame:
         """The readings with their ``position``, laid out for code that walks a partition in order.
@@ -209,7 +232,7 @@ class Panel:
         """
 
         def arrange_crowded(rows: DataFrame) -> DataFrame:
-            blocks = spread.overlapping_blocks(rows, lookback).repartition("site_id", "_block")
+            blocks = spread.overlapping_blocks(rows, lookback)
             return blocks.sortWithinPartitions("site_id", "_block", "timestamp").drop("_block")
 
         positioned = self.with_position()

@@ -11,7 +11,17 @@ from wattmend.operators.holdout import hold_out
 from wattmend.operators.routing import Router, score_sites
 from wattmend.queries import fragments as sql
 from wattmend.queries import inputs
-from wattmend.schemas import BAND, KEY
+from wattmend.schemas import BAND, DEMAND, KEY
+
+_SIMPLE_TIERS = Tiers(heavyweight=simple.LastSeenForecaster(), lightweight=HourlyMeanForecaster())
+
+
+def baseline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline model itself: each site's mean demand per hour of day."""
+    return baseline.hourly_means(inputs.readings(spark, data_dir))
+
+
+BASELINE_FIT_SQL = f"FROM {sql.hourly_means(sql.READINGS)}"
 
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,23 +74,43 @@ GROUP BY test_date"""
 
 def routed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's next 24 hours from its tier's model, where planners' preferred tiers overrule the scores."""
-    readings = inputs.readings(spark, data_dir).stored()
+    readings = inputs.stored_readings(spark, data_dir, DEMAND)
     sites = Router().assign(score_sites(readings), inputs.table(spark, data_dir, inputs.PROFILES))
-    tiers = Tiers(heavyweight=simple.LastSeenForecaster(), lightweight=HourlyMeanForecaster())
-    points = tiers.fit(readings).predict(readings, sites, DEFAULT_HORIZON_HOURS)
+    points = _SIMPLE_TIERS.fit(readings).predict(readings, sites, DEFAULT_HORIZON_HOURS)
     return points.select(*KEY, "step", "assigned_tier", "model", *BAND)
 
 
-ROUTED_FORECAST_SQL = f"""
-WITH readings AS MATERIALIZED {sql.READINGS},
-tiers AS (SELECT site_id, coalesce(nullif(preferred_model_tier, 'auto'), assigned_tier) AS tier
-          FROM {sql.scores("readings")} LEFT JOIN {sql.PROFILES} USING (site_id)),
-seen AS (SELECT site_id, hour(timestamp) AS hour, arg_max(demand_kwh, timestamp) AS last_kwh, avg(demand_kwh) AS mean_kwh
-         FROM readings WHERE demand_kwh IS NOT NULL GROUP BY ALL)
-SELECT site_id, timestamp, step, tier AS assigned_tier, if(tier = 'heavyweight', 'last_seen', 'hourly_mean') AS model,
-       coalesce(if(tier = 'heavyweight', last_kwh, mean_kwh), 0) AS prediction_kwh, {sql.FIXED_BAND}
-FROM (SELECT *, hour(timestamp) AS hour FROM {sql.future("readings")})
-JOIN tiers USING (site_id) LEFT JOIN seen USING (site_id, hour)"""
+def _routed(training: str, targets: str, column: str) -> str:
+    return f"""
+    WITH training AS MATERIALIZED {training},
+    tiers AS (SELECT site_id, coalesce(nullif(preferred_model_tier, 'auto'), assigned_tier) AS tier
+              FROM {sql.scores("training")} LEFT JOIN {sql.PROFILES} USING (site_id)),
+    seen AS (SELECT site_id, hour(timestamp) AS hour, arg_max(demand_kwh, timestamp) AS last_kwh,
+                    avg(demand_kwh) AS mean_kwh
+             FROM training WHERE demand_kwh IS NOT NULL GROUP BY ALL)
+    SELECT site_id, timestamp, {column}, tier AS assigned_tier,
+           if(tier = 'heavyweight', 'last_seen', 'hourly_mean') AS model,
+           coalesce(if(tier = 'heavyweight', last_kwh, mean_kwh), 0) AS prediction_kwh, {sql.FIXED_BAND}
+    FROM (SELECT *, hour(timestamp) AS hour FROM {targets})
+    JOIN tiers USING (site_id) LEFT JOIN seen USING (site_id, hour)"""
+
+
+ROUTED_FORECAST_SQL = _routed(sql.READINGS, sql.future("training"), "step")
+
+
+def routed_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 24 hours as predicted by each site's tier, routed and fitted on everything before them."""
+    split = hold_out(inputs.stored_readings(spark, data_dir, DEMAND))
+    sites = Router().assign(score_sites(split.train), inputs.table(spark, data_dir, inputs.PROFILES))
+    points = _SIMPLE_TIERS.fit(split.train).backtest(split.readings, sites, split.is_held_out)
+    return points.select(*DEMAND, "assigned_tier", "model", *BAND)
+
+
+ROUTED_BACKTEST_SQL = _routed(
+    f"(FROM {sql.with_cutoff(sql.READINGS)} WHERE is_train)",
+    f"(FROM {sql.with_cutoff(sql.READINGS)} WHERE NOT is_train)",
+    "demand_kwh",
+)
 
 
 def custom_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmend.panel import HAS_KEY, Panel, row_version
 from wattmend.scaling.joins import keep_newest
-from wattmend.schemas import DEMAND, KEY
+from wattmend.schemas import DEMAND, KEY, TELEMETRY
 from wattmend.sources.tables import read_table
 from wattmend.sources.telemetry import read_deliveries, resolve_dataset
 
@@ -38,6 +38,11 @@ def readings(spark: SparkSession, data_dir: str, columns: Iterable[str] = DEMAND
     return Panel.of(deliveries(spark, data_dir, name), columns)
 
 
+def stored_readings(spark: SparkSession, data_dir: str, columns: Iterable[str] = TELEMETRY) -> Panel:
+    """The current readings of the history, for a query that makes several passes over them."""
+    return Panel.of(deliveries(spark, data_dir), columns, store=True)
+
+
 def actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current demand per site and time, already partitioned for a join on both."""
     delivered = deliveries(spark, data_dir)

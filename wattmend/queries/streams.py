@@ -10,18 +10,18 @@ from wattmend.panel import Panel
 from wattmend.queries import fragments as sql
 from wattmend.queries import inputs
 from wattmend.queries.scoring import MATCHED_POINTS
-from wattmend.schemas import DEMAND, TELEMETRY
+from wattmend.schemas import DELIVERY, DEMAND, ISSUED_FORECAST, TELEMETRY
 from wattmend.session import in_parallel
 from wattmend.sources.scratch import scratch_path
 from wattmend.sources.store import TableStore
 from wattmend.streaming import ingest, learning, monitors
 from wattmend.streaming.feeds import Feed
 
-_DEMAND_FEED = ("reading_id", *DEMAND)
+_DEMAND_FEED = ("reading_id", *DEMAND, "received_at")
 
 
-def _feed(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Feed:
-    return Feed.replay(inputs.table(spark, data_dir, name).select(*columns or "*"), scratch_path(spark, name))
+def _feed(spark: SparkSession, data_dir: str, name: str, *columns: str, arrival: str = "received_at") -> Feed:
+    return Feed.replay(inputs.table(spark, data_dir, name).select(*columns), scratch_path(spark, name), arrival)
 
 
 def _history_and_updates(spark: SparkSession, data_dir: str) -> tuple[Panel, Feed]:
@@ -40,7 +40,7 @@ def _drain(spark: SparkSession, start: Callable[[str], StreamingQuery], table: s
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table that results from landing every delivery, late rows and revisions included."""
-    feed = _feed(spark, data_dir, inputs.HISTORY)
+    feed = _feed(spark, data_dir, inputs.HISTORY, *DELIVERY)
     return _drain(spark, partial(ingest.start_ingest, spark, feed), "readings").select(*TELEMETRY, "reading_id")
 
 
@@ -49,7 +49,7 @@ STREAM_INGEST_SQL = f"SELECT {sql.CANONICAL}, reading_id FROM {sql.READINGS}"
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, redeliveries, bad demand and late rows per dataset and arrival day."""
-    feed = _feed(spark, data_dir, inputs.HISTORY, *_DEMAND_FEED, "source_dataset", "received_at")
+    feed = _feed(spark, data_dir, inputs.HISTORY, *_DEMAND_FEED, "source_dataset")
     return _drain(spark, partial(monitors.start_quality_monitor, spark, feed), "report")
 
 
@@ -117,7 +117,7 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = in_parallel(
         spark,
         lambda: _feed(spark, data_dir, inputs.HISTORY, *_DEMAND_FEED),
-        lambda: _feed(spark, data_dir, inputs.FORECASTS),
+        lambda: _feed(spark, data_dir, inputs.FORECASTS, *ISSUED_FORECAST, arrival="issued_at"),
     )
     return _drain(spark, partial(monitors.start_forecast_scoring, spark, *feeds), "metrics")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattmend.functions.values import named
 from wattmend.scaling.joins import look_up
-from wattmend.scaling.limits import max_group_rows
+from wattmend.scaling.limits import max_group_rows, shuffle_partitions
 from wattmend.scaling.quantiles import exact_quantiles
 from wattmend.sources.scratch import stage
 
@@ -38,8 +38,8 @@ def overlapping_blocks(positioned: DataFrame, lookback: int) -> DataFrame:
 
     Those leading rows are copies and have ``is_context`` set.
     """
-    size = max(min(_BLOCK_ROWS, max_group_rows(positioned.sparkSession)), lookback)
+    spark = positioned.sparkSession
+    size = max(min(_BLOCK_ROWS, max_group_rows(spark)), lookback)
     blocks = F.expr(f"explode(sequence(position div {size}, (position + {lookback}) div {size}))")
-    return positioned.withColumn("_block", blocks).withColumn(
-        "is_context", F.expr(f"_block > position div {size}")
-    )
+    in_blocks = positioned.withColumn("_block", blocks).repartition(shuffle_partitions(spark), "site_id", "_block")
+    return in_blocks.withColumn("is_context", F.expr(f"_block > position div {size}"))

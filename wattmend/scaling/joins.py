@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmend.scaling.limits import max_broadcast_rows
+from wattmend.scaling.limits import max_broadcast_rows, shuffle_partitions
 
 _SALTS_PER_PARTITION = 4
 
@@ -37,7 +37,7 @@ def look_up(
     spark = rows.sparkSession
     if table_rows <= max_broadcast_rows(spark):
         return rows.join(F.broadcast(table), list(on), how)
-    salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = salted.select(*on, "_salt").distinct().join(table, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -1,4 +1,4 @@
-"""The two sizes at which the library changes its plan. Neither changes a result."""
+"""The settings by which the library shapes its plans. None of them changes a result."""
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +17,7 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_broadcast_rows(spark: SparkSession) -> int:
     """The most rows of a lookup table that may be sent to every executor."""
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "100000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

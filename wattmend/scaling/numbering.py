@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattmend.functions.values import or_zero
 from wattmend.scaling.joins import look_up
+from wattmend.scaling.limits import shuffle_partitions
 from wattmend.sources.scratch import stage
 
 
@@ -32,13 +33,10 @@ def running_count(
     return _with_range_starts(ranged, totals, group, groups).select(*frame.columns, count.alias(name))
 
 
-def _range_count(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _sort_into_ranges(frame: DataFrame, group: str, order: str) -> DataFrame:
     """Range bounds come from a sample, so the result is stored before anything depends on them."""
-    in_order = frame.repartitionByRange(_range_count(frame), group, order).sortWithinPartitions(group, order)
+    ranges = shuffle_partitions(frame.sparkSession)
+    in_order = frame.repartitionByRange(ranges, group, order).sortWithinPartitions(group, order)
     serials = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     return stage(in_order.withColumns(serials), "ranges")
 
@@ -46,5 +44,5 @@ def _sort_into_ranges(frame: DataFrame, group: str, order: str) -> DataFrame:
 def _with_range_starts(ranged: DataFrame, totals: DataFrame, group: str, groups: int) -> DataFrame:
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.withColumn("_before", or_zero(F.sum("_total").over(earlier)))
-    bound = groups + _range_count(ranged)
+    bound = groups + shuffle_partitions(ranged.sparkSession)
     return look_up(ranged, starts, [group, "_range"], table_rows=bound, spread_by="_serial")

@@ -36,7 +36,8 @@ def exact_quantiles(
         bracketed = look_up(frame, brackets, keys, table_rows=groups, spread_by=F.struct(*frame.columns))
         candidates //= _NARROWING_PER_PASS
     clamped = F.expr("CASE WHEN value < low THEN low WHEN value > high THEN high ELSE value END")
-    return bracketed.groupBy(*keys).agg(F.percentile(clamped, level).alias("quantile"))
+    counted = bracketed.groupBy(*keys, clamped.alias("value")).count()
+    return counted.groupBy(*keys).agg(F.percentile("value", level, F.col("count")).alias("quantile"))
 
 
 def _narrow(bracketed: DataFrame, keys: Sequence[str], level: float) -> DataFrame:
@@ -59,8 +60,13 @@ def _narrow(bracketed: DataFrame, keys: Sequence[str], level: float) -> DataFram
     )
 
 
-def exact_quantile(frame: DataFrame, column: str, level: float, *, rows: int) -> float | None:
-    """The quantile of one column over a whole frame of at most ``rows`` rows, or None without values."""
+def exact_quantile(frame: DataFrame, column: str, level: float) -> float | None:
+    """The quantile of one column over a whole frame, or None if it has no values.
+
+    A sensor's values are often few, however many its rows. Those need no narrowing.
+    """
     values = frame.select(F.lit(column).alias("measure"), F.col(column).alias("value"))
-    found = exact_quantiles(values, ["measure"], level, groups=1, group_rows=rows).collect()
+    rows, distinct = values.selectExpr("count(value)", "approx_count_distinct(value)").first()
+    size = distinct if 2 * distinct <= max_group_rows(frame.sparkSession) else rows
+    found = exact_quantiles(values, ["measure"], level, groups=1, group_rows=size).collect()
     return found[0]["quantile"] if found else None

@@ -13,8 +13,8 @@ from wattmend.schemas import DELIVERY, ddl
 from wattmend.sources.store import TableStore, Update
 from wattmend.sources.telemetry import conform
 
-_MAX_FILE_ROWS = 1_000_000
-_MIN_FILE_ROWS = 50_000
+_MAX_FILE_ROWS = 4_000_000
+_MIN_FILE_ROWS = 40_000
 
 
 @dataclass(frozen=True)
@@ -32,14 +32,15 @@ class Feed:
         return conform(self.read(spark, ddl(DELIVERY)))
 
     @classmethod
-    def replay(cls, table: DataFrame, folder: str, batches: int = 3) -> Feed:
-        """Backfill: lay all rows of a stored table out unchanged, as a feed of about ``batches`` batches."""
-        batch_rows = max(math.ceil(table.count() / batches), 1)
+    def replay(cls, table: DataFrame, folder: str, in_order_of: str, batches: int = 3) -> Feed:
+        """Backfill: lay all rows of a stored table out unchanged, as a feed of ``batches`` batches."""
+        batch_rows = table.count() // batches
         cores = table.sparkSession.sparkContext.defaultParallelism
-        files = max(min(cores, batch_rows // _MIN_FILE_ROWS), math.ceil(batch_rows / _MAX_FILE_ROWS))
-        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / files)).parquet(folder)
-        written = len(table.sparkSession.read.schema(table.schema).parquet(folder).inputFiles())
-        return cls(folder, max(math.ceil(written / batches), 1))
+        files = max(min(cores, batch_rows // _MIN_FILE_ROWS), math.ceil(batch_rows / _MAX_FILE_ROWS), 1)
+        # The position in the source breaks ties, so that many copies of one row do not end up in one file.
+        ordered = table.withColumn("_position", F.monotonically_increasing_id())
+        ordered.repartitionByRange(batches * files, in_order_of, "_position").drop("_position").write.parquet(folder)
+        return cls(folder, files)
 
 
 def maintain(
