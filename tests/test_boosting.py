@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from wattmend.errors import TooLittleHistory
-from wattmend.models.blocks import Blocks, add_up
+from wattmend.models.blocks import add_up, sum_over_tasks
 from wattmend.models.boosting import BoostingSettings, fit_forest
 from wattmend.models.forest import BinnedRows, to_bins
 
@@ -98,7 +98,8 @@ def _output_knowing(forest, bins, known):
         if feature in known:
             return below(tree, level + 1, 2 * node + int(bins[feature] > forest.cut[tree, split]))
         covers = forest.cover[tree].reshape(2**level, 2, -1)[node].sum(axis=1)
-        return sum(rows / covers.sum() * below(tree, level + 1, 2 * node + side) for side, rows in enumerate(covers) if rows)
+        shares = covers / covers.sum()
+        return sum(share * below(tree, level + 1, 2 * node + side) for side, share in enumerate(shares) if share)
 
     return forest.offset + sum(below(tree, 0, 0) for tree in range(len(forest.value)))
 
@@ -118,10 +119,8 @@ def test_shapley_values_match_the_sum_over_all_coalitions(forest):
     assert not found[NAMES.index("constant")].any()
 
 
-def test_sums_of_many_tasks_are_added_up_in_a_tree(table, tmp_path):
-    def labels(batches):
-        return ([batch["label"].to_numpy()] for batch in batches)
+def test_sums_of_many_tasks_are_added_up_in_a_tree(spark):
+    def sum_of_ids(batches):
+        return add_up([batch["id"].to_numpy().sum()] for batch in batches)
 
-    packed = Blocks.pack(table, labels, ROWS, str(tmp_path / "blocks"))
-    [total] = replace(packed, tasks=100).total(lambda blocks: add_up([block[0].sum()] for block in blocks))
-    assert total == pytest.approx(LABEL.sum())
+    assert sum_over_tasks(spark.range(50, numPartitions=70), sum_of_ids) == [sum(range(50))]

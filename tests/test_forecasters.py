@@ -141,5 +141,5 @@ def test_attention_gradients_match_finite_differences():
     weights = {name: 3 * values.astype(float) for name, values in initial_weights(steps, known, 3, seed=1).items()}
     for name, gradient in forward(weights, steps, exists, known)[2](direction).items():
         nudge = 1e-6 * random.normal(size=gradient.shape)
-        up, down = (forward(weights | {name: weights[name] + step}, steps, exists, known)[0] for step in (nudge, -nudge))
+        up, down = (forward(weights | {name: weights[name] + by}, steps, exists, known)[0] for by in (nudge, -nudge))
         assert ((up - down) * direction).sum() / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5), name

@@ -74,7 +74,8 @@ def test_forecast_run_with_learned_models(spark, dataset, tmp_path):
     assert run.forecasts.count() == 18
     assert by_site(run.sites, "assigned_tier")["large but new"] == "heavyweight"
     assert by_site(run.forecasts, "model") == {"large": "quantile", "outage": "boosted", "large but new": "boosted"}
-    assert by_site(run.asset_decisions, "estimated_value_usd") == {"large": 12000, "outage": 1500, "large but new": 12000}
+    values = by_site(run.asset_decisions, "estimated_value_usd")
+    assert values == {"large": 12000, "outage": 1500, "large but new": 12000}
     assert set(by_site(run.retrain_decisions, "reason").values()) == {"monitor only"}
 
     sites = ordered(run.attributions, "site_id", "feature").groupby("site_id")
@@ -103,8 +104,9 @@ def test_the_baseline_is_perfect_on_exactly_periodic_sites(spark, tmp_path, caps
     cli.main(["--data-root", str(tmp_path), "train", "periodic.parquet", "--artifact-dir", str(artifacts), *models])
 
     summary = json.loads((artifacts / SUMMARY_FILE).read_text())
-    assert (summary["cutoff_timestamp"], summary["train_rows"], summary["test_rows"]) == ("2024-03-06 23:00:00", 144, 48)
-    assert summary["metrics"] == {"rows_scored": 48, "mae": 0, "rmse": 0, "mape": 0, "coverage_90": 1, "site_mean_mae": 12}
+    assert summary["cutoff_timestamp"] == "2024-03-06 23:00:00"
+    assert (summary["train_rows"], summary["test_rows"], summary["metrics"].pop("site_mean_mae")) == (144, 48, 12)
+    assert summary["metrics"] == {"rows_scored": 48, "mae": 0, "rmse": 0, "mape": 0, "coverage_90": 1}
     assert json.loads(capsys.readouterr().out)["dataset"] == "periodic"
     assignments = spark.read.parquet(str(artifacts / "site_assignments"))
     assert sorted(map(tuple, assignments.collect())) == [("a", "lightweight", 123 / 243, 0), ("b", "heavyweight", 1, 0)]
@@ -163,10 +165,12 @@ def test_a_delivery_is_scored_with_a_saved_model(spark, dataset, tmp_path):
 
 
 def test_tiers_are_compared_on_the_same_points(spark):
-    split = split_by_time(panel(spark, hourly("a", [1.0] * 24 + [3.0] * 48) + hourly("short", [1.0] * 40, first_hour=30)))
+    rows = hourly("a", [1.0] * 24 + [3.0] * 48) + hourly("short", [1.0] * 40, first_hour=30)
+    split = split_by_time(panel(spark, rows))
     compared = studies.compare_tiers(split, 2, Tiers(LastSeenForecaster(), HourlyMeanForecaster()))
     found = {(row.model, row.step, row.rows_scored, row.mae, row.site_mean_mae) for row in compared.collect()}
-    assert found == {(model, step, 1, mae, 1) for model, mae in (("last_seen", 0), ("hourly_mean", 1)) for step in (1, 2)}
+    errors = {"last_seen": 0, "hourly_mean": 1}
+    assert found == {(model, step, 1, mae, 1) for model, mae in errors.items() for step in (1, 2)}
 
 
 def test_the_explanation_report_ranks_contributions_beside_repairs(spark, dataset):

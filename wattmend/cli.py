@@ -19,6 +19,7 @@ from wattmend.operators.future import DEFAULT_HORIZON_HOURS, MAX_HORIZON_HOURS
 from wattmend.operators.routing import Router
 from wattmend.plans import deliveries, training
 from wattmend.plans.components import Components
+from wattmend.plans.drills import publish_with_faults
 from wattmend.plans.forecast import run_batch_forecast
 from wattmend.plans.prepare import run_preparation
 from wattmend.plans.quarantine import run_quarantine
@@ -39,7 +40,7 @@ _FORECASTERS = {
 }
 _EXPLAINERS = {"shadow": ShadowExplainer(), "calendar": CalendarExplainer(), "none": None}
 # The arguments that name inputs, and so are looked for under the data root.
-_INPUTS = ("dataset", "history", "delivery", "requests_path", "telemetry_path", "profiles")
+_INPUTS = ("dataset", "history", "delivery", "requests_path", "telemetry_path", "drills_path", "profiles")
 
 
 def _components(
@@ -98,6 +99,7 @@ def _build_parser() -> argparse.ArgumentParser:
     train = command("train", _evaluate, "dataset")
     backtest = command("backtest", _evaluate, "dataset")
     command("quarantine", run_quarantine, "dataset", "output_dir")
+    command("drill", publish_with_faults, "dataset", "drills_path", "output_dir")
     command("serve", serve_requests, "requests_path", "telemetry_path", "output_dir")
     command("merge", deliveries.merge_delivery, "history", "delivery", "store_dir")
     command("refresh", deliveries.refresh_decisions, "history", "delivery", "store_dir")

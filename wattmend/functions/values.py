@@ -1,8 +1,10 @@
-"""Handling of missing and non-finite values."""
+"""Missing and non-finite values, and small conveniences."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_LONGEST_ARRAY = 1024
+
 
 def finite(column: str) -> Column:
     """The column as a double, with NaN and the infinities as null so that aggregates skip them."""
@@ -23,3 +25,13 @@ def holds(condition: Column | str) -> Column:
 def named(columns: dict[str, Column]) -> list[Column]:
     """Columns aliased by their keys, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def explode_range(frame: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """One row per whole number from ``first`` to ``last``.
+
+    It takes two steps, so that a range stretched by one stray date never becomes one huge array.
+    """
+    stretches = frame.withColumn("_from", F.explode(F.sequence(first, last, F.lit(_LONGEST_ARRAY))))
+    numbers = F.sequence("_from", F.least(F.col("_from") + (_LONGEST_ARRAY - 1), last))
+    return stretches.withColumn(name, F.explode(numbers)).drop("_from")

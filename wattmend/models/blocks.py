@@ -15,8 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wattmend.sources.tables import write_table
-
 Arrays = Sequence[np.ndarray]
 
 _SCHEMA = "block array<struct<dtype: string, shape: array<int>, data: binary>>"
@@ -24,6 +22,12 @@ _ARROW_TYPE = pa.list_(pa.struct({"dtype": pa.string(), "shape": pa.list_(pa.int
 _MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 4_000_000
 _FAN_IN = 32
+# Spark reads a whole row group of such large values at once, so row groups are kept to a few blocks.
+_LARGE_VALUES = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 
 def to_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
@@ -61,38 +65,50 @@ def add_up(terms: Iterable[Arrays]) -> Arrays:
     return total
 
 
-def _per_task(table: DataFrame, function: Callable[[Iterator[Arrays]], Iterable[Arrays]]) -> DataFrame:
-    return table.mapInArrow(lambda batches: _encode(function(_decode(batches))), _SCHEMA)
+def _per_task(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]]) -> DataFrame:
+    return frame.mapInArrow(lambda batches: _encode(function(batches)), _SCHEMA)
+
+
+def sum_over_tasks(table: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], Arrays]) -> Arrays:
+    """The sum of what ``partial`` makes of each partition of a stored table.
+
+    Partial sums are added up in a tree of shuffles, so that only a few are ever collected.
+    """
+    partials, count = _per_task(table, lambda batches: [partial(batches)]), table.rdd.getNumPartitions()
+    while count > _FAN_IN:
+        count = math.ceil(count / _FAN_IN)
+        partials = _per_task(partials.repartition(count), lambda batches: [add_up(_decode(batches))])
+    return add_up(_decode(partials.toArrow().to_batches()))
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A stored table of blocks, spread evenly over about ``tasks`` tasks."""
+    """A stored table of blocks."""
 
     table: DataFrame
-    tasks: int
 
     @classmethod
     def pack(
-        cls, frame: DataFrame, to_blocks: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]], rows: int, path: str
+        cls,
+        frame: DataFrame,
+        to_blocks: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]],
+        rows: int,
+        path: str,
     ) -> Blocks:
-        """Turn each partition of ``frame``, which has at most ``rows`` rows, into blocks stored at ``path``."""
+        """Turn ``frame``, which has at most ``rows`` rows, into blocks spread evenly over files at ``path``."""
         cores = frame.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS), 1)
-        packed = frame.mapInArrow(lambda batches: _encode(to_blocks(batches)), _SCHEMA)
-        return cls(write_table(packed.repartition(tasks), path), tasks)
+        files = max(min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS), 1)
+        return cls._store(_per_task(frame, to_blocks).repartition(files), path)
+
+    @classmethod
+    def _store(cls, blocks: DataFrame, path: str) -> Blocks:
+        blocks.write.options(**_LARGE_VALUES).parquet(path)
+        return cls(blocks.sparkSession.read.schema(_SCHEMA).parquet(path))
 
     def rewrite(self, change: Callable[[Arrays], Arrays], path: str) -> Blocks:
         """Store a changed copy of every block at ``path``."""
-        return Blocks(write_table(_per_task(self.table, lambda blocks: map(change, blocks)), path), self.tasks)
+        return self._store(_per_task(self.table, lambda batches: map(change, _decode(batches))), path)
 
     def total(self, partial: Callable[[Iterator[Arrays]], Arrays]) -> Arrays:
-        """The sum of what ``partial`` makes of each task's blocks.
-
-        Partial sums are added up in a tree of shuffles, so that only a few are ever collected.
-        """
-        partials, count = _per_task(self.table, lambda blocks: [partial(blocks)]), self.tasks
-        while count > _FAN_IN:
-            count = math.ceil(count / _FAN_IN)
-            partials = _per_task(partials.repartition(count), lambda terms: [add_up(terms)])
-        return add_up(_decode(partials.toArrow().to_batches()))
+        """The sum of what ``partial`` makes of each task's blocks."""
+        return sum_over_tasks(self.table, lambda batches: partial(_decode(batches)))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmend.errors import TooLittleHistory
-from wattmend.models.blocks import Arrays, Blocks, add_up, to_matrix
+from wattmend.models.blocks import Arrays, Blocks, add_up, sum_over_tasks, to_matrix
 from wattmend.models.forest import BINS, NO_SPLIT, BinnedRows, Forest, to_bins
 from wattmend.sources.scratch import temporary_folder
 
@@ -63,21 +63,19 @@ class BoostingSettings:
 def fit_forest(
     frame: DataFrame, features: Sequence[str], label: str, key: Sequence[str], settings: BoostingSettings, rows: int
 ) -> Forest:
-    """Boost on every row of ``frame``, which has at most ``rows`` rows and no nulls in the columns used."""
+    """Boost on every row of the stored table ``frame``: at most ``rows`` rows, without nulls."""
+    forest = _empty_forest(frame, features, label, settings)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for batch in batches:
             # Neighbouring readings share their bins, and counting is slow when each add waits for the last.
             mixed = batch.sort_by("hash")
-            yield to_matrix(mixed, features), mixed[label].to_numpy(), mixed["hash"].to_numpy().astype(np.uint32)
+            bins = to_bins(to_matrix(mixed, features), forest.edges)
+            yield bins, mixed[label].to_numpy() - forest.offset, mixed["hash"].to_numpy().astype(np.uint32)
 
     with temporary_folder(frame.sparkSession, "boosting") as folder:
         columns = frame.select(*features, label, F.xxhash64(*key).alias("hash"))
-        blocks = Blocks.pack(columns, to_blocks, rows, f"{folder}/values")
-        forest = _empty_forest(blocks, settings)
-        blocks = blocks.rewrite(
-            lambda block: (to_bins(block[0], forest.edges), block[1] - forest.offset, block[2]), f"{folder}/binned"
-        )
+        blocks = Blocks.pack(columns, to_blocks, rows, f"{folder}/after-0")
         applied = 0
         for finished, levels in _passes(settings):
             if finished - applied >= _TREES_PER_REWRITE:
@@ -102,18 +100,17 @@ def _passes(settings: BoostingSettings) -> Iterator[tuple[int, dict[int, int]]]:
         levels = {tree: level + 1 for tree, level in levels.items() if level < settings.depth}
 
 
-def _empty_forest(blocks: Blocks, settings: BoostingSettings) -> Forest:
+def _empty_forest(frame: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings) -> Forest:
     """A forest that predicts the mean label, with bin edges chosen from the counts of all values."""
 
-    def count_values(block: Arrays) -> Arrays:
-        features, labels, _ = block
-        coarse = features.astype(np.float32).view(np.uint32) >> (32 - _COARSE_BITS)
-        return np.array([np.bincount(row, minlength=2**_COARSE_BITS) for row in coarse]), labels.sum()
+    def count_values(batch: pa.RecordBatch) -> Arrays:
+        coarse = to_matrix(batch, features).astype(np.float32).view(np.uint32) >> (32 - _COARSE_BITS)
+        return batch[label].to_numpy().sum(), *(np.bincount(row, minlength=2**_COARSE_BITS) for row in coarse)
 
-    totals = blocks.total(lambda task: add_up(map(count_values, task)))
+    totals = sum_over_tasks(frame.select(*features, label), lambda batches: add_up(map(count_values, batches)))
     if not totals:
         raise TooLittleHistory(["there is no demand to train on"])
-    counts, label_sum = totals
+    label_sum, *counts = totals
     splits, leaves = (settings.trees, 2**settings.depth - 1), (settings.trees, 2**settings.depth)
     return Forest(
         edges=[_bin_edges(row) for row in counts],
@@ -168,28 +165,24 @@ class _Pass:
 
     def measure(self, blocks: Iterator[Arrays]) -> Arrays:
         """One task's share of the sums that :meth:`extend_forest` needs."""
-        growing = self.growing
+        groups = iter(lambda: list(islice(blocks, _BLOCKS_AT_ONCE)), [])
+        return add_up(map(self._measure_together, groups))
 
-        def sums() -> Iterator[Arrays]:
-            while group := list(islice(blocks, _BLOCKS_AT_ONCE)):
-                bins, residual, row_hash = (np.concatenate(parts, axis=-1) for parts in zip(*group))
-                rows = BinnedRows(bins)
-                residual -= self.forest.sum_of(self.pending, rows)
-                yield *self._leaf_sums(rows, residual, row_hash), *self._histograms(growing, bins, rows, residual, row_hash)
+    def _measure_together(self, blocks: list[Arrays]) -> Arrays:
+        bins, residual, row_hash = (np.concatenate(parts, axis=-1) for parts in zip(*blocks))
+        rows = BinnedRows(bins)
+        residual -= self.forest.sum_of(self.pending, rows)
+        return *self._leaf_sums(rows, residual, row_hash), *self._histograms(rows, residual, row_hash)
 
-        return add_up(sums())
-
-    def _histograms(
-        self, growing: dict[int, np.ndarray], bins: np.ndarray, rows: BinnedRows, residual: np.ndarray, row_hash: np.ndarray
-    ) -> Iterator[np.ndarray]:
+    def _histograms(self, rows: BinnedRows, residual: np.ndarray, row_hash: np.ndarray) -> Iterator[np.ndarray]:
         """Per growing tree, the residual and the count of its sampled rows by feature, node and bin.
 
         Each row weighs its residual plus a unit larger than all residuals together, so that one weighted
         count gives both: the whole units are the rows, and the remainder is their residual.
         """
         unit = 4 * np.abs(residual).sum() or 1.0
-        tagged, bins = residual / unit + 1, bins.astype(np.intp)
-        for tree, features in growing.items():
+        tagged, bins = residual / unit + 1, rows.bins.astype(np.intp)
+        for tree, features in self.growing.items():
             weight = tagged * self.settings.sampled_rows(tree, row_hash)
             first_cell, cells = self.forest.nodes(rows, tree, self.levels[tree]) * BINS, BINS << self.levels[tree]
             units = np.array([np.bincount(first_cell + bins[feature], weight, cells) for feature in features])

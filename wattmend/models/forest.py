@@ -21,7 +21,7 @@ class BinnedRows:
     """Rows with the outcome of every possible split as bits, which makes walking many trees cheap."""
 
     def __init__(self, bins: np.ndarray) -> None:
-        self.count = bins.shape[1]
+        self.bins, self.count = bins, bins.shape[1]
         cuts = np.arange(BINS, dtype=np.uint8)[:, None]
         self._goes_right = np.array([np.packbits(feature > cuts, axis=1) for feature in bins])
 

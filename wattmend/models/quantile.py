@@ -90,10 +90,8 @@ def _regressors(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     yesterdays_step = by_clock[:, 24] - by_clock[:, 25]
 
     # How restless the window is; this lets the outer quantiles widen and narrow.
-    unrest = [
-        known_mean(np.abs(change))
-        for change in (deviation, np.diff(deviation), np.diff(deviation[:, -4:]), deviation[:, 24:] - deviation[:, :-24])
-    ]
+    steps, daily_steps = np.diff(deviation), deviation[:, 24:] - deviation[:, :-24]
+    unrest = [known_mean(np.abs(change)) for change in (deviation, steps, steps[:, -3:], daily_steps)]
     columns = (
         np.ones_like(window_mean),
         np.clip(window_mean, -_MAX_DEVIATION, _MAX_DEVIATION),

@@ -151,7 +151,8 @@ class SequenceInputs:
         """Rows for :func:`_walk`. A target also needs ``min_length`` readings before it."""
         prepared = self.prepare(readings.with_columns({"is_target": is_target}))
         rows = prepared.select(*DEMAND, "is_target", *_CHANNELS).in_sequence(MAX_ENCODER_LENGTH)
-        return rows.withColumn("is_target", F.expr(f"is_target IS TRUE AND NOT is_context AND position >= {min_length}"))
+        qualifies = f"is_target IS TRUE AND NOT is_context AND position >= {min_length}"
+        return rows.withColumn("is_target", F.expr(qualifies))
 
     def training_sequences(self, readings: Panel) -> DataFrame:
         return self.sequences(readings, F.isnotnull("demand_kwh"), MIN_ENCODER_LENGTH)

@@ -20,11 +20,10 @@ DRIFT_FACTOR = 1.18
 _HOUR = timedelta(hours=1)
 
 
-def inject_faults(readings: Panel, drills: DataFrame) -> Panel:
-    """Scale the demand of drilled sites: an outage a third into the timeline, drift from two thirds on.
+def mark_faults(readings: Panel, drills: DataFrame) -> Panel:
+    """Add each reading's ``fault_factor``, and the flags ``has_outage``, ``has_drift`` and ``in_outage``.
 
-    Adds ``fault_factor``, the untouched ``true_demand_kwh``, and the flags ``has_outage``, ``has_drift``
-    and ``in_outage``. Drills of any other ``fault_kind`` are ignored.
+    An outage starts a third into the fleet's timeline, and drift two thirds in. Other drills are ignored.
     """
     first, last = readings.span()
     outage_start = outage_end = drift_start = None
@@ -37,23 +36,21 @@ def inject_faults(readings: Panel, drills: DataFrame) -> Panel:
     drilled = drills.groupBy("site_id").agg(
         F.expr("any(fault_kind = 'outage') AS has_outage"), F.expr("any(fault_kind = 'drift') AS has_drift")
     )
-    time, demand = F.col("timestamp"), F.col("demand_kwh")
-    has_outage, has_drift = holds("has_outage"), holds("has_drift")
+    time, has_outage, has_drift = F.col("timestamp"), holds("has_outage"), holds("has_drift")
     in_outage = has_outage & (time >= instant(outage_start)) & (time < instant(outage_end))
     in_drift = has_drift & (time >= instant(drift_start))
     factor = F.when(in_outage, OUTAGE_FACTOR).otherwise(1.0) * F.when(in_drift, DRIFT_FACTOR).otherwise(1.0)
     return readings.join(drilled).with_columns(
-        {
-            "has_outage": has_outage,
-            "has_drift": has_drift,
-            "in_outage": in_outage,
-            "fault_factor": factor,
-            "true_demand_kwh": demand,
-            "demand_kwh": demand * factor,
-        }
+        {"has_outage": has_outage, "has_drift": has_drift, "in_outage": in_outage, "fault_factor": factor}
     )
 
 
+def inject_faults(readings: Panel, drills: DataFrame) -> Panel:
+    """:func:`mark_faults`, with the factor applied and the untouched demand kept as ``true_demand_kwh``."""
+    faulted = {"true_demand_kwh": F.col("demand_kwh"), "demand_kwh": F.expr("demand_kwh * fault_factor")}
+    return mark_faults(readings, drills).with_columns(faulted)
+
+
 def drill_report(readings: Panel, drills: DataFrame, detector: DropDetector = DropDetector()) -> DataFrame:
     """Per drilled site, whether its faults were found and how close repair came to the true demand."""
     faulted = inject_faults(readings, drills).where("has_outage OR has_drift")

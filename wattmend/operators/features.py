@@ -71,40 +71,38 @@ def category_codes(readings: Panel) -> DataFrame:
     return number_rows(categories, "column_name", "category", "code", groups=2)
 
 
-def earlier_demands(in_time_order: str, count: int) -> dict[str, Column]:
-    """``back_1`` to ``back_<count>``: the demands that many readings earlier, over a SQL window clause."""
-    return {f"back_{n}": F.expr(f"lag(demand_kwh, {n}) OVER ({in_time_order})") for n in range(1, count + 1)}
+def trailing_demands(in_time_order: str, count: int) -> dict[str, Column]:
+    """Over a SQL window clause: the ``count`` earlier demands as ``back_1`` and so on, and how many are ``known``.
 
+    Arithmetic on these is several times as fast as a sliding frame, which Spark aggregates anew per row.
+    """
+    known_up_to = f"count(demand_kwh) OVER ({in_time_order} ROWS BETWEEN UNBOUNDED PRECEDING AND {{}} PRECEDING)"
+    demands = {f"back_{n}": F.expr(f"lag(demand_kwh, {n}) OVER ({in_time_order})") for n in range(1, count + 1)}
+    return demands | {"known": F.expr(f"{known_up_to.format(1)} - {known_up_to.format(count + 1)}")}
 
-def with_lags(readings: Panel) -> Panel:
-    """Add the four lag features, unfilled. They count readings, not clock hours, and exclude the present.
 
-    Arithmetic on plain lags is about three times as fast as a sliding frame, which Spark aggregates anew
-    for every row. Deviations are taken from a demand in the window, so a flat one gives exactly 0.
-    """
+def with_lags(readings: Panel) -> Panel:
+    """Add the four lag features, unfilled. They count readings, not clock hours, and exclude the present."""
     recent = [f"back_{n}" for n in range(1, ROLLING_READINGS + 1)]
-
-    def total(term: str) -> str:
-        return " + ".join(f"coalesce({term.format(name)}, 0)" for name in recent)
+    kept = [*readings.regular.columns, "lag_1", "lag_24"]
 
     def summarise(rows: DataFrame) -> DataFrame:
-        enough = f"known >= {ROLLING_MIN_DEMANDS}"
-        sums = rows.selectExpr("*", f"coalesce({', '.join(recent)}) AS anchor").selectExpr(
-            "*",
-            f"{total('int({0} IS NOT NULL)')} AS known",
-            f"{total('{0}')} AS kwh",
-            f"{total('{0} - anchor')} AS offsets",
-            f"{total('({0} - anchor) * ({0} - anchor)')} AS squares",
+        # Sums run over offsets from a demand in the window, so that a flat window deviates by exactly 0.
+        anchored = rows.selectExpr(
+            "*", f"{recent[0]} AS lag_1", f"{recent[-1]} AS lag_24", f"coalesce({', '.join(recent)}, 0) AS anchor"
         )
+        offsets = anchored.withColumns({name: F.expr(f"coalesce({name}, anchor) - anchor") for name in recent})
+        sums = offsets.selectExpr(
+            "*", f"{' + '.join(recent)} AS total", f"{' + '.join(f'{name} * {name}' for name in recent)} AS squares"
+        )
+        enough = f"known >= {ROLLING_MIN_DEMANDS}"
         return sums.selectExpr(
-            *readings.regular.columns,
-            f"{recent[0]} AS lag_1",
-            f"{recent[-1]} AS lag_24",
-            f"IF({enough}, kwh / known, NULL) AS rolling_mean_24",
-            f"IF({enough}, sqrt((squares - offsets * offsets / known) / (known - 1)), NULL) AS rolling_std_24",
+            *kept,
+            f"IF({enough}, (anchor * known + total) / known, NULL) AS rolling_mean_24",
+            f"IF({enough}, sqrt((squares - total * total / known) / (known - 1)), NULL) AS rolling_std_24",
         )
 
-    lagged = readings.with_trailing(ROLLING_READINGS, lambda window: earlier_demands(window, ROLLING_READINGS))
+    lagged = readings.with_trailing(ROLLING_READINGS, lambda window: trailing_demands(window, ROLLING_READINGS))
     return lagged.transform(summarise)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattmend.functions.values import or_zero
 from wattmend.operators.anomalies import DROP_TYPE, Detector, DropDetector, with_site_median
-from wattmend.operators.ranges import covered_time, mark_covered, match_ranges, repairable
+from wattmend.operators.ranges import covered_time, cut_into_hours, join_hours, mark_covered, repairable
 from wattmend.panel import Panel
 from wattmend.schemas import KEY
 from wattmend.sources.scratch import stage
@@ -50,6 +50,10 @@ def _overwrite(rows: DataFrame) -> DataFrame:
     )
 
 
+def _time_to_repair(readings: Panel, events: DataFrame) -> DataFrame:
+    return stage(covered_time(repairable(events), readings.census.span), "covered-time")
+
+
 def repair_drops(readings: Panel, detector: DropDetector = DropDetector()) -> Panel:
     """Detect and repair sustained drops in one go. Also adds the site's ``low_rows`` before repair."""
     marked = detector.mark(readings).transform(lambda rows: rows.withColumnRenamed("in_event", "was_repaired"))
@@ -59,7 +63,7 @@ def repair_drops(readings: Panel, detector: DropDetector = DropDetector()) -> Pa
 
 def repair_events(readings: Panel, events: DataFrame) -> Panel:
     """Repair the readings inside any of the given events, which may overlap."""
-    covered = covered_time(repairable(events), readings.census.span)
+    covered = _time_to_repair(readings, events)
     profiled = _with_profile(readings, F.col("demand_kwh"))
     return profiled.transform(lambda rows: _overwrite(mark_covered(rows, covered, "was_repaired")))
 
@@ -72,9 +76,10 @@ def audit_events(readings: Panel, events: DataFrame, applied_in_order_of: str) -
     """
     order = applied_in_order_of
     ranges = repairable(events).select("site_id", "start_ts", "end_ts", "anomaly_type", order)
+    hours = stage(cut_into_hours(ranges, readings.census.span), "event-hours")
     profiled = _with_profile(readings, F.col("demand_kwh")).rows.select(*KEY, "demand_kwh", "profile_kwh")
     is_first = f"{order} = min({order}) OVER (PARTITION BY site_id, timestamp)"
-    return match_ranges(profiled, ranges, readings.census.span).selectExpr(
+    return join_hours(profiled, hours, "inner").selectExpr(
         order,
         *KEY,
         f"IF({is_first}, demand_kwh, profile_kwh) AS original_demand_kwh",
@@ -147,7 +152,7 @@ def compare_with_tickets(
     readings: Panel, tickets: DataFrame, detector: DropDetector = DropDetector()
 ) -> DataFrame:
     """Per site with an event or a ticket, the readings covered by both, and by only one of them."""
-    covered = covered_time(repairable(tickets), readings.census.span)
+    covered = _time_to_repair(readings, tickets)
     marked = detector.mark(readings).transform(lambda rows: mark_covered(rows, covered, "in_ticket"))
     overlap = {
         "both_rows": F.expr("count_if(in_event AND in_ticket)"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmend.errors import InvalidInput
 from wattmend.functions.clock import calendar_columns, hours_between, instant
-from wattmend.operators.features import earlier_demands
+from wattmend.operators.features import trailing_demands
 from wattmend.operators.holdout import TimeSplit
 from wattmend.panel import Panel
 from wattmend.schemas import COVARIATES, KEY
@@ -84,12 +84,12 @@ def encoder_steps(imputed: Panel) -> Panel:
 
     def window_columns(in_time_order: str) -> dict[str, Column]:
         over = f"OVER ({in_time_order})"
-        return earlier_demands(in_time_order, MAX_ENCODER_LENGTH) | {
+        return trailing_demands(in_time_order, MAX_ENCODER_LENGTH) | {
             "encoder_length": F.expr(f"least(row_number() {over} - 1, {MAX_ENCODER_LENGTH})"),
             "window_start_ts": F.expr(f"coalesce(lag(timestamp, {MAX_ENCODER_LENGTH}) {over}, min(timestamp) {over})"),
         }
 
-    reach = range(1, MAX_ENCODER_LENGTH + 1)
+    weighted = [f"coalesce(back_{n + 1}, 0) * (encoder_length - {n}D)" for n in range(MAX_ENCODER_LENGTH)]
     indexed = imputed.with_columns({"time_idx": time_index(imputed.span().first), **calendar_columns()})
     return indexed.with_trailing(MAX_ENCODER_LENGTH, window_columns).select(
         *KEY,
@@ -97,8 +97,8 @@ def encoder_steps(imputed: Panel) -> Panel:
         *_STEP,
         "encoder_length",
         "window_start_ts",
-        F.expr(" + ".join(f"int(back_{n} IS NOT NULL)" for n in reach)).alias("known_steps"),
-        F.expr(" + ".join(f"coalesce(back_{n} * (encoder_length - {n - 1}), 0)" for n in reach)).alias("weighted_sum_kwh"),
+        F.expr("int(known) AS known_steps"),
+        F.expr(" + ".join(weighted)).alias("weighted_sum_kwh"),
         F.expr(f"demand_kwh IS NOT NULL AND encoder_length >= {MIN_ENCODER_LENGTH} AS is_sample"),
     )
 

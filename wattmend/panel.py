@@ -61,6 +61,11 @@ class Panel:
         )
         return replace(current, is_stored=store)
 
+    @classmethod
+    def of_current(cls, readings: DataFrame) -> Panel:
+        """A stored table that has one row per site and time already."""
+        return replace(cls._divide(readings, Census.take(readings)), is_stored=True)
+
     @classmethod
     def _divide(cls, rows: DataFrame, census: Census) -> Panel:
         if not census.crowded_sites:

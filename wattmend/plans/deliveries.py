@@ -78,13 +78,16 @@ def refresh_decisions(
     def decide(readings: Panel) -> DataFrame:
         return decide_sites(heal(readings, components.detector), components)
 
+    def load(update: Update) -> None:
+        update.put("decisions", decide(_readings(spark, history, components.columns)))
+
     def refresh(update: Update) -> None:
         old = store.read("decisions")
         new = update.keep("decided", decide(merged_readings(spark, history, delivery, components.columns)))
         update.put("decisions", new.unionByName(old.join(new.select("site_id"), "site_id", "left_anti")))
         update.put("changes", _decision_changes(old, new))
 
-    store.apply(_FIRST_LOAD, lambda update: update.put("decisions", decide(_readings(spark, history, components.columns))))
+    store.apply(_FIRST_LOAD, load)
     store.apply(delivery, refresh)
     return store.read("changes")
 

@@ -16,7 +16,7 @@ class SortedRecords:
 
 
 def run_quarantine(spark: SparkSession, dataset: str, output_dir: str) -> SortedRecords:
-    """Write each record once, in one pass, under ``verdict=accepted`` or ``verdict=quarantine``.
+    """Write each record once, to ``records/verdict=accepted`` or ``records/verdict=quarantine``.
 
     Accepted records have a missing ``is_holiday`` as false. Quarantined ones stay exactly as delivered.
     """
@@ -25,7 +25,7 @@ def run_quarantine(spark: SparkSession, dataset: str, output_dir: str) -> Sorted
         "IF(reason IS NULL, is_holiday IS TRUE, is_holiday) AS is_holiday",
         "IF(reason IS NULL, 'accepted', 'quarantine') AS verdict",
     )
-    written = write_table(judged, output_dir, "verdict", rebalance=False)
+    written = write_table(judged, f"{output_dir}/records", "verdict", rebalance=False)
     return SortedRecords(
         accepted=written.where("verdict = 'accepted'").drop("verdict", "reason", "copies"),
         quarantine=written.where("verdict = 'quarantine'").drop("verdict"),

@@ -24,7 +24,7 @@ from wattmend.sources.tables import read_table, write_tables
 from wattmend.sources.telemetry import read_deliveries
 
 # Datasets are served apart even if they share a site, so the working site id includes the dataset.
-_SERIES = "concat(hex(dataset), ':', site_id)"
+_SERIES_PREFIX = "hex(dataset) || ':'"
 _DATASET_OF_SERIES = "string(unhex(substring_index(site_id, ':', 1)))"
 _SITE_OF_SERIES = "substring(site_id, instr(site_id, ':') + 1)"
 
@@ -67,9 +67,10 @@ def serve_requests(spark: SparkSession, requests_path: str, telemetry_path: str,
     telemetry = read_deliveries(spark, telemetry_path).withColumnRenamed("source_dataset", "dataset")
     judged = stage(judge_requests(read_table(spark, requests_path), telemetry), "requests")
     accepted = judged.where("status = 'ok'").select("request_id", *_ORDER)
-    orders = stage(accepted.groupBy("dataset").agg(F.collect_set("horizon_hours").alias("horizons")), "orders")
+    orders = stage(accepted.groupBy("dataset").agg(F.expr("collect_set(horizon_hours) AS horizons")), "orders")
 
-    wanted = telemetry.join(orders, "dataset", "left_semi").withColumn("site_id", F.expr(_SERIES))
+    prefixes = orders.selectExpr("dataset", f"{_SERIES_PREFIX} AS prefix")
+    wanted = telemetry.join(prefixes, "dataset").withColumn("site_id", F.concat("prefix", "site_id"))
     healed = heal(Panel.of(wanted, DEMAND), BASELINE.detector)
     starts = last_times(healed.readings).withColumn("dataset", F.expr(_DATASET_OF_SERIES)).join(orders, "dataset")
     horizons = starts.selectExpr("* EXCEPT (horizons)", "explode(horizons) AS horizon_hours")
@@ -84,8 +85,10 @@ def serve_requests(spark: SparkSession, requests_path: str, telemetry_path: str,
     def per_request(results: DataFrame) -> DataFrame:
         return accepted.join(results.withColumn("site_id", F.expr(_SITE_OF_SERIES)), _ORDER)
 
+    # Joined as a stored table, so that Spark can broadcast it, or split up a dataset with very many requests.
+    responses = judged.join(stage(_totals(decisions), "totals"), _ORDER, "left")
     outputs = {
-        "responses": judged.join(_totals(decisions), _ORDER, "left").selectExpr("request_id", "* EXCEPT (request_id, issues)"),
+        "responses": responses.selectExpr("request_id", "* EXCEPT (request_id, issues)"),
         "refused": judged.where("status != 'ok'"),
         "forecasts": per_request(points),
         "decisions": per_request(decisions),

@@ -6,10 +6,11 @@ from wattmend.operators import anomalies, faults, repair
 from wattmend.operators.anomalies import DropDetector
 from wattmend.operators.holdout import hold_out
 from wattmend.plans import studies
+from wattmend.plans.drills import publish_with_faults
 from wattmend.queries import fragments as sql
 from wattmend.queries import inputs
-from wattmend.schemas import DEMAND, KEY, TELEMETRY
-from wattmend.sources.scratch import scratch_path, stage
+from wattmend.schemas import DEMAND, KEY
+from wattmend.sources.scratch import scratch_path
 from wattmend.sources.tables import write_table
 
 
@@ -94,7 +95,8 @@ def repair_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repaired_again(readings: str) -> str:
-    return f"(SELECT site_id, timestamp, demand_kwh, rounds + max(was_repaired::int) OVER (PARTITION BY site_id) AS rounds FROM {sql.healed(readings)})"
+    return f"""(SELECT site_id, timestamp, demand_kwh,
+        rounds + max(was_repaired::int) OVER (PARTITION BY site_id) AS rounds FROM {sql.healed(readings)})"""
 
 
 REPAIR_ESCALATION_SQL = f"""
@@ -109,11 +111,9 @@ JOIN (SELECT site_id, rounds, count(*) FILTER (is_low) AS low_rows_after, sum(de
 
 def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the drills' outages and drift into the readings, and publish the result as its own dataset."""
-    drills = inputs.table(spark, data_dir, inputs.DRILLS)
-    faulted = faults.inject_faults(inputs.readings(spark, data_dir, TELEMETRY), drills)
-    stored = stage(faulted.rows.select(*TELEMETRY, "fault_factor"), "faulted")
-    write_table(stored.select(*TELEMETRY), scratch_path(spark, "faulted-telemetry"))
-    return stored.select(*KEY, "fault_factor", "demand_kwh")
+    drills = inputs.path(data_dir, inputs.DRILLS)
+    faulted = publish_with_faults(spark, inputs.path(data_dir), drills, scratch_path(spark, "drill"))
+    return faulted.select(*KEY, "fault_factor", "demand_kwh")
 
 
 _FAULTED = f"""(

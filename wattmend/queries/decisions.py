@@ -44,10 +44,12 @@ def routing_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 ROUTING_THRESHOLD_SWEEP_SQL = f"""
 WITH judged AS (
     SELECT *, business_impact_score >= percent / 100 AS matters, matters OR volatility_score >= 0.8 AS heavy
-    FROM (SELECT *, greatest(median_kwh, 0) AS kwh, unnest(range(0, 101, 5)) AS percent FROM {sql.scores(sql.READINGS)}))
+    FROM (SELECT *, greatest(median_kwh, 0) AS kwh, unnest(range(0, 101, 5)) AS percent
+          FROM {sql.scores(sql.READINGS)}))
 SELECT percent::int AS threshold_percent, count(*) FILTER (heavy) AS heavyweight_sites,
        count(*) FILTER (heavy AND NOT matters) AS volatility_only_sites,
-       heavyweight_sites / nullif(count(site_id), 0) AS site_share, sum(if(heavy, kwh, 0)) / nullif(sum(kwh), 0) AS load_share
+       heavyweight_sites / nullif(count(site_id), 0) AS site_share,
+       sum(if(heavy, kwh, 0)) / nullif(sum(kwh), 0) AS load_share
 FROM range(0, 101, 5) thresholds(percent) LEFT JOIN judged USING (percent) GROUP BY percent"""
 
 

@@ -51,7 +51,8 @@ WITH day_ends AS (
            avg(demand_kwh) OVER (site ROWS 167 PRECEDING) AS current_mean
     FROM {sql.READINGS} WINDOW site AS (PARTITION BY site_id ORDER BY timestamp)
     QUALIFY timestamp = max(timestamp) OVER (PARTITION BY site_id, timestamp::date))
-SELECT *, is_drifting AND NOT lag(is_drifting, 1, false) OVER (PARTITION BY site_id ORDER BY as_of_date) AS newly_drifting
+SELECT *,
+       is_drifting AND NOT lag(is_drifting, 1, false) OVER (PARTITION BY site_id ORDER BY as_of_date) AS newly_drifting
 FROM (SELECT site_id, as_of_date, reading_count, if(reading_count <= 168, 0, {sql.SHIFT}) AS drift_score,
              coalesce(drift_score >= 0.15, false) AS is_drifting
       FROM day_ends)"""

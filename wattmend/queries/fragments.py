@@ -106,7 +106,8 @@ def scores(readings: str, peers: str = "true") -> str:
     return f"""(SELECT *,
             if(business_impact_score >= 0.85 OR volatility_score >= 0.8, 'heavyweight', 'lightweight') AS assigned_tier
         FROM (SELECT site_id, median_kwh, drift_score,
-                if(median_kwh > 0, median_kwh / max(median_kwh) OVER (PARTITION BY {peers}), 0) AS business_impact_score,
+                if(median_kwh > 0, median_kwh / max(median_kwh) OVER (PARTITION BY {peers}), 0)
+                    AS business_impact_score,
                 least(coalesce(drift_score, 0), 1) AS volatility_score
             FROM (SELECT site_id, median(demand_kwh) AS median_kwh FROM {readings} GROUP BY site_id)
             JOIN {drift(readings)} USING (site_id)))"""

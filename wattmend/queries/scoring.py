@@ -24,7 +24,8 @@ def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALIGN_FORECASTS_SQL = f"""
 SELECT provider, site_id, timestamp, demand_kwh, prediction_kwh, lower_kwh, upper_kwh,
-       prediction_kwh - demand_kwh AS error_kwh, coalesce(demand_kwh BETWEEN lower_kwh AND upper_kwh, false) AS is_covered
+       prediction_kwh - demand_kwh AS error_kwh,
+       coalesce(demand_kwh BETWEEN lower_kwh AND upper_kwh, false) AS is_covered
 FROM {MATCHED_POINTS}"""
 
 

@@ -35,8 +35,7 @@ def running_count(
 
 def _sort_into_ranges(frame: DataFrame, group: str, order: str) -> DataFrame:
     """Range bounds come from a sample, so the result is stored before anything depends on them."""
-    ranges = shuffle_partitions(frame.sparkSession)
-    in_order = frame.repartitionByRange(ranges, group, order).sortWithinPartitions(group, order)
+    in_order = frame.repartitionByRange(group, order).sortWithinPartitions(group, order)
     serials = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     return stage(in_order.withColumns(serials), "ranges")
 

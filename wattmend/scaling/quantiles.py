@@ -6,9 +6,10 @@ narrow such a bracket, about a hundredfold per pass, and ``percentile`` then run
 No pass shuffles the rows themselves while the brackets are few enough to broadcast.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmend.scaling.joins import look_up
@@ -29,12 +30,34 @@ def exact_quantiles(
 
     ``groups`` and ``group_rows`` are upper bounds on the number of keys and on the rows of any one.
     """
-    bracketed = frame.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
-    candidates = group_rows
-    while candidates > max_group_rows(frame.sparkSession):
+    bracketed = _within(frame, -math.inf, math.inf)
+    for _ in range(_passes_needed(frame.sparkSession, group_rows)):
         brackets = stage(_narrow(bracketed, keys, level), "brackets")
         bracketed = look_up(frame, brackets, keys, table_rows=groups, spread_by=F.struct(*frame.columns))
-        candidates //= _NARROWING_PER_PASS
+    return _select(bracketed, keys, level)
+
+
+def exact_quantile(frame: DataFrame, column: str, level: float) -> float | None:
+    """The quantile of one column over a whole frame, or None if it has no values."""
+    values = frame.select(F.col(column).alias("value"))
+    rows, distinct = values.selectExpr("count(value)", "approx_count_distinct(value)").first()
+    bracketed = _within(values, -math.inf, math.inf)
+    # A sensor's values are often few, however many its rows. Those need no narrowing.
+    if 2 * distinct > max_group_rows(frame.sparkSession):
+        for _ in range(_passes_needed(frame.sparkSession, rows)):
+            bracketed = _within(values, *_narrow(bracketed, [], level).first())
+    return _select(bracketed, [], level).first()["quantile"]
+
+
+def _passes_needed(spark: SparkSession, rows: int) -> int:
+    return math.ceil(math.log(max(rows / max_group_rows(spark), 1), _NARROWING_PER_PASS))
+
+
+def _within(frame: DataFrame, low: float, high: float) -> DataFrame:
+    return frame.withColumns({"low": F.lit(low), "high": F.lit(high)})
+
+
+def _select(bracketed: DataFrame, keys: Sequence[str], level: float) -> DataFrame:
     clamped = F.expr("CASE WHEN value < low THEN low WHEN value > high THEN high ELSE value END")
     counted = bracketed.groupBy(*keys, clamped.alias("value")).count()
     return counted.groupBy(*keys).agg(F.percentile("value", level, F.col("count")).alias("quantile"))
@@ -58,15 +81,3 @@ def _narrow(bracketed: DataFrame, keys: Sequence[str], level: float) -> DataFram
         f"coalesce(get(grid, int({below})), low) AS low",
         f"coalesce(get(grid, int({above})), high) AS high",
     )
-
-
-def exact_quantile(frame: DataFrame, column: str, level: float) -> float | None:
-    """The quantile of one column over a whole frame, or None if it has no values.
-
-    A sensor's values are often few, however many its rows. Those need no narrowing.
-    """
-    values = frame.select(F.lit(column).alias("measure"), F.col(column).alias("value"))
-    rows, distinct = values.selectExpr("count(value)", "approx_count_distinct(value)").first()
-    size = distinct if 2 * distinct <= max_group_rows(frame.sparkSession) else rows
-    found = exact_quantiles(values, ["measure"], level, groups=1, group_rows=size).collect()
-    return found[0]["quantile"] if found else None

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattmend.schemas import DELIVERY, ddl
@@ -37,9 +38,9 @@ class Feed:
         batch_rows = table.count() // batches
         cores = table.sparkSession.sparkContext.defaultParallelism
         files = max(min(cores, batch_rows // _MIN_FILE_ROWS), math.ceil(batch_rows / _MAX_FILE_ROWS), 1)
-        # The position in the source breaks ties, so that many copies of one row do not end up in one file.
-        ordered = table.withColumn("_position", F.monotonically_increasing_id())
-        ordered.repartitionByRange(batches * files, in_order_of, "_position").drop("_position").write.parquet(folder)
+        # The source partition breaks ties, so that many copies of one row do not end up in one file.
+        tagged = table.withColumn("_source", F.spark_partition_id())
+        tagged.repartitionByRange(batches * files, in_order_of, "_source").drop("_source").write.parquet(folder)
         return cls(folder, files)
 
 

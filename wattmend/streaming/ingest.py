@@ -28,7 +28,12 @@ def dated_readings(batch: DataFrame, columns: Sequence[str] = DEMAND) -> DataFra
 
 
 def upsert(
-    update: Update, table: str, rows: DataFrame, dates: Sequence[date], key: Sequence[str] = KEY, version: str = "reading_id"
+    update: Update,
+    table: str,
+    rows: DataFrame,
+    dates: Sequence[date],
+    key: Sequence[str] = KEY,
+    version: str = "reading_id",
 ) -> DataFrame:
     """Merge ``rows``, which lie on ``dates``, into a table; return all its rows on those dates.
 
@@ -64,12 +69,10 @@ def start_repair(
     def heal(update: Update, batch: DataFrame) -> None:
         arrived = dated_readings(batch)
         dates = dates_in(arrived)
-        if not dates:
-            return
-        span = Span(datetime.combine(min(dates), time.min), datetime.combine(max(dates), time.max))
-        marked = mark_covered(arrived, covered_time(repairable(tickets), span), "is_covered")
+        covered = update.keep("covered", covered_time(repairable(tickets), _span_of(dates)))
         repaired = (
-            marked.withColumn("hour", hour_of_day())
+            mark_covered(arrived, covered, "is_covered")
+            .withColumn("hour", hour_of_day())
             .join(profile, ["site_id", "hour"], "left")
             .selectExpr(
                 *KEY,
@@ -84,3 +87,9 @@ def start_repair(
         update.put("audit", audit.withColumn("date", reading_date()), dates)
 
     return maintain(feed.deliveries(history.spark).select(*DEMAND, "reading_id"), store_dir, heal, interval)
+
+
+def _span_of(dates: Sequence[date]) -> Span:
+    if not dates:
+        return Span(None, None)
+    return Span(datetime.combine(min(dates), time.min), datetime.combine(max(dates), time.max))

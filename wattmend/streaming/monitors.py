@@ -69,7 +69,8 @@ def start_drop_alerts(
     def watch(update: Update, batch: DataFrame) -> None:
         arrived = dated_readings(batch)
         dates = dates_in(arrived)
-        lows = upsert(update, "readings", arrived, dates).join(baselines, "site_id").where(detector.is_low("baseline_kwh"))
+        touched = Panel.of_current(upsert(update, "readings", arrived, dates))
+        lows = touched.join(baselines).rows.where(detector.is_low("baseline_kwh"))
         site_day = ["site_id", "baseline_kwh", "date"]
         totals = lows.groupBy(*site_day).agg(F.expr("count(*) AS low_rows"), F.expr("max(timestamp) AS end_ts"))
         earliest = first_rows(lows, site_day, F.asc("timestamp"), needed).groupBy(*site_day)
@@ -107,7 +108,7 @@ def start_drift_scores(
         )
         pool = update.store.revised("pieces", touched, "day", dates)
         bounds = update.keep("bounds", latest_since(pool.where("timestamp IS NOT NULL"), ["site_id"], lookback))
-        regrouped = pool.join(bounds, "site_id").groupBy(
+        regrouped = Panel.of_current(pool).join(bounds).rows.groupBy(
             "site_id", F.expr("IF(timestamp >= since, timestamp, NULL) AS timestamp"), "day"
         )
         pieces = update.put("pieces", regrouped.agg(*(F.sum(name).alias(name) for name in ("rows", "known", "kwh"))))
