@@ -69,8 +69,8 @@ def test_in_waves_every_leaf_fits_the_residual_of_all_earlier_trees(table):
         residual = residual - values[leaf]
 
 
-def test_sampling_does_not_depend_on_partitioning(table):
-    settings = BoostingSettings(trees=6, depth=2, seed=3, row_sampling=0.5, feature_sampling=0.5)
+def test_the_forest_does_not_depend_on_partitioning(table):
+    settings = BoostingSettings(trees=20, depth=7, seed=3, row_sampling=0.5, feature_sampling=0.75)
     first, second = (_fit(table.repartition(count), settings).predict(FEATURES) for count in (1, 5))
     np.testing.assert_allclose(first, second)
 

@@ -52,15 +52,16 @@ def test_a_batch_that_fails_while_publishing_counts_once(spark, landing, store,
     start = partial(monitors.start_quality_monitor, spark, landing.feed)
     copy = TableStore._copy
 
-    def copy_all_but_the_report(self, table, **entry):
+    def copy_all_but_the_report(self, table, *details):
         if table == "report":
             raise InterruptedError
-        copy(self, table, **entry)
+        copy(self, table, *details)
 
+    _run(start, store, landing, *hourly("a", [1.0]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(TableStore, "_copy", copy_all_but_the_report)
         _run(start, store, landing, *hourly("a", [1.0, 2.0]))
-    _run(start, store, landing, *hourly("a", [1.0]))
+    start(store.folder).awaitTermination()
     assert [(row.row_count, row.redelivered_rows) for row in store.read("report").collect()] == [(3, 1)]
 
 

@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wattmend.scaling.limits import busy_partitions
+
 Arrays = Sequence[np.ndarray]
 
 _SCHEMA = "block array<struct<dtype: string, shape: array<int>, data: binary>>"
@@ -27,9 +29,15 @@ _LARGE_VALUES = {
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
+    "compression": "none",
 }
 
 
+def spread_sites(frame: DataFrame) -> DataFrame:
+    """Partition by site, for rows that are small but costly: by size alone, Spark would merge them into few tasks."""
+    return frame.repartition(busy_partitions(frame.sparkSession), "site_id")
+
+
 def to_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Numeric columns as an array with one row per column. Nulls become NaN."""
     return np.array([batch[name].to_numpy(zero_copy_only=False) for name in columns], dtype=np.float64)
@@ -44,15 +52,21 @@ def to_lists(values: np.ndarray) -> pa.Array:
 
 
 def _encode(blocks: Iterable[Arrays]) -> Iterator[pa.RecordBatch]:
+    def as_part(array: np.ndarray) -> dict[str, object]:
+        return {"dtype": array.dtype.str, "shape": array.shape, "data": pa.compress(array.tobytes(), asbytes=True)}
+
     for arrays in blocks:
-        parts = [{"dtype": array.dtype.str, "shape": array.shape, "data": array.tobytes()} for array in arrays]
-        yield pa.record_batch([pa.array([parts], _ARROW_TYPE)], names=["block"])
+        yield pa.record_batch([pa.array([list(map(as_part, arrays))], _ARROW_TYPE)], names=["block"])
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
+    def as_array(dtype: str, shape: list[int], data: bytes) -> np.ndarray:
+        size = np.dtype(dtype).itemsize * math.prod(shape)
+        return np.frombuffer(pa.decompress(data, size), dtype).reshape(shape)
+
     for batch in batches:
         for block in batch["block"]:
-            yield [np.frombuffer(part["data"], part["dtype"]).reshape(part["shape"]) for part in block.as_py()]
+            yield [as_array(**part) for part in block.as_py()]
 
 
 def add_up(terms: Iterable[Arrays]) -> Arrays:

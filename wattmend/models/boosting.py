@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import islice
 
 import numpy as np
@@ -31,6 +31,9 @@ _LEAF_PRIOR = 1.0
 _TREES_PER_REWRITE = 100
 # Blocks are worked on this many at a time, which is about what fits in a core's cache.
 _BLOCKS_AT_ONCE = 3
+# Splits are chosen on residuals in whole ticks, this many bits finer than the label's deviation. Whole
+# numbers add up the same in any order, so the trees do not depend on how the rows are partitioned.
+_TICK_BITS = 16
 # Values are first counted by their leading 16 bits as a float, which keeps about two digits.
 _COARSE_BITS = 16
 
@@ -64,7 +67,9 @@ def fit_forest(
     frame: DataFrame, features: Sequence[str], label: str, key: Sequence[str], settings: BoostingSettings, rows: int
 ) -> Forest:
     """Boost on every row of the stored table ``frame``: at most ``rows`` rows, without nulls."""
-    forest = _empty_forest(frame, features, label, settings)
+    edges, mean, deviation = _describe(frame, features, label)
+    forest = Forest.empty(edges, mean, settings.trees, settings.depth)
+    tick = 2.0 ** (math.frexp(deviation)[1] - _TICK_BITS)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for batch in batches:
@@ -82,7 +87,7 @@ def fit_forest(
                 catch_up = partial(_subtract_trees, forest, range(applied, finished))
                 blocks = blocks.rewrite(catch_up, f"{folder}/after-{finished}")
                 applied = finished
-            step = _Pass(forest, settings, range(applied, finished), levels)
+            step = _Pass(forest, settings, tick, range(applied, finished), levels)
             step.extend_forest(*blocks.total(step.measure))
     return forest
 
@@ -100,26 +105,21 @@ def _passes(settings: BoostingSettings) -> Iterator[tuple[int, dict[int, int]]]:
         levels = {tree: level + 1 for tree, level in levels.items() if level < settings.depth}
 
 
-def _empty_forest(frame: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings) -> Forest:
-    """A forest that predicts the mean label, with bin edges chosen from the counts of all values."""
+def _describe(frame: DataFrame, features: Sequence[str], label: str) -> tuple[list[np.ndarray], float, float]:
+    """Each feature's bin edges, chosen from the counts of all its values, and the label's mean and deviation."""
 
     def count_values(batch: pa.RecordBatch) -> Arrays:
+        labels = batch[label].to_numpy()
         coarse = to_matrix(batch, features).astype(np.float32).view(np.uint32) >> (32 - _COARSE_BITS)
-        return batch[label].to_numpy().sum(), *(np.bincount(row, minlength=2**_COARSE_BITS) for row in coarse)
+        counts = (np.bincount(values, minlength=2**_COARSE_BITS) for values in coarse)
+        return np.array([len(labels), labels.sum(), labels @ labels]), *counts
 
     totals = sum_over_tasks(frame.select(*features, label), lambda batches: add_up(map(count_values, batches)))
     if not totals:
         raise TooLittleHistory(["there is no demand to train on"])
-    label_sum, *counts = totals
-    splits, leaves = (settings.trees, 2**settings.depth - 1), (settings.trees, 2**settings.depth)
-    return Forest(
-        edges=[_bin_edges(row) for row in counts],
-        offset=float(label_sum / counts[0].sum()),
-        feature=np.zeros(splits, np.intp),
-        cut=np.full(splits, NO_SPLIT, np.uint8),
-        value=np.zeros(leaves),
-        cover=np.zeros(leaves),
-    )
+    (rows, total, squares), *counts = totals
+    mean = float(total / rows)
+    return [_bin_edges(row) for row in counts], mean, math.sqrt(max(squares / rows - mean * mean, 0))
 
 
 def _bin_edges(counts: np.ndarray) -> np.ndarray:
@@ -150,10 +150,11 @@ class _Pass:
 
     forest: Forest
     settings: BoostingSettings
+    tick: float
     pending: range
     levels: dict[int, int]
 
-    @property
+    @cached_property
     def growing(self) -> dict[int, np.ndarray]:
         """The trees that get another level, with the features each may split on."""
         trees = [tree for tree, level in self.levels.items() if level < self.settings.depth]
@@ -175,19 +176,20 @@ class _Pass:
         return *self._leaf_sums(rows, residual, row_hash), *self._histograms(rows, residual, row_hash)
 
     def _histograms(self, rows: BinnedRows, residual: np.ndarray, row_hash: np.ndarray) -> Iterator[np.ndarray]:
-        """Per growing tree, the residual and the count of its sampled rows by feature, node and bin.
+        """Per growing tree, the residual ticks and the count of its sampled rows by feature, node and bin.
 
-        Each row weighs its residual plus a unit larger than all residuals together, so that one weighted
-        count gives both: the whole units are the rows, and the remainder is their residual.
+        Each row weighs its ticks plus a unit larger than all ticks together, so that one weighted count
+        gives both: the whole units are the rows, and the remainder is their ticks.
         """
-        unit = 4 * np.abs(residual).sum() or 1.0
-        tagged, bins = residual / unit + 1, rows.bins.astype(np.intp)
+        ticks = np.rint(residual / self.tick)
+        unit = 4 * np.abs(ticks).sum() + 1
+        tagged, bins = ticks + unit, rows.bins.astype(np.intp)
         for tree, features in self.growing.items():
             weight = tagged * self.settings.sampled_rows(tree, row_hash)
             first_cell, cells = self.forest.nodes(rows, tree, self.levels[tree]) * BINS, BINS << self.levels[tree]
-            units = np.array([np.bincount(first_cell + bins[feature], weight, cells) for feature in features])
-            counts = np.rint(units)
-            yield np.array([(units - counts) * unit, counts], np.float32)
+            totals = np.array([np.bincount(first_cell + bins[feature], weight, cells) for feature in features])
+            counts = np.rint(totals / unit)
+            yield np.array([totals - counts * unit, counts], np.int64)
 
     def _leaf_sums(self, rows: BinnedRows, residual: np.ndarray, row_hash: np.ndarray) -> Arrays:
         """Per leaf of the finishing trees: sampled residual, sampled rows and all rows. Also their overlaps."""

@@ -52,6 +52,13 @@ class Forest:
     value: np.ndarray
     cover: np.ndarray
 
+    @classmethod
+    def empty(cls, edges: list[np.ndarray], offset: float, trees: int, depth: int) -> Forest:
+        """Room for trees that are yet to be grown. Until then it predicts ``offset``."""
+        splits, leaves = (trees, 2**depth - 1), (trees, 2**depth)
+        feature, cut = np.zeros(splits, np.intp), np.full(splits, NO_SPLIT, np.uint8)
+        return cls(edges, offset, feature, cut, value=np.zeros(leaves), cover=np.zeros(leaves))
+
     @property
     def depth(self) -> int:
         return self.value.shape[1].bit_length() - 1

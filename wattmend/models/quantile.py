@@ -54,8 +54,8 @@ class QuantileForecaster:
             descent, curvature = blocks.total(partial(_loss_bound, coefficients=coefficients))
             penalty = np.r_[0.0, np.full(descent.shape[1] - 1, self.ridge)]
             start, stride = (0.0, 1.0) if coefficients is None else (coefficients, _STRIDE)
-            # Several inputs are collinear, and their products were taken in single precision.
-            damped = curvature + np.eye(len(penalty)) * (penalty + 1e-4 * curvature + 1e-9)
+            # Several inputs are collinear, so the system needs a little damping even without a ridge.
+            damped = curvature + np.eye(len(penalty)) * (penalty + 1e-6 * curvature + 1e-9)
             coefficients = start + stride * np.linalg.solve(damped, (descent - penalty * start)[..., None])[..., 0]
 
         # The outer levels converge slowly. Setting each constant to the quantile of its residuals calibrates them.
@@ -93,7 +93,7 @@ def _regressors(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     steps, daily_steps = np.diff(deviation), deviation[:, 24:] - deviation[:, :-24]
     unrest = [known_mean(np.abs(change)) for change in (deviation, steps, steps[:, -3:], daily_steps)]
     columns = (
-        np.ones_like(window_mean),
+        np.ones(len(window_mean)),
         np.clip(window_mean, -_MAX_DEVIATION, _MAX_DEVIATION),
         lags,
         np.nan_to_num(by_clock[:, _CLOCK_LAGS]),
@@ -109,7 +109,7 @@ def _residuals(block: Arrays, coefficients: np.ndarray | None) -> tuple[np.ndarr
     """A block's inputs, and its residuals with one row per level. No coefficients means all zeros."""
     windows = block_windows(block)
     inputs, window_mean = _regressors(windows)
-    fitted = np.zeros((len(LEVELS), 1)) if coefficients is None else coefficients.astype(np.float32) @ inputs.T
+    fitted = np.zeros((len(LEVELS), 1)) if coefficients is None else coefficients @ inputs.T
     return inputs, windows.now("scaled_demand") - window_mean - fitted
 
 
@@ -120,9 +120,9 @@ def _loss_bound(blocks: Iterator[Arrays], coefficients: np.ndarray | None) -> Ar
     def terms(block: Arrays) -> Arrays:
         inputs, residuals = _residuals(block, coefficients)
         weights = 0.5 / np.hypot(residuals, smoothing)
-        descent = (residuals * weights + LEVELS[:, None] - 0.5).astype(np.float32) @ inputs
-        weighted = (inputs * root[:, None] for root in np.sqrt(weights).astype(np.float32))
-        return descent.astype(np.float64), np.array([rows.T @ rows for rows in weighted], np.float64)
+        descent = (residuals * weights + LEVELS[:, None] - 0.5) @ inputs
+        weighted = (inputs * root[:, None] for root in np.sqrt(weights))
+        return descent, np.array([rows.T @ rows for rows in weighted])
 
     return add_up(map(terms, blocks))
 

@@ -14,7 +14,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmend.models.blocks import to_lists
+from wattmend.models.blocks import spread_sites, to_lists
 from wattmend.operators.anomalies import with_site_median
 from wattmend.operators.features import ROLLING_MIN_DEMANDS, ROLLING_READINGS
 from wattmend.operators.future import check_horizon, future_grid
@@ -69,7 +69,8 @@ def roll_forward(
     check_horizon(horizon_hours)
     observed = [name for name in recent.columns if name not in KEY]
     assumed = [] if future is None else [name for name in future.columns if name not in KEY]
-    sites = recent.groupBy("site_id").agg(F.max("timestamp").alias("last_ts"), _in_time_order(observed, "recent"))
+    by_site = spread_sites(recent).groupBy("site_id")
+    sites = by_site.agg(F.max("timestamp").alias("last_ts"), _in_time_order(observed, "recent"))
     if future is not None:
         sites = sites.join(future.groupBy("site_id").agg(_in_time_order(assumed, "future")), "site_id")
     width = lookback + horizon_hours

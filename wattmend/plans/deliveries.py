@@ -1,7 +1,7 @@
 """Jobs that bring stored tables up to date with a new delivery of readings.
 
 Each builds its table from the history the first time it runs on a store, and then applies the delivery.
-A delivery is known by its path, and is applied only once however often the job is rerun.
+A delivery is applied only once however often the job is rerun, unless its files have been replaced.
 """
 
 from collections.abc import Iterable
@@ -19,6 +19,7 @@ from wattmend.plans.components import BASELINE, Components
 from wattmend.plans.forecast import decide_sites, review_sites
 from wattmend.plans.prepare import admit
 from wattmend.schemas import BAND, DEMAND, KEY, TELEMETRY
+from wattmend.sources.files import version_of
 from wattmend.sources.store import TableStore, Update, dates_in
 from wattmend.sources.telemetry import read_deliveries
 
@@ -62,7 +63,7 @@ def merge_delivery(spark: SparkSession, history: str, delivery: str, store_dir:
         update.put("history", merged.select(*stored.columns), dates)
 
     store.apply(_FIRST_LOAD, load)
-    store.apply(delivery, upsert)
+    store.apply(version_of(spark, delivery), upsert)
     return store.read("history").select(*TELEMETRY, "origin")
 
 
@@ -88,7 +89,7 @@ def refresh_decisions(
         update.put("changes", _decision_changes(old, new))
 
     store.apply(_FIRST_LOAD, load)
-    store.apply(delivery, refresh)
+    store.apply(version_of(spark, delivery), refresh)
     return store.read("changes")
 
 
@@ -130,7 +131,7 @@ def retrain_selectively(spark: SparkSession, history: str, delivery: str, store_
         update.put("sites", known.union(due.where("status = 'added'").select("site_id")))
 
     store.apply(_FIRST_LOAD, fit_all)
-    store.apply(delivery, refit)
+    store.apply(version_of(spark, delivery), refit)
     return store.read("models")
 
 

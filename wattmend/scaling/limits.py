@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 GROUP_ROWS_SETTING = "spark.wattmend.maxGroupRows"
 BROADCAST_ROWS_SETTING = "spark.wattmend.maxBroadcastRows"
 
+_READINGS_PER_SUMMARY = 16
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may hold.
@@ -23,3 +25,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def busy_partitions(spark: SparkSession) -> int:
+    """Enough partitions to use every core on per-site summaries, which are a small fraction of the readings."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // _READINGS_PER_SUMMARY)

@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def version_of(spark: SparkSession, path: str) -> str:
+    """A name for the present contents of a file or folder, which changes when it is written anew."""
+    system, location = _locate(spark, path)
+    size, changed = system.getContentSummary(location).getLength(), system.getFileStatus(location).getModificationTime()
+    return f"{path} ({size} bytes, written at {changed})"
+
+
 def names_in(spark: SparkSession, folder: str) -> set[str]:
     """The names of the files and folders directly inside ``folder``."""
     system, location = _locate(spark, folder)

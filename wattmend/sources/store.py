@@ -35,11 +35,11 @@ class TableStore:
     folder: str
 
     def has(self, table: str) -> bool:
-        return files.exists(self.spark, f"{self.folder}/_schemas/{table}.json")
+        return files.exists(self.spark, self._schema_file(table))
 
     def read(self, table: str, dates: Sequence[date] | None = None) -> DataFrame:
         """A table, or only some ``date`` partitions of it."""
-        schema = StructType.fromJson(files.read_json(self.spark, f"{self.folder}/_schemas/{table}.json"))
+        schema = StructType.fromJson(files.read_json(self.spark, self._schema_file(table)))
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
         return rows if dates is None else rows.where(_is_one_of("date", dates))
 
@@ -66,15 +66,24 @@ class TableStore:
     def _manifest(self) -> str:
         return f"{self.folder}/_pending/manifest.json"
 
+    def _schema_file(self, table: str) -> str:
+        return f"{self.folder}/_schemas/{table}.json"
+
     def _receipt(self, step: str) -> str:
         return f"{self.folder}/_applied/{sha256(step.encode()).hexdigest()}.json"
 
     def _publish(self) -> None:
         if files.exists(self.spark, self._manifest):
             manifest = files.read_json(self.spark, self._manifest)
-            in_parallel(self.spark, *(partial(self._copy, name, **entry) for name, entry in manifest["tables"].items()))
+            tables = manifest["tables"].items()
+            in_parallel(self.spark, *(partial(self._publish_table, name, **entry) for name, entry in tables))
             files.rename(self.spark, self._manifest, self._receipt(manifest["step"]))
 
+    def _publish_table(self, table: str, schema: dict[str, Any], dates: list[str] | None, is_pending: bool) -> None:
+        if is_pending:
+            self._copy(table, schema, dates)
+        files.write_json(self.spark, self._schema_file(table), schema)
+
     def _copy(self, table: str, schema: dict[str, Any], dates: list[str] | None) -> None:
         source, target = f"{self.folder}/_pending/{table}", f"{self.folder}/{table}"
         rows = self.spark.read.schema(StructType.fromJson(schema)).parquet(source)
@@ -84,7 +93,6 @@ class TableStore:
         if dates and (emptied := {f"date={day}" for day in dates} - files.names_in(self.spark, source)):
             for partition in emptied & files.names_in(self.spark, target):
                 rows.drop("date").limit(0).write.mode("overwrite").parquet(f"{target}/{partition}")
-        files.write_json(self.spark, f"{self.folder}/_schemas/{table}.json", schema)
 
 
 class Update:
@@ -100,9 +108,11 @@ class Update:
 
     def put(self, table: str, rows: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
         """Replace a table, or just its ``date`` partitions named in ``dates``. Returns the rows as written."""
-        written = write_table(rows, f"{self.store.folder}/_pending/{table}", *_partition_columns(rows))
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "dates": dates}
-        return written
+        # A new table has nothing to lose, and does not count as stored before its schema is published.
+        is_pending = self.store.has(table)
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "dates": dates, "is_pending": is_pending}
+        folder = f"{self.store.folder}/_pending" if is_pending else self.store.folder
+        return write_table(rows, f"{folder}/{table}", *_partition_columns(rows))
 
     def revise(self, table: str, rows: DataFrame, column: str, dates: Sequence[date]) -> DataFrame:
         """Put :meth:`TableStore.revised`. For summaries too small to be worth partitioning."""
