@@ -11,7 +11,7 @@ from tests.builders import by_site, column, daily_cycle, hourly, ordered, panel,
 from wattmend import cli
 from wattmend.errors import InvalidInput
 from wattmend.models.baseline import HourlyMeanForecaster
-from wattmend.models.boosted import BoostedForecaster
+from wattmend.models.boosted import BoostedForecaster, BoostedModel
 from wattmend.models.boosting import BoostingSettings
 from wattmend.models.quantile import QuantileForecaster
 from wattmend.models.shadow import ShadowExplainer
@@ -158,7 +158,8 @@ def test_deliveries_are_merged_once_and_in_turn(spark, tmp_path):
 
 def test_a_delivery_is_scored_with_a_saved_model(spark, dataset, tmp_path):
     delivery = save(daily_cycle("large", 200, range(140, 150)) + hourly("new", [None]), tmp_path / "delivery.parquet")
-    model = deliveries.train_and_save(spark, dataset, str(tmp_path / "model"), BoostedForecaster(FEW_TREES))
+    deliveries.train_and_save(spark, dataset, str(tmp_path / "model"), BoostedForecaster(FEW_TREES))
+    model = BoostedModel.load(spark, str(tmp_path / "model"))
     scored = ordered(deliveries.score_delivery(spark, str(tmp_path / "model"), dataset, delivery))
     assert list(scored.is_new_site) == [False] * 10 + [True]
     np.testing.assert_allclose(scored.upper_kwh - scored.prediction_kwh, model.margin_kwh)

@@ -10,8 +10,9 @@ from tests.odd_fleet import LONG_ID
 from tests.sessions import session_for
 from wattmend.errors import InvalidInput
 from wattmend.schemas import TELEMETRY
+from wattmend.session import in_parallel
 from wattmend.sources import files
-from wattmend.sources.scratch import shared_root, stage, temporary_folder
+from wattmend.sources.scratch import scratch_scope, shared_root, stage
 from wattmend.sources.store import TableStore
 from wattmend.sources.telemetry import load_telemetry, write_telemetry
 
@@ -60,12 +61,15 @@ def test_an_empty_dataset_can_be_read_back(spark, tmp_path):
     assert load_telemetry(spark, str(tmp_path / "empty")).count() == 0
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    root = shared_root(spark).removeprefix("file:")
-    assert all(root in path for path in stage(spark.range(3), "numbers").inputFiles())
-    with temporary_folder(spark, "short-lived") as folder:
-        assert root in folder and files.exists(spark, folder)
-    assert not files.exists(spark, folder)
+def test_scratch_tables_lie_in_the_shared_folder_as_long_as_their_scope(spark):
+    def staged_file():
+        return stage(spark.range(1), "number").inputFiles()[0]
+
+    with scratch_scope(spark):
+        scoped = [staged_file(), *in_parallel(spark, staged_file)]
+    lasting = staged_file()
+    assert all(shared_root(spark).removeprefix("file:") in path for path in (*scoped, lasting))
+    assert [files.exists(spark, path) for path in (*scoped, lasting)] == [False, False, True]
 
 
 class TestTableStore:

@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wattmend.scaling.limits import busy_partitions
+from wattmend.sources.scratch import scratch_path
 
 Arrays = Sequence[np.ndarray]
+Batches = Iterator[pa.RecordBatch]
 
 _SCHEMA = "block array<struct<dtype: string, shape: array<int>, data: binary>>"
 _ARROW_TYPE = pa.list_(pa.struct({"dtype": pa.string(), "shape": pa.list_(pa.int32()), "data": pa.binary()}))
@@ -79,11 +81,11 @@ def add_up(terms: Iterable[Arrays]) -> Arrays:
     return total
 
 
-def _per_task(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]]) -> DataFrame:
+def _per_task(frame: DataFrame, function: Callable[[Batches], Iterable[Arrays]]) -> DataFrame:
     return frame.mapInArrow(lambda batches: _encode(function(batches)), _SCHEMA)
 
 
-def sum_over_tasks(table: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], Arrays]) -> Arrays:
+def sum_over_tasks(table: DataFrame, partial: Callable[[Batches], Arrays]) -> Arrays:
     """The sum of what ``partial`` makes of each partition of a stored table.
 
     Partial sums are added up in a tree of shuffles, so that only a few are ever collected.
@@ -102,26 +104,21 @@ class Blocks:
     table: DataFrame
 
     @classmethod
-    def pack(
-        cls,
-        frame: DataFrame,
-        to_blocks: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]],
-        rows: int,
-        path: str,
-    ) -> Blocks:
-        """Turn ``frame``, which has at most ``rows`` rows, into blocks spread evenly over files at ``path``."""
+    def pack(cls, frame: DataFrame, to_blocks: Callable[[Batches], Iterable[Arrays]], rows: int) -> Blocks:
+        """Turn ``frame``, which has at most ``rows`` rows, into blocks spread evenly over tasks."""
         cores = frame.sparkSession.sparkContext.defaultParallelism
         files = max(min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS), 1)
-        return cls._store(_per_task(frame, to_blocks).repartition(files), path)
+        return cls._store(_per_task(frame, to_blocks).repartition(files))
 
     @classmethod
-    def _store(cls, blocks: DataFrame, path: str) -> Blocks:
+    def _store(cls, blocks: DataFrame) -> Blocks:
+        path = scratch_path(blocks.sparkSession, "blocks")
         blocks.write.options(**_LARGE_VALUES).parquet(path)
         return cls(blocks.sparkSession.read.schema(_SCHEMA).parquet(path))
 
-    def rewrite(self, change: Callable[[Arrays], Arrays], path: str) -> Blocks:
-        """Store a changed copy of every block at ``path``."""
-        return self._store(_per_task(self.table, lambda batches: map(change, _decode(batches))), path)
+    def rewrite(self, change: Callable[[Arrays], Arrays]) -> Blocks:
+        """Store a changed copy of every block."""
+        return self._store(_per_task(self.table, lambda batches: map(change, _decode(batches))))
 
     def total(self, partial: Callable[[Iterator[Arrays]], Arrays]) -> Arrays:
         """The sum of what ``partial`` makes of each task's blocks."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wattmend.errors import TooLittleHistory
 from wattmend.models.blocks import Arrays, Blocks, add_up, sum_over_tasks, to_matrix
 from wattmend.models.forest import BINS, NO_SPLIT, BinnedRows, Forest, to_bins
-from wattmend.sources.scratch import temporary_folder
+from wattmend.sources.scratch import scratch_scope
 
 # Counts as this many extra rows with no residual in each leaf, which damps leaves with few rows.
 _LEAF_PRIOR = 1.0
@@ -78,14 +78,13 @@ def fit_forest(
             bins = to_bins(to_matrix(mixed, features), forest.edges)
             yield bins, mixed[label].to_numpy() - forest.offset, mixed["hash"].to_numpy().astype(np.uint32)
 
-    with temporary_folder(frame.sparkSession, "boosting") as folder:
+    with scratch_scope(frame.sparkSession):
         columns = frame.select(*features, label, F.xxhash64(*key).alias("hash"))
-        blocks = Blocks.pack(columns, to_blocks, rows, f"{folder}/after-0")
+        blocks = Blocks.pack(columns, to_blocks, rows)
         applied = 0
         for finished, levels in _passes(settings):
             if finished - applied >= _TREES_PER_REWRITE:
-                catch_up = partial(_subtract_trees, forest, range(applied, finished))
-                blocks = blocks.rewrite(catch_up, f"{folder}/after-{finished}")
+                blocks = blocks.rewrite(partial(_subtract_trees, forest, range(applied, finished)))
                 applied = finished
             step = _Pass(forest, settings, tick, range(applied, finished), levels)
             step.extend_forest(*blocks.total(step.measure))

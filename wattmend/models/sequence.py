@@ -31,7 +31,7 @@ from wattmend.panel import Panel
 from wattmend.schemas import COVARIATES, DEMAND, KEY, QUANTILE_PERCENTS, TELEMETRY, ddl
 from wattmend.session import in_parallel
 from wattmend.sources.artifacts import load_artifact, save_artifact
-from wattmend.sources.scratch import stage, temporary_folder
+from wattmend.sources.scratch import scratch_scope, stage
 
 _log = logging.getLogger(__name__)
 
@@ -169,10 +169,8 @@ def fit_sequence_model(readings: Panel, train: Callable[[Blocks], Network]) -> S
         _log.warning("%d of %d sites have too short a history for the sequence model", left_out, sites)
 
     samples = inputs.training_sequences(readings).select("is_target", "position", *_CHANNELS)
-    with temporary_folder(readings.spark, "sequences") as folder:
-        blocks = Blocks.pack(
-            samples, lambda batches: (block for _, block in _walk(batches)), readings.census.rows, f"{folder}/blocks"
-        )
+    with scratch_scope(readings.spark):
+        blocks = Blocks.pack(samples, lambda batches: (block for _, block in _walk(batches)), readings.census.rows)
         return SequenceModel(train(blocks), inputs)
 
 

@@ -14,7 +14,7 @@ from wattmend.scaling import crowded as spread
 from wattmend.scaling.census import Census, Span
 from wattmend.scaling.joins import keep_newest, look_up
 from wattmend.scaling.numbering import number_rows, running_count
-from wattmend.scaling.ranking import latest_since
+from wattmend.scaling.ranking import first_rows, latest_since
 from wattmend.schemas import KEY
 from wattmend.sources.scratch import stage
 
@@ -31,6 +31,8 @@ class Panel:
     ``regular`` has the sites small enough for one task. Their operations are plain windows and
     aggregates by site, so a chain of them shares one shuffle. ``crowded`` has the remaining sites, or is
     None; it gets the same results from plans that keep every site spread across the cluster.
+
+    Operations on ``regular`` are lazy. Those on ``crowded`` may run jobs at once, to store small summaries.
     """
 
     regular: DataFrame
@@ -62,8 +64,8 @@ class Panel:
         return replace(current, is_stored=store)
 
     @classmethod
-    def of_current(cls, readings: DataFrame) -> Panel:
-        """A stored table that has one row per site and time already."""
+    def as_is(cls, readings: DataFrame) -> Panel:
+        """A stored table whose rows need no choosing among."""
         return replace(cls._divide(readings, Census.take(readings)), is_stored=True)
 
     @classmethod
@@ -183,7 +185,9 @@ class Panel:
 
     def latest(self, count: int) -> Panel:
         """The latest ``count`` readings of each site. No site is crowded afterwards."""
-        rows = self.mark_latest("_latest", count).where("_latest").drop("_latest").rows
+        followed = self.regular.withColumn("_later", F.lead("timestamp", count).over(_in_time_order()))
+        regular = followed.where("_later IS NULL").drop("_later")
+        rows = self._gather(regular, lambda rows: first_rows(rows, ["site_id"], F.desc("timestamp"), count))
         census = replace(self.census, largest_site_rows=count, crowded_sites=0, crowded=[])
         return Panel(rows, None, census, is_filtered=True)
 
@@ -266,8 +270,8 @@ class Panel:
         return self.census.crowded_sites * {None: 1, "hour": 24, "date": days}[per]
 
 
-def _in_time_order(*within: str) -> WindowSpec:
-    return Window.partitionBy("site_id", *within).orderBy("timestamp")
+def _in_time_order() -> WindowSpec:
+    return Window.partitionBy("site_id").orderBy("timestamp")
 
 
 def row_version(telemetry: DataFrame) -> Column:

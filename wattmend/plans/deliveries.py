@@ -20,6 +20,7 @@ from wattmend.plans.forecast import decide_sites, review_sites
 from wattmend.plans.prepare import admit
 from wattmend.schemas import BAND, DEMAND, KEY, TELEMETRY
 from wattmend.sources.files import version_of
+from wattmend.sources.scratch import frees_its_scratch, stage
 from wattmend.sources.store import TableStore, Update, dates_in
 from wattmend.sources.telemetry import read_deliveries
 
@@ -50,7 +51,7 @@ def merge_delivery(spark: SparkSession, history: str, delivery: str, store_dir:
         update.put("history", dated(history).withColumn("origin", F.lit("history")))
 
     def upsert(update: Update) -> None:
-        arrived = update.keep("arrived", dated(delivery))
+        arrived = stage(dated(delivery), "delivery")
         dates = dates_in(arrived)
         stored = store.read("history", dates)
         values = [name for name in arrived.columns if name not in KEY]
@@ -84,7 +85,7 @@ def refresh_decisions(
 
     def refresh(update: Update) -> None:
         old = store.read("decisions")
-        new = update.keep("decided", decide(merged_readings(spark, history, delivery, components.columns)))
+        new = stage(decide(merged_readings(spark, history, delivery, components.columns)), "decisions")
         update.put("decisions", new.unionByName(old.join(new.select("site_id"), "site_id", "left_anti")))
         update.put("changes", _decision_changes(old, new))
 
@@ -124,7 +125,7 @@ def retrain_selectively(spark: SparkSession, history: str, delivery: str, store_
         known, reviewed = store.read("sites"), review_sites(healed, BASELINE)
         sites = reviewed.join(known.withColumn("is_known", F.lit(True)), "site_id", "left")
         chosen = sites.where("is_known IS NULL OR should_retrain")
-        due = update.keep("due", chosen.selectExpr("site_id", "IF(is_known, 'retrained', 'added') AS status"))
+        due = stage(chosen.selectExpr("site_id", "IF(is_known, 'retrained', 'added') AS status"), "due")
         refitted = hourly_means(healed.readings.join(due, "left_semi")).join(due, "site_id")
         kept = store.read("models").join(due, "site_id", "left_anti").withColumn("status", F.lit("kept"))
         update.put("models", kept.unionByName(refitted))
@@ -135,13 +136,12 @@ def retrain_selectively(spark: SparkSession, history: str, delivery: str, store_
     return store.read("models")
 
 
+@frees_its_scratch
 def train_and_save(
     spark: SparkSession, dataset: str, artifact_dir: str, forecaster: BoostedForecaster = BoostedForecaster()
-) -> BoostedModel:
+) -> None:
     """Fit the boosted model on a dataset and save it for :func:`score_delivery`."""
-    model = forecaster.fit(admit(read_deliveries(spark, dataset)))
-    model.save(artifact_dir)
-    return model
+    forecaster.fit(admit(read_deliveries(spark, dataset))).save(artifact_dir)
 
 
 def score_delivery(spark: SparkSession, artifact_dir: str, history: str, delivery: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmend.operators.quality import judge_records
+from wattmend.sources.scratch import frees_its_scratch
 from wattmend.sources.tables import write_table
 from wattmend.sources.telemetry import read_raw
 
@@ -15,6 +16,7 @@ class SortedRecords:
     quarantine: DataFrame
 
 
+@frees_its_scratch
 def run_quarantine(spark: SparkSession, dataset: str, output_dir: str) -> SortedRecords:
     """Write each record once, to ``records/verdict=accepted`` or ``records/verdict=quarantine``.
 

@@ -19,7 +19,7 @@ from wattmend.plans.components import BASELINE
 from wattmend.plans.forecast import RETRAIN_DECISION, review_sites
 from wattmend.schemas import DEMAND
 from wattmend.session import in_parallel
-from wattmend.sources.scratch import stage
+from wattmend.sources.scratch import frees_its_scratch, stage
 from wattmend.sources.tables import read_table, write_tables
 from wattmend.sources.telemetry import read_deliveries
 
@@ -62,6 +62,7 @@ def judge_requests(requests: DataFrame, telemetry: DataFrame) -> DataFrame:
     )
 
 
+@frees_its_scratch
 def serve_requests(spark: SparkSession, requests_path: str, telemetry_path: str, output_dir: str) -> ServedRequests:
     """Answer every request from the telemetry rows whose ``source_dataset`` it names."""
     telemetry = read_deliveries(spark, telemetry_path).withColumnRenamed("source_dataset", "dataset")

@@ -6,8 +6,10 @@ of any executor, and tells Spark its true size when it chooses a join.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
+from typing import Concatenate, ParamSpec, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wattmend.sources.files import OwnFolder
 from wattmend.sources.tables import write_table
 
+P = ParamSpec("P")
+R = TypeVar("R")
+
+_SCOPE_PROPERTY = "wattmend.scratchFolder"
 _folders: dict[str, str] = {}
 _folders_lock = threading.Lock()
 
@@ -39,21 +45,43 @@ def _application_folder(spark: SparkSession) -> str:
     return _folders[application]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own scratch folder, which lasts until it exits."""
-    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path that lasts as long as the current :func:`scratch_scope`, or else the application."""
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A new scratch folder for tables that nothing reads after the ``with`` block."""
-    folder = OwnFolder(spark, _application_folder(spark), label)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own, and remove it afterwards. Nothing staged in it may be read later.
+
+    The scope is a Spark local property, so it also covers actions that the block runs in parallel.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    folder = OwnFolder(spark, _current_folder(spark), "scope")
+    context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
     try:
-        yield folder.path
+        yield
     finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
         folder.remove()
 
 
+def frees_its_scratch(job: Callable[Concatenate[SparkSession, P], R]) -> Callable[Concatenate[SparkSession, P], R]:
+    """Run a job in a :func:`scratch_scope`. What it returns must only read its written outputs."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> R:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` now and return a frame that reads the stored result."""
     return write_table(frame, scratch_path(frame.sparkSession, label))

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from wattmend.session import in_parallel
 from wattmend.sources import files
+from wattmend.sources.scratch import scratch_scope
 from wattmend.sources.tables import write_table
 
 
@@ -57,7 +58,8 @@ class TableStore:
         if files.exists(self.spark, self._receipt(step)):
             return
         update = Update(self)
-        change(update)
+        with scratch_scope(self.spark):
+            change(update)
         files.write_json(self.spark, f"{self._manifest}.draft", {"step": step, "tables": update.tables})
         files.rename(self.spark, f"{self._manifest}.draft", self._manifest)
         self._publish()
@@ -102,10 +104,6 @@ class Update:
         self.store = store
         self.tables: dict[str, dict[str, Any]] = {}
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store an intermediate result for the length of this step. The next step reuses the space."""
-        return write_table(rows, f"{self.store.folder}/_pending/{name}")
-
     def put(self, table: str, rows: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
         """Replace a table, or just its ``date`` partitions named in ``dates``. Returns the rows as written."""
         # A new table has nothing to lose, and does not count as stored before its schema is published.

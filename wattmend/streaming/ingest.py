@@ -69,7 +69,7 @@ def start_repair(
     def heal(update: Update, batch: DataFrame) -> None:
         arrived = dated_readings(batch)
         dates = dates_in(arrived)
-        covered = update.keep("covered", covered_time(repairable(tickets), _span_of(dates)))
+        covered = stage(covered_time(repairable(tickets), _span_of(dates)), "covered-time")
         repaired = (
             mark_covered(arrived, covered, "is_covered")
             .withColumn("hour", hour_of_day())

@@ -69,7 +69,7 @@ def start_drop_alerts(
     def watch(update: Update, batch: DataFrame) -> None:
         arrived = dated_readings(batch)
         dates = dates_in(arrived)
-        touched = Panel.of_current(upsert(update, "readings", arrived, dates))
+        touched = Panel.as_is(upsert(update, "readings", arrived, dates))
         lows = touched.join(baselines).rows.where(detector.is_low("baseline_kwh"))
         site_day = ["site_id", "baseline_kwh", "date"]
         totals = lows.groupBy(*site_day).agg(F.expr("count(*) AS low_rows"), F.expr("max(timestamp) AS end_ts"))
@@ -107,8 +107,8 @@ def start_drift_scores(
             *KEY, "date AS day", "1L AS rows", "bigint(demand_kwh IS NOT NULL) AS known", "demand_kwh AS kwh"
         )
         pool = update.store.revised("pieces", touched, "day", dates)
-        bounds = update.keep("bounds", latest_since(pool.where("timestamp IS NOT NULL"), ["site_id"], lookback))
-        regrouped = Panel.of_current(pool).join(bounds).rows.groupBy(
+        bounds = stage(latest_since(pool.where("timestamp IS NOT NULL"), ["site_id"], lookback), "bounds")
+        regrouped = Panel.as_is(pool).join(bounds).rows.groupBy(
             "site_id", F.expr("IF(timestamp >= since, timestamp, NULL) AS timestamp"), "day"
         )
         pieces = update.put("pieces", regrouped.agg(*(F.sum(name).alias(name) for name in ("rows", "known", "kwh"))))
