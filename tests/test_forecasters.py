@@ -9,7 +9,13 @@ from tests.builders import at, daily_cycle, hourly, ordered, panel
 from tests.sessions import session_for
 from wattmend.errors import TooLittleHistory
 from wattmend.functions.clock import instant
-from wattmend.models.attention import AttentionForecaster, AttentionSettings, forward, initial_weights
+from wattmend.models.attention import (
+    AttentionForecaster,
+    AttentionSettings,
+    forecast_with_attention,
+    forward,
+    initial_weights,
+)
 from wattmend.models.boosted import BoostedForecaster, BoostedModel
 from wattmend.models.quantile import QuantileForecaster
 from wattmend.models.sequence import LEVELS
@@ -129,9 +135,13 @@ def test_a_sequence_model_needs_one_site_with_enough_history(spark):
 
 
 def test_attention_is_spread_over_the_readings_that_exist(models, split):
-    steps = ordered(models["attention"].forecast_quantiles(split.train, 1)).set_index("site_id").details
-    np.testing.assert_allclose(np.stack(steps).sum(axis=1), 1)
-    assert not steps["stuck"][:8].any() and steps["stuck"][8:].all()
+    sites = ordered(forecast_with_attention(models["attention"], split.train, 1)).set_index("site_id")
+    weights = sites.attention_weights
+    np.testing.assert_allclose(np.stack(weights).sum(axis=1), 1)
+    assert not weights["stuck"][:8].any() and weights["stuck"][8:].all()
+    assert list(sites.most_attended_lag) == [48 - row.argmax() for row in weights]
+    assert list(sites.index[sites.has_short_history]) == ["short", "silent"]
+    assert np.isfinite(sites[list(BAND)]).all(axis=None)
 
 
 def test_attention_gradients_match_finite_differences():

@@ -175,7 +175,8 @@ def test_tiers_are_compared_on_the_same_points(spark):
 
 
 def test_the_explanation_report_ranks_contributions_beside_repairs(spark, dataset):
-    report = studies.explanation_report(load_healed(spark, dataset), CalendarExplainer())
+    healed, _ = load_healed(spark, dataset)
+    report = studies.explanation_report(healed, CalendarExplainer())
     flat = ordered(report, "site_id", "driver_rank").query("site_id == 'large but new'")
     assert list(zip(flat.feature, flat.contribution_share)) == [("site_level", 1), ("hour", 0), ("is_weekend", 0)]
     assert by_site(report, "repaired_rows") == {"large": 0, "outage": 50, "large but new": 0}

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import odd_fleet
-from tests.builders import frame, ordered, panel
+from tests.builders import frame, ordered, panel, reading
 from wattmend.operators.sketches import approx_detect_drops, approx_fleet_profile, approx_margins
 from wattmend.schemas import KEY, MEASURES
 from wattmend.sources.telemetry import conform
@@ -50,6 +50,11 @@ def test_margins_are_zero_without_demand(spark):
     assert [row[1:] for row in approx_margins(panel(spark, [])).collect()] == [(0, 0.0)] * 4
 
 
+def test_a_measure_that_nobody_reported(spark):
+    profile = approx_fleet_profile(frame(spark, [reading("a", 0, None)])).where("measure = 'demand_kwh'")
+    assert profile.first()[2:] == (0, 1, 0, None, None, None)
+
+
 def test_fleet_profile(spark):
     raw = conform(frame(spark, odd_fleet.history()))
     keyed = ordered(raw).dropna(subset=KEY)

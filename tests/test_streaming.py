@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import TICKET, at, by_site, column, frame, hourly, panel, reading, save, ticket
+from wattmend import cli
 from wattmend.operators.anomalies import DropDetector
 from wattmend.schemas import DELIVERY, ISSUED_FORECAST
 from wattmend.sources.store import TableStore
@@ -48,6 +49,18 @@ def test_ingest_keeps_the_highest_id_whenever_it_arrives(spark, landing, store):
     assert store.read("quarantine").count() == 1
 
 
+def test_a_feed_without_ids_stops_the_job(spark, landing, store):
+    with pytest.raises(StreamingQueryException, match="has no reading_id"):
+        _run(partial(ingest.start_ingest, spark, landing.feed), store, landing, reading("a", 0, 1.0, reading_id=None))
+
+
+def test_features_start_from_history_and_any_update_outranks_it(spark, landing, store, tmp_path):
+    history = save([reading("a", 0, 1.0, reading_id=99), reading("b", 5, 2.0)], tmp_path / "history.parquet")
+    landing.deliver(reading("a", 0, 7.0, reading_id=1))
+    cli.main(["stream-features", history, landing.feed.folder, store.folder])
+    assert by_site(store.read("features"), "lag_1") == {"a": 7.0, "b": 2.0}
+
+
 def test_a_batch_that_fails_while_publishing_counts_once(spark, landing, store, monkeypatch):
     start = partial(monitors.start_quality_monitor, spark, landing.feed)
     copy = TableStore._copy

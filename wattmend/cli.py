@@ -5,6 +5,7 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wattmend.errors import InvalidInput
 from wattmend.models.attention import AttentionForecaster
@@ -17,6 +18,7 @@ from wattmend.models.tiers import Tiers
 from wattmend.operators.anomalies import DropDetector
 from wattmend.operators.future import DEFAULT_HORIZON_HOURS, MAX_HORIZON_HOURS
 from wattmend.operators.routing import Router
+from wattmend.panel import Panel
 from wattmend.plans import deliveries, training
 from wattmend.plans.components import Components
 from wattmend.plans.drills import publish_with_faults
@@ -24,8 +26,11 @@ from wattmend.plans.forecast import run_batch_forecast
 from wattmend.plans.prepare import run_preparation
 from wattmend.plans.quarantine import run_quarantine
 from wattmend.plans.requests import serve_requests
+from wattmend.schemas import DEMAND
 from wattmend.sources.tables import read_table, write_table
-from wattmend.sources.telemetry import resolve_dataset
+from wattmend.sources.telemetry import read_deliveries, resolve_dataset
+from wattmend.streaming import ingest, learning, monitors
+from wattmend.streaming.feeds import Feed
 
 _FORECASTERS = {
     forecaster.name: forecaster
@@ -40,7 +45,8 @@ _FORECASTERS = {
 }
 _EXPLAINERS = {"shadow": ShadowExplainer(), "calendar": CalendarExplainer(), "none": None}
 # The arguments that name inputs, and so are looked for under the data root.
-_INPUTS = ("dataset", "history", "delivery", "requests_path", "telemetry_path", "drills_path", "profiles")
+_FEEDS = ("feed", "readings", "forecasts")
+_TABLES = ("dataset", "history", "delivery", "requests_path", "telemetry_path", "drills_path", "profiles", "tickets")
 
 
 def _components(
@@ -81,13 +87,27 @@ def _score(spark: SparkSession, artifact_dir: str, history: str, delivery: str,
     write_table(deliveries.score_delivery(spark, artifact_dir, history, delivery), f"{output_dir}/predictions")
 
 
+def _follow(start: Callable[..., StreamingQuery]) -> Callable[..., None]:
+    """A streaming job as a command, which takes paths where the job takes feeds and tables."""
+
+    def run(spark: SparkSession, store_dir: str, interval: str | None, files_per_batch: int, **paths: str) -> None:
+        inputs = {name: Feed(path, files_per_batch) for name, path in paths.items() if name in _FEEDS}
+        if "tickets" in paths:
+            inputs["tickets"] = read_table(spark, paths["tickets"])
+        source = Panel.of(read_deliveries(spark, paths["history"]), DEMAND) if "history" in paths else spark
+        start(source, store_dir=store_dir, interval=interval, **inputs).awaitTermination()
+
+    run.__doc__ = start.__doc__
+    return run
+
+
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattmend", description="Repair and forecast hourly energy telemetry.")
     parser.add_argument("--data-root", help="the folder under which relative input paths lie")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable[..., object], *paths: str) -> argparse.ArgumentParser:
-        summary = job.__doc__.splitlines()[0]
+        summary = job.__doc__.splitlines()[0].replace("``", "")
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(job=job)
         for path in paths:
@@ -106,7 +126,20 @@ def _build_parser() -> argparse.ArgumentParser:
     command("retrain", deliveries.retrain_selectively, "history", "delivery", "store_dir")
     command("fit", deliveries.train_and_save, "dataset", "artifact_dir")
     command("score", _score, "artifact_dir", "history", "delivery", "output_dir")
-
+    streams = [
+        command("stream-ingest", _follow(ingest.start_ingest), "feed", "store_dir"),
+        command("stream-repair", _follow(ingest.start_repair), "history", "tickets", "feed", "store_dir"),
+        command("stream-quality", _follow(monitors.start_quality_monitor), "feed", "store_dir"),
+        command("stream-alerts", _follow(monitors.start_drop_alerts), "history", "feed", "store_dir"),
+        command("stream-drift", _follow(monitors.start_drift_scores), "feed", "store_dir"),
+        command("stream-scoring", _follow(monitors.start_forecast_scoring), "readings", "forecasts", "store_dir"),
+        command("stream-baseline", _follow(learning.start_baseline_fit), "feed", "store_dir"),
+        command("stream-features", _follow(learning.start_next_step_features), "history", "feed", "store_dir"),
+    ]
+
+    for stream in streams:
+        stream.add_argument("--interval", help='keep running, with a batch as often as this, such as "5 minutes"')
+        stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     for repairing in (prepare, forecast, train, backtest):
         repairing.add_argument("--strict", action="store_true", help="stop on null or repeated keys")
         repairing.add_argument("--min-duration-hours", type=int, default=DropDetector.min_duration_hours)
@@ -133,7 +166,8 @@ def _build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_build_parser().parse_args(argv))
     job, data_root = arguments.pop("job"), arguments.pop("data_root")
-    arguments |= {name: resolve_dataset(arguments[name], data_root) for name in _INPUTS if arguments.get(name)}
+    for name in filter(arguments.get, (*_FEEDS, *_TABLES)):
+        arguments[name] = resolve_dataset(arguments[name], data_root)
     try:
         job(SparkSession.builder.appName("wattmend").getOrCreate(), **arguments)
     except InvalidInput as error:

@@ -107,16 +107,20 @@ def _passes(settings: BoostingSettings) -> Iterator[tuple[int, dict[int, int]]]:
 def _describe(frame: DataFrame, features: Sequence[str], label: str) -> tuple[list[np.ndarray], float, float]:
     """Each feature's bin edges, chosen from the counts of all its values, and the label's mean and deviation."""
 
-    def count_values(batch: pa.RecordBatch) -> Arrays:
-        labels = batch[label].to_numpy()
-        coarse = to_matrix(batch, features).astype(np.float32).view(np.uint32) >> (32 - _COARSE_BITS)
-        counts = (np.bincount(values, minlength=2**_COARSE_BITS) for values in coarse)
-        return np.array([len(labels), labels.sum(), labels @ labels]), *counts
-
-    totals = sum_over_tasks(frame.select(*features, label), lambda batches: add_up(map(count_values, batches)))
-    if not totals:
+    def count_values(batches: Iterator[pa.RecordBatch]) -> Arrays:
+        moments, counts = np.zeros(3), np.zeros((len(features), 2**_COARSE_BITS), np.int64)
+        for batch in batches:
+            labels = batch[label].to_numpy()
+            moments += len(labels), labels.sum(), labels @ labels
+            coarse = to_matrix(batch, features).astype(np.float32).view(np.uint32) >> (32 - _COARSE_BITS)
+            for cells, values in zip(counts, coarse):
+                np.add.at(cells, values, 1)
+        return moments, counts
+
+    totals = sum_over_tasks(frame.select(*features, label), count_values)
+    if not totals or not totals[0].any():
         raise TooLittleHistory(["there is no demand to train on"])
-    (rows, total, squares), *counts = totals
+    (rows, total, squares), counts = totals
     mean = float(total / rows)
     return [_bin_edges(row) for row in counts], mean, math.sqrt(max(squares / rows - mean * mean, 0))
 

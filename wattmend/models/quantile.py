@@ -26,6 +26,8 @@ from wattmend.panel import Panel
 
 # Scaled demands further than this from their window's mean count as this far, which tames spikes.
 _MAX_DEVIATION = 4.0
+# The demands this many readings back are inputs one by one. All 48 also enter as means of six.
+_READING_LAGS = np.array([1, 2, 3, 4, 22, 23, 24, 25, 26, 47, 48])
 # Demands this many clock hours back are inputs too, since gaps shift the lags that count readings.
 _CLOCK_LAGS = (1, 2, 23, 24, 25, 48)
 # Residuals under this size, in scaled units, are on the rounded tip of the pinball loss.
@@ -91,16 +93,19 @@ def _regressors(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
 
     # How restless the window is; this lets the outer quantiles widen and narrow.
     steps, daily_steps = np.diff(deviation), deviation[:, 24:] - deviation[:, :-24]
-    unrest = [known_mean(np.abs(change)) for change in (deviation, steps, steps[:, -3:], daily_steps)]
+    typical_step, *unrest = (known_mean(np.abs(change)) for change in (steps, steps[:, -3:], daily_steps, deviation))
     columns = (
         np.ones(len(window_mean)),
         np.clip(window_mean, -_MAX_DEVIATION, _MAX_DEVIATION),
-        lags,
+        lags[:, -_READING_LAGS],
+        sum(lags[:, start::6] for start in range(6)) / 6,
         np.nan_to_num(by_clock[:, _CLOCK_LAGS]),
         np.nan_to_num(yesterdays_step),
         np.isnan(by_clock[:, (1, 24)]),
+        typical_step,
         *unrest,
-        target_features(windows),
+        # Calendar and weather move a restless site further than a quiet one.
+        target_features(windows) * 4 * typical_step[:, None],
     )
     return np.column_stack(columns), window_mean
 

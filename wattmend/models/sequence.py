@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
@@ -124,6 +124,7 @@ class SequenceInputs:
     scales: DataFrame
     temperature_c: float
     profiles: DataFrame
+    min_demands: int = MIN_HISTORY_READINGS
 
     @classmethod
     def fit(cls, readings: Panel) -> SequenceInputs:
@@ -134,12 +135,12 @@ class SequenceInputs:
 
     @property
     def accepted(self) -> DataFrame:
-        return self.scales.where(f"demand_rows >= {MIN_HISTORY_READINGS}").drop("demand_rows")
+        return self.scales.where(f"demand_rows >= {self.min_demands}").drop("demand_rows")
 
     @property
     def left_out(self) -> DataFrame:
         """The sites with too short a history, and their ``demand_rows``."""
-        return self.scales.where(f"demand_rows < {MIN_HISTORY_READINGS}").select("site_id", "demand_rows")
+        return self.scales.where(f"demand_rows < {self.min_demands}").select("site_id", "demand_rows")
 
     def prepare(self, readings: Panel) -> Panel:
         """The readings of accepted sites, with all channels."""
@@ -185,6 +186,10 @@ class SequenceModel:
     def accepted_sites(self) -> DataFrame:
         return self.inputs.accepted.select("site_id")
 
+    def including_short_histories(self) -> SequenceModel:
+        """The same model, also serving the sites left out of training from whatever readings they have."""
+        return replace(self, inputs=replace(self.inputs, min_demands=0))
+
     def fitted_quantiles(self, readings: Panel) -> DataFrame:
         """``quantiles_kwh`` for every reading that qualifies as a training sample."""
         return self._score(self.inputs.training_sequences(readings))

@@ -42,25 +42,30 @@ class Panel:
     is_stored: bool = False
 
     @classmethod
-    def of(cls, telemetry: DataFrame, columns: Iterable[str] | None = None, *, store: bool = False) -> Panel:
+    def of(
+        cls, telemetry: DataFrame, columns: Iterable[str] | None = None, *, counted: bool = False, store: bool = False
+    ) -> Panel:
         """The current readings of raw telemetry, in all its columns or the chosen ones.
 
         Rows without a site or time are left out. Of several rows for one site and time, the highest
         ``reading_id`` wins; without that column the choice is arbitrary, but the same in every run.
-        ``store`` is a cheaper way to call :meth:`stored` right away.
+        ``counted`` adds their number as ``delivered_rows``. ``store`` is :meth:`stored`, but cheaper.
         """
         columns = list(columns or telemetry.columns)
         keyed = telemetry.where(HAS_KEY).select(*columns, row_version(telemetry).alias("_version"))
         raw = cls._divide(keyed, Census.take(keyed))
-
-        by_arrival = Window.partitionBy("site_id").orderBy("timestamp", "_version")
-        followed = raw.regular.withColumn("_next", F.lead("timestamp").over(by_arrival))
-        regular = followed.where("_next IS DISTINCT FROM timestamp").select(*columns)
-        # Most operations on crowded sites take several passes, so those are always stored.
-        current = raw._derive(
-            stage(regular, "readings") if store else regular,
-            lambda rows: stage(keep_newest(rows, KEY, "_version").select(*columns), "crowded-readings"),
-        )
+        kept = [*columns, "delivered_rows"] if counted else columns
+
+        def newest_of_crowded(rows: DataFrame) -> DataFrame:
+            """Most operations on crowded sites take several passes, so those are always stored."""
+            newest = keep_newest(rows, KEY, "_version", F.count("*").alias("delivered_rows"))
+            return stage(newest.select(*kept), "crowded-readings")
+
+        followed = raw.regular.selectExpr(
+            "*", "lead(timestamp) OVER (PARTITION BY site_id ORDER BY timestamp, _version) AS _next"
+        ).selectExpr("*", "count(*) OVER (PARTITION BY site_id, timestamp) AS delivered_rows")
+        regular = followed.where("_next IS DISTINCT FROM timestamp").select(*kept)
+        current = raw._derive(stage(regular, "readings") if store else regular, newest_of_crowded)
         return replace(current, is_stored=store)
 
     @classmethod

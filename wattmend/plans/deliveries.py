@@ -140,7 +140,7 @@ def retrain_selectively(spark: SparkSession, history: str, delivery: str, store_
 def train_and_save(
     spark: SparkSession, dataset: str, artifact_dir: str, forecaster: BoostedForecaster = BoostedForecaster()
 ) -> None:
-    """Fit the boosted model on a dataset and save it for :func:`score_delivery`."""
+    """Fit the boosted model on a dataset and save it, so that later deliveries can be scored without training."""
     forecaster.fit(admit(read_deliveries(spark, dataset))).save(artifact_dir)
 
 

@@ -10,13 +10,14 @@ from wattmend.scaling.limits import max_broadcast_rows, shuffle_partitions
 _SALTS_PER_PARTITION = 4
 
 
-def keep_newest(frame: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """One row per key: the one with the highest ``version``, whole, nulls included.
+def keep_newest(frame: DataFrame, keys: Sequence[str], version: str, *also: Column) -> DataFrame:
+    """One row per key: the one with the highest ``version``, whole, followed by the aggregates ``also``.
 
     Rows that tie must be copies. Being an aggregate, this collapses copies before the shuffle.
     """
     values = [F.max_by(name, version).alias(name) for name in frame.columns if name not in keys]
-    return frame.groupBy(*keys).agg(*values).select(*frame.columns)
+    newest = frame.groupBy(*keys).agg(*values, *also)
+    return newest.select(*frame.columns, *newest.columns[len(frame.columns) :])
 
 
 def look_up(

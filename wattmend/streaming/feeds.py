@@ -29,8 +29,12 @@ class Feed:
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
     def deliveries(self, spark: SparkSession) -> DataFrame:
-        """The feed as a stream of conformed telemetry."""
-        return conform(self.read(spark, ddl(DELIVERY)))
+        """The feed as a stream of conformed telemetry. A row that cannot be placed in order stops the job."""
+        required = {
+            name: F.coalesce(name, F.raise_error(f"a row in {self.folder} has no {name}"))
+            for name in ("reading_id", "received_at")
+        }
+        return conform(self.read(spark, ddl(DELIVERY))).withColumns(required)
 
     @classmethod
     def replay(cls, table: DataFrame, folder: str, in_order_of: str, batches: int = 3) -> Feed:

@@ -14,7 +14,7 @@ from wattmend.scaling.ranking import first_rows, latest_since
 from wattmend.schemas import BAND, DEMAND, ISSUED_FORECAST, KEY, ddl
 from wattmend.session import in_parallel
 from wattmend.sources.scratch import stage
-from wattmend.sources.store import Update, dates_in
+from wattmend.sources.store import TableStore, Update, dates_in
 from wattmend.streaming.feeds import Feed, maintain
 from wattmend.streaming.ingest import dated_readings, upsert
 
@@ -61,16 +61,19 @@ def start_drop_alerts(
     """Keep the open ``alerts``: sites with enough arrivals that are low against their historical median.
 
     ``alert_ts`` is the low reading that completed the count. A revision can withdraw a low reading, and
-    with it an alert, so the summary of a site's day is rebuilt whenever that day changes.
+    with it an alert, so the summary of a site's day is rebuilt whenever that day changes. The medians
+    are fixed when the store is first used.
     """
-    baselines = stage(history.medians({"baseline_kwh": F.col("demand_kwh")}), "baselines")
     needed = detector.min_duration_hours
 
+    def fix_baselines(update: Update) -> None:
+        update.put("baselines", history.medians({"baseline_kwh": F.col("demand_kwh")}))
+
     def watch(update: Update, batch: DataFrame) -> None:
         arrived = dated_readings(batch)
         dates = dates_in(arrived)
         touched = Panel.as_is(upsert(update, "readings", arrived, dates))
-        lows = touched.join(baselines).rows.where(detector.is_low("baseline_kwh"))
+        lows = touched.join(update.store.read("baselines")).rows.where(detector.is_low("baseline_kwh"))
         site_day = ["site_id", "baseline_kwh", "date"]
         totals = lows.groupBy(*site_day).agg(F.expr("count(*) AS low_rows"), F.expr("max(timestamp) AS end_ts"))
         earliest = first_rows(lows, site_day, F.asc("timestamp"), needed).groupBy(*site_day)
@@ -79,8 +82,7 @@ def start_drop_alerts(
 
         earlier = Window.partitionBy("site_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
         counted = low_days.withColumn("lows_before", or_zero(F.sum("low_rows").over(earlier)))
-        alerts = counted.groupBy("site_id").agg(
-            F.expr("max_by(baseline_kwh, day) AS baseline_kwh"),
+        alerts = counted.groupBy("site_id", "baseline_kwh").agg(
             F.expr("sum(low_rows) AS low_rows"),
             F.expr("min(first_lows[0]) AS start_ts"),
             F.expr(f"min(get(first_lows, int(greatest({needed - 1} - lows_before, -1)))) AS alert_ts"),
@@ -88,6 +90,7 @@ def start_drop_alerts(
         )
         update.put("alerts", alerts.where(detector.is_sustained()))
 
+    TableStore(history.spark, store_dir).apply("history", fix_baselines)
     return maintain(feed.deliveries(history.spark).select(*DEMAND, "reading_id"), store_dir, watch, interval)
 
 
