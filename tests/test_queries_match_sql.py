@@ -28,9 +28,11 @@ _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 @pytest.fixture(scope="module")
 def comparisons(request, spark, small_tables, tmp_path_factory):
     """The selected comparisons, started together: on tables this small each mostly waits for Spark."""
+    odd_tables = odd_fleet.write_tables(tmp_path_factory.mktemp("odd"))
     setups = {
         "supplied": (session_for(spark, "regular"), small_tables),
-        "odd": (session_for(spark, "crowded"), odd_fleet.write_tables(tmp_path_factory.mktemp("odd"))),
+        "odd": (session_for(spark, "crowded"), odd_tables),
+        "unbroadcast": (session_for(spark, "salted"), odd_tables),
     }
 
     def compare(name, tables):
@@ -49,3 +51,9 @@ def comparisons(request, spark, small_tables, tmp_path_factory):
 @pytest.mark.parametrize("tables", ["supplied", "odd"])
 def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize("name", ["prepare_telemetry", "routed_forecast", "design_matrix", "repair_audit"])
+@pytest.mark.parametrize("tables", ["unbroadcast"])
+def test_joins_also_work_when_nothing_is_small_enough_to_broadcast(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -16,6 +16,7 @@ from wattmend.scaling.joins import keep_newest, look_up
 from wattmend.scaling.numbering import number_rows, running_count
 from wattmend.scaling.ranking import first_rows, latest_since
 from wattmend.schemas import KEY
+from wattmend.session import plan_unions_safely
 from wattmend.sources.scratch import stage
 
 HAS_KEY = "site_id IS NOT NULL AND timestamp IS NOT NULL"
@@ -75,6 +76,7 @@ class Panel:
 
     @classmethod
     def _divide(cls, rows: DataFrame, census: Census) -> Panel:
+        plan_unions_safely(rows.sparkSession)
         if not census.crowded_sites:
             return cls(rows, None, census)
         return cls(census.only(rows, crowded=False), census.only(rows, crowded=True), census)

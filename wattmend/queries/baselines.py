@@ -116,7 +116,7 @@ ROUTED_BACKTEST_SQL = _routed(
 def custom_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plugged-in model, each site's line of demand on temperature, backtested on the last 24 hours."""
     forecaster = simple.TemperatureLineForecaster()
-    split = hold_out(inputs.readings(spark, data_dir, forecaster.columns))
+    split = hold_out(inputs.stored_readings(spark, data_dir, forecaster.columns))
     return forecaster.fit(split.train).backtest(split.readings, split.is_held_out).drop("demand_kwh")
 
 

@@ -8,6 +8,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def plan_unions_safely(spark: SparkSession) -> None:
+    """Make the session shuffle a union before joining it, as Spark did before 4.1.
+
+    Spark 4.1 may instead reuse the partitioning of the union's parts. In 4.1.2, a shuffled join planned
+    that way can fail at run time because its two sides report different numbers of partitions.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's slow tail does not idle the cluster.
 
