@@ -1,5 +1,6 @@
 """Revisions, late rows and restarts. Each delivery is picked up by a newly started query."""
 
+import shutil
 from functools import partial
 
 import pytest
@@ -49,6 +50,15 @@ def test_ingest_keeps_the_highest_id_whenever_it_arrives(spark, landing, store):
     assert store.read("quarantine").count() == 1
 
 
+def test_a_store_copied_without_its_checkpoint_still_takes_new_batches(spark, landing, store, tmp_path):
+    start = partial(ingest.start_ingest, spark, landing.feed)
+    _run(start, store, landing, reading("a", 0, 1.0))
+    copy = TableStore(spark, str(tmp_path / "copy"))
+    shutil.copytree(store.folder, copy.folder, ignore=shutil.ignore_patterns("_checkpoint"))
+    _run(start, copy, landing, reading("a", 1, 2.0, reading_id=1))
+    assert column(copy.read("readings"), "demand_kwh") == [1.0, 2.0]
+
+
 def test_a_feed_without_ids_stops_the_job(spark, landing, store):
     with pytest.raises(StreamingQueryException, match="has no reading_id"):
         _run(partial(ingest.start_ingest, spark, landing.feed), store, landing, reading("a", 0, 1.0, reading_id=None))

@@ -1,6 +1,7 @@
 """Jobs that bring stored tables up to date with a new delivery of readings.
 
 Each builds its table from the history the first time it runs on a store, and then applies the delivery.
+``history`` means all readings before that delivery, such as the table that :func:`merge_delivery` keeps.
 A delivery is applied only once however often the job is rerun, unless its files have been replaced.
 """
 

@@ -58,7 +58,10 @@ def maintain(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        TableStore(batch.sparkSession, store_dir).apply(f"batch-{batch_id}", lambda update: change(update, batch))
+        spark = batch.sparkSession
+        # Batch numbers start over with a new checkpoint. The query's id then changes too, so none is skipped.
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        TableStore(spark, store_dir).apply(f"batch {batch_id} of {query_id}", lambda update: change(update, batch))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{store_dir}/_checkpoint")
