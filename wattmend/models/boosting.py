@@ -186,10 +186,11 @@ class _Pass:
         """
         ticks = np.rint(residual / self.tick)
         unit = 4 * np.abs(ticks).sum() + 1
-        tagged, bins = ticks + unit, rows.bins.astype(np.intp)
+        tagged, bins = ticks + unit, rows.bins.astype(np.uint16)
         for tree, features in self.growing.items():
             weight = tagged * self.settings.sampled_rows(tree, row_hash)
-            first_cell, cells = self.forest.nodes(rows, tree, self.levels[tree]) * BINS, BINS << self.levels[tree]
+            first_cell = self.forest.nodes(rows, tree, self.levels[tree]).astype(np.uint16) * BINS
+            cells = BINS << self.levels[tree]
             totals = np.array([np.bincount(first_cell + bins[feature], weight, cells) for feature in features])
             counts = np.rint(totals / unit)
             yield np.array([totals - counts * unit, counts], np.int64)
@@ -199,7 +200,7 @@ class _Pass:
         leaves = 2**self.settings.depth
         totals, overlaps, reached = [], [], []
         for tree in self.finishing:
-            leaf = self.forest.nodes(rows, tree, self.settings.depth)
+            leaf = self.forest.nodes(rows, tree, self.settings.depth).astype(np.intp)
             sampled = self.settings.sampled_rows(tree, row_hash).astype(float)
             totals.append([np.bincount(leaf, weight, leaves) for weight in (residual * sampled, sampled, None)])
             first_cell = leaf * leaves

@@ -34,7 +34,7 @@ class BinnedRows:
             right = members & self._goes_right[feature[splits], cut[splits]]
             node += node + np.unpackbits(np.bitwise_or.reduce(right), count=self.count)
             members = np.concatenate([members ^ right, right], axis=1).reshape(2 ** (level + 1), -1)
-        return node.astype(np.intp)
+        return node
 
 
 @dataclass(frozen=True)
