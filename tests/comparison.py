@@ -1,5 +1,7 @@
 """Comparing a Spark result with DuckDB's over the same Parquet tables."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -34,3 +36,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def formatted_plan(result: DataFrame) -> str:
+    """The plan with every scan's pushed filters spelled out."""
+    with redirect_stdout(StringIO()) as output:
+        result.explain("formatted")
+    return output.getvalue()

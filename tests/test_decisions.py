@@ -1,11 +1,13 @@
 import pytest
 
-from tests.builders import at, by_site, frame, hourly
+from tests.builders import at, by_site, column, frame, hourly, save
+from tests.comparison import formatted_plan
 from wattmend.errors import InvalidInput
 from wattmend.operators.decisions import RetrainPolicy, recommend_assets
-from wattmend.operators.evaluation import score_forecasts
+from wattmend.operators.evaluation import actuals_during, score_forecasts
 from wattmend.operators.routing import Router
 from wattmend.schemas import BAND, ISSUED_FORECAST
+from wattmend.sources.telemetry import read_deliveries
 
 
 def _points(spark, *points):
@@ -43,6 +45,13 @@ def test_metrics_of_two_points(spark):
     assert scores == pytest.approx({"rows_scored": 2, "mae": 2, "rmse": 2, "mape": 0.15, "coverage_90": 1})
 
 
+def test_only_the_forecast_period_is_read_from_the_history(spark, tmp_path):
+    history = read_deliveries(spark, save(hourly("a", range(100)), tmp_path / "history.parquet"))
+    actuals = actuals_during(_points(spark, ("a", 40), ("b", 42)), history)
+    assert column(actuals, "demand_kwh") == [40, 41, 42]
+    assert "GreaterThanOrEqual(timestamp" in formatted_plan(actuals)
+
+
 def test_zero_and_missing_actuals(spark):
     points = _points(spark, *(("a", hour, 2.0, 0.0, 4.0) for hour in range(3)))
     scores = score_forecasts(points, frame(spark, hourly("a", [0.0, None, 4.0]))).first().asDict()

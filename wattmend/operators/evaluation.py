@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmend.errors import InvalidInput
-from wattmend.functions.clock import hours_between
+from wattmend.functions.clock import hours_between, instant
 from wattmend.functions.values import finite, named
+from wattmend.panel import HAS_KEY, row_version
 from wattmend.scaling.joins import keep_newest
 from wattmend.schemas import BAND, DEMAND, KEY, QUANTILE_PERCENTS
 from wattmend.sources.scratch import stage
@@ -32,6 +33,16 @@ def current_points(issued: DataFrame, key: Sequence[str]) -> DataFrame:
     return newest.where("prediction_kwh IS NOT NULL").drop("point_id")
 
 
+def actuals_during(issued: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """The current demand per site and time in raw telemetry, over the period that ``issued`` covers.
+
+    The period reaches the scan, so scoring last week's forecasts does not read years of history.
+    """
+    first, last = issued.selectExpr("min(timestamp)", "max(timestamp)").first()
+    during = telemetry.where(HAS_KEY).where(F.col("timestamp").between(instant(first), instant(last)))
+    return keep_newest(during.select(*DEMAND, row_version(telemetry).alias("version")), KEY, "version").drop("version")
+
+
 def metrics() -> dict[str, Column]:
     """Aggregates over rows with ``demand_kwh`` and a forecast.
 

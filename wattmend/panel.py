@@ -159,7 +159,7 @@ class Panel:
         return panel._gather(panel.regular.groupBy(*keys).agg(*medians, *others), summarise_crowded)
 
     def with_aggregates(self, aggregates: Mapping[str, Column], per: str | None = None) -> Panel:
-        """Add to each reading aggregates over its site, or over its site and ``"hour"`` or ``"date"``."""
+        """Add to each reading aggregates over its site. ``per`` adds ``"hour"`` or ``"date"``, and groups by it too."""
         panel, keys = self._grouped(per)
         group = Window.partitionBy(*keys)
         return panel._derive(

@@ -1,5 +1,7 @@
 """Scoring outside forecasters against actual demand."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmend.operators import evaluation
@@ -15,10 +17,15 @@ _QUANTILES = f"""(SELECT site_id, timestamp, quantiles_kwh AS q
     WHERE len(q) = 7 AND len(list_filter(q, lambda kwh: isfinite(kwh))) = 7)"""
 
 
+def _points_and_actuals(spark: SparkSession, data_dir: str, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    issued = inputs.table(spark, data_dir, inputs.FORECASTS)
+    return current_points(issued, key), evaluation.actuals_during(issued, inputs.deliveries(spark, data_dir))
+
+
 def align_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's points beside the actual demand, with their errors and band hits."""
-    points = current_points(inputs.table(spark, data_dir, inputs.FORECASTS), POINT_OF_PROVIDER)
-    aligned = evaluation.align_forecasts(points, inputs.actuals(spark, data_dir))
+    points, actuals = _points_and_actuals(spark, data_dir, POINT_OF_PROVIDER)
+    aligned = evaluation.align_forecasts(points, actuals)
     return aligned.select(*POINT_OF_PROVIDER, "demand_kwh", *BAND, "error_kwh", "is_covered")
 
 
@@ -31,8 +38,8 @@ FROM {MATCHED_POINTS}"""
 
 def score_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's MAE, RMSE, MAPE and band coverage."""
-    points = current_points(inputs.table(spark, data_dir, inputs.FORECASTS), POINT_OF_PROVIDER)
-    return evaluation.score_forecasts(points, inputs.actuals(spark, data_dir), per=["provider"])
+    points, actuals = _points_and_actuals(spark, data_dir, POINT_OF_PROVIDER)
+    return evaluation.score_forecasts(points, actuals, per=["provider"])
 
 
 SCORE_FORECASTS_SQL = f"SELECT provider, {sql.METRICS} FROM {MATCHED_POINTS} GROUP BY provider"
@@ -40,8 +47,8 @@ SCORE_FORECASTS_SQL = f"SELECT provider, {sql.METRICS} FROM {MATCHED_POINTS} GRO
 
 def error_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each provider's error, bias and coverage change with the hours from issue to target."""
-    points = current_points(inputs.table(spark, data_dir, inputs.FORECASTS), POINT_OF_RUN)
-    return evaluation.error_by_lead_time(points, inputs.actuals(spark, data_dir))
+    points, actuals = _points_and_actuals(spark, data_dir, POINT_OF_RUN)
+    return evaluation.error_by_lead_time(points, actuals)
 
 
 ERROR_BY_LEAD_TIME_SQL = f"""
@@ -64,8 +71,9 @@ FROM {_QUANTILES}"""
 
 def quantile_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per level of the outside quantile model, its pinball loss and how often demand stayed under it."""
-    quantiles = current_quantiles(inputs.table(spark, data_dir, inputs.QUANTILES))
-    return evaluation.calibrate_quantiles(quantiles, inputs.actuals(spark, data_dir))
+    issued = inputs.table(spark, data_dir, inputs.QUANTILES)
+    actuals = evaluation.actuals_during(issued, inputs.deliveries(spark, data_dir))
+    return evaluation.calibrate_quantiles(current_quantiles(issued), actuals)
 
 
 QUANTILE_CALIBRATION_SQL = f"""

@@ -45,16 +45,27 @@ class Census:
             F.expr("count(*) AS rows"), F.expr("min(timestamp) AS first"), F.expr("max(timestamp) AS last")
         )
         is_crowded = f"rows > {max_group_rows(spark)}"
-        [(rows, largest, count, first, last)] = sites.selectExpr(
-            "sum(rows)", "max(rows)", f"count_if({is_crowded})", "min(first)", "max(last)"
-        ).collect()
+        most_listed = min(_MAX_LISTED_SITES, max_broadcast_rows(spark))
+        # The rollup's grand total describes the fleet, and its other rows name the crowded sites.
+        groups = sites.withColumn("site_id", F.expr(f"IF({is_crowded}, site_id, NULL)")).rollup("site_id")
+        sizes = groups.agg(
+            F.expr("grouping(site_id) AS is_total"),
+            F.expr("sum(rows) AS rows"),
+            F.expr("max(rows) AS largest"),
+            F.expr(f"count_if({is_crowded}) AS crowded_sites"),
+            F.expr("min(first) AS first"),
+            F.expr("max(last) AS last"),
+        )
+        found = sizes.orderBy(F.desc("is_total")).take(most_listed + 2)
+        if not found or not found[0].rows:
+            return cls(0, 0, 0, [], Span(None, None))
 
-        crowded = []
-        if count > min(_MAX_LISTED_SITES, max_broadcast_rows(spark)):
+        fleet = found[0]
+        if fleet.crowded_sites <= most_listed:
+            crowded = [row.site_id for row in found if row.site_id is not None]
+        else:
             crowded = stage(sites.where(is_crowded).select("site_id"), "crowded-sites")
-        elif count:
-            crowded = [site.site_id for site in sites.where(is_crowded).select("site_id").collect()]
-        return cls(rows or 0, largest or 0, count, crowded, Span(first, last))
+        return cls(fleet.rows, fleet.largest, fleet.crowded_sites, crowded, Span(fleet.first, fleet.last))
 
     def only(self, frame: DataFrame, *, crowded: bool) -> DataFrame:
         """The rows of ``frame`` that belong to crowded sites, or those that do not."""
