@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattmend.scaling.limits import busy_partitions
 from wattmend.sources.scratch import scratch_path
@@ -35,9 +36,13 @@ _LARGE_VALUES = {
 }
 
 
-def spread_sites(frame: DataFrame) -> DataFrame:
-    """Partition by site, for rows that are small but costly: by size alone, Spark would merge them into few tasks."""
-    return frame.repartition(busy_partitions(frame.sparkSession), "site_id")
+def spread_sites(sites: DataFrame) -> DataFrame:
+    """Lay rows that are small but costly, one per site, out over all cores and the same way every time.
+
+    By size alone Spark would merge them into few tasks, and it may drop a repartition on the very column
+    that they were grouped by. The order matters as it can change the last bit of a matrix product.
+    """
+    return sites.repartition(busy_partitions(sites.sparkSession), F.xxhash64("site_id")).sortWithinPartitions("site_id")
 
 
 def to_matrix(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:

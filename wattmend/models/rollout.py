@@ -69,8 +69,7 @@ def roll_forward(
     check_horizon(horizon_hours)
     observed = [name for name in recent.columns if name not in KEY]
     assumed = [] if future is None else [name for name in future.columns if name not in KEY]
-    by_site = spread_sites(recent).groupBy("site_id")
-    sites = by_site.agg(F.max("timestamp").alias("last_ts"), _in_time_order(observed, "recent"))
+    sites = recent.groupBy("site_id").agg(F.max("timestamp").alias("last_ts"), _in_time_order(observed, "recent"))
     if future is not None:
         sites = sites.join(future.groupBy("site_id").agg(_in_time_order(assumed, "future")), "site_id")
     width = lookback + horizon_hours
@@ -89,7 +88,7 @@ def roll_forward(
                 series[observed[0]][windows.target] = outputs[-1][:, 0]
             yield batch.select(["site_id", "last_ts"]).append_column("steps", to_lists(np.stack(outputs, axis=1)))
 
-    rolled = sites.mapInArrow(run, "site_id string, last_ts timestamp_ntz, steps array<array<double>>")
+    rolled = spread_sites(sites).mapInArrow(run, "site_id string, last_ts timestamp_ntz, steps array<array<double>>")
     return future_grid(rolled, horizon_hours).selectExpr(*KEY, "step", "steps[step - 1] AS outputs")
 
 
