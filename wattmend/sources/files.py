@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of what Spark means by ``path``, for readers that do not know its default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -54,21 +60,31 @@ class OwnFolder:
         self._system.deleteOnExit(self._location)
 
 
-def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Write one JSON document, creating its folder and replacing an earlier version."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one small file, creating its folder and replacing an earlier version."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2, default=str).encode())
+        stream.write(data)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read a document written by :func:`write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Write one JSON document, creating its folder and replacing an earlier version."""
+    write_bytes(spark, path, json.dumps(document, indent=2, default=str).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read a document written by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))
