@@ -38,7 +38,7 @@ class PiiTagger:
     crf: ChainCrf = field(repr=False)
 
     @classmethod
-    def fit(cls, examples: DataFrame, *, max_examples: int = 20_000, epochs: int = 5) -> PiiTagger:
+    def fit(cls, examples: DataFrame, *, max_examples: int = 20_000, epochs: int = 8) -> PiiTagger:
         """Train on sentences: a ``text``, and its ``spans`` as structs of ``kind``, ``start`` and ``end``.
 
         The table is meant to be small. Of a larger one, the first ``max_examples`` rows by hash are used. Null

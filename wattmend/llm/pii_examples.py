@@ -11,9 +11,10 @@ from string import ascii_letters, ascii_uppercase, digits
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# How each kind is written. In a form, # is a digit, ^ a capital, ~ a hex digit and * a letter or digit; a number
-# in braces repeats it. <w> is a word, <W> a capitalised one, and <a|b> a choice.
+# How each kind is written. In a form, # is a digit, ^ a capital, ? either, ~ a hex digit and * any letter or digit.
+# A number in braces repeats it. <w> is a word, <W> a capitalised one, and <a|b> a choice.
 FORMS = {
+    "access_key": ["^{4}?{16}"],
     "account": ["<#{15}|#{16}|^^#{20}>", "#{4} #{4} #{4} #{4}", "#{4}-#{4}-#{4}-#{4}", "^^## #{4} #{4} #{4} #{4} ##"],
     "address": [
         "<##|###|####> <W> <Street|Avenue|Road|Lane|Drive|Boulevard>",
@@ -29,6 +30,7 @@ FORMS = {
 }
 # What may stand just before each kind. Names and secrets always have such a cue, as their form proves nothing.
 CUES = {
+    "access_key": ["", "", "key ", "ID: "],
     "account": ["", "", "card ", "account ", "IBAN ", "IBAN: "],
     "address": ["", "lives at ", "Address: ", "ship to "],
     "local_phone": ["", "call ", "Tel: ", "phone ", "Fax: "],
@@ -44,7 +46,8 @@ LOOK_ALIKES = [
     "<W> <W> <W>", "the <W> <W>,", "^^^ <W> <W>", "^^ ^^-^^ #.#", "<#|##|###> <W> <W>", "<W> ##", "<w>-<w>", "<w>'s",
     "https://www.<w>.<com|org|net>/<w>/####", "<w>.<com|org|net>", "[#]", "(<w>)", '<w> = "<w>"', "<w>_<w>(<w>)",
     "<w>.##@<w>#.<w>.<com|org|net>", "<w>@<w>.<com|org|net>", "1##.<#|##|1##>.<#|##|1##>.<#|##|1##>", "##.##.1##.##",
-    "is <W> <W>", "<W>. <W> <W>", "<w>: <W> <W>", "<name|token|secret|password|call|card|street|road|dear|dot>",
+    "is <W> <W>", "<W>. <W> <W>", "<w>: <W> <W>", "<w>. ^. <W>", "^. <W>",
+    "<name|token|secret|password|call|card|street|road|dear|dot>",
 ]
 # What broken text repeats many times over.
 STUTTERS = ["<W>", "<W>", "<W>", "<W>,", "<W>.", "^", "^,", "^.", "^^", "<a|y>", "<at|At|at.|at,>", "<w>", "<w>."]
@@ -53,7 +56,13 @@ COMMON_WORDS = "the of and to in a is at it for on was by der die und de la le e
 ONSETS = ["", "", *"b ch d f g h k l m n p r s st t th v w".split()]
 RHYMES = "a e i o u an en er in on or ou es é ü".split()
 
-_ALPHABETS = {"#": digits, "^": ascii_uppercase, "~": digits + "abcdef", "*": ascii_letters + digits}
+_ALPHABETS = {
+    "#": digits,
+    "^": ascii_uppercase,
+    "?": ascii_uppercase + digits,
+    "~": digits + "abcdef",
+    "*": ascii_letters + digits,
+}
 _PROSE_GAPS = [" "] * 12 + [", ", ". ", ". "]
 _NOISY_GAPS = [" | ", "!! ", "*** ", "%%% ", "$$$ ", "### ", "&&& ", " - ", "; "]
 _SCHEMA = pa.schema(
@@ -79,10 +88,10 @@ def _sentence(random: Random) -> dict:
             value = value.upper() if kind == "secret" and cue.isupper() else value
             spans.append({"kind": kind, "start": len(text + cue), "end": len(text + cue + value)})
             text += cue + value + '"' * cue.endswith('"')
-        elif draw < 0.28:
+        elif draw < 0.26:
             text += _filled(random.choice(LOOK_ALIKES), random)
         elif draw < 0.3:
-            text += " ".join([_filled(random.choice(STUTTERS), random)] * random.choice([4, 8, 16, 32, 128]))
+            text += _long_run(random)
         else:
             word = random.choice(COMMON_WORDS) if random.random() < 0.3 else _word(random, 6)
             text += case(word.title() if text[-2:] in ("", ". ") else word)
@@ -90,6 +99,16 @@ def _sentence(random: Random) -> dict:
     return {"text": text.rstrip(), "spans": spans}
 
 
+def _long_run(random: Random) -> str:
+    """A headline, a row of one-word sentences, or a word that broken text repeats. None of these is a name."""
+    length, draw = random.choice([4, 8, 16, 32, 96]), random.random()
+    if draw < 0.35:
+        return " ".join(_word(random, 4).title() for _ in range(length))
+    if draw < 0.7:
+        return ". ".join(random.choice([random.choice(RHYMES), _word(random, 5)]).title() for _ in range(length))
+    return " ".join([_filled(random.choice(STUTTERS), random)] * length)
+
+
 def _word(random: Random, most_syllables: int, fewest_syllables: int = 1) -> str:
     syllables = random.randint(fewest_syllables, most_syllables)
     return "".join(random.choice(ONSETS) + random.choice(RHYMES) for _ in range(syllables))
@@ -98,6 +117,6 @@ def _word(random: Random, most_syllables: int, fewest_syllables: int = 1) -> str
 def _filled(form: str, random: Random) -> str:
     text = re.sub(r"<([^>]*\|[^>]*)>", lambda found: random.choice(found[1].split("|")), form)
     text = re.sub(r"(.)\{(\d+)\}", lambda found: found[1] * int(found[2]), text)
-    text = re.sub(r"[#^~*]", lambda found: random.choice(_ALPHABETS[found[0]]), text)
+    text = re.sub(r"[#^?~*]", lambda found: random.choice(_ALPHABETS[found[0]]), text)
     text = re.sub("<W>", lambda _: _word(random, 4, 2).title(), text)
     return re.sub("<w>", lambda _: _word(random, 4), text)

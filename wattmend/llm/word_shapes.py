@@ -17,7 +17,9 @@ _LENGTH_STEPS = [2, 3, 4, 5, 6, 8, 10, 12, 15, 17, 20, 28]
 _LENGTH_CLASSES = np.searchsorted(_LENGTH_STEPS, np.arange(_LENGTH_STEPS[-1] + 1), side="right").astype(np.int32)
 _SYMBOLS = 129
 _SHAPES = 2 * (_SYMBOLS + 24 * (len(_LENGTH_STEPS) + 1)) + 1
-_NEIGHBOURS = (-2, -1, 0, 1, 2)
+_NEIGHBOURS = (-3, -2, -1, 0, 1, 2)
+# Among words, 0 lies beyond the line and the number just before the lexicon's is any unknown word.
+_REPEATED, _FIRST_WORD = 1, 3
 _STEM_MASKS = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64)
 
 
@@ -59,11 +61,17 @@ class Tokens:
         return lines.index[(lines >= min_lines) & (lines.index != 0)].to_numpy()
 
     def features(self, lexicon: np.ndarray) -> np.ndarray:
-        """The shape, and the stem if ``lexicon`` has it, of each token and its neighbours in the line: a row each."""
-        kinds = [(self.shapes + 1, _SHAPES), (pd.Index(lexicon).get_indexer(self.stems) + 2, len(lexicon) + 2)]
+        """The shape and the word of each token and of its neighbours in the line: a row each.
+
+        A word is known by its place in ``lexicon``, or else as unknown, or as repeating the word before it.
+        """
         lengths = np.diff(self.offsets)
         before = np.arange(len(self.starts)) - np.repeat(self.offsets[:-1], lengths)
         after = np.repeat(lengths - 1, lengths) - before
+        words = pd.Index(lexicon).get_indexer(self.stems) + _FIRST_WORD
+        for back in (1, 2):
+            words[(self.stems == np.roll(self.stems, back)) & (self.stems != 0) & (before >= back)] = _REPEATED
+        kinds = [(self.shapes + 1, _SHAPES), (words, len(lexicon) + _FIRST_WORD)]
         features, base = np.empty((len(_NEIGHBOURS) * len(kinds), len(self.starts)), np.int64), 0
         rows = iter(features)
         for shift in _NEIGHBOURS:
@@ -76,7 +84,7 @@ class Tokens:
 
 def feature_count(lexicon: np.ndarray) -> int:
     """How many different features :meth:`Tokens.features` can give."""
-    return len(_NEIGHBOURS) * (_SHAPES + len(lexicon) + 2)
+    return len(_NEIGHBOURS) * (_SHAPES + len(lexicon) + _FIRST_WORD)
 
 
 def _class_of(character: str) -> int:
