@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import chain, pairwise
 from pathlib import Path
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -154,7 +155,7 @@ def _shard_writer(frames_folder: str, serializer: _Serializer, dictionary: bytes
         compressor = zstandard.ZstdCompressor(level, dict_data=shared, write_checksum=True, write_dict_id=False)
         shard, written = TaskContext.get().partitionId(), 0
         name = f"{shard:06d}-{uuid4().hex}.zst"
-        system, path = FileSystem.from_uri(frames_folder)
+        system, path = _locate(frames_folder)
         system.create_dir(path)
         with system.open_output_stream(f"{path}/{name}", compression=None) as stream:
             for doc_ids, arrays in serializer.of(chain([first], batches)):
@@ -205,7 +206,7 @@ class TokenFiles:
 
         def read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
-            system, path = FileSystem.from_uri(frames_folder)
+            system, path = _locate(frames_folder)
             for batch in batches:
                 for rows in portions(4 * batch["n_tokens"].to_numpy(), _PORTION_BYTES):
                     arrays = [np.frombuffer(decompress(frame), id_type) for frame in _fetch(system, path, batch[rows])]
@@ -217,6 +218,11 @@ class TokenFiles:
         return entries.sortWithinPartitions("shard", "offset").mapInArrow(read_entries, schema)
 
 
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    """Spark writes its URIs without escapes, and PyArrow needs them."""
+    return FileSystem.from_uri(quote(folder, safe=":/@"))
+
+
 def _fetch(system: FileSystem, folder: str, entries: pa.RecordBatch) -> Iterator[bytes]:
     """The frame of each entry. Frames that adjoin are fetched in one request."""
     offsets, bounds = entries["offset"].to_numpy(), offsets_of(entries["length"].to_numpy())
