@@ -130,12 +130,13 @@ BENCHMARK_OVERLAP_SQL = f"""
 WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
 items AS (SELECT item_id::VARCHAR AS item, {_WORDS_SQL} AS words, least(len(words), 10) AS n FROM benchmark),
 windows AS (
-    SELECT item, n, unnest([array_to_string(words[i : i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS gram
-    FROM items WHERE n > 0
+    SELECT item, n, unnest([words[i : i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS gram FROM items WHERE n > 0
+), starts AS (
+    SELECT doc_id, first, list(word) OVER (PARTITION BY doc_id ORDER BY first ROWS BETWEEN 0 FOLLOWING AND 9 FOLLOWING)
+        AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM docs)
 ), grams AS (
-    SELECT doc_id, unnest(range(1, len(words) - n + 2)) AS first,
-        unnest([array_to_string(words[i : i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS gram
-    FROM docs JOIN (SELECT DISTINCT n FROM windows) ON n <= len(words)
+    SELECT doc_id, first, ahead[:n] AS gram FROM starts JOIN (SELECT DISTINCT n FROM windows) ON n <= len(ahead)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item)) AS items
     FROM (SELECT doc_id, item, unnest(range(first, first + n)) AS word FROM grams JOIN windows USING (gram))
