@@ -11,9 +11,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from wattmend.errors import TooLittleHistory
-from wattmend.models.blocks import add_up, sum_over_tasks
-from wattmend.models.boosting import BoostingSettings, fit_forest
+from wattmend.models import boosting
+from wattmend.models.blocks import add_up, sum_over_tasks, to_matrix
+from wattmend.models.boosted import BoostedForecaster
+from wattmend.models.boosting import BinnedTable, BoostingSettings, fit_forest
 from wattmend.models.forest import BinnedRows, to_bins
+from wattmend.models.training_set import TrainingSet
+from wattmend.operators import features
+from wattmend.operators.holdout import split_by_time
+from wattmend.queries import inputs
 
 NAMES = ["a", "b", "c", "constant"]
 ROWS = 3_000
@@ -30,7 +36,7 @@ def table(spark):
 
 
 def _fit(table, settings):
-    return fit_forest(table, NAMES, "label", ["key"], settings, ROWS)
+    return fit_forest(BinnedTable.of(table, NAMES, "label", ["key"], settings.bins, ROWS), settings)
 
 
 @pytest.fixture(scope="module")
@@ -77,13 +83,54 @@ def test_the_forest_does_not_depend_on_partitioning(table):
 
 def test_held_out_error_is_on_a_par_with_mllib(table):
     held_out, training = np.arange(ROWS) >= 2_500, table.where("key < 2500")
-    forest = _fit(training, BoostingSettings(trees=250, depth=4, seed=7))
+    forest = _fit(training, replace(UNSAMPLED, trees=40, depth=4, learning_rate=0.1))
     assemble = VectorAssembler(inputCols=NAMES, outputCol="features").transform
-    mllib = GBTRegressor(maxIter=10, maxDepth=4, stepSize=0.3, seed=7).fit(assemble(training).coalesce(1))
+    mllib = GBTRegressor(maxIter=40, maxDepth=4, stepSize=0.1, maxBins=64).fit(assemble(training).coalesce(1))
     mllib_error = mllib.transform(assemble(table.where("key >= 2500"))).selectExpr("avg(abs(prediction - label))")
     assert np.abs(forest.predict(FEATURES) - LABEL)[held_out].mean() < 1.1 * mllib_error.first()[0]
 
 
+class _OneBlock:
+    """Stands in for stored blocks, so that the 1,750 passes of one-at-a-time boosting are not 1,750 jobs."""
+
+    def __init__(self, block):
+        self.block = block
+
+    def rewrite(self, change):
+        return _OneBlock(change(self.block))
+
+    def total(self, measure):
+        return measure(iter([self.block]))
+
+
+def test_the_default_waves_are_within_two_percent_of_one_tree_at_a_time(spark, medium_tables, monkeypatch):
+    split = split_by_time(inputs.stored_readings(spark, medium_tables))
+    training, default = TrainingSet(split.train), BoostedForecaster().settings
+    binned = training.binned(default.bins)
+    seen = training.design.selectExpr("*", "xxhash64(site_id, timestamp) AS hash").toArrow().sort_by("hash")
+    sides = [
+        (to_matrix(rows, features.FEATURES), rows["demand_kwh"].to_numpy())
+        for rows in (seen, training.encoder.target_rows(split.readings, split.is_held_out).toArrow())
+    ]
+    block = to_bins(sides[0][0], binned.edges), sides[0][1] - binned.mean, seen["hash"].to_numpy().astype(np.uint32)
+    monkeypatch.setattr(boosting, "_TREES_PER_REWRITE", 1)
+
+    def errors(settings):
+        forest = fit_forest(replace(binned, blocks=_OneBlock(block)), settings)
+        return np.array([np.nanmean(np.abs(forest.predict(values) - demand)) for values, demand in sides])
+
+    np.testing.assert_array_less(errors(default), 1.02 * errors(replace(default, trees_in_flight=1)))
+
+
+@pytest.mark.parametrize("bins", [4, 256])
+def test_the_number_of_bins_is_a_setting(table, bins):
+    settings = replace(UNSAMPLED, trees=1, depth=8, bins=bins)
+    keys = table.selectExpr("key", "key % 256 AS value", "double(key % 256 = 201) AS label")
+    forest = fit_forest(BinnedTable.of(keys, ["value"], "label", ["key"], bins, ROWS), settings)
+    outputs = forest.predict(np.arange(256.0)[None])
+    assert (outputs == outputs.max()).sum() == pytest.approx(256 / bins, abs=0.02 * 256 / bins)
+
+
 def test_there_must_be_rows_to_train_on(table):
     with pytest.raises(TooLittleHistory):
         _fit(table.limit(0), UNSAMPLED)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, daily_cycle, hourly, ordered, panel
-from tests.sessions import session_for
+from tests.sessions import LAYOUTS, session_for
 from wattmend.errors import TooLittleHistory
 from wattmend.functions.clock import instant
 from wattmend.models.attention import (
@@ -17,8 +17,8 @@ from wattmend.models.attention import (
     initial_weights,
 )
 from wattmend.models.boosted import BoostedForecaster, BoostedModel
-from wattmend.models.quantile import QuantileForecaster
-from wattmend.models.sequence import LEVELS
+from wattmend.models.quantile import LinearQuantiles, QuantileForecaster
+from wattmend.models.sequence import LEVELS, History, SequenceModel
 from wattmend.operators.features import impute_covariates
 from wattmend.operators.future import future_covariates
 from wattmend.operators.holdout import split_by_time
@@ -102,7 +102,7 @@ def test_every_served_site_gets_every_step(model, forecast):
 
 def test_a_forecast_equals_one_step_predictions_on_its_own_earlier_steps(model, split, forecast):
     fitted = model if isinstance(model, BoostedModel) else model.inputs
-    temperature = (model.encoder if isinstance(model, BoostedModel) else model.inputs).temperature_c
+    temperature = fitted.encoder.temperature_c
     assumed = ordered(future_covariates(impute_covariates(split.train, temperature), fitted.profiles, 30))
     as_readings = assumed.merge(forecast).rename(columns={"prediction_kwh": "demand_kwh"}).to_dict("records")
     extended = panel(split.readings.spark, split.train.rows.toArrow().to_pylist() + as_readings)
@@ -148,8 +148,68 @@ def test_attention_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     steps, known, direction = (random.normal(size=shape) for shape in ((4, 6, 3), (4, 5), (4, len(LEVELS))))
     exists = np.arange(6) >= np.arange(4)[:, None]
-    weights = {name: 3 * values.astype(float) for name, values in initial_weights(steps, known, 3, seed=1).items()}
-    for name, gradient in forward(weights, steps, exists, known)[2](direction).items():
+    weights = {name: 3 * values.astype(float) for name, values in initial_weights(steps, known, 2, 3, seed=1).items()}
+    inputs = steps, exists, known, np.array([0, 1, 0, 0])
+    for name, gradient in forward(weights, *inputs)[2](direction).items():
         nudge = 1e-6 * random.normal(size=gradient.shape)
-        up, down = (forward(weights | {name: weights[name] + by}, steps, exists, known)[0] for by in (nudge, -nudge))
+        up, down = (forward(weights | {name: weights[name] + by}, *inputs)[0] for by in (nudge, -nudge))
         assert ((up - down) * direction).sum() / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5), name
+
+
+def test_the_attention_network_is_the_same_in_every_layout(spark):
+    rows = _fleet() + daily_cycle("dense", 80, np.arange(0, HOURS, 0.125))
+    forecaster = AttentionForecaster(AttentionSettings(batch_size=64, shard_samples=1500))
+
+    def predictions(layout, partitions):
+        session = session_for(spark, layout)
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        split = split_by_time(panel(session, rows).stored())
+        model = forecaster.fit(split.train)
+        return ordered(model.backtest(split.readings, split.is_held_out)), ordered(model.predict(split.train, 3))
+
+    setups = [*zip(LAYOUTS, (8, 3, 2)), ("regular", 1)]
+    expected, *others = in_parallel(spark, *(lambda setup=setup: predictions(*setup) for setup in setups))
+    for found in others:
+        for points, wanted in zip(found, expected):
+            pd.testing.assert_frame_equal(points, wanted, rtol=1e-7)
+
+
+@pytest.mark.parametrize("forecaster", FORECASTERS[1:], ids=lambda forecaster: forecaster.name)
+def test_every_tariff_is_an_input_of_its_own(spark, forecaster):
+    tariffs = ["TOU_NIGHT", "flat", "FLAT ", "", *(f"tariff {number}" for number in range(16))]
+    fleet = [daily_cycle(f"site {seed}", 50, range(60), seed, tariff_code=name) for seed, name in enumerate(tariffs)]
+    # Twins differ only in the tariff of their last reading, and two of those were never seen in training.
+    for name in [*tariffs, "new", "newer"]:
+        fleet.append(daily_cycle(f"twin {name}", 50, range(60)) + hourly(f"twin {name}", [50.0], 60, tariff_code=name))
+    split = split_by_time(panel(spark, [row for site in fleet for row in site]).stored(), 1)
+    points = ordered(forecaster.fit(split.train).backtest(split.readings, split.is_held_out)).set_index("site_id")
+    predictions = points.prediction_kwh.round(9)
+    assert predictions["twin new"] == predictions["twin newer"] and predictions.nunique() == len(tariffs) + 1
+
+
+def test_a_week_of_history_with_site_and_time_fits_forecasts_and_reloads(split, tmp_path):
+    model = QuantileForecaster(history=History(168, time_index=True, site_identity=True)).fit(split.train)
+    lengths = ordered(model.backtest_quantiles(split.readings, split.is_held_out)).groupby("site_id").encoder_length
+    assert lengths.agg(list).to_dict() == {"by day": list(range(156, 168))} | dict.fromkeys(HEALTHY, [168] * 24)
+    assert len({row.effect_q50 for row in model.inputs.accepted.collect()}) == len(HEALTHY) + 2
+
+    forecast = ordered(model.predict(split.train, 24))
+    levels = forecast.groupby("site_id").prediction_kwh.mean()[list(HEALTHY)]
+    np.testing.assert_allclose(levels, list(HEALTHY.values()), rtol=0.05)
+    model.save(str(tmp_path))
+    loaded = SequenceModel.load(split.readings.spark, str(tmp_path), LinearQuantiles)
+    assert loaded.inputs.period.first == at(0)
+    pd.testing.assert_frame_equal(ordered(loaded.predict(split.train, 24)), forecast, check_exact=True)
+
+
+def test_scattered_targets_are_scored_as_they_are_among_all_readings(model, split):
+    everything = ordered(model.backtest(split.readings, F.lit(True)))
+    chosen = ordered(model.backtest(split.readings, F.expr("hour(timestamp) = 7 AND day(timestamp) IN (7, 12, 13)")))
+    wanted = everything[(everything.timestamp.dt.hour == 7) & everything.timestamp.dt.day.isin([7, 12, 13])]
+    pd.testing.assert_frame_equal(chosen, wanted.reset_index(drop=True), rtol=1e-6)
+
+
+def test_a_backtest_takes_only_its_targets_and_their_windows_along(split):
+    needed = split.readings.with_columns({"is_target": split.is_held_out}).up_to("is_target", 48)
+    sizes = dict(needed.rows.groupBy("site_id").count().collect())
+    assert sizes == dict.fromkeys(HEALTHY, 24 + 48) | {"by day": 12 + 48, "late": 5}

@@ -115,6 +115,15 @@ class Blocks:
         files = max(min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS), 1)
         return cls._store(_per_task(frame, to_blocks).repartition(files))
 
+    @classmethod
+    def by_shard(cls, frame: DataFrame, to_blocks: Callable[[pa.Table], Iterable[Arrays]], shards: int) -> Blocks:
+        """Blocks made of the rows that share a ``shard``, a number below ``shards``. Each shard must fit in a task."""
+
+        def pack(rows: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(_encode(to_blocks(rows)), pa.schema({"block": _ARROW_TYPE}))
+
+        return cls._store(frame.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, _SCHEMA))
+
     @classmethod
     def _store(cls, blocks: DataFrame) -> Blocks:
         path = scratch_path(blocks.sparkSession, "blocks")

@@ -16,28 +16,20 @@ from wattmend.models.blocks import to_matrix
 from wattmend.models.boosting import BoostingSettings, fit_forest
 from wattmend.models.forest import Forest
 from wattmend.models.rollout import roll_lag_model
-from wattmend.operators.features import (
-    FEATURES,
-    KNOWN_FEATURES,
-    UNSEEN_CODE,
-    CategoryCodes,
-    FeatureEncoder,
-    impute_covariates,
-)
-from wattmend.operators.future import covariate_profiles, future_covariates
+from wattmend.models.training_set import TrainingSet
+from wattmend.operators.features import FEATURES, KNOWN_FEATURES, UNSEEN_CODE, FeatureEncoder, impute_covariates
+from wattmend.operators.future import future_covariates
 from wattmend.panel import Panel
 from wattmend.schemas import DEMAND, KEY
 from wattmend.sources.artifacts import load_artifact, save_artifact
-from wattmend.sources.scratch import stage
+from wattmend.sources.scratch import scratch_scope, stage
 
 
-def train_trees(readings: Panel, settings: BoostingSettings) -> tuple[FeatureEncoder, Forest, DataFrame]:
-    """Fit an encoder and a forest on all readings with demand; also return those training rows."""
-    encoder = FeatureEncoder.fit(readings)
-    design = encoder.design_matrix(readings).where("demand_kwh IS NOT NULL")
-    training = stage(design.select(*DEMAND, *FEATURES), "design")
-    forest = fit_forest(training, FEATURES, "demand_kwh", KEY, settings, readings.census.rows)
-    return encoder, forest, training
+def train_trees(training: TrainingSet, settings: BoostingSettings) -> Forest:
+    """Fit a forest on all readings with demand."""
+    table = training.binned(settings.bins)
+    with scratch_scope(training.readings.spark):
+        return fit_forest(table, settings)
 
 
 def apply_forest(forest: Forest, design: DataFrame, keep: Sequence[str] = DEMAND) -> DataFrame:
@@ -58,15 +50,16 @@ class BoostedForecaster:
     name = "boosted"
 
     def fit(self, readings: Panel) -> BoostedModel:
-        return self.fit_and_score(readings)[0]
+        return self.fit_shared(TrainingSet(readings))
 
-    def fit_and_score(self, readings: Panel) -> tuple[BoostedModel, DataFrame]:
+    def fit_shared(self, training: TrainingSet) -> BoostedModel:
+        return self.fit_and_score(training)[0]
+
+    def fit_and_score(self, training: TrainingSet) -> tuple[BoostedModel, DataFrame]:
         """The model, and its ``fitted_kwh`` for each training row, from which its margin comes."""
-        readings = readings.stored()
-        encoder, forest, training = train_trees(readings, self.settings)
-        fitted = stage(apply_forest(forest, training), "fitted")
-        profiles = covariate_profiles(impute_covariates(readings, encoder.temperature_c))
-        return BoostedModel(forest, encoder, profiles, error_margin(fitted)), fitted
+        forest = train_trees(training, self.settings)
+        fitted = stage(apply_forest(forest, training.design), "fitted")
+        return BoostedModel(forest, training.encoder, training.profiles, error_margin(fitted)), fitted
 
 
 @dataclass(frozen=True)
@@ -92,22 +85,17 @@ class BoostedModel:
 
     def backtest(self, readings: Panel, is_target: Column) -> DataFrame:
         """Also tells by ``is_new_site`` whether the model never saw the reading's site."""
-        design = self.encoder.design_matrix(readings.with_columns({"is_target": is_target}))
-        targets = design.where("is_target").withColumn("is_new_site", F.col("site_code") == UNSEEN_CODE)
+        design = self.encoder.target_rows(readings, is_target)
+        targets = design.withColumn("is_new_site", F.col("site_code") == UNSEEN_CODE)
         fitted = apply_forest(self.forest, targets, (*DEMAND, "is_new_site"))
         return fitted.select(*DEMAND, *margin_band(F.col("fitted_kwh"), self.margin_kwh), "is_new_site")
 
     def save(self, folder: str) -> None:
-        values = {
-            "margin_kwh": self.margin_kwh,
-            "temperature_c": self.encoder.temperature_c,
-            "tariff_count": self.encoder.codes.tariff_count,
-            "forest": self.forest.to_document(),
-        }
-        save_artifact(folder, {"codes": self.encoder.codes.table, "profiles": self.profiles}, values)
+        own = {"profiles": self.profiles, "margin_kwh": self.margin_kwh, "forest": self.forest.to_document()}
+        save_artifact(folder, self.encoder.to_parts() | own)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedModel:
         saved = load_artifact(spark, folder)
-        encoder = FeatureEncoder(CategoryCodes(saved["codes"], saved["tariff_count"]), saved["temperature_c"])
-        return cls(Forest.from_document(saved["forest"]), encoder, saved["profiles"], saved["margin_kwh"])
+        forest, encoder = Forest.from_document(saved["forest"]), FeatureEncoder.from_parts(saved)
+        return cls(forest, encoder, saved["profiles"], saved["margin_kwh"])

@@ -2,9 +2,9 @@
 
 Each pass sums residuals per tree node and feature bin, and the best splits follow from those sums.
 Growing one level of one tree per pass, as MLlib does, takes 1,500 passes for 250 trees of depth 6. Here
-trees grow in overlapping waves: a pass adds a level to every growing tree and finishes the oldest wave,
-which takes 31. A split is thus chosen on residuals a few waves old, but every leaf value is fitted to
-the exact residuals of all earlier trees. ``trees_in_flight=1`` gives the one-at-a-time algorithm.
+trees grow in overlapping waves: a pass adds a level to every growing tree and finishes the oldest wave.
+A split is chosen on the residuals of all earlier trees, each as far as it has grown, and every leaf value is
+fitted to their exact residuals. ``trees_in_flight=1`` gives the one-at-a-time algorithm.
 """
 
 from __future__ import annotations
@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from wattmend.errors import TooLittleHistory
 from wattmend.models.blocks import Arrays, Blocks, add_up, sum_over_tasks, to_matrix
-from wattmend.models.forest import BINS, NO_SPLIT, BinnedRows, Forest, to_bins
-from wattmend.sources.scratch import scratch_scope
+from wattmend.models.forest import MOST_BINS, NO_SPLIT, BinnedRows, Forest, to_bins
 
 # Counts as this many extra rows with no residual in each leaf, which damps leaves with few rows.
 _LEAF_PRIOR = 1.0
 # Finished trees are re-applied in each pass until this many are due; then the residuals are rewritten.
-_TREES_PER_REWRITE = 100
+_TREES_PER_REWRITE = 64
 # Blocks are worked on this many at a time, which is about what fits in a core's cache.
 _BLOCKS_AT_ONCE = 3
 # Splits are chosen on residuals in whole ticks, this many bits finer than the label's deviation. Whole
@@ -46,12 +45,15 @@ class BoostingSettings:
     learning_rate: float = 0.05
     row_sampling: float = 0.9
     feature_sampling: float = 0.9
-    trees_in_flight: int = 70
+    trees_in_flight: int = 28
+    bins: int = 64
 
     def __post_init__(self) -> None:
         sampling_is_valid = 0 < self.row_sampling <= 1 and 0 < self.feature_sampling <= 1
         if not (self.trees >= 1 and self.trees_in_flight >= 1 and 1 <= self.depth <= 8 and sampling_is_valid):
             raise ValueError(f"need at least one tree, a depth from 1 to 8 and sampling rates up to 1: {self}")
+        if not 2 <= self.bins <= MOST_BINS:
+            raise ValueError(f"a feature needs from 2 to {MOST_BINS} bins, not {self.bins}")
 
     def sampled_rows(self, tree: int, row_hash: np.ndarray) -> np.ndarray:
         """Which rows a tree sees. It depends on their keys alone, not on how they are partitioned."""
@@ -63,31 +65,43 @@ class BoostingSettings:
         return np.sort(np.random.default_rng([self.seed, tree]).permutation(features)[:count])
 
 
-def fit_forest(
-    frame: DataFrame, features: Sequence[str], label: str, key: Sequence[str], settings: BoostingSettings, rows: int
-) -> Forest:
-    """Boost on every row of the stored table ``frame``: at most ``rows`` rows, without nulls."""
-    edges, mean, deviation = _describe(frame, features, label)
-    forest = Forest.empty(edges, mean, settings.trees, settings.depth)
-    tick = 2.0 ** (math.frexp(deviation)[1] - _TICK_BITS)
+@dataclass(frozen=True)
+class BinnedTable:
+    """Training rows with their features in bins, on which any number of forests can be grown."""
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
-        for batch in batches:
-            # Neighbouring readings share their bins, and counting is slow when each add waits for the last.
-            mixed = batch.sort_by("hash")
-            bins = to_bins(to_matrix(mixed, features), forest.edges)
-            yield bins, mixed[label].to_numpy() - forest.offset, mixed["hash"].to_numpy().astype(np.uint32)
-
-    with scratch_scope(frame.sparkSession):
-        columns = frame.select(*features, label, F.xxhash64(*key).alias("hash"))
-        blocks = Blocks.pack(columns, to_blocks, rows)
-        applied = 0
-        for finished, levels in _passes(settings):
-            if finished - applied >= _TREES_PER_REWRITE:
-                blocks = blocks.rewrite(partial(_subtract_trees, forest, range(applied, finished)))
-                applied = finished
-            step = _Pass(forest, settings, tick, range(applied, finished), levels)
-            step.extend_forest(*blocks.total(step.measure))
+    blocks: Blocks
+    edges: list[np.ndarray]
+    mean: float
+    tick: float
+
+    @classmethod
+    def of(
+        cls, frame: DataFrame, features: Sequence[str], label: str, key: Sequence[str], bins: int, rows: int
+    ) -> BinnedTable:
+        """Every row of the stored table ``frame``: at most ``rows`` rows, without nulls."""
+        edges, mean, deviation = _describe(frame, features, label, bins)
+
+        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+            for batch in batches:
+                # Neighbouring readings share their bins, and counting is slow when each add waits for the last.
+                mixed = batch.sort_by("hash")
+                binned = to_bins(to_matrix(mixed, features), edges)
+                yield binned, mixed[label].to_numpy() - mean, mixed["hash"].to_numpy().astype(np.uint32)
+
+        blocks = Blocks.pack(frame.select(*features, label, F.xxhash64(*key).alias("hash")), to_blocks, rows)
+        return cls(blocks, edges, mean, 2.0 ** (math.frexp(deviation)[1] - _TICK_BITS))
+
+
+def fit_forest(table: BinnedTable, settings: BoostingSettings) -> Forest:
+    """Boost on every row of ``table``. Its residuals are stored anew now and then, in the current scratch scope."""
+    forest = Forest.empty(table.edges, table.mean, settings.trees, settings.depth)
+    blocks, applied = table.blocks, 0
+    for finished, levels in _passes(settings):
+        if finished - applied >= _TREES_PER_REWRITE:
+            blocks = blocks.rewrite(partial(_subtract_trees, forest, range(applied, finished)))
+            applied = finished
+        step = _Pass(forest, settings, table.tick, range(applied, finished), levels)
+        step.extend_forest(*blocks.total(step.measure))
     return forest
 
 
@@ -104,7 +118,9 @@ def _passes(settings: BoostingSettings) -> Iterator[tuple[int, dict[int, int]]]:
         levels = {tree: level + 1 for tree, level in levels.items() if level < settings.depth}
 
 
-def _describe(frame: DataFrame, features: Sequence[str], label: str) -> tuple[list[np.ndarray], float, float]:
+def _describe(
+    frame: DataFrame, features: Sequence[str], label: str, bins: int
+) -> tuple[list[np.ndarray], float, float]:
     """Each feature's bin edges, chosen from the counts of all its values, and the label's mean and deviation."""
 
     def count_values(batches: Iterator[pa.RecordBatch]) -> Arrays:
@@ -122,10 +138,10 @@ def _describe(frame: DataFrame, features: Sequence[str], label: str) -> tuple[li
         raise TooLittleHistory(["there is no demand to train on"])
     (rows, total, squares), counts = totals
     mean = float(total / rows)
-    return [_bin_edges(row) for row in counts], mean, math.sqrt(max(squares / rows - mean * mean, 0))
+    return [_bin_edges(row, bins) for row in counts], mean, math.sqrt(max(squares / rows - mean * mean, 0))
 
 
-def _bin_edges(counts: np.ndarray) -> np.ndarray:
+def _bin_edges(counts: np.ndarray, bins: int) -> np.ndarray:
     """Edges spaced by the cube root of the density, which minimises the squared error of binning.
 
     Equal-count bins would spend most edges on the many small sites, where they save little error. A
@@ -135,11 +151,11 @@ def _bin_edges(counts: np.ndarray) -> np.ndarray:
     values = np.nan_to_num((seen.astype(np.uint32) << (32 - _COARSE_BITS)).view(np.float32)).astype(np.float64)
     order = np.argsort(values)
     values, counts = values[order], counts[seen][order]
-    if len(values) <= BINS:
+    if len(values) <= bins:
         return values[1:]
     error = np.cbrt(counts[:-1] * np.diff(values) ** 2)
     reach = np.cumsum(0.75 * error / error.sum() + 0.25 * counts[:-1] / counts[:-1].sum())
-    return np.unique(values[1:][np.searchsorted(reach, np.arange(1, BINS) / BINS)])
+    return np.unique(values[1:][np.searchsorted(reach, np.arange(1, bins) / bins)])
 
 
 def _subtract_trees(forest: Forest, trees: range, block: Arrays) -> Arrays:
@@ -149,7 +165,10 @@ def _subtract_trees(forest: Forest, trees: range, block: Arrays) -> Arrays:
 
 @dataclass(frozen=True)
 class _Pass:
-    """One pass over the blocks. ``pending`` trees are finished, but not yet in the stored residuals."""
+    """One pass over the blocks. ``pending`` trees are finished, but not yet in the stored residuals.
+
+    While a tree grows, its row of ``forest.value`` begins with provisional values for the nodes of its last level.
+    """
 
     forest: Forest
     settings: BoostingSettings
@@ -163,6 +182,10 @@ class _Pass:
         trees = [tree for tree, level in self.levels.items() if level < self.settings.depth]
         return {tree: self.settings.sampled_features(tree, len(self.forest.edges)) for tree in trees}
 
+    @cached_property
+    def bins(self) -> int:
+        return 1 + max(map(len, self.forest.edges))
+
     @property
     def finishing(self) -> list[int]:
         return [tree for tree, level in self.levels.items() if level == self.settings.depth]
@@ -184,16 +207,18 @@ class _Pass:
         Each row weighs its ticks plus a unit larger than all ticks together, so that one weighted count
         gives both: the whole units are the rows, and the remainder is their ticks.
         """
-        ticks = np.rint(residual / self.tick)
-        unit = 4 * np.abs(ticks).sum() + 1
-        tagged, bins = ticks + unit, rows.bins.astype(np.uint16)
-        for tree, features in self.growing.items():
-            weight = tagged * self.settings.sampled_rows(tree, row_hash)
-            first_cell = self.forest.nodes(rows, tree, self.levels[tree]).astype(np.uint16) * BINS
-            cells = BINS << self.levels[tree]
-            totals = np.array([np.bincount(first_cell + bins[feature], weight, cells) for feature in features])
-            counts = np.rint(totals / unit)
-            yield np.array([totals - counts * unit, counts], np.int64)
+        bins = rows.bins.astype(np.uint16)
+        for tree, level in self.levels.items():
+            node = self.forest.nodes(rows, tree, level)
+            if tree in self.growing:
+                ticks = np.rint(residual / self.tick)
+                unit = 4 * np.abs(ticks).sum() + 1
+                weight = (ticks + unit) * self.settings.sampled_rows(tree, row_hash)
+                first_cell, cells = node.astype(np.uint16) * self.bins, self.bins << level
+                totals = np.array([np.bincount(first_cell + bins[one], weight, cells) for one in self.growing[tree]])
+                counts = np.rint(totals / unit)
+                yield np.array([totals - counts * unit, counts], np.int64)
+            residual = residual - self.forest.value[tree].take(node)
 
     def _leaf_sums(self, rows: BinnedRows, residual: np.ndarray, row_hash: np.ndarray) -> Arrays:
         """Per leaf of the finishing trees: sampled residual, sampled rows and all rows. Also their overlaps."""
@@ -223,10 +248,18 @@ class _Pass:
 
         for (tree, features), histogram in zip(self.growing.items(), histograms):
             nodes = 2 ** self.levels[tree]
-            choice, cut = _best_splits(histogram.reshape(2, len(features), nodes, BINS).swapaxes(1, 2))
+            by_node = histogram.reshape(2, len(features), nodes, self.bins).swapaxes(1, 2)
+            choice, cut = _best_splits(by_node)
             forest.feature[tree, nodes - 1 : 2 * nodes - 1] = features[choice]
             forest.cut[tree, nodes - 1 : 2 * nodes - 1] = cut
 
+            chosen, goes_right = by_node[:, np.arange(nodes), choice], np.arange(self.bins) > cut[:, None]
+            ticks, rows = np.stack([(chosen * side).sum(axis=-1) for side in (~goes_right, goes_right)], axis=-1)
+            # The earlier trees of its own wave are about to take their share of the same residuals.
+            peers = sum(other < tree and level == self.levels[tree] for other, level in self.levels.items())
+            rate = self.settings.learning_rate * (1 - self.settings.learning_rate) ** peers
+            forest.value[tree, : 2 * nodes] = (rate * self.tick * ticks / (rows + _LEAF_PRIOR)).ravel()
+
 
 def _best_splits(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From residuals and counts by node, feature and bin: each node's split that most reduces squared error."""
@@ -239,5 +272,5 @@ def _best_splits(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     right = whole - left
     divides = (left[1] > 0) & (right[1] > 0)
     gain = np.where(divides, explained(*left) + explained(*right) - explained(*whole), 0).reshape(len(divides), -1)
-    feature, cut = np.divmod(gain.argmax(axis=1), BINS)
+    feature, cut = np.divmod(gain.argmax(axis=1), histogram.shape[-1])
     return feature, np.where(gain.max(axis=1) > 0, cut, NO_SPLIT)

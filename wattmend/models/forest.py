@@ -7,9 +7,9 @@ from typing import Any
 
 import numpy as np
 
-BINS = 64
+MOST_BINS = 256
 # The cut of a node that does not split: no bin is above it, so all rows go left.
-NO_SPLIT = BINS - 1
+NO_SPLIT = MOST_BINS - 1
 
 
 def to_bins(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
@@ -22,16 +22,18 @@ class BinnedRows:
 
     def __init__(self, bins: np.ndarray) -> None:
         self.bins, self.count = bins, bins.shape[1]
-        cuts = np.arange(BINS, dtype=np.uint8)[:, None]
-        self._goes_right = np.array([np.packbits(feature > cuts, axis=1) for feature in bins])
+        self._highest = bins.max(axis=1, initial=0).astype(np.intp)
+        self._first = np.cumsum(self._highest + 1) - (self._highest + 1)
+        cuts = (np.arange(highest + 1, dtype=np.uint8)[:, None] for highest in self._highest)
+        self._goes_right = np.concatenate([np.packbits(values > own, axis=1) for values, own in zip(bins, cuts)])
 
     def descend(self, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
         """Which node of level ``depth`` of one tree each row reaches, counted from the left."""
         node = np.zeros(self.count, np.uint8)
-        members = np.full((1, self._goes_right.shape[2]), 0xFF, np.uint8)
+        members = np.full((1, self._goes_right.shape[1]), 0xFF, np.uint8)
+        outcomes = self._first[feature] + np.minimum(cut, self._highest[feature])
         for level in range(depth):
-            splits = slice(2**level - 1, 2 ** (level + 1) - 1)
-            right = members & self._goes_right[feature[splits], cut[splits]]
+            right = members & self._goes_right[outcomes[2**level - 1 : 2 ** (level + 1) - 1]]
             node += node + np.unpackbits(np.bitwise_or.reduce(right), count=self.count)
             members = np.concatenate([members ^ right, right], axis=1).reshape(2 ** (level + 1), -1)
         return node

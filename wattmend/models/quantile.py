@@ -9,27 +9,32 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
-from wattmend.models.blocks import Arrays, Blocks, add_up
+from wattmend.models.blocks import Arrays, add_up
 from wattmend.models.rollout import Windows, known_mean
 from wattmend.models.sequence import (
     LEVELS,
+    History,
+    SequenceInputs,
     SequenceModel,
     Weights,
     block_windows,
     fit_sequence_model,
     target_features,
+    tariffs_of,
 )
+from wattmend.models.training_set import TrainingSet
 from wattmend.panel import Panel
 
-# Scaled demands further than this from their window's mean count as this far, which tames spikes.
-_MAX_DEVIATION = 4.0
-# The demands this many readings back are inputs one by one. All 48 also enter as means of six.
-_READING_LAGS = np.array([1, 2, 3, 4, 22, 23, 24, 25, 26, 47, 48])
+# The demands this many readings back are inputs one by one, as far as the window reaches.
+_READING_LAGS = np.array([1, 2, 3, 4, 22, 23, 24, 25, 26, 47, 48, 49, 72, 73, 96, 97, 120, 121, 144, 145, 167, 168])
+# The whole window also enters, as the means of this many stretches.
+_STRETCHES = 8
 # Demands this many clock hours back are inputs too, since gaps shift the lags that count readings.
-_CLOCK_LAGS = (1, 2, 23, 24, 25, 48)
+_CLOCK_LAGS = np.array([1, 2, 23, 24, 25, 48, 49, 167, 168])
 # Residuals under this size, in scaled units, are on the rounded tip of the pinball loss.
 _SMOOTHING = 1e-3
 _FIRST_SMOOTHING = 0.5
@@ -41,102 +46,152 @@ _RESIDUAL_EDGES = np.sinh(np.linspace(-12, 12, 2001)) * _SMOOTHING
 
 @dataclass(frozen=True)
 class QuantileForecaster:
-    """``ridge`` weighs the squared coefficients against the summed loss, so it matters only on little data."""
+    """``ridge`` weighs the squared coefficients against the summed loss, so it matters only on little data.
+
+    Scaled demands further than ``max_deviation`` from their window's mean count as that far, which tames spikes.
+    """
 
     iterations: int = 8
     ridge: float = 1.0
+    max_deviation: float = 4.0
+    history: History = History()
     name = "quantile"
 
     def fit(self, readings: Panel) -> SequenceModel:
-        return fit_sequence_model(readings, self._train)
+        return self.fit_shared(TrainingSet(readings))
+
+    def fit_shared(self, training: TrainingSet) -> SequenceModel:
+        return fit_sequence_model(training, self.history, self._train)
 
-    def _train(self, blocks: Blocks) -> LinearQuantiles:
-        coefficients = None
+    def _train(self, inputs: SequenceInputs, readings: Panel) -> LinearQuantiles:
+        blocks, weights = inputs.blocks(readings), {"max_deviation": np.array(self.max_deviation)}
         for _ in range(self.iterations):
-            descent, curvature = blocks.total(partial(_loss_bound, coefficients=coefficients))
-            penalty = np.r_[0.0, np.full(descent.shape[1] - 1, self.ridge)]
-            start, stride = (0.0, 1.0) if coefficients is None else (coefficients, _STRIDE)
-            # Several inputs are collinear, so the system needs a little damping even without a ridge.
-            damped = curvature + np.eye(len(penalty)) * (penalty + 1e-6 * curvature + 1e-9)
-            coefficients = start + stride * np.linalg.solve(damped, (descent - penalty * start)[..., None])[..., 0]
+            bound = blocks.total(partial(_loss_bound, weights=weights, tariffs=inputs.encoder.codes.tariff_count))
+            weights = weights | self._descend(weights, *bound)
 
         # The outer levels converge slowly. Setting each constant to the quantile of its residuals calibrates them.
-        [counts] = blocks.total(partial(_residual_counts, coefficients=coefficients))
+        [counts] = blocks.total(partial(_residual_counts, weights=weights))
         shares = counts.cumsum(axis=1)[:, :-1] / counts.sum(axis=1, keepdims=True)
-        coefficients[:, 0] += [np.interp(level, share, _RESIDUAL_EDGES) for level, share in zip(LEVELS, shares)]
-        return LinearQuantiles({"coefficients": coefficients})
+        weights["coefficients"][:, 0] += [np.interp(*pair, _RESIDUAL_EDGES) for pair in zip(LEVELS, shares)]
+        return LinearQuantiles(weights)
+
+    def _descend(self, weights: Weights, descent: np.ndarray, curvature: np.ndarray, by_tariff: np.ndarray) -> Weights:
+        """A step towards the minimum of :func:`_loss_bound`.
+
+        No sample has two tariffs, so their block of the system is diagonal. It is eliminated first, which leaves
+        a system of the same size however many tariffs there are.
+        """
+        shared, own = weights.get("coefficients", 0.0), weights.get("tariffs", 0.0)
+        penalty = np.r_[0.0, np.full(descent.shape[1] - 1, self.ridge)]
+        # Several inputs are collinear, so the system needs a little damping even without a ridge.
+        damped = curvature + np.eye(len(penalty)) * (penalty + 1e-6 * curvature + 1e-9)
+        coupling, diagonal = by_tariff[..., 2:], by_tariff[..., 1:2] * (1 + 1e-6) + self.ridge + 1e-9
+        own_descent = (by_tariff[..., 0] - self.ridge * own)[..., None]
+
+        carried = (coupling / diagonal).swapaxes(1, 2)
+        remaining = (descent - penalty * shared)[..., None] - carried @ own_descent
+        step = np.linalg.solve(damped - carried @ coupling, remaining)
+        own_step, stride = (own_descent - coupling @ step) / diagonal, _STRIDE if "coefficients" in weights else 1.0
+        return {"coefficients": shared + stride * step[..., 0], "tariffs": own + stride * own_step[..., 0]}
+
+
+class _Regressors(NamedTuple):
+    """Per sample: the shared inputs, a constant first; its tariff and that input's value; its window's mean."""
+
+    inputs: np.ndarray
+    tariff: np.ndarray
+    sway: np.ndarray
+    window_mean: np.ndarray
+
+    def quantiles(self, weights: Weights) -> np.ndarray:
+        """A row per level. Before there are coefficients, each is the window's mean."""
+        if "coefficients" not in weights:
+            return np.tile(self.window_mean, (len(LEVELS), 1))
+        by_tariff = weights["tariffs"][:, self.tariff] * self.sway
+        return self.window_mean + weights["coefficients"] @ self.inputs.T + by_tariff
 
 
 @dataclass(frozen=True)
 class LinearQuantiles:
-    """One row of ``coefficients`` per level, each predicting a distance from the window's mean."""
+    """One row of ``coefficients`` and of ``tariffs`` per level, which predict a distance from the window's mean."""
 
     weights: Weights
 
     def __call__(self, windows: Windows) -> np.ndarray:
-        inputs, window_mean = _regressors(windows)
-        return window_mean[:, None] + inputs @ self.weights["coefficients"].T
+        return _regressors(windows, float(self.weights["max_deviation"])).quantiles(self.weights).T
 
 
-def _regressors(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """Each sample's inputs, a constant first, and the mean of its window. A missing demand counts as that mean."""
+def _regressors(windows: Windows, max_deviation: float) -> _Regressors:
+    """A missing demand counts as the mean of its window."""
     demand = windows.past(np.clip(windows.series["scaled_demand"], -1e6, 1e6).astype(np.float32))
     window_mean = known_mean(demand)
-    deviation = np.clip(demand - window_mean[:, None], -_MAX_DEVIATION, _MAX_DEVIATION)
+    deviation = np.clip(demand - window_mean[:, None], -max_deviation, max_deviation)
     lags = np.where(np.isnan(deviation), 0, deviation)
+    stretch = np.arange(windows.lookback) * _STRETCHES // windows.lookback
+    averaging = (stretch[:, None] == np.arange(_STRETCHES)) * np.float32(_STRETCHES / windows.lookback)
 
-    hours = windows.series["clock_hour"].astype(np.float32)
-    hours_back = np.fmin(hours[windows.target, None] - windows.past(hours), max(_CLOCK_LAGS) + 1).astype(np.intp)
-    by_clock = np.full((len(lags), max(_CLOCK_LAGS) + 2), np.nan, np.float32)
+    hours, reach = windows.series["clock_hour"].astype(np.float32), max(windows.lookback, 25)
+    hours_back = np.fmin(hours[windows.target, None] - windows.past(hours), reach + 1).astype(np.intp)
+    by_clock = np.full((len(lags), reach + 2), np.nan, np.float32)
     np.put_along_axis(by_clock, hours_back, deviation, axis=1)
     yesterdays_step = by_clock[:, 24] - by_clock[:, 25]
 
     # How restless the window is; this lets the outer quantiles widen and narrow.
     steps, daily_steps = np.diff(deviation), deviation[:, 24:] - deviation[:, :-24]
     typical_step, *unrest = (known_mean(np.abs(change)) for change in (steps, steps[:, -3:], daily_steps, deviation))
+    # Calendar, weather and tariff move a restless site further than a quiet one.
+    sway = 4 * typical_step.astype(np.float64)
     columns = (
         np.ones(len(window_mean)),
-        np.clip(window_mean, -_MAX_DEVIATION, _MAX_DEVIATION),
-        lags[:, -_READING_LAGS],
-        sum(lags[:, start::6] for start in range(6)) / 6,
-        np.nan_to_num(by_clock[:, _CLOCK_LAGS]),
+        np.clip(window_mean, -max_deviation, max_deviation),
+        lags[:, -_READING_LAGS[_READING_LAGS <= windows.lookback]],
+        lags @ averaging,
+        np.nan_to_num(by_clock[:, _CLOCK_LAGS[_CLOCK_LAGS <= reach]]),
         np.nan_to_num(yesterdays_step),
         np.isnan(by_clock[:, (1, 24)]),
         typical_step,
         *unrest,
-        # Calendar and weather move a restless site further than a quiet one.
-        target_features(windows) * 4 * typical_step[:, None],
+        target_features(windows) * sway[:, None],
     )
-    return np.column_stack(columns), window_mean
+    return _Regressors(np.column_stack(columns), tariffs_of(windows), sway, window_mean)
 
 
-def _residuals(block: Arrays, coefficients: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """A block's inputs, and its residuals with one row per level. No coefficients means all zeros."""
+def _residuals(block: Arrays, weights: Weights) -> tuple[_Regressors, np.ndarray]:
+    """A block's regressors, and its residuals with one row per level."""
     windows = block_windows(block)
-    inputs, window_mean = _regressors(windows)
-    fitted = np.zeros((len(LEVELS), 1)) if coefficients is None else coefficients @ inputs.T
-    return inputs, windows.now("scaled_demand") - window_mean - fitted
-
-
-def _loss_bound(blocks: Iterator[Arrays], coefficients: np.ndarray | None) -> Arrays:
-    """Per level, the descent and curvature of a quadratic that touches the pinball loss from above."""
-    smoothing = _FIRST_SMOOTHING if coefficients is None else _SMOOTHING
-
-    def terms(block: Arrays) -> Arrays:
-        inputs, residuals = _residuals(block, coefficients)
-        weights = 0.5 / np.hypot(residuals, smoothing)
-        descent = (residuals * weights + LEVELS[:, None] - 0.5) @ inputs
-        weighted = (inputs * root[:, None] for root in np.sqrt(weights))
-        return descent, np.array([rows.T @ rows for rows in weighted])
-
-    return add_up(map(terms, blocks))
-
-
-def _residual_counts(blocks: Iterator[Arrays], coefficients: np.ndarray) -> Arrays:
+    regressors = _regressors(windows, float(weights["max_deviation"]))
+    return regressors, windows.now("scaled_demand") - regressors.quantiles(weights)
+
+
+def _loss_bound(blocks: Iterator[Arrays], weights: Weights, tariffs: int) -> Arrays:
+    """Per level, the descent and curvature of a quadratic that touches the pinball loss from above.
+
+    The last array has a row per level and tariff: its descent, its curvature, and its coupling to each shared input.
+    """
+    smoothing = _SMOOTHING if "coefficients" in weights else _FIRST_SMOOTHING
+    totals: Arrays = []
+    for block in blocks:
+        (inputs, tariff, sway, _), residuals = _residuals(block, weights)
+        width = inputs.shape[1]
+        shapes = (width,), (width, width), (tariffs + 1, width + 2)
+        descent, curvature, by_tariff = totals = totals or [np.zeros((len(LEVELS), *shape)) for shape in shapes]
+
+        bends = 0.5 / np.hypot(residuals, smoothing)
+        slopes = residuals * bends + LEVELS[:, None] - 0.5
+        descent += slopes @ inputs
+        curvature += [rows.T @ rows for rows in (inputs * root[:, None] for root in np.sqrt(bends))]
+        in_order = np.argsort(tariff, kind="stable")
+        for rows in np.split(in_order, 1 + np.flatnonzero(np.diff(tariff[in_order]))):
+            own, bent = sway[rows], bends[:, rows] * sway[rows]
+            by_tariff[:, tariff[rows[0]]] += np.column_stack([slopes[:, rows] @ own, bent @ own, bent @ inputs[rows]])
+    return totals
+
+
+def _residual_counts(blocks: Iterator[Arrays], weights: Weights) -> Arrays:
     """Per level, how many residuals fall between each pair of ``_RESIDUAL_EDGES``."""
 
     def counts(block: Arrays) -> Arrays:
-        cells = np.searchsorted(_RESIDUAL_EDGES, _residuals(block, coefficients)[1])
+        cells = np.searchsorted(_RESIDUAL_EDGES, _residuals(block, weights)[1])
         return [np.array([np.bincount(row, minlength=len(_RESIDUAL_EDGES) + 1) for row in cells])]
 
     return add_up(map(counts, blocks))

@@ -4,8 +4,10 @@ scaled per site, and gives seven quantiles of the next demand."""
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime, timedelta
 from typing import Protocol
 
 import numpy as np
@@ -18,16 +20,19 @@ from wattmend.functions.clock import calendar_columns, clock_hour
 from wattmend.functions.values import named
 from wattmend.models.blocks import Arrays, Blocks, to_lists, to_matrix
 from wattmend.models.rollout import Windows, roll_forward
+from wattmend.models.training_set import TrainingSet
 from wattmend.operators.evaluation import quantile_band
-from wattmend.operators.features import fleet_temperature, impute_covariates
-from wattmend.operators.future import covariate_profiles, future_covariates
+from wattmend.operators.features import FeatureEncoder, impute_covariates
+from wattmend.operators.future import future_covariates
 from wattmend.operators.sequences import (
     MAX_ENCODER_LENGTH,
     MIN_ENCODER_LENGTH,
     MIN_HISTORY_READINGS,
     site_scales,
+    time_index,
 )
 from wattmend.panel import Panel
+from wattmend.scaling.census import Span
 from wattmend.schemas import COVARIATES, DEMAND, KEY, QUANTILE_PERCENTS, TELEMETRY, ddl
 from wattmend.session import in_parallel
 from wattmend.sources.artifacts import load_artifact, save_artifact
@@ -37,16 +42,40 @@ _log = logging.getLogger(__name__)
 
 LEVELS = np.array(QUANTILE_PERCENTS) / 100
 _MEDIAN = QUANTILE_PERCENTS.index(50)
-# Tariffs are hashed into this many indicators, so any number of them, seen or not, can be encoded.
-_TARIFF_SLOTS = 16
 
 # What is known about a reading ahead of time, and all that the networks see of one.
-_KNOWN = ("clock_hour", "hour", "day_of_week", "month", "is_holiday", *COVARIATES, "tariff", "center_kwh", "scale_kwh")
+_CALENDAR = ("clock_hour", "trend", "hour", "day_of_week", "month", "is_holiday")
+_KNOWN = (*_CALENDAR, *COVARIATES, "tariff_code_num", "center_kwh", "scale_kwh")
 _CHANNELS = ("scaled_demand", *_KNOWN)
+# What a site's identity adds to each scaled quantile, in the models that use it.
+_SITE_EFFECTS = tuple(f"effect_q{percent:02d}" for percent in QUANTILE_PERCENTS)
+# Residuals under this size count as this large when site effects are fitted, which keeps the step finite.
+_EFFECT_SMOOTHING = 0.01
+# The consecutive readings of a site that go to one training shard together.
+_RUN_READINGS = 1024
 
 Weights = dict[str, np.ndarray]
 
 
+@dataclass(frozen=True)
+class History:
+    """What a sequence model knows of the past.
+
+    It reads up to ``max_length`` earlier readings, and trains on the readings that have ``min_length``. With
+    ``time_index`` it also gets the hours since the first training reading. With ``site_identity`` each site gets
+    its own correction of every quantile, kept in a table beside the site's scale.
+    """
+
+    max_length: int = MAX_ENCODER_LENGTH
+    min_length: int = MIN_ENCODER_LENGTH
+    time_index: bool = False
+    site_identity: bool = False
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.min_length <= self.max_length:
+            raise ValueError(f"a window of {self.max_length} readings cannot have {self.min_length} as its minimum")
+
+
 class Network(Protocol):
     weights: Weights
 
@@ -54,13 +83,6 @@ class Network(Protocol):
         """Per sample, the scaled quantiles at ``LEVELS``, followed by anything else the network reports."""
 
 
-def _with_channels(rows: DataFrame) -> DataFrame:
-    """Add the known channels, as doubles, to imputed rows that have their site's center and scale."""
-    tariff = F.expr(f"pmod(xxhash64(tariff_code), {_TARIFF_SLOTS})")
-    derived = rows.withColumns({"clock_hour": clock_hour(), "tariff": tariff, **calendar_columns()})
-    return derived.withColumns({name: F.expr(f"double({name})") for name in _KNOWN})
-
-
 def reading_features(channels: dict[str, np.ndarray]) -> np.ndarray:
     """The time of day and covariates of readings, squashed so that a faulty sensor cannot dominate."""
     angle = channels["hour"] * (2 * np.pi / 24)
@@ -77,7 +99,7 @@ def reading_features(channels: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def target_features(windows: Windows) -> np.ndarray:
-    """Everything known ahead of time about each sample's target reading and its site."""
+    """Everything known ahead of time about each sample's target reading and its site, but for the tariff."""
     now = {name: windows.now(name) for name in _KNOWN}
     angles = np.column_stack([now["hour"] / 12, now["hour"] / 8, now["month"] / 12]) * (2 * np.pi)
     columns = (
@@ -85,7 +107,7 @@ def target_features(windows: Windows) -> np.ndarray:
         np.sin(angles),
         np.cos(angles),
         now["day_of_week"][:, None] == np.arange(7),
-        now["tariff"][:, None] == np.arange(_TARIFF_SLOTS),
+        np.tanh(now["trend"]),
         np.arcsinh(now["center_kwh"]) / 5,
         np.arcsinh(now["scale_kwh"]) / 5,
         windows.length / windows.lookback,
@@ -93,45 +115,62 @@ def target_features(windows: Windows) -> np.ndarray:
     return np.column_stack(columns).astype(np.float32)
 
 
+def tariffs_of(windows: Windows) -> np.ndarray:
+    """Each target's tariff code. An unseen tariff has -1, so weights by tariff end in a row of zeros."""
+    return windows.now("tariff_code_num").astype(np.intp)
+
+
 def block_windows(block: Arrays) -> Windows:
     """The samples of one training block."""
-    channels, target, length = block
-    return Windows(dict(zip(_CHANNELS, channels)), target, length, MAX_ENCODER_LENGTH)
+    channels, target, length, lookback = block
+    return Windows(dict(zip((*_CHANNELS, *_SITE_EFFECTS), channels)), target, length, int(lookback))
 
 
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Arrays]]:
+def _walk(
+    batches: Iterable[pa.RecordBatch], names: Sequence[str], lookback: int
+) -> Iterator[tuple[pa.RecordBatch, Arrays]]:
     """The targets of each batch of ``Panel.in_sequence`` and their block, which reaches into earlier batches."""
-    channels = np.empty((len(_CHANNELS), 0))
+    channels = np.empty((len(names), 0))
     for batch in batches:
-        carried = channels[:, -MAX_ENCODER_LENGTH:]
-        channels = np.hstack([carried, to_matrix(batch, _CHANNELS)])
+        carried = channels[:, -lookback:]
+        channels = np.hstack([carried, to_matrix(batch, names)])
         chosen = np.flatnonzero(batch["is_target"].to_numpy(zero_copy_only=False))
         if len(chosen):
-            length = np.minimum(batch["position"].to_numpy()[chosen], MAX_ENCODER_LENGTH)
-            yield batch.take(chosen), (channels, chosen + carried.shape[1], length)
+            length = np.minimum(batch["position"].to_numpy()[chosen], lookback)
+            yield batch.take(chosen), (channels, chosen + carried.shape[1], length, np.array(lookback))
 
 
-def _in_kwh(windows: Windows, outputs: np.ndarray) -> np.ndarray:
-    """A network's quantiles, put in order and scaled back."""
-    ordered = np.sort(outputs[:, : len(LEVELS)], axis=1)
-    return windows.now("center_kwh")[:, None] + windows.now("scale_kwh")[:, None] * ordered
+def _scaled_quantiles(windows: Windows, outputs: np.ndarray) -> np.ndarray:
+    """A network's quantiles with the site's effects, if it has any, put in order."""
+    quantiles = outputs[:, : len(LEVELS)]
+    if _SITE_EFFECTS[0] in windows.series:
+        quantiles = quantiles + np.column_stack([windows.now(name) for name in _SITE_EFFECTS])
+    return np.sort(quantiles, axis=1)
+
+
+def _in_kwh(windows: Windows, scaled: np.ndarray) -> np.ndarray:
+    return windows.now("center_kwh")[:, None] + windows.now("scale_kwh")[:, None] * scaled
 
 
 @dataclass(frozen=True)
 class SequenceInputs:
-    """What is fixed at training time: every site's scale, the covariate fill and the covariate profiles."""
+    """What is fixed at training time: each site's scale and effects, the tariff codes, the covariate fill and
+    profiles, and the training ``period`` if the time index counts from it."""
 
+    history: History
     scales: DataFrame
-    temperature_c: float
+    encoder: FeatureEncoder
     profiles: DataFrame
+    period: Span | None
     min_demands: int = MIN_HISTORY_READINGS
 
     @classmethod
-    def fit(cls, readings: Panel) -> SequenceInputs:
-        scales, temperature = in_parallel(
-            readings.spark, lambda: stage(site_scales(readings), "scales"), lambda: fleet_temperature(readings)
+    def fit(cls, training: TrainingSet, history: History) -> SequenceInputs:
+        readings = training.readings
+        scales, encoder = in_parallel(
+            readings.spark, lambda: stage(site_scales(readings), "scales"), lambda: training.encoder
         )
-        return cls(scales, temperature, covariate_profiles(impute_covariates(readings, temperature)))
+        return cls(history, scales, encoder, training.profiles, readings.span() if history.time_index else None)
 
     @property
     def accepted(self) -> DataFrame:
@@ -142,37 +181,104 @@ class SequenceInputs:
         """The sites with too short a history, and their ``demand_rows``."""
         return self.scales.where(f"demand_rows < {self.min_demands}").select("site_id", "demand_rows")
 
+    @property
+    def channels(self) -> list[str]:
+        """The scaled demand, followed by all that is known ahead."""
+        return [*_CHANNELS, *(name for name in _SITE_EFFECTS if name in self.scales.columns)]
+
+    def with_known_channels(self, rows: DataFrame) -> DataFrame:
+        """Add them, as doubles, to imputed rows that have their site's row of :attr:`accepted`."""
+        trend = F.lit(0)
+        if self.period:
+            hours = max((self.period.last - self.period.first) / timedelta(hours=1), 1)
+            trend = time_index(self.period.first) / hours - 0.5
+        coded = self.encoder.codes.encode_tariffs(rows)
+        derived = coded.withColumns({"clock_hour": clock_hour(), "trend": trend, **calendar_columns()})
+        return derived.withColumns({name: F.expr(f"double({name})") for name in _KNOWN})
+
     def prepare(self, readings: Panel) -> Panel:
         """The readings of accepted sites, with all channels."""
-        scaled = impute_covariates(readings, self.temperature_c).join(self.accepted, "inner")
+        scaled = impute_covariates(readings, self.encoder.temperature_c).join(self.accepted, "inner")
         demand = F.expr("(demand_kwh - center_kwh) / scale_kwh")
-        return scaled.transform(_with_channels).with_columns({"scaled_demand": demand})
+        return scaled.transform(self.with_known_channels).with_columns({"scaled_demand": demand})
 
-    def sequences(self, readings: Panel, is_target: Column, min_length: int = 0) -> DataFrame:
-        """Rows for :func:`_walk`. A target also needs ``min_length`` readings before it."""
-        prepared = self.prepare(readings.with_columns({"is_target": is_target}))
-        rows = prepared.select(*DEMAND, "is_target", *_CHANNELS).in_sequence(MAX_ENCODER_LENGTH)
-        qualifies = f"is_target IS TRUE AND NOT is_context AND position >= {min_length}"
-        return rows.withColumn("is_target", F.expr(qualifies))
+    def sequences(self, readings: Panel, is_target: Column) -> DataFrame:
+        """Rows for :func:`_walk`: the targets, and only as much of the rest as their windows cover."""
+        needed = readings.with_columns({"is_target": is_target}).up_to("is_target", self.history.max_length)
+        rows = self.prepare(needed).select(*DEMAND, "is_target", *self.channels).in_sequence(self.history.max_length)
+        return rows.withColumn("is_target", F.expr("is_target IS TRUE AND NOT is_context"))
 
     def training_sequences(self, readings: Panel) -> DataFrame:
-        return self.sequences(readings, F.isnotnull("demand_kwh"), MIN_ENCODER_LENGTH)
-
-
-def fit_sequence_model(readings: Panel, train: Callable[[Blocks], Network]) -> SequenceModel:
-    """Pack the samples of all sites with enough history, and let ``train`` fit a network to them."""
-    readings = readings.stored()
-    inputs = SequenceInputs.fit(readings)
-    sites, left_out = inputs.scales.selectExpr("count(*)", f"count_if(demand_rows < {MIN_HISTORY_READINGS})").first()
-    if left_out == sites:
-        raise TooLittleHistory([f"no site has {MIN_HISTORY_READINGS} readings with demand"])
+        """Rows for :func:`_walk` whose targets are all training samples."""
+        rows = self.prepare(readings).select(*DEMAND, *self.channels).in_sequence(self.history.max_length)
+        return rows.withColumn("is_target", self._is_sample())
+
+    def blocks(self, readings: Panel) -> Blocks:
+        """All training samples, for a fit that only sums over them."""
+        lookback = self.history.max_length
+
+        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+            return (block for _, block in _walk(batches, _CHANNELS, lookback))
+
+        samples = self.training_sequences(readings).select("is_target", "position", *_CHANNELS)
+        return Blocks.pack(samples, to_blocks, readings.census.rows)
+
+    def shards(self, readings: Panel, shard_samples: int) -> Blocks:
+        """All training samples, in blocks of about ``shard_samples``, for a fit that depends on their order.
+
+        Which samples share a block, and in what order, follows from their keys and the number of demands alone.
+        A site is dealt out in runs, each led by copies of the readings that its first windows cover.
+        """
+        lookback = self.history.max_length
+
+        def to_block(rows: pa.Table) -> Iterator[Arrays]:
+            in_order = rows.sort_by([(name, "ascending") for name in ("site_id", "run", "position")])
+            return (block for _, block in _walk(in_order.combine_chunks().to_batches(), _CHANNELS, lookback))
+
+        demands = self.scales.where(f"demand_rows >= {self.min_demands}").agg(F.sum("demand_rows")).first()[0]
+        count = math.ceil(demands / shard_samples)
+        runs = F.expr(f"explode(sequence(position div {_RUN_READINGS}, (position + {lookback}) div {_RUN_READINGS}))")
+        dealt = self.prepare(readings).with_position().rows.withColumn("run", runs)
+        samples = dealt.withColumn("is_context", F.expr(f"run > position div {_RUN_READINGS}")).select(
+            F.expr(f"int(pmod(xxhash64(site_id, run), {count})) AS shard"),
+            self._is_sample().alias("is_target"),
+            *("site_id", "run", "position", *_CHANNELS),
+        )
+        return Blocks.by_shard(samples, to_block, count)
+
+    def _is_sample(self) -> Column:
+        return F.expr(f"demand_kwh IS NOT NULL AND NOT is_context AND position >= {self.history.min_length}")
+
+
+def fit_sequence_model(
+    training: TrainingSet, history: History, train: Callable[[SequenceInputs, Panel], Network]
+) -> SequenceModel:
+    """Let ``train`` fit a network to the samples of all sites with enough history."""
+    readings, inputs = training.readings, SequenceInputs.fit(training, history)
+    sites, left_out, longest = inputs.scales.selectExpr(
+        "count(*)", f"count_if(demand_rows < {MIN_HISTORY_READINGS})", "coalesce(max(demand_rows), 0)"
+    ).first()
+    if longest < (needed := max(MIN_HISTORY_READINGS, history.min_length + 1)):
+        raise TooLittleHistory([f"no site has {needed} readings with demand"])
     if left_out:
         _log.warning("%d of %d sites have too short a history for the sequence model", left_out, sites)
 
-    samples = inputs.training_sequences(readings).select("is_target", "position", *_CHANNELS)
     with scratch_scope(readings.spark):
-        blocks = Blocks.pack(samples, lambda batches: (block for _, block in _walk(batches)), readings.census.rows)
-        return SequenceModel(train(blocks), inputs)
+        model = SequenceModel(train(inputs, readings), inputs)
+    if not history.site_identity:
+        return model
+    sites = inputs.scales.join(_site_effects(model.fitted_quantiles(readings)), "site_id", "left")
+    return replace(model, inputs=replace(inputs, scales=stage(sites.fillna(0.0, _SITE_EFFECTS), "scales")))
+
+
+def _site_effects(fitted: DataFrame) -> DataFrame:
+    """Per site and level, one reweighted step from the shared model towards the quantile of the site's residuals."""
+    effects = []
+    for slot, (name, level) in enumerate(zip(_SITE_EFFECTS, LEVELS.tolist())):
+        residual = F.expr(f"(demand_kwh - quantiles_kwh[{slot}]) / scale_kwh")
+        weight = 0.5 / F.hypot(residual, F.lit(_EFFECT_SMOOTHING))
+        effects.append((F.sum(residual * weight + level - 0.5) / F.sum(weight)).alias(name))
+    return fitted.groupBy("site_id").agg(*effects)
 
 
 @dataclass(frozen=True)
@@ -195,25 +301,29 @@ class SequenceModel:
         return self._score(self.inputs.training_sequences(readings))
 
     def backtest(self, readings: Panel, is_target: Column) -> DataFrame:
-        return self._score(self.inputs.sequences(readings, is_target)).select(*DEMAND, *named(quantile_band()))
+        return self.backtest_quantiles(readings, is_target).select(*DEMAND, *named(quantile_band()))
+
+    def backtest_quantiles(self, readings: Panel, is_target: Column) -> DataFrame:
+        """``quantiles_kwh`` for the readings that meet ``is_target``, and the ``encoder_length`` that each rests on."""
+        return self._score(self.inputs.sequences(readings, is_target))
 
     def predict(self, readings: Panel, horizon_hours: int) -> DataFrame:
         return self.forecast_quantiles(readings, horizon_hours).select(*KEY, "step", *named(quantile_band()))
 
     def forecast_quantiles(self, readings: Panel, horizon_hours: int) -> DataFrame:
         """Per site and step, ``quantiles_kwh`` and the network's further outputs as ``details``."""
-        network = self.network
+        network, inputs, lookback = self.network, self.inputs, self.inputs.history.max_length
 
         def step(windows: Windows) -> np.ndarray:
             outputs = network(windows)
-            scaled_median = np.sort(outputs[:, : len(LEVELS)], axis=1)[:, _MEDIAN]
-            return np.column_stack([scaled_median, _in_kwh(windows, outputs), outputs[:, len(LEVELS) :]])
-
-        imputed = impute_covariates(readings, self.inputs.temperature_c)
-        assumed = future_covariates(imputed, self.inputs.profiles, horizon_hours)
-        future = _with_channels(assumed.join(self.inputs.accepted, "site_id")).select(*KEY, *_KNOWN)
-        recent = self.inputs.prepare(readings.latest(MAX_ENCODER_LENGTH)).rows.select(*KEY, *_CHANNELS)
-        return roll_forward(recent, future, MAX_ENCODER_LENGTH, horizon_hours, step).selectExpr(
+            scaled = _scaled_quantiles(windows, outputs)
+            return np.column_stack([scaled[:, _MEDIAN], _in_kwh(windows, scaled), outputs[:, len(LEVELS) :]])
+
+        imputed = impute_covariates(readings, inputs.encoder.temperature_c)
+        assumed = future_covariates(imputed, inputs.profiles, horizon_hours).join(inputs.accepted, "site_id")
+        future = inputs.with_known_channels(assumed).select(*KEY, *inputs.channels[1:])
+        recent = inputs.prepare(readings.latest(lookback)).rows.select(*KEY, *inputs.channels)
+        return roll_forward(recent, future, lookback, horizon_hours, step).selectExpr(
             *KEY,
             "step",
             f"slice(outputs, 2, {len(LEVELS)}) AS quantiles_kwh",
@@ -222,24 +332,30 @@ class SequenceModel:
 
     def save(self, folder: str) -> None:
         """Also writes ``left_out``, the sites that this model does not serve."""
-        tables = {"scales": self.inputs.scales, "profiles": self.inputs.profiles, "left_out": self.inputs.left_out}
+        inputs = self.inputs
+        tables = {"scales": inputs.scales, "profiles": inputs.profiles, "left_out": inputs.left_out}
         weights = {name: values.tolist() for name, values in self.network.weights.items()}
-        save_artifact(folder, tables, {"temperature_c": self.inputs.temperature_c, "weights": weights})
+        values = {"history": asdict(inputs.history), "period": inputs.period, "weights": weights}
+        save_artifact(folder, inputs.encoder.to_parts() | tables | values)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, kind: Callable[[Weights], Network]) -> SequenceModel:
         """``kind`` is the class of the network that was saved, such as ``LinearQuantiles``."""
         saved = load_artifact(spark, folder)
         network = kind({name: np.array(values) for name, values in saved["weights"].items()})
-        return cls(network, SequenceInputs(saved["scales"], saved["temperature_c"], saved["profiles"]))
+        history, encoder = History(**saved["history"]), FeatureEncoder.from_parts(saved)
+        period = saved["period"] and Span(*map(datetime.fromisoformat, saved["period"]))
+        return cls(network, SequenceInputs(history, saved["scales"], encoder, saved["profiles"], period))
 
     def _score(self, sequences: DataFrame) -> DataFrame:
-        network = self.network
+        network, channels, lookback = self.network, self.inputs.channels, self.inputs.history.max_length
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for targets, block in _walk(batches):
+            for targets, block in _walk(batches, channels, lookback):
                 windows = block_windows(block)
-                quantiles = to_lists(_in_kwh(windows, network(windows)))
-                yield targets.select(DEMAND).append_column("quantiles_kwh", quantiles)
+                quantiles = to_lists(_in_kwh(windows, _scaled_quantiles(windows, network(windows))))
+                scored = targets.select([*DEMAND, "scale_kwh"]).append_column("quantiles_kwh", quantiles)
+                yield scored.append_column("encoder_length", pa.array(windows.length, pa.int32()))
 
-        return sequences.mapInArrow(score, f"{ddl(TELEMETRY, DEMAND)}, quantiles_kwh array<double>")
+        added = "scale_kwh double, quantiles_kwh array<double>, encoder_length int"
+        return sequences.mapInArrow(score, f"{ddl(TELEMETRY, DEMAND)}, {added}")

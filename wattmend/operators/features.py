@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,19 +139,23 @@ class CategoryCodes:
         """:meth:`encode` for future hours, of which no site has many."""
         return self._finish(future.join(self._of("site_id", "site_code"), "site_id", "left"))
 
-    def _of(self, column: str, name: str) -> DataFrame:
-        codes = self.table.where(f"column_name = '{column}'")
-        return codes.selectExpr(f"category AS {column}", f"code AS {name}")
-
-    def _finish(self, with_site_codes: DataFrame) -> DataFrame:
+    def encode_tariffs(self, rows: DataFrame) -> DataFrame:
+        """Add ``tariff_code_num`` alone."""
         coded = look_up(
-            with_site_codes.fillna({"tariff_code": FILL_VALUES["tariff_code"]}),
+            rows.fillna({"tariff_code": FILL_VALUES["tariff_code"]}),
             self._of("tariff_code", "tariff_code_num"),
             ["tariff_code"],
             table_rows=self.tariff_count,
             spread_by=F.struct("site_id", "timestamp"),
         )
-        return coded.fillna({"site_code": UNSEEN_CODE, "tariff_code_num": UNSEEN_CODE})
+        return coded.fillna({"tariff_code_num": UNSEEN_CODE})
+
+    def _of(self, column: str, name: str) -> DataFrame:
+        codes = self.table.where(f"column_name = '{column}'")
+        return codes.selectExpr(f"category AS {column}", f"code AS {name}")
+
+    def _finish(self, with_site_codes: DataFrame) -> DataFrame:
+        return self.encode_tariffs(with_site_codes).fillna({"site_code": UNSEEN_CODE})
 
 
 @dataclass(frozen=True)
@@ -164,6 +170,14 @@ class FeatureEncoder:
         fits = (lambda: CategoryCodes.fit(readings), lambda: fleet_temperature(readings))
         return cls(*in_parallel(readings.spark, *fits))
 
+    def to_parts(self) -> dict[str, Any]:
+        """What a model's artifact must hold to restore this encoder."""
+        return {"codes": self.codes.table, "tariff_count": self.codes.tariff_count, "temperature_c": self.temperature_c}
+
+    @classmethod
+    def from_parts(cls, parts: Mapping[str, Any]) -> FeatureEncoder:
+        return cls(CategoryCodes(parts["codes"], parts["tariff_count"]), parts["temperature_c"])
+
     def _complete(self, lagged: Panel) -> Panel:
         known = self.codes.encode(impute_covariates(fill_lags(lagged), self.temperature_c))
         as_doubles = {name: F.expr(f"double({name})") for name in KNOWN_FEATURES}
@@ -173,6 +187,11 @@ class FeatureEncoder:
         """Give each reading all of ``FEATURES``, as doubles without nulls."""
         return self._complete(with_lags(with_site_median(readings))).rows
 
+    def target_rows(self, readings: Panel, is_target: Column) -> DataFrame:
+        """The rows of :meth:`design_matrix` that meet ``is_target``, without lags for all the others."""
+        needed = with_site_median(readings).with_columns({"is_target": is_target}).up_to("is_target", ROLLING_READINGS)
+        return self._complete(with_lags(needed).where("is_target")).rows
+
     def latest_rows(self, readings: Panel) -> DataFrame:
         """Each site's latest row of :meth:`design_matrix`, without building the earlier ones."""
         recent = with_site_median(readings).latest(ROLLING_READINGS + 1)

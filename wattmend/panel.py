@@ -76,9 +76,9 @@ class Panel:
 
     @classmethod
     def _divide(cls, rows: DataFrame, census: Census) -> Panel:
-        plan_unions_safely(rows.sparkSession)
         if not census.crowded_sites:
             return cls(rows, None, census)
+        plan_unions_safely(rows.sparkSession)
         return cls(census.only(rows, crowded=False), census.only(rows, crowded=True), census)
 
     @property
@@ -198,6 +198,24 @@ class Panel:
         census = replace(self.census, largest_site_rows=count, crowded_sites=0, crowded=[])
         return Panel(rows, None, census, is_filtered=True)
 
+    def up_to(self, flag: str, lookback: int) -> Panel:
+        """The readings whose ``flag`` is set, and the ``lookback`` before each: all that a model needs to score them.
+
+        A crowded site also keeps everything after its first flagged reading, which saves sorting its history.
+        """
+
+        def cut_crowded(rows: DataFrame) -> DataFrame:
+            firsts = rows.where(flag).groupBy("site_id").agg(F.min("timestamp").alias("_first"))
+            bounded = spread.attach(rows, firsts, ["site_id"], self._groups())
+            before = first_rows(bounded.where("timestamp < _first"), ["site_id"], F.desc("timestamp"), lookback)
+            return bounded.where("timestamp >= _first").unionByName(before).drop("_first")
+
+        def flagged_through(offset: int) -> Column:
+            return F.count_if(flag).over(_in_time_order().rowsBetween(Window.unboundedPreceding, offset))
+
+        marked = self.regular.withColumn("_needed", flagged_through(lookback) > flagged_through(-1))
+        return replace(self._derive(marked.where("_needed").drop("_needed"), cut_crowded), is_filtered=True)
+
     def with_position(self) -> Panel:
         """Add ``position``: how many earlier readings the site has."""
         position = F.row_number().over(_in_time_order()).cast("bigint") - 1

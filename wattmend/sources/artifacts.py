@@ -12,14 +12,21 @@ from wattmend.sources.tables import write_tables
 _DOCUMENT = "model.json"
 
 
-def save_artifact(folder: str, tables: Mapping[str, DataFrame], values: Mapping[str, Any]) -> None:
+def save_artifact(folder: str, parts: Mapping[str, Any]) -> None:
     """Replace the artifact in ``folder``. A save that is cut short cannot be loaded as a mix of two models."""
+    tables = {name: part for name, part in parts.items() if isinstance(part, DataFrame)}
+    values = {name: part for name, part in parts.items() if name not in tables}
     spark = next(iter(tables.values())).sparkSession
-    files.write_json(spark, f"{folder}/{_DOCUMENT}", {})
+    withdraw_artifact(spark, folder)
     write_tables(folder, tables)
     files.write_json(spark, f"{folder}/{_DOCUMENT}", {"tables": list(tables), "values": values})
 
 
+def withdraw_artifact(spark: SparkSession, folder: str) -> None:
+    """Keep whatever lies in ``folder`` from being loaded until the next save is complete."""
+    files.write_json(spark, f"{folder}/{_DOCUMENT}", {})
+
+
 def load_artifact(spark: SparkSession, folder: str) -> dict[str, Any]:
     """The tables and values of an artifact, by name."""
     document = files.read_json(spark, f"{folder}/{_DOCUMENT}") if files.exists(spark, f"{folder}/{_DOCUMENT}") else {}
