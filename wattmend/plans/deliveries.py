@@ -2,10 +2,11 @@
 
 Each builds its table from the history the first time it runs on a store, and then applies the delivery.
 ``history`` means all readings before that delivery, such as the table that :func:`merge_delivery` keeps.
-A delivery is applied only once however often the job is rerun, unless its files have been replaced.
+A delivery is known by its path and its rows. It is applied once however often the job is rerun or its files are
+rewritten, and again whenever a row of it has changed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,15 @@ from wattmend.models.baseline import hourly_means
 from wattmend.models.boosted import BoostedForecaster, BoostedModel
 from wattmend.operators.holdout import overlay
 from wattmend.operators.repair import heal
-from wattmend.panel import Panel
+from wattmend.panel import Panel, row_version
 from wattmend.plans.components import BASELINE, Components
 from wattmend.plans.forecast import decide_sites, review_sites
 from wattmend.plans.prepare import admit
 from wattmend.schemas import BAND, DEMAND, KEY, TELEMETRY
-from wattmend.sources.files import version_of
+from wattmend.sources.files import qualified
 from wattmend.sources.scratch import frees_its_scratch, stage
 from wattmend.sources.store import TableStore, Update, dates_in
+from wattmend.sources.tables import content_digest
 from wattmend.sources.telemetry import read_deliveries
 
 _FIRST_LOAD = "first-load"
@@ -32,6 +34,12 @@ def _readings(spark: SparkSession, dataset: str, columns: Iterable[str]) -> Pane
     return Panel.of(read_deliveries(spark, dataset), columns)
 
 
+def _apply_delivery(store: TableStore, delivery: str, change: Callable[[Update], None]) -> None:
+    rows = read_deliveries(store.spark, delivery)
+    version = content_digest(rows.select(*TELEMETRY, row_version(rows).alias("version")))
+    store.apply(qualified(store.spark, delivery), change, version)
+
+
 def merged_readings(spark: SparkSession, history: str, delivery: str, columns: Iterable[str] = TELEMETRY) -> Panel:
     """The readings of both datasets, flagged ``is_update``. Where both have one, the delivery wins whole."""
     both = overlay(read_deliveries(spark, history), read_deliveries(spark, delivery))
@@ -39,7 +47,7 @@ def merged_readings(spark: SparkSession, history: str, delivery: str, columns: I
 
 
 def merge_delivery(spark: SparkSession, history: str, delivery: str, store_dir: str) -> DataFrame:
-    """Upsert a delivery into the stored ``history`` table, rewriting only the dates that it touches.
+    """Upsert a delivery into the stored ``history`` table. Only its own rows are written.
 
     ``origin`` tells how each row got there: with the ``history``, or ``inserted`` or ``replaced`` later.
     """
@@ -49,23 +57,16 @@ def merge_delivery(spark: SparkSession, history: str, delivery: str, store_dir:
         return _readings(spark, dataset, TELEMETRY).rows.withColumn("date", reading_date())
 
     def load(update: Update) -> None:
-        update.put("history", dated(history).withColumn("origin", F.lit("history")))
+        update.upsert("history", dated(history).withColumn("origin", F.lit("history")), KEY)
 
     def upsert(update: Update) -> None:
         arrived = stage(dated(delivery), "delivery")
-        dates = dates_in(arrived)
-        stored = store.read("history", dates)
-        values = [name for name in arrived.columns if name not in KEY]
-        both = arrived.select(*KEY, F.struct(*values).alias("new")).join(stored, list(KEY), "full")
-        merged = both.selectExpr(
-            *KEY,
-            *(f"IF(new IS NULL, {name}, new.{name}) AS {name}" for name in values),
-            "CASE WHEN new IS NULL THEN origin WHEN origin IS NULL THEN 'inserted' ELSE 'replaced' END AS origin",
-        )
-        update.put("history", merged.select(*stored.columns), dates)
+        stored = update.before.read("history", dates_in(arrived), among=arrived.select(*KEY))
+        marked = arrived.join(stored.selectExpr(*KEY, "'replaced' AS origin"), list(KEY), "left")
+        update.upsert("history", marked.fillna({"origin": "inserted"}).select(*stored.columns), KEY)
 
     store.apply(_FIRST_LOAD, load)
-    store.apply(version_of(spark, delivery), upsert)
+    _apply_delivery(store, delivery, upsert)
     return store.read("history").select(*TELEMETRY, "origin")
 
 
@@ -85,13 +86,13 @@ def refresh_decisions(
         update.put("decisions", decide(_readings(spark, history, components.columns)))
 
     def refresh(update: Update) -> None:
-        old = store.read("decisions")
+        old = update.before.read("decisions")
         new = stage(decide(merged_readings(spark, history, delivery, components.columns)), "decisions")
         update.put("decisions", new.unionByName(old.join(new.select("site_id"), "site_id", "left_anti")))
         update.put("changes", _decision_changes(old, new))
 
     store.apply(_FIRST_LOAD, load)
-    store.apply(version_of(spark, delivery), refresh)
+    _apply_delivery(store, delivery, refresh)
     return store.read("changes")
 
 
@@ -112,6 +113,7 @@ def retrain_selectively(spark: SparkSession, history: str, delivery: str, store_
     """Refit the stored hourly-mean ``models`` only for new sites and those due for retraining.
 
     ``status`` tells whether the latest delivery had a site's model ``added``, ``retrained`` or ``kept``.
+    When a delivery is corrected, the models that were fitted on its earlier version are fitted again.
     """
     store = TableStore(spark, store_dir)
 
@@ -119,21 +121,26 @@ def retrain_selectively(spark: SparkSession, history: str, delivery: str, store_
         readings = heal(_readings(spark, history, DEMAND)).readings
         update.put("models", hourly_means(readings).withColumn("status", F.lit("added")))
         # A site without any demand has no model, but is not new once its demand arrives.
-        update.put("sites", readings.rows.select("site_id").distinct())
+        sites = readings.rows.select("site_id").distinct()
+        update.upsert("sites", sites.selectExpr("site_id", "'added' AS status", "'' AS fitted_on"), ["site_id"])
 
     def refit(update: Update) -> None:
         healed = heal(merged_readings(spark, history, delivery, DEMAND).drop("is_update"))
-        known, reviewed = store.read("sites"), review_sites(healed, BASELINE)
-        sites = reviewed.join(known.withColumn("is_known", F.lit(True)), "site_id", "left")
-        chosen = sites.where("is_known IS NULL OR should_retrain")
-        due = stage(chosen.selectExpr("site_id", "IF(is_known, 'retrained', 'added') AS status"), "due")
+        sites = review_sites(healed, BASELINE).join(update.before.read("sites"), "site_id", "left")
+        source = F.lit(qualified(spark, delivery))
+        status = (
+            F.when(F.isnull("fitted_on"), "added")
+            .when(F.col("fitted_on") == source, F.col("status"))
+            .when(F.col("should_retrain"), "retrained")
+        )
+        chosen = sites.select("site_id", status.alias("status"), source.alias("fitted_on")).where("status IS NOT NULL")
+        due = update.upsert("sites", chosen, ["site_id"]).drop("fitted_on")
         refitted = hourly_means(healed.readings.join(due, "left_semi")).join(due, "site_id")
-        kept = store.read("models").join(due, "site_id", "left_anti").withColumn("status", F.lit("kept"))
+        kept = update.before.read("models").join(due, "site_id", "left_anti").withColumn("status", F.lit("kept"))
         update.put("models", kept.unionByName(refitted))
-        update.put("sites", known.union(due.where("status = 'added'").select("site_id")))
 
     store.apply(_FIRST_LOAD, fit_all)
-    store.apply(version_of(spark, delivery), refit)
+    _apply_delivery(store, delivery, refit)
     return store.read("models")
 
 

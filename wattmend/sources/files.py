@@ -24,25 +24,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def version_of(spark: SparkSession, path: str) -> str:
-    """A name for the present contents of a file or folder, which changes when it is written anew."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
     system, location = _locate(spark, path)
-    size, changed = system.getContentSummary(location).getLength(), system.getFileStatus(location).getModificationTime()
-    return f"{path} ({size} bytes, written at {changed})"
-
-
-def names_in(spark: SparkSession, folder: str) -> set[str]:
-    """The names of the files and folders directly inside ``folder``."""
-    system, location = _locate(spark, folder)
-    return {status.getPath().getName() for status in system.listStatus(location)}
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new name, creating the folder it goes to."""
-    system, destination = _locate(spark, target)
-    system.mkdirs(destination.getParent())
-    if not system.rename(_locate(spark, source)[1], destination):
-        raise OSError(f"could not rename {source} to {target}")
+    return system.getContentSummary(location).getLength()
 
 
 class OwnFolder:

@@ -1,27 +1,35 @@
-"""Plain Parquet tables that are updated in place, safely across stops and reruns.
+"""Parquet tables that are updated by appending what changed, safely across stops and reruns.
 
-An update reads the old tables, so writing straight over them could lose rows if it were cut short.
-Instead the new contents go to a pending folder first, and a small manifest marks them complete. Only
-then are they copied over the tables. A rerun finishes that copy, and skips steps it has seen before.
+A table is a list of segments, which are resolved by key when it is read. A step writes its changes once, as new
+segments, and then the store's state, which names all segments and the steps applied. Nothing that the state names
+is touched, so a step that is cut short has no effect, and its rerun starts from the same tables.
+
+Segments are merged when enough have piled up. Later segments reuse the folders of those no longer named.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import asdict, dataclass, replace
 from datetime import date
-from functools import partial
-from hashlib import sha256
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattmend.session import in_parallel
+from wattmend.scaling.joins import keep_newest
+from wattmend.session import plan_unions_safely
 from wattmend.sources import files
 from wattmend.sources.scratch import scratch_scope
 from wattmend.sources.tables import write_table
 
+_SEGMENTS_PER_MERGE = 8
+_STEP, _REMOVED = "_step", "_removed"
+
 
 def dates_in(frame: DataFrame) -> list[date]:
     """The distinct values of ``date``; the calendar bounds their number."""
@@ -29,98 +37,152 @@ def dates_in(frame: DataFrame) -> list[date]:
 
 
 @dataclass(frozen=True)
-class TableStore:
-    """A folder of tables with one writer at a time. A table with a ``date`` column is partitioned by it."""
+class _Table:
+    """Of rows with one ``key``, the highest ``version`` counts. ``segments`` has each one's bytes, oldest first."""
+
+    schema: dict[str, Any]
+    key: list[str]
+    version: str
+    segments: dict[str, int]
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables of a store after some ``step``, and the version of each source that was last ``applied``."""
 
     spark: SparkSession
     folder: str
+    step: int
+    applied: dict[str, str]
+    tables: dict[str, _Table]
 
     def has(self, table: str) -> bool:
-        return files.exists(self.spark, self._schema_file(table))
+        return table in self.tables
+
+    def read(self, table: str, dates: Sequence[date] | None = None, among: DataFrame | None = None) -> DataFrame:
+        """A table, or its rows on some ``dates`` that agree with a row of ``among``, which has only key columns.
+
+        Both cuts come before segments are resolved, so only the rows asked for are shuffled for that.
+        """
+        return self._resolve(table, self.tables[table], dates, among).where(f"NOT {_REMOVED}").drop(_STEP, _REMOVED)
+
+    def together_with(self, table: str, rows: DataFrame, among: DataFrame) -> DataFrame:
+        """``rows`` followed by those of ``table`` that agree with ``among``, if it exists yet."""
+        return rows.unionByName(self.read(table, among=among)) if self.has(table) else rows
+
+    def _resolve(
+        self, name: str, table: _Table, dates: Sequence[date] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        home, schema = f"{self.folder}/{name}", StructType.fromJson(table.schema)
+        reader = self.spark.read.schema(schema).option("basePath", home)
+        rows = reader.parquet(*(f"{home}/{segment}" for segment in table.segments)).select(*schema.names)
+        if dates is not None:
+            rows = rows.where(F.col("date").isin([F.expr(f"DATE '{day}'") for day in dates]))
+        if among is not None:
+            agrees = F.expr(" AND ".join(f"{column} <=> _{column}" for column in among.columns))
+            rows = rows.join(among.toDF(*(f"_{column}" for column in among.columns)), agrees, "left_semi")
+        is_unique = len(table.segments) == 1 and table.version == _STEP
+        return rows if is_unique else keep_newest(rows, table.key, table.version)
+
+
+@dataclass(frozen=True)
+class TableStore:
+    """A folder of tables with one writer at a time. A table with a ``date`` column is partitioned by it."""
+
+    spark: SparkSession
+    folder: str
 
     def read(self, table: str, dates: Sequence[date] | None = None) -> DataFrame:
-        """A table, or only some ``date`` partitions of it."""
-        schema = StructType.fromJson(files.read_json(self.spark, self._schema_file(table)))
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
-        return rows if dates is None else rows.where(_is_one_of("date", dates))
-
-    def together_with(self, table: str, rows: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
-        """``rows`` followed by those stored in ``table``, if it exists yet."""
-        return rows.unionByName(self.read(table, dates).select(*rows.columns)) if self.has(table) else rows
-
-    def revised(self, table: str, rows: DataFrame, column: str, dates: Sequence[date]) -> DataFrame:
-        """The rows of ``table``, with ``rows`` in place of those whose ``column`` is one of ``dates``."""
-        return rows.unionByName(self.read(table).where(f"NOT {_is_one_of(column, dates)}")) if self.has(table) else rows
-
-    def apply(self, step: str, change: Callable[[Update], object]) -> None:
-        """Run ``change`` and publish all that it puts, unless a step of this name was applied before."""
-        self._publish()
-        if files.exists(self.spark, self._receipt(step)):
+        """A table as it is now, or only some dates of it. The frame stays valid through the next two steps."""
+        return self._snapshots()[-1].read(table, dates)
+
+    def apply(self, source: str, change: Callable[[Update], object], version: str = "") -> None:
+        """Run ``change`` and publish all that it writes, unless this ``version`` of ``source`` was applied last."""
+        snapshots = self._snapshots()
+        if snapshots[-1].applied.get(source) == version:
             return
-        update = Update(self)
+        plan_unions_safely(self.spark)
+        update = Update(snapshots)
         with scratch_scope(self.spark):
             change(update)
-        files.write_json(self.spark, f"{self._manifest}.draft", {"step": step, "tables": update.tables})
-        files.rename(self.spark, f"{self._manifest}.draft", self._manifest)
-        self._publish()
-
-    @property
-    def _manifest(self) -> str:
-        return f"{self.folder}/_pending/manifest.json"
-
-    def _schema_file(self, table: str) -> str:
-        return f"{self.folder}/_schemas/{table}.json"
-
-    def _receipt(self, step: str) -> str:
-        return f"{self.folder}/_applied/{sha256(step.encode()).hexdigest()}.json"
-
-    def _publish(self) -> None:
-        if files.exists(self.spark, self._manifest):
-            manifest = files.read_json(self.spark, self._manifest)
-            tables = manifest["tables"].items()
-            in_parallel(self.spark, *(partial(self._publish_table, name, **entry) for name, entry in tables))
-            files.rename(self.spark, self._manifest, self._receipt(manifest["step"]))
-
-    def _publish_table(self, table: str, schema: dict[str, Any], dates: list[str] | None, is_pending: bool) -> None:
-        if is_pending:
-            self._copy(table, schema, dates)
-        files.write_json(self.spark, self._schema_file(table), schema)
-
-    def _copy(self, table: str, schema: dict[str, Any], dates: list[str] | None) -> None:
-        source, target = f"{self.folder}/_pending/{table}", f"{self.folder}/{table}"
-        rows = self.spark.read.schema(StructType.fromJson(schema)).parquet(source)
-        writer = rows.write.mode("overwrite").partitionBy(*_partition_columns(rows))
-        writer.option("partitionOverwriteMode", "static" if dates is None else "dynamic").parquet(target)
-        # A dynamic overwrite leaves a date untouched if no rows remain for it.
-        if dates and (emptied := {f"date={day}" for day in dates} - files.names_in(self.spark, source)):
-            for partition in emptied & files.names_in(self.spark, target):
-                rows.drop("date").limit(0).write.mode("overwrite").parquet(f"{target}/{partition}")
+        after = update.after
+        tables = {name: asdict(table) for name, table in after.tables.items()}
+        state = {"step": after.step, "applied": after.applied | {source: version}, "tables": tables}
+        files.write_json(self.spark, self._state_file(after.step), state)
+
+    def _state_file(self, step: int) -> str:
+        """Two files take turns, so that one is whole even if writing the other was cut short."""
+        return f"{self.folder}/_state/{step % 2}.json"
+
+    def _snapshots(self) -> list[Snapshot]:
+        """The empty store, followed by the states on file, oldest first."""
+        found = [Snapshot(self.spark, self.folder, 0, {}, {})]
+        for path in map(self._state_file, range(2)):
+            if files.exists(self.spark, path):
+                with suppress(json.JSONDecodeError):
+                    state = files.read_json(self.spark, path)
+                    tables = {name: _Table(**table) for name, table in state["tables"].items()}
+                    found.append(Snapshot(self.spark, self.folder, state["step"], state["applied"], tables))
+        return sorted(found, key=lambda snapshot: snapshot.step)
 
 
 class Update:
-    """The new contents of some tables. Until the step ends, ``store`` still shows the old ones."""
-
-    def __init__(self, store: TableStore) -> None:
-        self.store = store
-        self.tables: dict[str, dict[str, Any]] = {}
-
-    def put(self, table: str, rows: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
-        """Replace a table, or just its ``date`` partitions named in ``dates``. Returns the rows as written."""
-        # A new table has nothing to lose, and does not count as stored before its schema is published.
-        is_pending = self.store.has(table)
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "dates": dates, "is_pending": is_pending}
-        folder = f"{self.store.folder}/_pending" if is_pending else self.store.folder
-        return write_table(rows, f"{folder}/{table}", *_partition_columns(rows))
-
-    def revise(self, table: str, rows: DataFrame, column: str, dates: Sequence[date]) -> DataFrame:
-        """Put :meth:`TableStore.revised`. For summaries too small to be worth partitioning."""
-        return self.put(table, self.store.revised(table, rows, column, dates))
-
-
-def _partition_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name == "date"]
-
-
-def _is_one_of(column: str, dates: Sequence[date]) -> str:
-    listed = ", ".join(f"DATE '{day}'" for day in dates)
-    return f"{column} IN ({listed})" if dates else "false"
+    """One step. ``before`` shows the tables as it found them, and ``after`` with all that it has written so far."""
+
+    def __init__(self, snapshots: Sequence[Snapshot]) -> None:
+        self.before = snapshots[-1]
+        self.after = replace(self.before, step=self.before.step + 1, tables=dict(self.before.tables))
+        self._in_use = [*snapshots, self.after]
+
+    def put(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a whole table. Returns the rows as written."""
+        self.after.tables.pop(table, None)
+        return self.upsert(table, rows, [])
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], version: str = _STEP) -> DataFrame:
+        """Add ``rows`` in place of stored ones with the same ``key``, without reading those. Returns them as written.
+
+        With a ``version`` column its highest value wins, whenever it came. Without one, ``rows`` may not repeat a key.
+        """
+        return self._append(table, rows.withColumn(_REMOVED, F.lit(False)), key, version).select(*rows.columns)
+
+    def revise(
+        self, table: str, rows: DataFrame, key: Sequence[str], among: DataFrame, dates: Sequence[date] | None = None
+    ) -> None:
+        """Put ``rows`` in place of all that :meth:`Snapshot.read` finds. Only what differs is written."""
+        if not self.before.has(table):
+            self.upsert(table, rows, key)
+            return
+        values = F.struct(*(column for column in rows.columns if column not in key))
+        stored = self.before.read(table, dates, among).select(*key, values.alias("old"))
+        both = rows.select(*key, values.alias("new")).unionByName(stored, allowMissingColumns=True)
+        pairs = both.groupBy(*key).agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")))
+        changed = pairs.where("new IS DISTINCT FROM old").selectExpr(*key, "new.*", f"new IS NULL AS {_REMOVED}")
+        self._append(table, changed.select(*rows.columns, _REMOVED), key, _STEP)
+
+    def _append(self, name: str, rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+        stamped = rows.withColumn(_STEP, F.lit(self.after.step).cast("long"))
+        earlier = self.after.tables[name].segments if self.after.has(name) else {}
+        written = self._write(name, _Table(stamped.schema.jsonValue(), list(key), version, earlier), stamped)
+        self._merge(name, self.after.tables[name])
+        return written
+
+    def _write(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
+        """Make the table the segments of ``table`` and a new one of ``rows``."""
+        taken = {segment for state in self._in_use if state.has(name) for segment in state.tables[name].segments}
+        segment = next(free for free in map("segment={}".format, count()) if free not in taken)
+        path = f"{self.after.folder}/{name}/{segment}"
+        written = write_table(rows, path, *(column for column in rows.columns if column == "date"))
+        size = files.size_of(self.after.spark, path)
+        self.after.tables[name] = replace(table, segments=table.segments | {segment: size})
+        return written
+
+    def _merge(self, name: str, table: _Table) -> None:
+        """Merge the newest segments, from one that the later ones outweigh. So a row is rewritten only a few times."""
+        segments, sizes = list(table.segments.items()), list(table.segments.values())
+        candidates = range(len(segments) - _SEGMENTS_PER_MERGE + 1)
+        first = next((place for place in candidates if sizes[place] <= sum(sizes[place + 1 :])), None)
+        if first is not None:
+            merged = self.after._resolve(name, replace(table, segments=dict(segments[first:])))
+            kept = merged if first else merged.where(f"NOT {_REMOVED}")
+            self._write(name, replace(table, segments=dict(segments[:first])), kept)

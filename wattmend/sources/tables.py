@@ -18,7 +18,11 @@ _TEXT_COLUMNS = ("site_id", "tariff_code", "source_dataset")
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or partitioned folder, with every time column as ``timestamp_ntz`` in UTC."""
-    frame = _keep_partition_text(_open(spark, path), path)
+    return with_plain_times(_keep_partition_text(_open(spark, path), path))
+
+
+def with_plain_times(frame: DataFrame) -> DataFrame:
+    """Turn zoned times, and time columns that were read as whole nanoseconds, into ``timestamp_ntz`` in UTC."""
     times = {}
     for name, kind in frame.dtypes:
         if kind == "timestamp":
@@ -28,14 +32,25 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return frame.withColumns(times) if times else frame
 
 
-def _open(spark: SparkSession, path: str) -> DataFrame:
+def allow_nanoseconds(spark: SparkSession) -> None:
     """Spark refuses the nanosecond times that pandas writes unless it may read them as integers."""
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+
+
+def content_digest(frame: DataFrame) -> str:
+    """A name for a table's rows: their number and the sum of their hashes, whatever their order, files or dates."""
+    columns = sorted(frame.columns)
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)")
+    return "{} rows with hash sum {}".format(*frame.agg(F.count("*"), F.sum(row_hash)).first())
+
+
+def _open(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
     except (PySparkException, Py4JJavaError) as error:
         if "NANOS" not in str(error):
             raise
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    allow_nanoseconds(spark)
     return spark.read.parquet(path)
 
 

@@ -2,5 +2,5 @@
 
 Meters deliver rows late, twice and in revised form, with no limit on how late. A watermark would drop
 some of them, and without one Spark's state store would grow with every reading. So each job keeps its
-state in tables, and a batch rewrites only the dates or the per-site summaries that it touches.
+state in tables, and a batch appends only its own rows and the summaries that they change.
 """

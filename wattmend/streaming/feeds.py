@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +12,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattmend.schemas import DELIVERY, ddl
 from wattmend.sources.store import TableStore, Update
+from wattmend.sources.tables import allow_nanoseconds, with_plain_times
 from wattmend.sources.telemetry import conform
 
+TIME_UNITS = ("us", "ns")
+
 _MAX_FILE_ROWS = 4_000_000
 _MIN_FILE_ROWS = 40_000
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which Parquet files arrive, and how many of them to take per batch."""
+    """A folder in which Parquet files arrive, and how many of them to take per batch.
+
+    ``time_unit`` is ``"ns"`` if their times are in nanoseconds, as pandas writes them, and otherwise ``"us"``.
+    """
 
     folder: str
     files_per_batch: int = 1000
+    time_unit: str = "us"
+
+    def __post_init__(self) -> None:
+        if self.time_unit not in TIME_UNITS:
+            raise ValueError(f"time_unit must be one of {TIME_UNITS}, not {self.time_unit!r}")
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+    def read(self, spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+        """The feed as a stream of the columns in ``types``."""
+        if self.time_unit == "ns":
+            allow_nanoseconds(spark)
+            types = {name: "bigint" if kind == "timestamp_ntz" else kind for name, kind in types.items()}
+        reader = spark.readStream.schema(ddl(types)).option("maxFilesPerTrigger", self.files_per_batch)
+        return with_plain_times(reader.parquet(self.folder))
 
     def deliveries(self, spark: SparkSession) -> DataFrame:
         """The feed as a stream of conformed telemetry. A row that cannot be placed in order stops the job."""
@@ -34,7 +50,7 @@ class Feed:
             name: F.coalesce(name, F.raise_error(f"a row in {self.folder} has no {name}"))
             for name in ("reading_id", "received_at")
         }
-        return conform(self.read(spark, ddl(DELIVERY))).withColumns(required)
+        return conform(self.read(spark, DELIVERY)).withColumns(required)
 
     @classmethod
     def replay(cls, table: DataFrame, folder: str, in_order_of: str, batches: int = 3) -> Feed:
@@ -61,7 +77,7 @@ def maintain(
         spark = batch.sparkSession
         # Batch numbers start over with a new checkpoint. The query's id then changes too, so none is skipped.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        TableStore(spark, store_dir).apply(f"batch {batch_id} of {query_id}", lambda update: change(update, batch))
+        TableStore(spark, store_dir).apply("stream", lambda update: change(update, batch), f"{batch_id} of {query_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{store_dir}/_checkpoint")

@@ -12,7 +12,7 @@ from wattmend.operators.ranges import covered_time, mark_covered, repairable
 from wattmend.operators.repair import audit_records, hourly_median_profile
 from wattmend.panel import HAS_KEY, Panel
 from wattmend.scaling.census import Span
-from wattmend.scaling.joins import keep_newest
+from wattmend.scaling.joins import look_up
 from wattmend.schemas import DEMAND, KEY, TELEMETRY
 from wattmend.session import in_parallel
 from wattmend.sources.scratch import stage
@@ -27,34 +27,26 @@ def dated_readings(batch: DataFrame, columns: Sequence[str] = DEMAND) -> DataFra
     return batch.where(HAS_KEY).select(*columns, "reading_id", reading_date().alias("date"))
 
 
-def upsert(
-    update: Update,
-    table: str,
-    rows: DataFrame,
-    dates: Sequence[date],
-    key: Sequence[str] = KEY,
-    version: str = "reading_id",
-) -> DataFrame:
-    """Merge ``rows``, which lie on ``dates``, into a table; return all its rows on those dates.
+def land(update: Update, table: str, rows: DataFrame) -> DataFrame:
+    """Add :func:`dated_readings` to a table, and return them as written.
 
-    The highest version wins, so the order in which rows arrive does not matter.
+    The highest id wins, so the order in which rows arrive does not matter.
     """
-    return update.put(table, keep_newest(update.store.together_with(table, rows, dates), key, version), dates)
+    return update.upsert(table, rows, [*KEY, "date"], "reading_id")
 
 
 def start_ingest(spark: SparkSession, feed: Feed, store_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep the table ``readings``, and a ``quarantine`` by arrival date of rows that lack a site or time."""
 
-    def land(update: Update, batch: DataFrame) -> None:
-        keyed = dated_readings(batch, list(TELEMETRY))
+    def sort_in(update: Update, batch: DataFrame) -> None:
         unkeyed = batch.where(f"NOT ({HAS_KEY})").withColumn("date", F.expr("CAST(received_at AS date)"))
         in_parallel(
             batch.sparkSession,
-            lambda: upsert(update, "readings", keyed, dates_in(keyed)),
-            lambda: upsert(update, "quarantine", unkeyed, dates_in(unkeyed), key=["reading_id"]),
+            lambda: land(update, "readings", dated_readings(batch, list(TELEMETRY))),
+            lambda: update.upsert("quarantine", unkeyed.dropDuplicates(["reading_id"]), ["reading_id"]),
         )
 
-    return maintain(feed.deliveries(spark), store_dir, land, interval)
+    return maintain(feed.deliveries(spark), store_dir, sort_in, interval)
 
 
 def start_repair(
@@ -65,26 +57,25 @@ def start_repair(
     A reading inside a ticket's range gets its site's historical median for that hour, if there is one.
     """
     profile = stage(hourly_median_profile(history).where("demand_rows > 0").drop("demand_rows"), "profile")
+    profile_rows = profile.count()
 
     def heal(update: Update, batch: DataFrame) -> None:
         arrived = dated_readings(batch)
         dates = dates_in(arrived)
         covered = stage(covered_time(repairable(tickets), _span_of(dates)), "covered-time")
-        repaired = (
-            mark_covered(arrived, covered, "is_covered")
-            .withColumn("hour", hour_of_day())
-            .join(profile, ["site_id", "hour"], "left")
-            .selectExpr(
-                *KEY,
-                "demand_kwh AS original_demand_kwh",
-                "IF(is_covered, coalesce(profile_demand_kwh, demand_kwh), demand_kwh) AS demand_kwh",
-                "is_covered AND profile_demand_kwh IS NOT NULL AS was_repaired",
-                "reading_id",
-                "date",
-            )
+        marked = mark_covered(arrived, covered, "is_covered").withColumn("hour", hour_of_day())
+        repaired = look_up(marked, profile, ["site_id", "hour"], table_rows=profile_rows, spread_by="timestamp")
+        healed = repaired.selectExpr(
+            *KEY,
+            "demand_kwh AS original_demand_kwh",
+            "IF(is_covered, coalesce(profile_demand_kwh, demand_kwh), demand_kwh) AS demand_kwh",
+            "is_covered AND profile_demand_kwh IS NOT NULL AS was_repaired",
+            "reading_id",
+            "date",
         )
-        audit = audit_records(upsert(update, "healed", repaired, dates), _TICKET_ANOMALY)
-        update.put("audit", audit.withColumn("date", reading_date()), dates)
+        keys = land(update, "healed", healed).select(*KEY)
+        audit = audit_records(update.after.read("healed", dates, keys), _TICKET_ANOMALY)
+        update.revise("audit", audit.withColumn("date", reading_date()), [*KEY, "date"], keys, dates)
 
     return maintain(feed.deliveries(history.spark).select(*DEMAND, "reading_id"), store_dir, heal, interval)
 

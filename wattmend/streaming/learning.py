@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattmend.functions.clock import hour_of_day
 from wattmend.operators.features import ROLLING_MIN_DEMANDS, ROLLING_READINGS
 from wattmend.panel import HAS_KEY, Panel
 from wattmend.scaling.joins import keep_newest
 from wattmend.scaling.ranking import first_rows
 from wattmend.schemas import DEMAND, KEY
+from wattmend.sources.scratch import stage
 from wattmend.sources.store import TableStore, Update, dates_in
 from wattmend.streaming.feeds import Feed, maintain
-from wattmend.streaming.ingest import dated_readings, upsert
+from wattmend.streaming.ingest import dated_readings, land
 
 # Demands are summed apart by order of magnitude. Taking back an absurd value that was later revised
 # then cannot wipe out the digits of the ordinary ones.
@@ -21,7 +23,7 @@ _HISTORY_ID = -(2**63)
 
 
 def start_baseline_fit(spark: SparkSession, feed: Feed, store_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the hourly-mean ``model``: a batch swaps the old share of the dates it touches for their new one."""
+    """Keep the hourly-mean ``model``: a batch swaps the old share of the readings it brings for their new one."""
 
     def share(readings: DataFrame, sign: int) -> DataFrame:
         return readings.where("demand_kwh IS NOT NULL").selectExpr(
@@ -33,18 +35,19 @@ def start_baseline_fit(spark: SparkSession, feed: Feed, store_dir: str, interval
         )
 
     def refit(update: Update, batch: DataFrame) -> None:
-        store, arrived = update.store, dated_readings(batch)
-        dates = dates_in(arrived)
-        change = share(upsert(update, "readings", arrived, dates), 1)
-        if store.has("readings"):
-            change = change.union(share(store.read("readings", dates), -1))
-        sums = store.together_with("totals", change).groupBy("site_id", "hour", "magnitude")
-        totals = sums.agg(F.expr("sum(demand_rows) AS demand_rows"), F.expr("sum(kwh) AS kwh"))
-        cells = update.put("totals", totals.where("demand_rows > 0")).groupBy("site_id", "hour")
-        update.put(
-            "model",
-            cells.agg(F.expr("sum(demand_rows) AS demand_rows"), F.expr("sum(kwh) / sum(demand_rows) AS mean_kwh")),
-        )
+        arrived = land(update, "readings", dated_readings(batch))
+        touched = dates_in(arrived), arrived.select(*KEY)
+        change = share(update.after.read("readings", *touched), 1)
+        if update.before.has("readings"):
+            change = change.union(share(update.before.read("readings", *touched), -1))
+
+        cell, cells = ["site_id", "hour"], arrived.select("site_id", hour_of_day().alias("hour")).distinct()
+        sums = update.before.together_with("totals", change, cells).groupBy(*cell, "magnitude")
+        rows = F.expr("sum(demand_rows) AS demand_rows")
+        totals = sums.agg(rows, F.expr("IF(sum(demand_rows) > 0, sum(kwh), 0) AS kwh"))
+        written = update.upsert("totals", totals, [*cell, "magnitude"])
+        means = written.groupBy(*cell).agg(rows, F.expr("try_divide(sum(kwh), sum(demand_rows)) AS mean_kwh"))
+        update.revise("model", means.where("demand_rows > 0"), cell, written.select(*cell))
 
     return maintain(feed.deliveries(spark).select(*DEMAND, "reading_id"), store_dir, refit, interval)
 
@@ -55,15 +58,16 @@ def start_next_step_features(history: Panel, feed: Feed, store_dir: str, interva
     Readings are only ever added or replaced, so the few ``recent`` ones are all the state this needs.
     """
 
-    def put(update: Update, latest: DataFrame) -> None:
-        update.put("features", _next_step_features(update.put("recent", latest)))
-
     def start_from_history(update: Update) -> None:
-        put(update, history.latest(ROLLING_READINGS).rows.select(*DEMAND, F.lit(_HISTORY_ID).alias("reading_id")))
+        latest = history.latest(ROLLING_READINGS).rows.select(*DEMAND, F.lit(_HISTORY_ID).alias("reading_id"))
+        update.upsert("features", _next_step_features(update.upsert("recent", latest, KEY)), ["site_id"])
 
     def advance(update: Update, batch: DataFrame) -> None:
-        merged = keep_newest(update.store.together_with("recent", batch.where(HAS_KEY)), KEY, "reading_id")
-        put(update, first_rows(merged, ["site_id"], F.desc("timestamp"), ROLLING_READINGS))
+        arrived = batch.where(HAS_KEY)
+        sites = stage(arrived.select("site_id").distinct(), "sites")
+        merged = keep_newest(update.before.together_with("recent", arrived, sites), KEY, "reading_id")
+        update.revise("recent", first_rows(merged, ["site_id"], F.desc("timestamp"), ROLLING_READINGS), KEY, sites)
+        update.upsert("features", _next_step_features(update.after.read("recent", among=sites)), ["site_id"])
 
     TableStore(history.spark, store_dir).apply("history", start_from_history)
     return maintain(feed.deliveries(history.spark).select(*DEMAND, "reading_id"), store_dir, advance, interval)

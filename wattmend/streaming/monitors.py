@@ -10,16 +10,34 @@ from wattmend.operators.anomalies import DropDetector
 from wattmend.operators.drift import LOOKBACK_READINGS, drift_score, is_drifting
 from wattmend.operators.evaluation import POINT_OF_PROVIDER, conform_points, match_actuals, metrics
 from wattmend.panel import HAS_KEY, Panel
+from wattmend.scaling.joins import look_up
 from wattmend.scaling.ranking import first_rows, latest_since
-from wattmend.schemas import BAND, DEMAND, ISSUED_FORECAST, KEY, ddl
+from wattmend.schemas import BAND, DEMAND, ISSUED_FORECAST, KEY
 from wattmend.session import in_parallel
 from wattmend.sources.scratch import stage
 from wattmend.sources.store import TableStore, Update, dates_in
 from wattmend.streaming.feeds import Feed, maintain
-from wattmend.streaming.ingest import dated_readings, upsert
+from wattmend.streaming.ingest import dated_readings, land
 
 LATE_AFTER_HOURS = 2
 
+_COUNTED_ROWS = {
+    "row_count": "true",
+    "redelivered_rows": "true",
+    "null_key_rows": f"NOT ({HAS_KEY})",
+    "bad_demand_rows": "(demand_kwh >= 0) IS NOT TRUE",
+    "late_rows": f"received_at > timestamp + INTERVAL {LATE_AFTER_HOURS} HOURS",
+}
+
+
+def _land_days(update: Update, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add a batch to ``readings``. Returns each ``site_id`` and ``day`` that it touches, and all their readings."""
+    days = stage(land(update, "readings", dated_readings(batch)).select("site_id", "date").distinct(), "site-days")
+    sizes = dict(days.groupBy("date").count().collect())
+    stored = update.after.read("readings", list(sizes))
+    readings = look_up(stored, days, days.columns, table_rows=sum(sizes.values()), spread_by="timestamp", how="semi")
+    return days.withColumnRenamed("date", "day"), readings.withColumnRenamed("date", "day")
+
 
 def start_quality_monitor(
     spark: SparkSession, feed: Feed, store_dir: str, interval: str | None = None
@@ -31,25 +49,25 @@ def start_quality_monitor(
     """
 
     def tally(update: Update, batch: DataFrame) -> None:
-        arrived = batch.selectExpr(
-            "reading_id",
+        arrived = batch.withColumn("date", F.expr("CAST(received_at AS date)"))
+        ids = arrived.select("reading_id", "date", "source_dataset").distinct()
+        if update.before.has("ledger"):
+            seen = update.before.read("ledger", dates_in(arrived), among=arrived.select("reading_id"))
+            ids = ids.join(seen, ["reading_id", "date"], "left_anti")
+        new = update.upsert("ledger", ids, ids.columns).selectExpr("source_dataset", "date", "-1L AS redelivered_rows")
+
+        # Every row counts as a redelivery, and each id that is new takes one back.
+        rows = arrived.selectExpr(
             "source_dataset",
-            "timestamp",
-            f"NOT ({HAS_KEY}) AS null_key",
-            "(demand_kwh >= 0) IS NOT TRUE AS bad_demand",
-            f"(received_at > timestamp + INTERVAL {LATE_AFTER_HOURS} HOURS) IS TRUE AS late",
-            "CAST(received_at AS date) AS date",
-        )
-        dates = dates_in(arrived)
-        seen = update.store.together_with("ledger", arrived.withColumn("copies", F.expr("1L")), dates)
-        ledger = update.put("ledger", seen.groupBy(*arrived.columns).agg(F.expr("sum(copies) AS copies")), dates)
-        report = ledger.groupBy("source_dataset", F.col("date").alias("arrival_date")).agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(copies - 1) AS redelivered_rows"),
-            *(F.expr(f"sum(IF({flag}, copies, 0)) AS {flag}_rows") for flag in ("null_key", "bad_demand", "late")),
-            F.expr("max(timestamp) AS latest_timestamp"),
+            "date",
+            *(f"bigint(({condition}) IS TRUE) AS {name}" for name, condition in _COUNTED_ROWS.items()),
+            "timestamp AS latest_timestamp",
         )
-        update.revise("report", report, "arrival_date", dates)
+        key = ["source_dataset", "arrival_date"]
+        counted = rows.unionByName(new, allowMissingColumns=True).withColumnRenamed("date", "arrival_date")
+        days = update.before.together_with("report", counted, counted.select(*key).distinct()).groupBy(*key)
+        sums = (F.sum(name).alias(name) for name in _COUNTED_ROWS)
+        update.upsert("report", days.agg(*sums, F.max("latest_timestamp").alias("latest_timestamp")), key)
 
     stream = feed.deliveries(spark).select(*DEMAND, "reading_id", "source_dataset", "received_at")
     return maintain(stream, store_dir, tally, interval)
@@ -70,16 +88,16 @@ def start_drop_alerts(
         update.put("baselines", history.medians({"baseline_kwh": F.col("demand_kwh")}))
 
     def watch(update: Update, batch: DataFrame) -> None:
-        arrived = dated_readings(batch)
-        dates = dates_in(arrived)
-        touched = Panel.as_is(upsert(update, "readings", arrived, dates))
-        lows = touched.join(update.store.read("baselines")).rows.where(detector.is_low("baseline_kwh"))
-        site_day = ["site_id", "baseline_kwh", "date"]
+        days, readings = _land_days(update, batch)
+        touched = Panel.as_is(stage(readings, "touched"))
+        lows = touched.join(update.before.read("baselines")).rows.where(detector.is_low("baseline_kwh"))
+        site_day, sites = ["site_id", "baseline_kwh", "day"], days.select("site_id")
         totals = lows.groupBy(*site_day).agg(F.expr("count(*) AS low_rows"), F.expr("max(timestamp) AS end_ts"))
         earliest = first_rows(lows, site_day, F.asc("timestamp"), needed).groupBy(*site_day)
-        days = totals.join(earliest.agg(F.expr("sort_array(collect_list(timestamp)) AS first_lows")), site_day)
-        low_days = update.revise("low_days", days.withColumnRenamed("date", "day"), "day", dates)
+        summaries = totals.join(earliest.agg(F.expr("sort_array(collect_list(timestamp)) AS first_lows")), site_day)
+        update.revise("low_days", summaries, days.columns, days)
 
+        low_days = update.after.read("low_days", among=sites)
         earlier = Window.partitionBy("site_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
         counted = low_days.withColumn("lows_before", or_zero(F.sum("low_rows").over(earlier)))
         alerts = counted.groupBy("site_id", "baseline_kwh").agg(
@@ -88,7 +106,7 @@ def start_drop_alerts(
             F.expr(f"min(get(first_lows, int(greatest({needed - 1} - lows_before, -1)))) AS alert_ts"),
             F.expr("max(end_ts) AS end_ts"),
         )
-        update.put("alerts", alerts.where(detector.is_sustained()))
+        update.revise("alerts", alerts.where(detector.is_sustained()), ["site_id"], sites)
 
     TableStore(history.spark, store_dir).apply("history", fix_baselines)
     return maintain(feed.deliveries(history.spark).select(*DEMAND, "reading_id"), store_dir, watch, interval)
@@ -104,27 +122,30 @@ def start_drift_scores(
     """
 
     def rescore(update: Update, batch: DataFrame) -> None:
-        arrived = dated_readings(batch)
-        dates = dates_in(arrived)
-        touched = upsert(update, "readings", arrived, dates).selectExpr(
-            *KEY, "date AS day", "1L AS rows", "bigint(demand_kwh IS NOT NULL) AS known", "demand_kwh AS kwh"
+        days, readings = _land_days(update, batch)
+        pool = readings.selectExpr(
+            *KEY, "day", "1L AS rows", "bigint(demand_kwh IS NOT NULL) AS known", "demand_kwh AS kwh"
         )
-        pool = update.store.revised("pieces", touched, "day", dates)
+        sites = days.select("site_id")
+        if update.before.has("pieces"):
+            pool = pool.unionByName(update.before.read("pieces", among=sites).join(days, days.columns, "left_anti"))
+        pool = stage(pool, "pieces")
         bounds = stage(latest_since(pool.where("timestamp IS NOT NULL"), ["site_id"], lookback), "bounds")
         regrouped = Panel.as_is(pool).join(bounds).rows.groupBy(
             "site_id", F.expr("IF(timestamp >= since, timestamp, NULL) AS timestamp"), "day"
         )
-        pieces = update.put("pieces", regrouped.agg(*(F.sum(name).alias(name) for name in ("rows", "known", "kwh"))))
+        pieces = regrouped.agg(*(F.sum(name).alias(name) for name in ("rows", "known", "kwh")))
+        update.revise("pieces", pieces, [*KEY, "day"], sites)
 
         mean_where = "try_divide(sum(kwh) FILTER (WHERE {0}), sum(known) FILTER (WHERE {0}))".format
-        means = pieces.groupBy("site_id").agg(
+        means = update.after.read("pieces", among=sites).groupBy("site_id").agg(
             F.expr("sum(rows) AS reading_count"),
             F.expr("max(timestamp) AS last_timestamp"),
             F.expr(f"{mean_where('timestamp IS NULL')} AS reference_mean"),
             F.expr(f"{mean_where('timestamp IS NOT NULL')} AS current_mean"),
         )
         scores = means.select("site_id", "reading_count", "last_timestamp", drift_score(lookback).alias("drift_score"))
-        update.put("scores", scores.withColumn("is_drifting", is_drifting()))
+        update.upsert("scores", scores.withColumn("is_drifting", is_drifting()), ["site_id"])
 
     return maintain(feed.deliveries(spark).select(*DEMAND, "reading_id"), store_dir, rescore, interval)
 
@@ -134,21 +155,22 @@ def start_forecast_scoring(
 ) -> StreamingQuery:
     """Keep ``metrics`` per provider and forecast date. A point and its reading may arrive in either order."""
     point_columns = (*POINT_OF_PROVIDER, *BAND, "point_id")
-    points = conform_points(forecasts.read(spark, ddl(ISSUED_FORECAST))).select(*point_columns)
+    points = conform_points(forecasts.read(spark, ISSUED_FORECAST)).select(*point_columns)
     both = readings.deliveries(spark).select(*DEMAND, "reading_id").unionByName(points, allowMissingColumns=True)
 
     def rescore(update: Update, batch: DataFrame) -> None:
         dated = batch.where(HAS_KEY).withColumn("date", reading_date())
-        dates = dates_in(dated)
-        new_readings = dated_readings(batch.where("reading_id IS NOT NULL"))
         new_points = dated.where("point_id IS NOT NULL").select(*point_columns, "date")
-        actuals, issued = in_parallel(
+        dates, *_ = in_parallel(
             batch.sparkSession,
-            lambda: upsert(update, "readings", new_readings, dates),
-            lambda: upsert(update, "points", new_points, dates, POINT_OF_PROVIDER, "point_id"),
+            lambda: dates_in(dated),
+            lambda: land(update, "readings", dated_readings(batch.where("reading_id IS NOT NULL"))),
+            lambda: update.upsert("points", new_points, POINT_OF_PROVIDER, "point_id"),
         )
+        actuals, issued = (update.after.read(table, dates) for table in ("readings", "points"))
         matched = match_actuals(issued.where("prediction_kwh IS NOT NULL"), actuals)
-        scores = matched.groupBy("provider", F.col("date").alias("forecast_date")).agg(*named(metrics()))
-        update.revise("metrics", scores, "forecast_date", dates)
+        day = F.col("date").alias("forecast_date")
+        scores = matched.groupBy("provider", day).agg(*named(metrics()))
+        update.revise("metrics", scores, ["provider", "forecast_date"], dated.select(day).distinct())
 
     return maintain(both, store_dir, rescore, interval)
