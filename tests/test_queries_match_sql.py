@@ -5,6 +5,7 @@ import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import odd_fleet
 from tests.comparison import assert_matches_sql, physical_plan
@@ -23,6 +24,22 @@ def _queries_with_sql():
 
 QUERIES = dict(_queries_with_sql())
 _UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+_WITH_LOOKUPS = (
+    "prepare_telemetry",
+    "routed_forecast",
+    "design_matrix",
+    "repair_audit",
+    "serve_forecast_requests",
+    "quarantine_records",
+    "merge_history",
+    "stream_repair",
+    "stream_site_drift",
+)
+
+
+def _assert_scalable(frame):
+    plan = physical_plan(frame)
+    assert not [node for node in _UNSCALABLE if node in plan]
 
 
 @pytest.fixture(scope="module")
@@ -39,10 +56,16 @@ def comparisons(request, spark, small_tables, tmp_path_factory):
         (query, statement), (session, data_dir) = QUERIES[name], setups[tables]
         result = query(session, data_dir)
         assert_matches_sql(result, statement, data_dir)
-        assert not [node for node in _UNSCALABLE if node in physical_plan(result)]
+        _assert_scalable(result)
+
+    def check_and_write(writer, *arguments, write=DataFrameWriter.parquet):
+        """Jobs and streams return scans of what they stored, so their real plans are the ones that they write."""
+        _assert_scalable(writer._df)
+        write(writer, *arguments)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
         yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
@@ -53,7 +76,7 @@ def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", ["prepare_telemetry", "routed_forecast", "design_matrix", "repair_audit"])
+@pytest.mark.parametrize("name", _WITH_LOOKUPS)
 @pytest.mark.parametrize("tables", ["unbroadcast"])
 def test_joins_also_work_when_nothing_is_small_enough_to_broadcast(comparisons, name, tables):
     comparisons[name, tables].result()

@@ -1,11 +1,13 @@
+import re
 from datetime import date
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import as_table, at, column, frame, hourly, reading, save
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, formatted_plan
 from tests.odd_fleet import LONG_ID
 from tests.sessions import session_for
 from wattmend.errors import InvalidInput
@@ -56,6 +58,20 @@ def test_awkward_site_ids_survive_a_round_trip_that_replaces_the_target(spark, t
     assert_same_table(load_telemetry(spark, target).toArrow(), as_table(rows, TELEMETRY))
 
 
+def test_sites_and_period_prune_the_folders_of_a_published_dataset(spark, tmp_path):
+    write_telemetry(frame(spark, ROWS), str(tmp_path), by_site=True)
+    chosen = load_telemetry(spark, str(tmp_path), sites=["007", "absent"], period=(at(143), at(145)))
+    assert column(chosen, "demand_kwh") == [3, 4, 5]
+    [pruning] = re.findall(r"PartitionFilters: .*", formatted_plan(chosen))
+    assert all(part in pruning for part in ("site_folder", "007_", "2024-03-08", "2024-03-11"))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_an_empty_dataset_can_be_read_back(spark, tmp_path):
     write_telemetry(frame(spark, []), str(tmp_path / "empty"))
     assert load_telemetry(spark, str(tmp_path / "empty")).count() == 0
@@ -79,33 +95,45 @@ class TestTableStore:
     def store(self, spark, tmp_path):
         store = TableStore(spark, str(tmp_path))
         counts = spark.sql("SELECT * FROM VALUES (1, DATE '2024-01-01'), (10, DATE '2024-01-02') AS t(n, date)")
-        store.apply("load", lambda update: update.put("counts", counts))
+        store.apply("load", lambda update: update.upsert("counts", counts, ["date"]))
         return store
 
     def add_one_on_the_first_day(self, update):
-        first_day = self.DAYS[:1]
-        update.put("counts", update.store.read("counts", first_day).selectExpr("n + 1 AS n", "date"), first_day)
+        update.upsert("counts", update.before.read("counts", self.DAYS[:1]).selectExpr("n + 1 AS n", "date"), ["date"])
 
     def test_a_step_applies_once(self, store):
         store.apply("add", self.add_one_on_the_first_day)
         store.apply("add", self.add_one_on_the_first_day)
         assert column(store.read("counts"), "n", "date") == [2, 10]
 
-    @pytest.mark.parametrize("renames_before_the_stop", [0, 1])
-    def test_a_rerun_after_a_stop_neither_loses_nor_doubles(self, store, monkeypatch, renames_before_the_stop):
-        rename, allowed = files.rename, iter(range(renames_before_the_stop))
+    @pytest.mark.parametrize("bytes_before_the_stop", [None, 0, 40, 10_000])
+    def test_a_rerun_after_a_stop_neither_loses_nor_doubles(self, store, monkeypatch, bytes_before_the_stop):
+        write = files.write_bytes
 
-        def rename_or_stop(*arguments):
-            if next(allowed, None) is None:
-                raise InterruptedError
-            rename(*arguments)
+        def write_and_stop(spark, path, data):
+            if bytes_before_the_stop is not None:
+                write(spark, path, data[:bytes_before_the_stop])
+            raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(files, "rename", rename_or_stop)
+            patch.setattr(files, "write_bytes", write_and_stop)
             store.apply("add", self.add_one_on_the_first_day)
         store.apply("add", self.add_one_on_the_first_day)
         assert column(store.read("counts"), "n", "date") == [2, 10]
 
     def test_a_date_left_without_rows_is_emptied(self, store):
-        store.apply("drop", lambda update: update.put("counts", store.read("counts").where("n > 1"), self.DAYS))
+        counts = store.read("counts")
+        store.apply("drop", lambda update: update.revise("counts", counts.where("n > 1"), ["date"], counts.drop("n")))
         assert column(store.read("counts"), "n", "date") == [10]
+
+    @pytest.mark.parametrize("size", [3, 20_000])
+    def test_segments_are_merged_and_their_folders_reused(self, spark, tmp_path, monkeypatch, size):
+        monkeypatch.setattr("wattmend.sources.store._SEGMENTS_PER_MERGE", 3)
+        store, rows = TableStore(spark, str(tmp_path)), spark.range(size, numPartitions=1).selectExpr("id", "0L AS n")
+        store.apply("load", lambda update: update.upsert("counts", rows, ["id"]))
+        store.apply("drop", lambda update: update.revise("counts", rows.limit(0), ["id"], spark.range(1)))
+        for turn in range(1, 13):
+            one = rows.where("id = 1").selectExpr("id", f"{turn}L AS n")
+            store.apply("set", lambda update, one=one: update.upsert("counts", one, ["id"]), str(turn))
+        assert tuple(store.read("counts").selectExpr("count(*)", "min(id)", "sum(n)").first()) == (size - 1, 1, 12)
+        assert len(list((tmp_path / "counts").iterdir())) <= 8

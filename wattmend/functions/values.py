@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattmend.scaling.limits import shuffle_partitions
+
 _LONGEST_ARRAY = 1024
 
 
@@ -30,8 +32,10 @@ def named(columns: dict[str, Column]) -> list[Column]:
 def explode_range(frame: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """One row per whole number from ``first`` to ``last``.
 
-    It takes two steps, so that a range stretched by one stray date never becomes one huge array.
+    It takes two steps, so that a range stretched by one stray date is neither one huge array nor one
+    task's work.
     """
     stretches = frame.withColumn("_from", F.explode(F.sequence(first, last, F.lit(_LONGEST_ARRAY))))
     numbers = F.sequence("_from", F.least(F.col("_from") + (_LONGEST_ARRAY - 1), last))
-    return stretches.withColumn(name, F.explode(numbers)).drop("_from")
+    spread = stretches.repartition(shuffle_partitions(frame.sparkSession))
+    return spread.withColumn(name, F.explode(numbers)).drop("_from")

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmend.errors import InvalidInput
-from wattmend.functions.clock import hours_between, instant
+from wattmend.functions.clock import hours_between
 from wattmend.functions.values import finite, named
 from wattmend.panel import HAS_KEY, row_version
 from wattmend.scaling.joins import keep_newest
 from wattmend.schemas import BAND, DEMAND, KEY, QUANTILE_PERCENTS
 from wattmend.sources.scratch import stage
+from wattmend.sources.telemetry import during
 
 # What identifies an issued point: within its run, or as a provider's last word on an hour.
 RUN = ("provider", "site_id", "issued_at")
@@ -39,8 +40,8 @@ def actuals_during(issued: DataFrame, telemetry: DataFrame) -> DataFrame:
     The period reaches the scan, so scoring last week's forecasts does not read years of history.
     """
     first, last = issued.selectExpr("min(timestamp)", "max(timestamp)").first()
-    during = telemetry.where(HAS_KEY).where(F.col("timestamp").between(instant(first), instant(last)))
-    return keep_newest(during.select(*DEMAND, row_version(telemetry).alias("version")), KEY, "version").drop("version")
+    rows = during(telemetry.where(HAS_KEY), first, last)
+    return keep_newest(rows.select(*DEMAND, row_version(telemetry).alias("version")), KEY, "version").drop("version")
 
 
 def metrics() -> dict[str, Column]:

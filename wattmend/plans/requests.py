@@ -17,7 +17,8 @@ from wattmend.operators.repair import heal
 from wattmend.panel import Panel
 from wattmend.plans.components import BASELINE
 from wattmend.plans.forecast import RETRAIN_DECISION, review_sites
-from wattmend.schemas import DEMAND
+from wattmend.scaling.joins import look_up
+from wattmend.schemas import DEMAND, KEY
 from wattmend.session import in_parallel
 from wattmend.sources.scratch import frees_its_scratch, stage
 from wattmend.sources.tables import read_table, write_tables
@@ -71,7 +72,8 @@ def serve_requests(spark: SparkSession, requests_path: str, telemetry_path: str,
     orders = stage(accepted.groupBy("dataset").agg(F.expr("collect_set(horizon_hours) AS horizons")), "orders")
 
     prefixes = orders.selectExpr("dataset", f"{_SERIES_PREFIX} AS prefix")
-    wanted = telemetry.join(prefixes, "dataset").withColumn("site_id", F.concat("prefix", "site_id"))
+    asked = look_up(telemetry, prefixes, ["dataset"], table_rows=orders.count(), spread_by=F.struct(*KEY), how="inner")
+    wanted = asked.withColumn("site_id", F.concat("prefix", "site_id"))
     healed = heal(Panel.of(wanted, DEMAND), BASELINE.detector)
     starts = last_times(healed.readings).withColumn("dataset", F.expr(_DATASET_OF_SERIES)).join(orders, "dataset")
     horizons = starts.selectExpr("* EXCEPT (horizons)", "explode(horizons) AS horizon_hours")

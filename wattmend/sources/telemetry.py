@@ -1,12 +1,14 @@
 """Telemetry datasets in the canonical schema."""
 
 import posixpath
+from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmend.errors import InvalidInput
-from wattmend.functions.clock import reading_date
+from wattmend.functions.clock import instant, reading_date
 from wattmend.functions.values import finite
 from wattmend.schemas import KEY, MEASURES, TELEMETRY
 from wattmend.sources.tables import read_table, write_table
@@ -45,13 +47,40 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_telemetry(
-    spark: SparkSession, dataset: str, data_root: str | None = None, *, sort: bool = False
+    spark: SparkSession,
+    dataset: str,
+    data_root: str | None = None,
+    *,
+    sites: Collection[str] | None = None,
+    period: tuple[datetime, datetime] | None = None,
+    sort: bool = False,
 ) -> DataFrame:
-    """Every row of a dataset in exactly the canonical columns, by site and time if ``sort`` is set."""
-    telemetry = read_deliveries(spark, resolve_dataset(dataset, data_root)).select(*TELEMETRY)
+    """A dataset in exactly the canonical columns, by site and time if ``sort`` is set.
+
+    ``sites`` and ``period`` keep only some rows, and spare the folders of a partitioned dataset that have none.
+    """
+    rows = read_deliveries(spark, resolve_dataset(dataset, data_root))
+    rows = rows if sites is None else of_sites(rows, sites)
+    telemetry = (rows if period is None else during(rows, *period)).select(*TELEMETRY)
     return telemetry.orderBy(*KEY) if sort else telemetry
 
 
+def of_sites(telemetry: DataFrame, sites: Collection[str]) -> DataFrame:
+    """The rows of some sites."""
+    rows = telemetry.where(F.col("site_id").isin(list(sites)))
+    if "site_folder" not in rows.columns:
+        return rows
+    return rows.where(F.col("site_folder").isin([site_folder(F.lit(site)) for site in sites]))
+
+
+def during(telemetry: DataFrame, first: datetime | None, last: datetime | None) -> DataFrame:
+    """The rows from ``first`` to ``last`` in UTC, both included. A ``date`` column may be the UTC or a local date."""
+    rows = telemetry.where(F.col("timestamp").between(instant(first), instant(last)))
+    if ("date", "date") not in rows.dtypes:
+        return rows
+    return rows.where(F.col("date").between(F.date_sub(instant(first), 1), F.date_add(instant(last), 1)))
+
+
 def site_folder(site_id: Column) -> Column:
     """The folder name of a site: a readable stem and a hash of the whole id.
 
@@ -65,7 +94,7 @@ def write_telemetry(telemetry: DataFrame, path: str, *, by_site: bool = False) -
     """Replace the dataset at ``path``, partitioned by ``date`` and optionally by :func:`site_folder`."""
     folders = {"date": reading_date()}
     if by_site:
-        folders["site"] = site_folder(F.col("site_id"))
+        folders["site_folder"] = site_folder(F.col("site_id"))
     canonical = telemetry.select(*TELEMETRY)
     if write_table(canonical.withColumns(folders), path, *folders).isEmpty():
         # Without rows there are no partitions, and so no file from which a reader could learn the columns.
