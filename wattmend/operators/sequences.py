@@ -78,8 +78,7 @@ def time_index(origin: datetime | None) -> Column:
 def encoder_steps(imputed: Panel) -> Panel:
     """All samples in compact form: each reading once, as a step and with a summary of the window before it.
 
-    ``is_sample`` marks the readings that have a demand and enough readings before them. Windows overlap,
-    so this is 48 times smaller than :func:`expand_samples`, and is the form to store.
+    ``is_sample`` marks the readings that have a demand and enough readings before them.
     """
 
     def window_columns(in_time_order: str) -> dict[str, Column]:
