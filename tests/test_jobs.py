@@ -1,30 +1,38 @@
 """What the whole jobs write, and what they do with bad input, plugged-in models and reruns."""
 
 import json
+import shutil
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests import odd_fleet
-from tests.builders import by_site, column, daily_cycle, hourly, ordered, panel, reading, save
+from tests.builders import at, by_site, column, daily_cycle, hourly, ordered, panel, reading, save
+from tests.sessions import session_for
 from wattmend import cli
 from wattmend.errors import InvalidInput
 from wattmend.models.baseline import HourlyMeanForecaster
 from wattmend.models.boosted import BoostedForecaster, BoostedModel
-from wattmend.models.boosting import BoostingSettings
-from wattmend.models.quantile import QuantileForecaster
+from wattmend.models.boosting import BinnedTable, BoostingSettings
+from wattmend.models.quantile import LinearQuantiles, QuantileForecaster
+from wattmend.models.sequence import SequenceModel
 from wattmend.models.shadow import ShadowExplainer
 from wattmend.models.simple import CalendarExplainer, LastSeenForecaster, TemperatureLineForecaster
 from wattmend.models.tiers import Tiers
-from wattmend.operators.features import FEATURES
+from wattmend.operators.features import FEATURES, FeatureEncoder
 from wattmend.operators.holdout import split_by_time
-from wattmend.plans import deliveries, studies
+from wattmend.plans import deliveries, inference, studies
 from wattmend.plans.components import BASELINE, Components
 from wattmend.plans.forecast import run_batch_forecast
 from wattmend.plans.prepare import load_healed, run_preparation
+from wattmend.plans.quarantine import run_quarantine
 from wattmend.plans.requests import serve_requests
 from wattmend.plans.training import SUMMARY_FILE, run_backtest, train_and_evaluate
+from wattmend.plans.windows import CHOICE_FILE, select_history_window
+from wattmend.queries import features
+from wattmend.schemas import BACKTEST_COLUMNS, TELEMETRY
 
 # These tests are about wiring, so the models are small.
 FEW_TREES = BoostingSettings(trees=20, depth=2, seed=7, learning_rate=0.3)
@@ -70,7 +78,12 @@ def test_the_horizon_is_checked_before_any_work(spark, tmp_path):
 
 
 def test_forecast_run_with_learned_models(spark, dataset, tmp_path):
-    run = run_batch_forecast(spark, dataset, str(tmp_path), 6, SMALL_MODELS)
+    with (
+        patch.object(FeatureEncoder, "fit", wraps=FeatureEncoder.fit) as fit_encoder,
+        patch.object(BinnedTable, "of", wraps=BinnedTable.of) as bin_design,
+    ):
+        run = run_batch_forecast(spark, dataset, str(tmp_path), 6, SMALL_MODELS)
+    assert fit_encoder.call_count == bin_design.call_count == 1
     assert run.forecasts.count() == 18
     assert by_site(run.sites, "assigned_tier")["large but new"] == "heavyweight"
     assert by_site(run.forecasts, "model") == {"large": "quantile", "outage": "boosted", "large but new": "boosted"}
@@ -180,3 +193,75 @@ def test_the_explanation_report_ranks_contributions_beside_repairs(spark, datase
     flat = ordered(report, "site_id", "driver_rank").query("site_id == 'large but new'")
     assert list(zip(flat.feature, flat.contribution_share)) == [("site_level", 1), ("hour", 0), ("is_weekend", 0)]
     assert by_site(report, "repaired_rows") == {"large": 0, "outage": 50, "large but new": 0}
+
+
+@pytest.fixture(scope="module")
+def saved_models(spark, dataset, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("models")
+    inference.train_models(spark, dataset, str(folder), SMALL_MODELS)
+    return folder
+
+
+def test_inference_serves_old_and_new_sites_and_leaves_the_models_alone(spark, dataset, saved_models, tmp_path):
+    def model_files():
+        return {path: path.stat().st_mtime_ns for path in saved_models.rglob("*")}
+
+    arrivals = daily_cycle("large", 200, range(140, 150)) + hourly("new", [220.0] * 40)
+    delivery, before = save(arrivals, tmp_path / "delivery.parquet"), model_files()
+    cli.main(["infer", str(saved_models), dataset, delivery, str(tmp_path / "out"), "--horizon-hours", "5"])
+    run = inference.run_inference(spark, str(saved_models), dataset, delivery, str(tmp_path / "out"), 2)
+    assert model_files() == before
+    assert (run.forecasts.count(), run.attributions.count(), run.repairs.count()) == (4 * 2, 4 * 14, 50)
+    assert by_site(run.forecasts.where("step = 1"), "timestamp")["large"] == at(150)
+    heavy = by_site(run.forecasts.where("assigned_tier = 'heavyweight'"), "model")
+    assert heavy == {"large": "quantile", "large but new": "boosted", "new": "boosted"}
+
+
+@pytest.mark.parametrize("missing", ["heavyweight", "lightweight", "shadow"])
+def test_inference_stops_if_a_saved_model_is_missing(spark, dataset, saved_models, tmp_path, missing):
+    shutil.copytree(saved_models, tmp_path / "models", ignore=shutil.ignore_patterns(missing))
+    with pytest.raises(InvalidInput, match=missing):
+        inference.run_inference(spark, str(tmp_path / "models"), dataset, dataset, str(tmp_path / "out"))
+
+
+def test_the_window_that_sees_the_weekly_cycle_is_chosen_and_saved(spark, tmp_path):
+    weeks = np.tile(np.random.default_rng(0).uniform(50, 150, (3, 168)), 4)
+    rows = [row for site, demands in zip("abc", weeks) for row in hourly(site, demands)] + hourly("short", [1.0], 660)
+    dataset, forecaster = save(rows, tmp_path / "weekly.parquet"), QuantileForecaster(iterations=3)
+    selection = select_history_window(spark, dataset, str(tmp_path / "out"), forecaster=forecaster)
+    assert selection.chosen == 168 and selection.errors[168] < selection.errors[48] / 2
+    assert json.loads((tmp_path / "out" / CHOICE_FILE).read_text())["chosen_window"] == 168
+
+    best = ordered(selection.points.where("is_chosen"))
+    assert list(best.time_idx) == list(range(648, 672)) * 3 and set(best.encoder_length) == {168}
+    np.testing.assert_allclose(best.window_mae, (best.prediction_kwh - best.demand_kwh).abs().mean())
+    model = SequenceModel.load(spark, str(tmp_path / "out" / "model"), LinearQuantiles)
+    split = split_by_time(panel(spark, rows))
+    again = ordered(model.backtest(split.readings, split.is_held_out))
+    np.testing.assert_allclose(again[list(BACKTEST_COLUMNS[2:])], best[list(BACKTEST_COLUMNS[2:])], rtol=1e-6)
+
+
+def test_without_a_demand_to_score_the_shortest_window_is_chosen(spark, tmp_path):
+    dataset = save(daily_cycle("a", 50, range(40)) + hourly("a", [None], 40), tmp_path / "blank.parquet")
+    selection = select_history_window(spark, dataset, str(tmp_path / "out"), 1, 4, (30, 6), QuantileForecaster(1))
+    assert (selection.errors, selection.chosen, selection.points.count()) == ({6: None, 30: None}, 6, 2)
+
+
+def test_quarantine_needs_only_the_canonical_columns(spark, tmp_path):
+    rows = [*[reading("a", 0, 1.0)] * 2, reading("a", 1, 2.0), reading("a", 1, 3.0), *[reading(None, 1, 1.0)] * 2]
+    records = run_quarantine(spark, save(rows, tmp_path / "plain.parquet", TELEMETRY), str(tmp_path / "out"))
+    assert records.accepted.columns == list(TELEMETRY) and column(records.accepted, "timestamp") == [at(0), at(1)]
+    assert dict(records.quarantine.select("reason", "copies").collect()) == {"superseded": 1, "null_site_id": 2}
+
+
+@pytest.mark.parametrize("layout", ["regular", "crowded"])
+def test_encoder_samples_are_written_with_every_step_in_place(spark, tmp_path, layout):
+    demands = [None if hour % 7 == 0 else float(hour) for hour in range(300)]
+    save(hourly("a", demands, solar_kw=None), tmp_path / "meter_readings.parquet")
+    windows = features.encoder_windows(session_for(spark, layout), str(tmp_path))
+    samples = {row.time_idx: row for row in spark.read.parquet(*windows.inputFiles()).collect()}
+    assert sorted(samples) == [hour for hour in range(24, 300) if hour % 7]
+    for hour, sample in samples.items():
+        steps = [(step.time_idx, step.demand_kwh, step.hour, step.solar_kw) for step in sample.steps]
+        assert steps == [(past, demands[past], past % 24, 0) for past in range(max(hour - 48, 0), hour)]
+        assert (sample.site_id, sample.tariff_code, sample.target_kwh) == ("a", "A", hour)

@@ -2,15 +2,17 @@
 
 import shutil
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import TICKET, at, by_site, column, frame, hourly, panel, reading, save, ticket
+from tests.builders import TICKET, as_table, at, by_site, column, frame, hourly, panel, reading, save, ticket
 from wattmend import cli
 from wattmend.operators.anomalies import DropDetector
 from wattmend.schemas import DELIVERY, ISSUED_FORECAST
-from wattmend.sources.store import TableStore
+from wattmend.sources.store import TableStore, Update
 from wattmend.streaming import ingest, learning, monitors
 from wattmend.streaming.feeds import Feed
 
@@ -73,16 +75,16 @@ def test_features_start_from_history_and_any_update_outranks_it(spark, landing,
 
 def test_a_batch_that_fails_while_publishing_counts_once(spark, landing, store, monkeypatch):
     start = partial(monitors.start_quality_monitor, spark, landing.feed)
-    copy = TableStore._copy
+    upsert = Update.upsert
 
-    def copy_all_but_the_report(self, table, *details):
+    def write_all_but_the_report(self, table, *details):
         if table == "report":
             raise InterruptedError
-        copy(self, table, *details)
+        return upsert(self, table, *details)
 
     _run(start, store, landing, *hourly("a", [1.0]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(TableStore, "_copy", copy_all_but_the_report)
+        patch.setattr(Update, "upsert", write_all_but_the_report)
         _run(start, store, landing, *hourly("a", [1.0, 2.0]))
     start(store.folder).awaitTermination()
     assert [(row.row_count, row.redelivered_rows) for row in store.read("report").collect()] == [(3, 1)]
@@ -129,3 +131,37 @@ def test_a_point_may_arrive_before_its_reading_and_be_withdrawn_later(spark, lan
     assert [row.mae for row in store.read("metrics").collect()] == [1.0]
     _run(start, store, points, point | {"point_id": 2})
     assert store.read("metrics").isEmpty()
+
+
+@pytest.mark.parametrize("zone", [None, "UTC"])
+def test_a_feed_written_by_pandas_is_ingested(spark, landing, store, zone):
+    rows = as_table(hourly("a", [1.0, 2.0], first_hour=23)).to_pandas(coerce_temporal_nanoseconds=True)
+    rows = rows.assign(timestamp=rows.timestamp.dt.tz_localize(zone), meter_note="fine")
+    rows.to_parquet(landing.folder / "from-pandas.parquet")
+    cli.main(["stream-ingest", landing.feed.folder, store.folder, "--time-unit", "ns"])
+    assert column(store.read("readings"), "timestamp") == [at(23), at(24)]
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        lambda history, feed: partial(ingest.start_ingest, history.spark, feed),
+        lambda history, feed: partial(learning.start_baseline_fit, history.spark, feed),
+        lambda history, feed: partial(learning.start_next_step_features, history, feed),
+        lambda history, feed: partial(monitors.start_quality_monitor, history.spark, feed),
+        lambda history, feed: partial(monitors.start_drop_alerts, history, feed),
+        lambda history, feed: partial(monitors.start_drift_scores, history.spark, feed, lookback=30),
+    ],
+    ids=["ingest", "baseline", "features", "quality", "alerts", "drift"],
+)
+def test_a_batch_of_one_reading_writes_a_few_rows_and_rewrites_nothing(spark, landing, store, start):
+    def stored_files():
+        return {(path, path.stat().st_mtime_ns) for path in Path(store.folder).rglob("*.parquet")}
+
+    sites = [f"site {number}" for number in range(20)]
+    run = partial(_run, start(panel(spark, [reading(site, -1, 10.0) for site in sites]), landing.feed), store, landing)
+    run(*(row for site in sites for row in hourly(site, [1.0] * 60)))
+    before = stored_files()
+    run(reading("site 3", 60, 2.0, reading_id=5000))
+    assert before < stored_files()
+    assert sum(pq.read_metadata(path).num_rows for path, _ in stored_files() - before) <= 5

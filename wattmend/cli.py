@@ -12,6 +12,7 @@ from wattmend.models.attention import AttentionForecaster
 from wattmend.models.baseline import HourlyMeanForecaster
 from wattmend.models.boosted import BoostedForecaster
 from wattmend.models.quantile import QuantileForecaster
+from wattmend.models.sequence import History
 from wattmend.models.shadow import ShadowExplainer
 from wattmend.models.simple import CalendarExplainer, LastSeenForecaster, TemperatureLineForecaster
 from wattmend.models.tiers import Tiers
@@ -19,7 +20,7 @@ from wattmend.operators.anomalies import DropDetector
 from wattmend.operators.future import DEFAULT_HORIZON_HOURS, MAX_HORIZON_HOURS
 from wattmend.operators.routing import Router
 from wattmend.panel import Panel
-from wattmend.plans import deliveries, training
+from wattmend.plans import deliveries, inference, training, windows
 from wattmend.plans.components import Components
 from wattmend.plans.drills import publish_with_faults
 from wattmend.plans.forecast import run_batch_forecast
@@ -30,7 +31,7 @@ from wattmend.schemas import DEMAND
 from wattmend.sources.tables import read_table, write_table
 from wattmend.sources.telemetry import read_deliveries, resolve_dataset
 from wattmend.streaming import ingest, learning, monitors
-from wattmend.streaming.feeds import Feed
+from wattmend.streaming.feeds import TIME_UNITS, Feed
 
 _FORECASTERS = {
     forecaster.name: forecaster
@@ -90,8 +91,10 @@ def _score(spark: SparkSession, artifact_dir: str, history: str, delivery: str,
 def _follow(start: Callable[..., StreamingQuery]) -> Callable[..., None]:
     """A streaming job as a command, which takes paths where the job takes feeds and tables."""
 
-    def run(spark: SparkSession, store_dir: str, interval: str | None, files_per_batch: int, **paths: str) -> None:
-        inputs = {name: Feed(path, files_per_batch) for name, path in paths.items() if name in _FEEDS}
+    def run(
+        spark: SparkSession, store_dir: str, interval: str | None, files_per_batch: int, time_unit: str, **paths: str
+    ) -> None:
+        inputs = {name: Feed(path, files_per_batch, time_unit) for name, path in paths.items() if name in _FEEDS}
         if "tickets" in paths:
             inputs["tickets"] = read_table(spark, paths["tickets"])
         source = Panel.of(read_deliveries(spark, paths["history"]), DEMAND) if "history" in paths else spark
@@ -126,6 +129,9 @@ def _build_parser() -> argparse.ArgumentParser:
     command("retrain", deliveries.retrain_selectively, "history", "delivery", "store_dir")
     command("fit", deliveries.train_and_save, "dataset", "artifact_dir")
     command("score", _score, "artifact_dir", "history", "delivery", "output_dir")
+    command("fit-all", inference.train_models, "dataset", "artifact_dir")
+    infer = command("infer", inference.run_inference, "artifact_dir", "history", "delivery", "output_dir")
+    choose = command("choose-window", windows.select_history_window, "dataset", "artifact_dir")
     streams = [
         command("stream-ingest", _follow(ingest.start_ingest), "feed", "store_dir"),
         command("stream-repair", _follow(ingest.start_repair), "history", "tickets", "feed", "store_dir"),
@@ -140,6 +146,7 @@ def _build_parser() -> argparse.ArgumentParser:
     for stream in streams:
         stream.add_argument("--interval", help='keep running, with a batch as often as this, such as "5 minutes"')
         stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+        stream.add_argument("--time-unit", choices=TIME_UNITS, default=Feed.time_unit, help="ns for files from pandas")
     for repairing in (prepare, forecast, train, backtest):
         repairing.add_argument("--strict", action="store_true", help="stop on null or repeated keys")
         repairing.add_argument("--min-duration-hours", type=int, default=DropDetector.min_duration_hours)
@@ -153,13 +160,17 @@ def _build_parser() -> argparse.ArgumentParser:
         evaluating.add_argument("--holdout-hours", type=int, default=hours)
         evaluating.add_argument("--artifact-dir", help="where to save the summary, assignments and repairs")
     forecast.add_argument("--explainer", choices=_EXPLAINERS, default="shadow")
-    forecast.add_argument(
-        "--horizon-hours",
-        type=int,
-        default=DEFAULT_HORIZON_HOURS,
-        choices=range(1, MAX_HORIZON_HOURS + 1),
-        metavar=f"1..{MAX_HORIZON_HOURS}",
-    )
+    for forecasting in (forecast, infer):
+        forecasting.add_argument(
+            "--horizon-hours",
+            type=int,
+            default=DEFAULT_HORIZON_HOURS,
+            choices=range(1, MAX_HORIZON_HOURS + 1),
+            metavar=f"1..{MAX_HORIZON_HOURS}",
+        )
+    choose.add_argument("--holdout-hours", type=int, default=24)
+    choose.add_argument("--min-window", type=int, default=History.min_length)
+    choose.add_argument("--windows", type=int, nargs="+", default=windows.DEFAULT_WINDOWS)
     return parser
 
 
