@@ -12,13 +12,11 @@ The model keeps every n-gram of every training text, so it grows with the corpus
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +24,12 @@ from wattmend.functions.values import holds
 from wattmend.llm.arrays import offsets_of, portions, run_offsets, sums_of
 from wattmend.llm.automaton import BackoffAutomaton, Grams, Smoothing, is_word
 from wattmend.llm.columns import text_of
+from wattmend.llm.packing import pack, unpack
 from wattmend.sources.scratch import stage
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_QUESTIONS = "shard long, block long, keys binary, counts binary"
-_ANSWERS = "shard long, block long, totals binary, tokens long, words long"
+_QUESTIONS = "shard long, block long, size long, keys binary, counts binary"
+_ANSWERS = "shard long, block long, size long, totals binary, tokens long, words long"
 _SCORES = "is_training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -77,7 +76,7 @@ def score_documents(
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _scores(_unpack_block(block["rows"][0]), replies, order, smoothing, train_tokens, words)
 
-    together = blocks.groupBy("block").cogroup(answers.select("block", "shard", "totals").groupBy("block"))
+    together = blocks.groupBy("block").cogroup(answers.drop("tokens", "words").groupBy("block"))
     scored = together.applyInArrow(score, f"key {rows.schema['key'].dataType.simpleString()}, {_SCORES}")
     return scored.withColumnRenamed("key", key)
 
@@ -104,34 +103,37 @@ def _questions(block: int, grams: Grams, shards: int) -> pa.RecordBatch:
     keys, counts = keys[by_key], grams.counts[by_key]
     owners = ((keys >> 32) * shards >> 32).view(np.int64)
     bounds = run_offsets(owners)
-    gaps = [_pack(np.diff(keys[start:stop], prepend=np.uint64(0))) for start, stop in pairwise(bounds)]
-    packed = {"keys": gaps, "counts": [_pack(counts[start:stop]) for start, stop in pairwise(bounds)]}
-    return pa.record_batch({"shard": owners[bounds[:-1]], "block": [block] * len(gaps), **packed})
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[bounds[:-1]] = keys[bounds[:-1]]
+    packed = {"size": np.diff(bounds), "keys": pack(gaps, bounds), "counts": pack(counts, bounds)}
+    return pa.record_batch({"shard": owners[bounds[:-1]], "block": np.full(len(bounds) - 1, block), **packed})
 
 
 def _answers(questions: pa.Table) -> pa.Table:
     """One shard's totals for each question. The first row also has the shard's share of the corpus's totals."""
-    asked = [np.cumsum(_unpack(gaps).view(np.uint64)) for gaps in questions["keys"]]
-    offsets, keys = offsets_of([len(keys) for keys in asked]), np.concatenate(asked)
+    offsets = offsets_of(questions["size"].to_numpy())
+    gaps = unpack(questions["keys"], offsets)
+    keys = np.cumsum(gaps)
+    keys -= np.repeat((keys - gaps)[offsets[:-1]], np.diff(offsets))
     by_key = np.argsort(keys)
     bounds = run_offsets(keys[by_key])
-    sums = np.add.reduceat(np.concatenate([_unpack(counts) for counts in questions["counts"]])[by_key], bounds[:-1])
+    sums = np.add.reduceat(unpack(questions["counts"], offsets)[by_key], bounds[:-1])
     totals = np.empty(len(keys), np.int64)
     totals[by_key] = np.repeat(sums, np.diff(bounds))
 
     word_counts, is_first = sums[is_word(keys[by_key[bounds[:-1]]])], np.arange(len(questions)) == 0
     columns = {
-        "totals": [_pack(totals[start:stop]) for start, stop in pairwise(offsets)],
+        "totals": pack(totals, offsets),
         "tokens": is_first * word_counts.sum(),
         "words": is_first * np.count_nonzero(word_counts),
     }
-    return pa.table({"shard": questions["shard"], "block": questions["block"], **columns})
+    return pa.table({name: questions[name] for name in ("shard", "block", "size")} | columns)
 
 
 def _scores(rows: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing, tokens: int, words: int) -> pa.Table:
     grams, add_one_total = _grams(rows, order), tokens + words + 1
-    counts = np.empty(len(grams.counts), np.int64)
-    counts[np.argsort(grams.keys())] = np.concatenate([_unpack(part) for part in answers.sort_by("shard")["totals"]])
+    counts, answers = np.empty(len(grams.counts), np.int64), answers.sort_by("shard")
+    counts[np.argsort(grams.keys())] = unpack(answers["totals"], offsets_of(answers["size"].to_numpy()))
     by_token = BackoffAutomaton(grams, counts, add_one_total, smoothing).traverse(grams.tokens)
     seen = counts[grams.tokens]
     scores = {
@@ -164,16 +166,3 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
 
 def _unpack_block(data: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(data.as_buffer()).read_all()
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers, each byte position apart, so that the high bytes of small ones cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    pieces = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*pieces, stream.flush()])
-
-
-def _unpack(data: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<i8").ravel()
