@@ -7,6 +7,7 @@ from tests.llm.corpus import DOCUMENTS, by_id, data_folder, document_table, pros
 from wattmend.llm.bpe import BytePairCodec, vocabulary_path
 from wattmend.llm.queries import RANK_FILE
 
+ADDED = ["token_ids", "round_trips", "n_tokens"]
 QUESTION = prose(Random(100), 14)
 BENCHMARK = pa.table({"item_id": [1], "text": [QUESTION]})
 
@@ -25,15 +26,15 @@ def test_each_stage_takes_effect_and_clean_documents_pass_untouched(spark, tmp_p
         table = table.append_column(name, [["mine"] * len(table)])
 
     result = corpus_pipeline.run(spark, data_folder(tmp_path, documents=table, benchmark=BENCHMARK))
-    assert result.columns == [*table.column_names, "token_ids", "n_tokens"]
+    assert result.columns == [*table.column_names, *ADDED]
     rows = by_id(BytePairCodec.load(vocabulary_path(RANK_FILE)).decode(result))
     masked = (30, private[1].replace("ann@example.org", "[EMAIL]"), "en")
     assert [(row.doc_id, row.text, row.lang) for row in rows] == [clean[-1], *clean[:-1], masked]
     for row in rows:
         assert (row.decoded.decode(), row.n_chars, row.n_tokens) == (row.text, len(row.text), len(row.token_ids))
-        assert all(row[name] == "mine" for name in extras)
+        assert row.round_trips and all(row[name] == "mine" for name in extras)
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(tmp_path, documents=DOCUMENTS.empty_table(), benchmark=BENCHMARK))
-    assert result.columns == [*DOCUMENTS.names, "token_ids", "n_tokens"] and result.collect() == []
+    assert result.columns == [*DOCUMENTS.names, *ADDED] and result.collect() == []

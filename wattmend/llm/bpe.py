@@ -79,6 +79,20 @@ class BytePairCodec:
         """
         return with_results(encoded, "decoded binary", self._decoder, F.col(ids))
 
+    def encode_checked(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """:meth:`encode`, and add ``round_trips``: whether the ids, decoded in the same task, give the text's bytes."""
+
+        def build() -> Compute:
+            encode, decode = self._encoder(), self._decoder()
+
+            def both_ways(texts: pa.Array) -> list[pa.Array]:
+                [ids] = encode(texts)
+                return [ids, pc.equal(*decode(ids), texts.cast(pa.binary()))]
+
+            return both_ways
+
+        return with_results(docs, "token_ids array<int>, round_trips boolean", build, text_of(text))
+
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
 
