@@ -2,8 +2,13 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. Its result is written
 as Parquet to the shared checkpoint folder and read again, so a lost executor never repeats an earlier stage.
+
+Texts are never cut short, other columns are carried along whatever their names, and an empty table stays empty.
+Rows with a null id or language are treated like any other. Of repeated rows, one passes the second stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +45,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every document. A null or empty text has none."""
-    encoded = BytePairCodec.load(vocabulary_path(RANK_FILE)).encode(docs)
+    """Add ``token_ids``, whether they decode to the text (``round_trips``), and ``n_tokens``: 0 for a null text."""
+    encoded = BytePairCodec.load(vocabulary_path(RANK_FILE)).encode_checked(docs)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -62,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = write_table(apply_stage(spark, docs, sf_dir), output)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the kept documents and their token ids")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, arguments.data_dir).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
