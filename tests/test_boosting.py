@@ -83,7 +83,8 @@ def test_the_forest_does_not_depend_on_partitioning(table):
 
 def test_held_out_error_is_on_a_par_with_mllib(table):
     held_out, training = np.arange(ROWS) >= 2_500, table.where("key < 2500")
-    forest = _fit(training, replace(UNSAMPLED, trees=40, depth=4, learning_rate=0.1))
+    # MLlib fits its trees to twice the residual, so its step size of 0.1 is a learning rate of 0.2.
+    forest = _fit(training, replace(UNSAMPLED, trees=40, depth=4, learning_rate=0.2))
     assemble = VectorAssembler(inputCols=NAMES, outputCol="features").transform
     mllib = GBTRegressor(maxIter=40, maxDepth=4, stepSize=0.1, maxBins=64).fit(assemble(training).coalesce(1))
     mllib_error = mllib.transform(assemble(table.where("key >= 2500"))).selectExpr("avg(abs(prediction - label))")
@@ -125,10 +126,10 @@ def test_the_default_waves_are_within_two_percent_of_one_tree_at_a_time(spark, m
 @pytest.mark.parametrize("bins", [4, 256])
 def test_the_number_of_bins_is_a_setting(table, bins):
     settings = replace(UNSAMPLED, trees=1, depth=8, bins=bins)
-    keys = table.selectExpr("key", "key % 256 AS value", "double(key % 256 = 201) AS label")
+    keys = table.where("key < 10 * 256").selectExpr("key", "key % 256 AS value", "double(key % 256 = 201) AS label")
     forest = fit_forest(BinnedTable.of(keys, ["value"], "label", ["key"], bins, ROWS), settings)
     outputs = forest.predict(np.arange(256.0)[None])
-    assert (outputs == outputs.max()).sum() == pytest.approx(256 / bins, abs=0.02 * 256 / bins)
+    assert (outputs == outputs.max()).sum() == 256 / bins
 
 
 def test_there_must_be_rows_to_train_on(table):

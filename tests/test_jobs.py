@@ -35,7 +35,7 @@ from wattmend.queries import features
 from wattmend.schemas import BACKTEST_COLUMNS, TELEMETRY
 
 # These tests are about wiring, so the models are small.
-FEW_TREES = BoostingSettings(trees=20, depth=2, seed=7, learning_rate=0.3)
+FEW_TREES = BoostingSettings(trees=20, depth=2, seed=7, learning_rate=0.3, trees_in_flight=20)
 SMALL_MODELS = Components(
     tiers=Tiers(QuantileForecaster(iterations=2), BoostedForecaster(FEW_TREES)), explainer=ShadowExplainer(FEW_TREES)
 )

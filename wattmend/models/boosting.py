@@ -26,6 +26,8 @@ from wattmend.models.forest import MOST_BINS, NO_SPLIT, BinnedRows, Forest, to_b
 
 # Counts as this many extra rows with no residual in each leaf, which damps leaves with few rows.
 _LEAF_PRIOR = 1.0
+# The trees of one wave cannot see each other and tend to split alike, so their learning rates add up to at most this.
+_WAVE_RATE = 0.2
 # Finished trees are re-applied in each pass until this many are due; then the residuals are rewritten.
 _TREES_PER_REWRITE = 64
 # Blocks are worked on this many at a time, which is about what fits in a core's cache.
@@ -39,22 +41,31 @@ _COARSE_BITS = 16
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """By default, ``trees_in_flight`` follows from the learning rate: waves of four at 0.05, and of one from 0.2."""
+
     trees: int
     depth: int
     seed: int
     learning_rate: float = 0.05
     row_sampling: float = 0.9
     feature_sampling: float = 0.9
-    trees_in_flight: int = 28
+    trees_in_flight: int | None = None
     bins: int = 64
 
     def __post_init__(self) -> None:
-        sampling_is_valid = 0 < self.row_sampling <= 1 and 0 < self.feature_sampling <= 1
-        if not (self.trees >= 1 and self.trees_in_flight >= 1 and 1 <= self.depth <= 8 and sampling_is_valid):
-            raise ValueError(f"need at least one tree, a depth from 1 to 8 and sampling rates up to 1: {self}")
+        rates_are_valid = all(0 < rate <= 1 for rate in (self.learning_rate, self.row_sampling, self.feature_sampling))
+        if not (self.trees >= 1 and self.flight >= 1 and 1 <= self.depth <= 8 and rates_are_valid):
+            raise ValueError(f"need at least one tree, a depth from 1 to 8 and rates up to 1: {self}")
         if not 2 <= self.bins <= MOST_BINS:
             raise ValueError(f"a feature needs from 2 to {MOST_BINS} bins, not {self.bins}")
 
+    @property
+    def flight(self) -> int:
+        """The most trees that grow at once."""
+        if self.trees_in_flight is not None:
+            return self.trees_in_flight
+        return (self.depth + 1) * max(int(_WAVE_RATE / self.learning_rate), 1)
+
     def sampled_rows(self, tree: int, row_hash: np.ndarray) -> np.ndarray:
         """Which rows a tree sees. It depends on their keys alone, not on how they are partitioned."""
         scramble = np.random.SeedSequence([self.seed, tree]).generate_state(1)[0] | 1
@@ -107,11 +118,11 @@ def fit_forest(table: BinnedTable, settings: BoostingSettings) -> Forest:
 
 def _passes(settings: BoostingSettings) -> Iterator[tuple[int, dict[int, int]]]:
     """For each pass, the number of finished trees, and the levels that each tree in flight has so far."""
-    wave = math.ceil(settings.trees_in_flight / (settings.depth + 1))
+    wave = math.ceil(settings.flight / (settings.depth + 1))
     levels: dict[int, int] = {}
     started = 0
     while levels or started < settings.trees:
-        new = min(wave, settings.trees - started, settings.trees_in_flight - len(levels))
+        new = min(wave, settings.trees - started, settings.flight - len(levels))
         levels |= dict.fromkeys(range(started, started + new), 0)
         started += new
         yield min(levels), levels
