@@ -22,6 +22,7 @@ from wattmend.scaling.limits import max_broadcast_rows
 from wattmend.sources.scratch import stage
 
 _LARGEST_DISTANCE = 7
+_HASHES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> list[np.nda
         words = text.lower().split()
         shifted = (islice(words, shift, None) for shift in range(min(shingle_words, len(words))))
         hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(seed)), np.uint64)
-        bits[row] = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+        parts = (hashes[at : at + _HASHES_AT_ONCE].view(np.uint8) for at in range(0, len(hashes), _HASHES_AT_ONCE))
+        votes = sum(np.unpackbits(part).reshape(-1, 64).sum(axis=0, dtype=np.uint32) for part in parts)
+        bits[row] = votes > len(hashes) // 2
     return [np.packbits(bits).view(np.int64)]
 
 
