@@ -139,12 +139,15 @@ class Update:
         self.after.tables.pop(table, None)
         return self.upsert(table, rows, [])
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], version: str = _STEP) -> DataFrame:
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], version: str = _STEP, *, removes: str = "false"
+    ) -> DataFrame:
         """Add ``rows`` in place of stored ones with the same ``key``, without reading those. Returns them as written.
 
         With a ``version`` column its highest value wins, whenever it came. Without one, ``rows`` may not repeat a key.
+        A row that meets the SQL condition ``removes`` takes its key out of the table instead.
         """
-        return self._append(table, rows.withColumn(_REMOVED, F.lit(False)), key, version).select(*rows.columns)
+        return self._append(table, rows.withColumn(_REMOVED, F.expr(removes)), key, version).select(*rows.columns)
 
     def revise(
         self, table: str, rows: DataFrame, key: Sequence[str], among: DataFrame, dates: Sequence[date] | None = None

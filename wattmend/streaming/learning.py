@@ -26,7 +26,7 @@ def start_baseline_fit(spark: SparkSession, feed: Feed, store_dir: str, interval
     """Keep the hourly-mean ``model``: a batch swaps the old share of the readings it brings for their new one."""
 
     def share(readings: DataFrame, sign: int) -> DataFrame:
-        return readings.where("demand_kwh IS NOT NULL").selectExpr(
+        return keep_newest(readings, KEY, "reading_id").where("demand_kwh IS NOT NULL").selectExpr(
             "site_id",
             "hour(timestamp) AS hour",
             f"{_MAGNITUDE} AS magnitude",
@@ -36,10 +36,11 @@ def start_baseline_fit(spark: SparkSession, feed: Feed, store_dir: str, interval
 
     def refit(update: Update, batch: DataFrame) -> None:
         arrived = land(update, "readings", dated_readings(batch))
-        touched = dates_in(arrived), arrived.select(*KEY)
-        change = share(update.after.read("readings", *touched), 1)
         if update.before.has("readings"):
-            change = change.union(share(update.before.read("readings", *touched), -1))
+            stored = stage(update.before.read("readings", dates_in(arrived), arrived.select(*KEY)), "contested")
+            change = share(arrived.unionByName(stored), 1).union(share(stored, -1))
+        else:
+            change = share(arrived, 1)
 
         cell, cells = ["site_id", "hour"], arrived.select("site_id", hour_of_day().alias("hour")).distinct()
         sums = update.before.together_with("totals", change, cells).groupBy(*cell, "magnitude")
@@ -47,7 +48,7 @@ def start_baseline_fit(spark: SparkSession, feed: Feed, store_dir: str, interval
         totals = sums.agg(rows, F.expr("IF(sum(demand_rows) > 0, sum(kwh), 0) AS kwh"))
         written = update.upsert("totals", totals, [*cell, "magnitude"])
         means = written.groupBy(*cell).agg(rows, F.expr("try_divide(sum(kwh), sum(demand_rows)) AS mean_kwh"))
-        update.revise("model", means.where("demand_rows > 0"), cell, written.select(*cell))
+        update.upsert("model", means, cell, removes="demand_rows = 0")
 
     return maintain(feed.deliveries(spark).select(*DEMAND, "reading_id"), store_dir, refit, interval)
 
