@@ -10,6 +10,7 @@ Segments are merged when enough have piled up. Later segments reuse the folders
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
@@ -25,7 +26,7 @@ from wattmend.scaling.joins import keep_newest
 from wattmend.session import plan_unions_safely
 from wattmend.sources import files
 from wattmend.sources.scratch import scratch_scope
-from wattmend.sources.tables import write_table
+from wattmend.sources.tables import read_table, write_table
 
 _SEGMENTS_PER_MERGE = 8
 _STEP, _REMOVED = "_step", "_removed"
@@ -36,6 +37,15 @@ def dates_in(frame: DataFrame) -> list[date]:
     return [row.date for row in frame.select("date").where("date IS NOT NULL").distinct().collect()]
 
 
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_table`, except that the folder of a store's table gives its current rows, not all its segments."""
+    frame = read_table(spark, path)
+    if not {"segment", _STEP, _REMOVED} <= set(frame.columns):
+        return frame
+    folder, table = posixpath.split(files.qualified(spark, path))
+    return TableStore(spark, folder).read(table)
+
+
 @dataclass(frozen=True)
 class _Table:
     """Of rows with one ``key``, the highest ``version`` counts. ``segments`` has each one's bytes, oldest first."""

@@ -11,7 +11,8 @@ from wattmend.errors import InvalidInput
 from wattmend.functions.clock import instant, reading_date
 from wattmend.functions.values import finite
 from wattmend.schemas import KEY, MEASURES, TELEMETRY
-from wattmend.sources.tables import read_table, write_table
+from wattmend.sources.store import read_dataset
+from wattmend.sources.tables import write_table
 
 
 def resolve_dataset(dataset: str, data_root: str | None = None) -> str:
@@ -23,7 +24,7 @@ def resolve_dataset(dataset: str, data_root: str | None = None) -> str:
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """Every row and column of a telemetry dataset. Stops unless all canonical columns are there."""
-    frame = read_table(spark, path)
+    frame = read_dataset(spark, path)
     missing = [name for name in TELEMETRY if name not in frame.columns]
     if missing:
         raise InvalidInput([f"{path} lacks the columns {', '.join(missing)}"])
