@@ -72,7 +72,8 @@ class Snapshot:
     def read(self, table: str, dates: Sequence[date] | None = None, among: DataFrame | None = None) -> DataFrame:
         """A table, or its rows on some ``dates`` that agree with a row of ``among``, which has only key columns.
 
-        Both cuts come before segments are resolved, so only the rows asked for are shuffled for that.
+        Both cuts come before segments are resolved, so only the rows asked for are shuffled for that. ``among``
+        should not repeat a row very often, or its copies may meet in one task.
         """
         return self._resolve(table, self.tables[table], dates, among).where(f"NOT {_REMOVED}").drop(_STEP, _REMOVED)
 

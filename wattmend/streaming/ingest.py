@@ -73,7 +73,7 @@ def start_repair(
             "reading_id",
             "date",
         )
-        keys = land(update, "healed", healed).select(*KEY)
+        keys = land(update, "healed", healed).select(*KEY).distinct()
         audit = audit_records(update.after.read("healed", dates, keys), _TICKET_ANOMALY)
         update.revise("audit", audit.withColumn("date", reading_date()), [*KEY, "date"], keys, dates)
 

@@ -37,7 +37,8 @@ def start_baseline_fit(spark: SparkSession, feed: Feed, store_dir: str, interval
     def refit(update: Update, batch: DataFrame) -> None:
         arrived = land(update, "readings", dated_readings(batch))
         if update.before.has("readings"):
-            stored = stage(update.before.read("readings", dates_in(arrived), arrived.select(*KEY)), "contested")
+            keys = arrived.select(*KEY).distinct()
+            stored = stage(update.before.read("readings", dates_in(arrived), keys), "contested")
             change = share(arrived.unionByName(stored), 1).union(share(stored, -1))
         else:
             change = share(arrived, 1)

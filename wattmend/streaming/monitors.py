@@ -52,7 +52,7 @@ def start_quality_monitor(
         arrived = batch.withColumn("date", F.expr("CAST(received_at AS date)"))
         ids = arrived.select("reading_id", "date", "source_dataset").distinct()
         if update.before.has("ledger"):
-            seen = update.before.read("ledger", dates_in(arrived), among=arrived.select("reading_id"))
+            seen = update.before.read("ledger", dates_in(arrived), among=ids)
             ids = ids.join(seen, ["reading_id", "date"], "left_anti")
         new = update.upsert("ledger", ids, ids.columns).selectExpr("source_dataset", "date", "-1L AS redelivered_rows")
 
