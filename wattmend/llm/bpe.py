@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -83,7 +84,8 @@ class BytePairCodec:
         """:meth:`encode`, and add ``round_trips``: whether the ids, decoded in the same task, give the text's bytes."""
 
         def build() -> Compute:
-            encode, decode = self._encoder(), self._decoder()
+            encoding = self._encoding(SPLIT_PATTERN)
+            encode, decode = self._encoder(encoding), self._decoder(encoding)
 
             def both_ways(texts: pa.Array) -> list[pa.Array]:
                 [ids] = encode(texts)
@@ -96,13 +98,14 @@ class BytePairCodec:
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
 
-    def _encoder(self) -> Compute:
+    def _encoder(self, ordinary: tiktoken.Encoding | None = None) -> Compute:
+        ordinary = ordinary or self._encoding(SPLIT_PATTERN)
         # The look-ahead of the split pattern overflows tiktoken's stack on a very long run of white space.
-        ordinary, blank = self._encoding(SPLIT_PATTERN), self._encoding(r"\s+")
+        blank = cache(lambda: self._encoding(r"\s+"))
 
         def encode_text(text: str) -> np.ndarray:
             chunks = safe_chunks(text, self.chunk_chars)
-            pairs = ((blank if _LONG_SPACE.fullmatch(chunk) else ordinary, chunk) for chunk in chunks)
+            pairs = ((blank() if _LONG_SPACE.fullmatch(chunk) else ordinary, chunk) for chunk in chunks)
             return np.concatenate([encoding.encode_to_numpy(chunk, disallowed_special=()) for encoding, chunk in pairs])
 
         def encode(texts: pa.Array) -> list[pa.Array]:
@@ -112,8 +115,8 @@ class BytePairCodec:
 
         return encode
 
-    def _decoder(self) -> Compute:
-        encoding = self._encoding(SPLIT_PATTERN)
+    def _decoder(self, encoding: tiktoken.Encoding | None = None) -> Compute:
+        encoding = encoding or self._encoding(SPLIT_PATTERN)
 
         def decode_ids(ids: np.ndarray) -> bytes | None:
             try:

@@ -84,13 +84,14 @@ def replace_spans(docs: DataFrame, text: str, spans: Column) -> DataFrame:
     result, touched = unused_name(), F.size(spans) > 0
 
     def rewrite(texts: pa.Array, lists: pa.Array) -> list[list]:
-        return [[_masked(*row) if row[1] else None for row in zip(texts.to_pylist(), lists.to_pylist())]]
+        return [[masked(*row) if row[1] else None for row in zip(texts.to_pylist(), lists.to_pylist())]]
 
     rewritten = with_results(docs, f"{result} string", lambda: rewrite, F.when(touched, text_of(text)), spans)
     return rewritten.withColumn(text, F.coalesce(result, text)).drop(result)
 
 
-def _masked(text: str, spans: list[dict]) -> str:
+def masked(text: str, spans: list[dict]) -> str:
+    """What :func:`replace_spans` makes of one text."""
     pieces, done = [], 0
     for span in spans:
         if span["start"] >= done:

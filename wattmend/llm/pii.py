@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattmend.llm.arrays import owners_of, run_offsets
-from wattmend.llm.columns import replace_spans, text_of, unused_name, with_results
+from wattmend.llm.columns import masked, text_of, unused_name, with_results
 from wattmend.llm.crf import OUTSIDE, ChainCrf
 from wattmend.llm.pii_patterns import PATTERNS
 from wattmend.llm.word_shapes import Tokens, feature_count
@@ -76,8 +76,17 @@ class PiiTagger:
     def redact(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Every document, with each span replaced by its kind, as in ``[EMAIL]``. Other texts stay as they are."""
         name = unused_name()
-        masks = F.transform(name, lambda span: span.withField("mask", F.format_string("[%s]", F.upper(span["kind"]))))
-        return replace_spans(self.find(docs, text, name), text, masks).drop(name)
+        redacted = with_results(docs, f"{name} string", lambda: self._redacted, text_of(text), portion=_PORTION_BYTES)
+        return redacted.withColumn(text, F.coalesce(name, text)).drop(name)
+
+    def _redacted(self, texts: pa.Array) -> list[list[str | None]]:
+        """None for a text without spans. Masking right here spares each task a second Python worker."""
+
+        def rewrite(text: pa.Scalar, spans: list[Span]) -> str:
+            masks = [{"start": start, "end": end, "mask": f"[{kind.upper()}]"} for kind, start, end, _ in spans]
+            return masked(text.as_py(), masks)
+
+        return [[rewrite(text, spans) if spans else None for text, spans in zip(texts, *self._spans(texts))]]
 
     def _spans(self, texts: pa.Array) -> list[list[list[Span]]]:
         matched: list[list[Span]] = [[] for _ in range(len(texts))]
