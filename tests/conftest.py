@@ -10,7 +10,8 @@ from tests.sessions import LAYOUTS, session_for
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a task that fails is tried again.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         # Thousands of tiny jobs never repay the JVM's optimising compiler.
