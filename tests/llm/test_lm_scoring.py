@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, blank_separated, by_id, data_folder, document_table, documents, prose
 from wattmend.llm import queries
 from wattmend.llm.automaton import Smoothing
-from wattmend.llm.lm_scoring import score_documents
+from wattmend.llm.lm_scoring import NgramCounts, score_documents
 
 END = None
 RANDOM = Random(7)
@@ -57,6 +57,17 @@ def test_sharded_automaton_matches_the_plain_model(spark, order, block_bytes):
     assert [tuple(row)[2:] for row in rows] == [pytest.approx(model.row(text), rel=1e-10) for text in TEXTS]
 
 
+@pytest.mark.parametrize(("trusted", "learns_too"), [(TEXTS[::2], False), (TEXTS[1::2], True), ([], False)])
+def test_saved_counts_score_another_corpus_whatever_its_shards(spark, tmp_path, trusted, learns_too):
+    NgramCounts.of(documents(spark, trusted), order=4, block_bytes=7000).save(str(tmp_path))
+    options = {"earlier": NgramCounts.load(spark, str(tmp_path)), "block_bytes": 3000}
+    rows = by_id(score_documents(documents(spark, TEXTS), F.lit(learns_too), **options))
+    model = PlainModel(trusted + TEXTS * learns_too, 3)
+    assert [tuple(row)[2:] for row in rows] == [pytest.approx(model.row(text), rel=1e-10) for text in TEXTS]
+    with pytest.raises(ValueError, match="order 4"):
+        score_documents(documents(spark, TEXTS), F.lit(learns_too), order=5, **options)
+
+
 def test_query_learns_from_six_of_seven_folds(spark, tmp_path):
     rows = by_id(queries.language_model_scores(spark, data_folder(tmp_path, documents=document_table(TEXTS))))
     held_out = [zlib.crc32(str(key).encode()) % 7 == 2 for key in range(len(TEXTS))]

@@ -7,10 +7,15 @@ The model keeps every n-gram of every training text, so it grows with the corpus
    a block once, and the n-grams that follow a frequent word are spread over all shards.
 3. Each shard adds up its counts and answers every block with the totals of those it asked about.
 4. Each block builds from the answers the part of the automaton that its texts can reach, and traverses them.
+
+The counts of a trusted corpus can also be saved. They then enter step 2 like those of one more block.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from math import ceil
 
@@ -25,21 +30,50 @@ from wattmend.llm.arrays import offsets_of, portions, run_offsets, sums_of
 from wattmend.llm.automaton import BackoffAutomaton, Grams, Smoothing, is_word
 from wattmend.llm.columns import text_of
 from wattmend.llm.packing import pack, unpack
+from wattmend.sources.artifacts import load_artifact, save_artifact
 from wattmend.sources.scratch import stage
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BLOCK_BYTES = 6 << 20
+_NO_BLOCK = -1
 _QUESTIONS = "shard long, block long, size long, keys binary, counts binary"
 _ANSWERS = "shard long, block long, size long, totals binary, tokens long, words long"
 _SCORES = "is_training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
+@dataclass(frozen=True)
+class NgramCounts:
+    """Every n-gram of a corpus of ``text_bytes``, for scoring others. ``table`` has a row per range of hashes."""
+
+    table: DataFrame
+    order: int
+    text_bytes: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, *, order: int = 3, block_bytes: int = _BLOCK_BYTES, text: str = "text") -> NgramCounts:
+        """Count all rows as :func:`score_documents` counts its training rows. An empty table has no n-grams."""
+        _require_order(order)
+        rows = docs.select(F.lit(True).alias("is_training"), text_of(text).alias("text"))
+        blocks, size = _text_blocks(rows, block_bytes)
+        questions = _questions_of(blocks, order, _shards_for(size, block_bytes))
+        return cls(questions.groupBy("shard").applyInArrow(_merged, _QUESTIONS).drop("shard", "block"), order, size)
+
+    def save(self, folder: str) -> None:
+        save_artifact(folder, vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NgramCounts:
+        return cls(**load_artifact(spark, folder))
+
+
 def score_documents(
     docs: DataFrame,
     is_training: Column,
     *,
     order: int = 3,
+    earlier: NgramCounts | None = None,
     smoothing: Smoothing = Smoothing(),
-    block_bytes: int = 6 << 20,
+    block_bytes: int = _BLOCK_BYTES,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -50,25 +84,23 @@ def score_documents(
     corpus), and two base-10 log-probabilities: ``base_score`` by add-one counts of single tokens, and the model's
     ``score``. Other columns are ignored.
 
+    The model also takes in the ``earlier`` counts, which must be of at least that order. If no row is for training,
+    it is thus the model of the earlier corpus alone.
+
     A null or empty text is the end token alone. A null ``is_training`` is false, and null keys are scored like
     others. Repeated rows are each counted and scored. With nothing to learn from, both scores are 0.
     ``block_bytes`` bounds a task's memory, except that a longer text is a block of its own; it does not change
     the result. N-grams are told apart by their hashes.
     """
-    if order < 1:
-        raise ValueError("the order must be at least 1")
+    _require_order(order)
+    if earlier and earlier.order < order:
+        raise ValueError(f"counts of order {earlier.order} cannot make a model of order {order}")
     rows = docs.select(F.col(key).alias("key"), holds(is_training).alias("is_training"), text_of(text).alias("text"))
-    packed = rows.mapInArrow(partial(_pack_blocks, block_bytes=block_bytes), "size long, rows binary")
-    blocks = stage(packed.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
-    # With as many shards as full blocks, a shard receives about as many n-grams as one block sends.
-    shards = max(1, ceil((blocks.agg(F.sum("size")).first()[0] or 0) / block_bytes))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, data in zip(batch["block"].to_pylist(), batch["rows"]):
-                yield _questions(block, _grams(_unpack_block(data), order), shards)
-
-    questions = blocks.mapInArrow(ask, _QUESTIONS)
+    blocks, size = _text_blocks(rows, block_bytes)
+    shards = _shards_for(size + (earlier.text_bytes if earlier else 0), block_bytes)
+    questions = _questions_of(blocks, order, shards)
+    if earlier:
+        questions = questions.union(earlier.table.mapInArrow(partial(_dealt_anew, shards=shards), _QUESTIONS))
     with _freeing_shuffles(docs.sparkSession):
         answers = stage(questions.groupBy("shard").applyInArrow(_answers, _ANSWERS), "gram-counts")
     train_tokens, words = (total or 0 for total in answers.agg(F.sum("tokens"), F.sum("words")).first())
@@ -76,11 +108,39 @@ def score_documents(
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _scores(_unpack_block(block["rows"][0]), replies, order, smoothing, train_tokens, words)
 
-    together = blocks.groupBy("block").cogroup(answers.drop("tokens", "words").groupBy("block"))
+    asked_for = answers.where(F.col("block") != _NO_BLOCK).drop("tokens", "words")
+    together = blocks.groupBy("block").cogroup(asked_for.groupBy("block"))
     scored = together.applyInArrow(score, f"key {rows.schema['key'].dataType.simpleString()}, {_SCORES}")
     return scored.withColumnRenamed("key", key)
 
 
+def _require_order(order: int) -> None:
+    if order < 1:
+        raise ValueError("the order must be at least 1")
+
+
+def _text_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows as a stored table of numbered blocks, and the bytes in them all."""
+    packed = rows.mapInArrow(partial(_pack_blocks, block_bytes=block_bytes), "size long, rows binary")
+    blocks = stage(packed.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    return blocks, blocks.agg(F.sum("size")).first()[0] or 0
+
+
+def _shards_for(text_bytes: int, block_bytes: int) -> int:
+    """With as many shards as full blocks, a shard receives about as many n-grams as one block sends."""
+    return max(1, ceil(text_bytes / block_bytes))
+
+
+def _questions_of(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, data in zip(batch["block"].to_pylist(), batch["rows"]):
+                grams = _grams(_unpack_block(data), order)
+                yield _questions(block, grams.keys(), grams.counts, shards)
+
+    return blocks.mapInArrow(ask, _QUESTIONS)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop an action's shuffle files as it ends, and not only when the session collects its garbage."""
@@ -96,11 +156,10 @@ def _grams(rows: pa.Table, order: int) -> Grams:
     return Grams(rows["text"].combine_chunks(), rows["is_training"].to_numpy(), order)
 
 
-def _questions(block: int, grams: Grams, shards: int) -> pa.RecordBatch:
+def _questions(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """A block's n-grams and their counts, in one row for each shard. A shard is a range of keys."""
-    keys = grams.keys()
     by_key = np.argsort(keys)
-    keys, counts = keys[by_key], grams.counts[by_key]
+    keys, counts = keys[by_key], counts[by_key]
     owners = ((keys >> 32) * shards >> 32).view(np.int64)
     bounds = run_offsets(owners)
     gaps = np.diff(keys, prepend=np.uint64(0))
@@ -109,15 +168,37 @@ def _questions(block: int, grams: Grams, shards: int) -> pa.RecordBatch:
     return pa.record_batch({"shard": owners[bounds[:-1]], "block": np.full(len(bounds) - 1, block), **packed})
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    """One shard's totals for each question. The first row also has the shard's share of the corpus's totals."""
+def _contents(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and counts in some rows of :func:`_questions`, and the offsets of those rows."""
     offsets = offsets_of(questions["size"].to_numpy())
     gaps = unpack(questions["keys"], offsets)
     keys = np.cumsum(gaps)
     keys -= np.repeat((keys - gaps)[offsets[:-1]], np.diff(offsets))
+    return keys.view(np.uint64), unpack(questions["counts"], offsets), offsets
+
+
+def _merged(questions: pa.Table) -> pa.Table:
+    """One shard's questions as a single row, with each n-gram once."""
+    keys, counts, _ = _contents(questions)
+    by_key = np.argsort(keys)
+    firsts = run_offsets(keys[by_key])[:-1]
+    return pa.table(_questions(_NO_BLOCK, keys[by_key[firsts]], np.add.reduceat(counts[by_key], firsts), shards=1))
+
+
+def _dealt_anew(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Rows of :func:`_merged`, one at a time, for another number of shards."""
+    for batch in batches:
+        for row in range(len(batch)):
+            keys, counts, _ = _contents(pa.table(batch.slice(row, 1)))
+            yield _questions(_NO_BLOCK, keys, counts, shards)
+
+
+def _answers(questions: pa.Table) -> pa.Table:
+    """One shard's totals for each question. The first row also has the shard's share of the corpus's totals."""
+    keys, counts, offsets = _contents(questions)
     by_key = np.argsort(keys)
     bounds = run_offsets(keys[by_key])
-    sums = np.add.reduceat(unpack(questions["counts"], offsets)[by_key], bounds[:-1])
+    sums = np.add.reduceat(counts[by_key], bounds[:-1])
     totals = np.empty(len(keys), np.int64)
     totals[by_key] = np.repeat(sums, np.diff(bounds))
 
