@@ -72,3 +72,14 @@ def test_query_matches_sql(spark, small_tables, tmp_path):
     benchmark = pa.table({"item_id": range(len(items)), "text": items})
     for folder in (small_tables, data_folder(tmp_path, documents=document_table(texts), benchmark=benchmark)):
         assert_matches_sql(queries.benchmark_overlap(spark, folder), queries.BENCHMARK_OVERLAP_SQL, folder)
+
+
+def test_an_item_too_long_to_broadcast_is_cut_without_losing_a_window(spark):
+    words = [f"Wé{number}" for number in range(150)]
+    items = [(1, (" ," * 20).join(words)), (2, "short" + "!" * 4000 + "item"), (3, "?" * 4000)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+    windows = [" ".join(words[first : first + 10]) for first in range(150)]
+    docs = documents(spark, [*windows, " ".join(words), "a short item"])
+    rows = by_id(Decontaminator(benchmark, max_broadcast_bytes=3000).scan(docs))
+    assert [row.n_hit for row in rows] == [10] * 141 + [0] * 9 + [150, 2]
+    assert rows == by_id(Decontaminator(benchmark).scan(docs))

@@ -23,6 +23,9 @@ from wattmend.llm.texts import Words, lower_words, utf8_bytes
 from wattmend.sources.scratch import stage
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# The first cut allows this many bytes for a word, and each further one makes pieces this many times shorter.
+_PIECE_SHRINK = 64
 _SPAN = "struct<start:int,end:int,first_word:int,end_word:int>"
 _FINDINGS = f"struct<n_words:long,spans:array<{_SPAN}>,item_ids:array<string>>"
 _NO_WORD = -1
@@ -39,7 +42,8 @@ class Decontaminator:
     but is not named.
 
     At most ``max_broadcast_bytes`` of the benchmark go to the executors at a time. A larger one is applied in
-    parts, one pass over the documents each, with the same result.
+    parts, one pass over the documents each, with the same result. A larger item is first cut into pieces that overlap
+    by all but one word of a window. Only a single window of more bytes is refused.
     """
 
     benchmark: DataFrame
@@ -85,16 +89,30 @@ class Decontaminator:
 
     def _parts(self) -> Iterator[pa.Table]:
         items = self.benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text")).distinct()
-        size, parts = F.octet_length(F.concat_ws(" ", "item_id", "text")), 1
+        size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+        parts, piece_windows = 1, self.max_broadcast_bytes
         while True:
             part = F.pmod(F.xxhash64("item_id", "text"), parts)
             sizes = items.groupBy(part).agg(F.sum(size).alias("part"), F.max(size).alias("item"))
             largest_part, largest_item = (most or 0 for most in sizes.agg(F.max("part"), F.max("item")).first())
-            if largest_item > self.max_broadcast_bytes:
-                raise InvalidInput([f"a benchmark item has {largest_item} bytes; raise max_broadcast_bytes to fit it"])
             if largest_part <= self.max_broadcast_bytes:
                 return (items.where(part == number).toArrow() for number in range(parts))
-            parts = parts * largest_part // self.max_broadcast_bytes + 1
+            if largest_item <= self.max_broadcast_bytes:
+                parts = parts * largest_part // self.max_broadcast_bytes + 1
+            elif piece_windows > 1:
+                piece_windows = max(piece_windows // _PIECE_SHRINK, 1)
+                items = self._cut(items, size > self.max_broadcast_bytes, piece_windows)
+            else:
+                raise InvalidInput([f"one window has {largest_item} bytes; raise max_broadcast_bytes to fit it"])
+
+    def _cut(self, items: DataFrame, too_long: Column, piece_windows: int) -> DataFrame:
+        """The same ids and windows, with the items that are ``too_long`` in pieces of ``piece_windows``."""
+        words = items.where(too_long).select("item_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
+        last = F.greatest(F.size("words") - self.window_words + 1, F.lit(1))
+        firsts, length = F.sequence(F.lit(1), last, F.lit(piece_windows)), piece_windows + self.window_words - 1
+        texts = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, length), " "))
+        pieces = words.select("item_id", F.explode_outer(texts).alias("text"))
+        return stage(items.where(~too_long).union(pieces).distinct(), "benchmark-pieces")
 
 
 def _combined(earlier: Column, later: Column) -> Column:
