@@ -94,6 +94,7 @@ class LanguageIdentifier:
 
         Of a language with more rows than ``examples_per_language``, about that many are drawn by a hash of ``key``
         and text. A language is a candidate for the scripts of at least ``min_script_share`` of its words.
+        The model is broadcast, so a ``label`` column with over 256 different values is refused.
         """
         rows = labelled.select(
             F.col(label).cast("string").alias("label"),
