@@ -44,6 +44,12 @@ def test_encoding_word_by_word_matches_whole_texts(forgetful_encoder, ids_of, te
     assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("texts", [["End.\n\n", "Next"], ["a\n", "\n", "x"]])
+def test_white_space_that_ends_a_text_is_encoded_whatever_its_neighbours(vocabulary, ids_of, texts):
+    ids, offsets = TokenEncoder(vocabulary.read_text(encoding="utf-8")).encode(pa.array(texts))
+    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == list(map(ids_of, texts))
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     definition, text = vocabulary_path("word_bpe_49k.json").read_text(encoding="utf-8"), "Hello  WORLD, it's été"
     expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids

@@ -42,6 +42,8 @@ class TokenEncoder:
             return self._ask_library(texts.to_pylist())
         data, offsets = utf8_bytes(texts)
         cuts = _before_words(data)
+        # What follows a text's last blank belongs to the next text, and so does not make a word of it.
+        cuts[offsets - 1] = False
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         words = binary_array(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
@@ -66,6 +68,8 @@ class TokenEncoder:
         """Each call to the library has its price, so words are strung together and their ids told apart by length."""
         data, offsets = b"".join(words), offsets_of(np.fromiter(map(len, words), np.int64))
         begins_call = ~_before_words(data)[offsets]
+        # A lone blank only looks like the start of a word because of the one that is strung on after it.
+        begins_call[:-1] |= np.diff(offsets) == 1
         begins_call[::_WORDS_PER_CALL] = True
         ids, _ = self._ask_library([data[start:stop].decode() for start, stop in pairwise(offsets[begins_call])])
         packed, bounds = ids.tobytes(), 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
