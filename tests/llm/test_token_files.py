@@ -50,6 +50,14 @@ def test_white_space_that_ends_a_text_is_encoded_whatever_its_neighbours(vocabul
     assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == list(map(ids_of, texts))
 
 
+def test_cuts_at_punctuation_keep_contractions_and_runs_of_marks(forgetful_encoder, ids_of):
+    random, bits = Random(4), [*"''.,-_$<|>  \n\n\t7sé… ", "ll", "re", "it", "They", "<|endoftext|>"]
+    for _ in range(200):
+        texts = ["".join(random.choices(bits, k=random.randint(0, 15))) for _ in range(100)]
+        ids, offsets = forgetful_encoder.encode(pa.array(texts))
+        assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == list(map(ids_of, texts))
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     definition, text = vocabulary_path("word_bpe_49k.json").read_text(encoding="utf-8"), "Hello  WORLD, it's été"
     expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids

@@ -1,7 +1,8 @@
 """Token ids from the tokenizers library, without encoding the same word over and over."""
 
 import json
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +15,20 @@ from wattmend.llm.texts import binary_array, utf8_bytes
 _MAY_BEGIN_SPACE = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 _IS_BLANK = bytes(byte in b"\n " for byte in range(256))
 _IS_SOLID = bytes(byte not in _MAY_BEGIN_SPACE for byte in range(256))
+_IS_ALPHANUMERIC = bytes(chr(byte) in ascii_letters + digits for byte in range(256))
+_IS_PUNCTUATION = bytes(chr(byte) in punctuation for byte in range(256))
 _WORDS_PER_CALL = 64
 
 
 class TokenEncoder:
     """Encodes batches of texts by a tokenizer's JSON ``definition``. Special tokens in a text are ordinary text.
 
-    A plain byte-level tokenizer never merges across the blank that precedes a word. With one, only words that
-    are not among the last ``remembered_words`` go to the library. Any other tokenizer is given whole texts.
+    A plain byte-level tokenizer never merges across the blank that precedes a word, nor into the punctuation after
+    it. With one, only words that are not among about ``remembered_words`` earlier ones go to the library. Any other
+    tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str, remembered_words: int = 1_000_000) -> None:
+    def __init__(self, definition: str, remembered_words: int = 500_000) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -56,7 +60,8 @@ class TokenEncoder:
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, packed as 32-bit integers."""
         if len(self._known) > self._remembered_words:
-            self._known.clear()
+            # Frequent words turn up early, so the older half stays.
+            self._known = dict(islice(self._known.items(), self._remembered_words // 2))
         packed = list(map(self._known.get, words))
         new = [word for word, ids in zip(words, packed) if ids is None]
         learned = self._encode_words(new)
@@ -82,10 +87,17 @@ class TokenEncoder:
 
 
 def _before_words(data: bytes) -> np.ndarray:
-    """For every position and the end: whether a space or line break stands there, and no white space after it."""
+    """For every position and the end, whether it is safe to cut there.
+
+    It is at a space or line break that no white space follows, and at punctuation that follows a letter or digit.
+    """
+
+    def marked(table: bytes) -> np.ndarray:
+        return np.frombuffer(data.translate(table), bool)
+
     found = np.zeros(len(data) + 1, bool)
-    blank, solid = (np.frombuffer(data.translate(table), bool) for table in (_IS_BLANK, _IS_SOLID))
-    found[:-2] = blank[:-1] & solid[1:]
+    found[:-2] = marked(_IS_BLANK)[:-1] & marked(_IS_SOLID)[1:]
+    found[1:-1] |= marked(_IS_ALPHANUMERIC)[:-1] & marked(_IS_PUNCTUATION)[1:]
     return found
 
 

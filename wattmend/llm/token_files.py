@@ -27,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -63,15 +63,18 @@ class Manifest:
 
 @dataclass(frozen=True)
 class _Serializer:
-    """Turns texts into the bytes that are compressed."""
+    """Turns texts into the bytes that are compressed. A Python worker keeps its encoder from one task to the next."""
 
-    tokenizer: str
+    tokenizer: Broadcast
     end_id: int
     id_type: str
 
     def of(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
         """The document ids and serialized token ids of one portion after another."""
-        encoder = TokenEncoder(self.tokenizer)
+        kept = self.tokenizer.value
+        if "encoder" not in kept:
+            kept["encoder"] = TokenEncoder(kept["definition"])
+        encoder = kept["encoder"]
         for batch in batches:
             for rows in portions(pc.binary_length(batch["text"]).to_numpy(), _PORTION_BYTES):
                 ids, offsets = encoder.encode(batch["text"][rows])
@@ -106,7 +109,8 @@ def write_token_files(
     """
     spark, tokenizer = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values())
-    serializer = _Serializer(tokenizer, end_id, "<u2" if largest_id < 1 << 16 else "<u4")
+    shared = spark.sparkContext.broadcast({"definition": tokenizer})
+    serializer = _Serializer(shared, end_id, "<u2" if largest_id < 1 << 16 else "<u4")
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
 
     generation = f"generation-{uuid4().hex}"
