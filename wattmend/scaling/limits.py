@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 GROUP_ROWS_SETTING = "spark.wattmend.maxGroupRows"
 BROADCAST_ROWS_SETTING = "spark.wattmend.maxBroadcastRows"
+TASK_ROWS_SETTING = "spark.wattmend.maxTaskRows"
 
 _READINGS_PER_SUMMARY = 16
 
@@ -21,6 +22,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "100000"))
 
 
+def max_task_rows(spark: SparkSession) -> int:
+    """About the most rows that one task gets when a large table is shuffled by key."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, "600000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 
 KEY = ("site_id", "timestamp")
+SITE_DAY = ("site_id", "date")
 COVARIATES = ("temperature_c", "solar_kw", "battery_soc")
 MEASURES = ("demand_kwh", *COVARIATES)
 

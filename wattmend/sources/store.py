@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmend.scaling.joins import keep_newest
+from wattmend.scaling.sieve import Sieve
 from wattmend.session import plan_unions_safely
 from wattmend.sources import files
 from wattmend.sources.scratch import scratch_scope
@@ -69,31 +70,54 @@ class Snapshot:
     def has(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str, dates: Sequence[date] | None = None, among: DataFrame | None = None) -> DataFrame:
-        """A table, or its rows on some ``dates`` that agree with a row of ``among``, which has only key columns.
+    def read(
+        self,
+        table: str,
+        dates: Sequence[date] | None = None,
+        among: DataFrame | None = None,
+        sieve: Sieve | None = None,
+    ) -> DataFrame:
+        """A table, or its rows on some ``dates`` that pass a ``sieve`` and agree with a row of ``among``.
 
-        Both cuts come before segments are resolved, so only the rows asked for are shuffled for that. ``among``
-        should not repeat a row very often, or its copies may meet in one task.
+        The last two have only key columns. All cuts come before segments are resolved, so only the rows asked for
+        are shuffled for that. ``among`` should not repeat a row very often, or its copies may meet in one task.
         """
-        return self._resolve(table, self.tables[table], dates, among).where(f"NOT {_REMOVED}").drop(_STEP, _REMOVED)
+        current = self._resolve(table, self.tables[table], dates, among, sieve)
+        return current.where(f"NOT {_REMOVED}").drop(_STEP, _REMOVED)
+
+    def versions(self, table: str, dates: Sequence[date] | None = None) -> DataFrame:
+        """The stored rows of a table that has a version column and no removals, the superseded ones included."""
+        return self._scan(table, self.tables[table], dates).drop(_STEP, _REMOVED)
 
     def together_with(self, table: str, rows: DataFrame, among: DataFrame) -> DataFrame:
         """``rows`` followed by those of ``table`` that agree with ``among``, if it exists yet."""
         return rows.unionByName(self.read(table, among=among)) if self.has(table) else rows
 
-    def _resolve(
-        self, name: str, table: _Table, dates: Sequence[date] | None = None, among: DataFrame | None = None
-    ) -> DataFrame:
+    def _scan(self, name: str, table: _Table, dates: Sequence[date] | None) -> DataFrame:
         home, schema = f"{self.folder}/{name}", StructType.fromJson(table.schema)
         reader = self.spark.read.schema(schema).option("basePath", home)
         rows = reader.parquet(*(f"{home}/{segment}" for segment in table.segments)).select(*schema.names)
         if dates is not None:
             rows = rows.where(F.col("date").isin([F.expr(f"DATE '{day}'") for day in dates]))
+        return rows
+
+    def _resolve(
+        self,
+        name: str,
+        table: _Table,
+        dates: Sequence[date] | None = None,
+        among: DataFrame | None = None,
+        sieve: Sieve | None = None,
+    ) -> DataFrame:
+        rows = self._scan(name, table, dates)
+        if sieve is not None:
+            rows = sieve.passing(rows)
         if among is not None:
             agrees = F.expr(" AND ".join(f"{column} <=> _{column}" for column in among.columns))
             rows = rows.join(among.toDF(*(f"_{column}" for column in among.columns)), agrees, "left_semi")
-        is_unique = len(table.segments) == 1 and table.version == _STEP
-        return rows if is_unique else keep_newest(rows, table.key, table.version)
+        if len(table.segments) == 1 and table.version == _STEP:
+            return rows
+        return keep_newest(rows, table.key, table.version)
 
 
 @dataclass(frozen=True)
@@ -151,14 +175,23 @@ class Update:
         return self.upsert(table, rows, [])
 
     def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], version: str = _STEP, *, removes: str = "false"
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        version: str = _STEP,
+        *,
+        removes: str = "false",
+        rebalance: bool = True,
     ) -> DataFrame:
         """Add ``rows`` in place of stored ones with the same ``key``, without reading those. Returns them as written.
 
         With a ``version`` column its highest value wins, whenever it came. Without one, ``rows`` may not repeat a key.
         A row that meets the SQL condition ``removes`` takes its key out of the table instead.
+        ``rebalance`` is that of :func:`write_table`.
         """
-        return self._append(table, rows.withColumn(_REMOVED, F.expr(removes)), key, version).select(*rows.columns)
+        marked = rows.withColumn(_REMOVED, F.expr(removes))
+        return self._append(table, marked, key, version, rebalance).select(*rows.columns)
 
     def revise(
         self, table: str, rows: DataFrame, key: Sequence[str], among: DataFrame, dates: Sequence[date] | None = None
@@ -174,19 +207,22 @@ class Update:
         changed = pairs.where("new IS DISTINCT FROM old").selectExpr(*key, "new.*", f"new IS NULL AS {_REMOVED}")
         self._append(table, changed.select(*rows.columns, _REMOVED), key, _STEP)
 
-    def _append(self, name: str, rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    def _append(
+        self, name: str, rows: DataFrame, key: Sequence[str], version: str, rebalance: bool = True
+    ) -> DataFrame:
         stamped = rows.withColumn(_STEP, F.lit(self.after.step).cast("long"))
         earlier = self.after.tables[name].segments if self.after.has(name) else {}
-        written = self._write(name, _Table(stamped.schema.jsonValue(), list(key), version, earlier), stamped)
+        written = self._write(name, _Table(stamped.schema.jsonValue(), list(key), version, earlier), stamped, rebalance)
         self._merge(name, self.after.tables[name])
         return written
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
+    def _write(self, name: str, table: _Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Make the table the segments of ``table`` and a new one of ``rows``."""
         taken = {segment for state in self._in_use if state.has(name) for segment in state.tables[name].segments}
         segment = next(free for free in map("segment={}".format, count()) if free not in taken)
         path = f"{self.after.folder}/{name}/{segment}"
-        written = write_table(rows, path, *(column for column in rows.columns if column == "date"))
+        folders = [column for column in rows.columns if column == "date"]
+        written = write_table(rows, path, *folders, rebalance=rebalance)
         size = files.size_of(self.after.spark, path)
         self.after.tables[name] = replace(table, segments=table.segments | {segment: size})
         return written

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,14 +55,26 @@ class Feed:
 
     @classmethod
     def replay(cls, table: DataFrame, folder: str, in_order_of: str, batches: int = 3) -> Feed:
-        """Backfill: lay all rows of a stored table out unchanged, as a feed of ``batches`` batches."""
-        batch_rows = table.count() // batches
+        """Backfill: lay all rows of a stored table out unchanged, as a feed of about ``batches`` batches.
+
+        A stream takes the oldest files first, so writing one period after another orders them without a shuffle.
+        """
+        order = F.col(in_order_of)
+        shares = [number / batches for number in range(1, batches + 1)]
+        rows, ends = table.select(F.count("*"), F.percentile_approx(order, shares, 100).cast("array<string>")).first()
         cores = table.sparkSession.sparkContext.defaultParallelism
-        files = max(min(cores, batch_rows // _MIN_FILE_ROWS), math.ceil(batch_rows / _MAX_FILE_ROWS), 1)
-        # The source partition breaks ties, so that many copies of one row do not end up in one file.
-        tagged = table.withColumn("_source", F.spark_partition_id())
-        tagged.repartitionByRange(batches * files, in_order_of, "_source").drop("_source").write.parquet(folder)
-        return cls(folder, files)
+        batch_rows = max(math.ceil(rows / batches), 1)
+        file_rows = min(max(math.ceil(batch_rows / cores), _MIN_FILE_ROWS), batch_rows, _MAX_FILE_ROWS)
+
+        bounds = [F.lit(end).cast(table.schema[in_order_of].dataType) for end in dict.fromkeys(ends or [None])]
+        periods = [order.isNull() | (order <= bounds[0])]
+        periods += [(order > start) & (order <= end) for start, end in pairwise(bounds[:-1])]
+        periods += [order > bounds[max(len(bounds) - 2, 0)]]
+        for number, period in enumerate(periods):
+            writer = table.where(period).write.mode("append" if number else "error")
+            writer.option("maxRecordsPerFile", file_rows).parquet(folder)
+        files = len(table.sparkSession.read.schema(table.schema).parquet(folder).inputFiles())
+        return cls(folder, math.ceil(files / batches))
 
 
 def maintain(

@@ -13,10 +13,11 @@ from wattmend.operators.repair import audit_records, hourly_median_profile
 from wattmend.panel import HAS_KEY, Panel
 from wattmend.scaling.census import Span
 from wattmend.scaling.joins import look_up
-from wattmend.schemas import DEMAND, KEY, TELEMETRY
+from wattmend.scaling.sieve import Sieve
+from wattmend.schemas import DEMAND, KEY, SITE_DAY, TELEMETRY
 from wattmend.session import in_parallel
 from wattmend.sources.scratch import stage
-from wattmend.sources.store import Update, dates_in
+from wattmend.sources.store import Snapshot, Update, dates_in
 from wattmend.streaming.feeds import Feed, maintain
 
 _TICKET_ANOMALY = "operator_ticket"
@@ -30,9 +31,15 @@ def dated_readings(batch: DataFrame, columns: Sequence[str] = DEMAND) -> DataFra
 def land(update: Update, table: str, rows: DataFrame) -> DataFrame:
     """Add :func:`dated_readings` to a table, and return them as written.
 
-    The highest id wins, so the order in which rows arrive does not matter.
+    The highest id wins, so the order in which rows arrive does not matter. Each task writes the rows that it
+    read; they are gathered by date only when segments are merged.
     """
-    return update.upsert(table, rows, [*KEY, "date"], "reading_id")
+    return update.upsert(table, rows, [*KEY, "date"], "reading_id", rebalance=False)
+
+
+def on_days_of(arrived: DataFrame, tables: Snapshot) -> DataFrame:
+    """Every stored version of the ``readings`` of each site and date in ``arrived``, and of a few other whole days."""
+    return Sieve.of(arrived, SITE_DAY).stored().passing(tables.versions("readings", dates_in(arrived)))
 
 
 def start_ingest(spark: SparkSession, feed: Feed, store_dir: str, interval: str | None = None) -> StreamingQuery:

@@ -11,13 +11,14 @@ from wattmend.operators.drift import LOOKBACK_READINGS, drift_score, is_drifting
 from wattmend.operators.evaluation import POINT_OF_PROVIDER, conform_points, match_actuals, metrics
 from wattmend.panel import HAS_KEY, Panel
 from wattmend.scaling.joins import look_up
-from wattmend.scaling.ranking import first_rows, latest_since
-from wattmend.schemas import BAND, DEMAND, ISSUED_FORECAST, KEY
+from wattmend.scaling.ranking import first_rows
+from wattmend.scaling.sieve import Sieve
+from wattmend.schemas import BAND, DEMAND, ISSUED_FORECAST, SITE_DAY
 from wattmend.session import in_parallel
 from wattmend.sources.scratch import stage
 from wattmend.sources.store import TableStore, Update, dates_in
 from wattmend.streaming.feeds import Feed, maintain
-from wattmend.streaming.ingest import dated_readings, land
+from wattmend.streaming.ingest import dated_readings, land, on_days_of
 
 LATE_AFTER_HOURS = 2
 
@@ -34,7 +35,7 @@ def _land_days(update: Update, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Add a batch to ``readings``. Returns each ``site_id`` and ``day`` that it touches, and all their readings."""
     days = stage(land(update, "readings", dated_readings(batch)).select("site_id", "date").distinct(), "site-days")
     sizes = dict(days.groupBy("date").count().collect())
-    stored = update.after.read("readings", list(sizes))
+    stored = update.after.read("readings", list(sizes), sieve=Sieve.of(days, SITE_DAY))
     readings = look_up(stored, days, days.columns, table_rows=sum(sizes.values()), spread_by="timestamp", how="semi")
     return days.withColumnRenamed("date", "day"), readings.withColumnRenamed("date", "day")
 
@@ -117,32 +118,27 @@ def start_drift_scores(
 ) -> StreamingQuery:
     """Keep every site's drift in ``scores``.
 
-    The table ``pieces`` has each site's latest ``lookback`` readings one by one, and daily totals of the
-    earlier ones. Those give the exact score, so a batch never rereads the days that it does not touch.
+    The table ``days`` has a row per site and day. It lists the demands that are among the site's latest ``lookback``
+    and totals the others. Those give the exact score, so a batch only sums up again the days that it touches.
     """
 
     def rescore(update: Update, batch: DataFrame) -> None:
-        days, readings = _land_days(update, batch)
-        pool = readings.selectExpr(
-            *KEY, "day", "1L AS rows", "bigint(demand_kwh IS NOT NULL) AS known", "demand_kwh AS kwh"
-        )
-        sites = days.select("site_id")
-        if update.before.has("pieces"):
-            pool = pool.unionByName(update.before.read("pieces", among=sites).join(days, days.columns, "left_anti"))
-        pool = stage(pool, "pieces")
-        bounds = stage(latest_since(pool.where("timestamp IS NOT NULL"), ["site_id"], lookback), "bounds")
-        regrouped = Panel.as_is(pool).join(bounds).rows.groupBy(
-            "site_id", F.expr("IF(timestamp >= since, timestamp, NULL) AS timestamp"), "day"
-        )
-        pieces = regrouped.agg(*(F.sum(name).alias(name) for name in ("rows", "known", "kwh")))
-        update.revise("pieces", pieces, [*KEY, "day"], sites)
-
-        mean_where = "try_divide(sum(kwh) FILTER (WHERE {0}), sum(known) FILTER (WHERE {0}))".format
-        means = update.after.read("pieces", among=sites).groupBy("site_id").agg(
+        arrived, key = land(update, "readings", dated_readings(batch)), ["site_id", "day"]
+        has_days = update.before.has("days")
+        delivered = on_days_of(arrived, update.after) if has_days else update.after.versions("readings")
+        pool = _summarise_days(Panel.of(delivered, DEMAND), lookback).withColumn("is_changed", F.lit(True))
+        if has_days:
+            pool = stage(pool, "touched-days")
+            earlier = update.before.read("days", among=pool.select("site_id").distinct())
+            pool = pool.unionByName(earlier.join(pool, key, "left_anti").withColumn("is_changed", F.lit(False)))
+        days = stage(_list_only_latest(pool, lookback), "days")
+        update.upsert("days", days.where("is_changed").drop("is_changed"), key)
+
+        means = days.groupBy("site_id").agg(
             F.expr("sum(rows) AS reading_count"),
-            F.expr("max(timestamp) AS last_timestamp"),
-            F.expr(f"{mean_where('timestamp IS NULL')} AS reference_mean"),
-            F.expr(f"{mean_where('timestamp IS NOT NULL')} AS current_mean"),
+            F.expr("max(last_timestamp) AS last_timestamp"),
+            F.expr("try_divide(sum(kwh), sum(known)) AS reference_mean"),
+            F.expr(f"try_divide(sum({_total_of('listed')}), sum(size(array_compact(listed)))) AS current_mean"),
         )
         scores = means.select("site_id", "reading_count", "last_timestamp", drift_score(lookback).alias("drift_score"))
         update.upsert("scores", scores.withColumn("is_drifting", is_drifting()), ["site_id"])
@@ -150,6 +146,40 @@ def start_drift_scores(
     return maintain(feed.deliveries(spark).select(*DEMAND, "reading_id"), store_dir, rescore, interval)
 
 
+def _total_of(demands: str) -> str:
+    return f"aggregate({demands}, 0D, (total, demand) -> total + coalesce(demand, 0))"
+
+
+def _summarise_days(readings: Panel, lookback: int) -> DataFrame:
+    """Per site and day, its last ``lookback`` demands as ``listed``, newest first, and totals of the others."""
+    summary = {
+        "rows": F.count("*"),
+        "last_timestamp": F.max("timestamp"),
+        "known": F.expr("count(IF(is_listed, NULL, demand_kwh))"),
+        "kwh": F.expr("coalesce(sum(IF(is_listed, NULL, demand_kwh)), 0)"),
+        "listed": F.expr("sort_array(collect_list(IF(is_listed, (timestamp, demand_kwh), NULL)), false).demand_kwh"),
+    }
+    marked = readings.mark_latest("is_listed", lookback, per="date")
+    return marked.aggregate(summary, "date").withColumnRenamed("date", "day")
+
+
+def _list_only_latest(days: DataFrame, lookback: int) -> DataFrame:
+    """Move the demands that are not among their site's latest ``lookback`` into the totals of their day.
+
+    Readings are only ever added or replaced, so such a demand is never needed on its own again.
+    """
+    later = Window.partitionBy("site_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    room = F.greatest(lookback - or_zero(F.sum("rows").over(later)), F.lit(0)).cast("int")
+    cut = days.withColumn("room", room).withColumn("moved", F.expr("slice(listed, room + 1, size(listed))"))
+    return cut.selectExpr(
+        *("site_id", "day", "rows", "last_timestamp"),
+        "known + size(array_compact(moved)) AS known",
+        f"kwh + {_total_of('moved')} AS kwh",
+        "slice(listed, 1, room) AS listed",
+        "is_changed OR size(moved) > 0 AS is_changed",
+    )
+
+
 def start_forecast_scoring(
     spark: SparkSession, readings: Feed, forecasts: Feed, store_dir: str, interval: str | None = None
 ) -> StreamingQuery:
