@@ -79,3 +79,9 @@ def test_drift_builds_its_days_from_the_readings_that_a_store_already_has(sessio
     store.apply("load", lambda update: ingest.land(update, "readings", earlier))
     monitors.start_drift_scores(session, feed, store.folder, lookback=1).awaitTermination()
     assert column(store.read("scores"), "drift_score", "site_id") == [0, 0, 0, 2]
+
+
+def test_ingest_shuffles_only_contested_readings(session, feed, store):
+    landing = _stream_and_revise(partial(ingest.start_ingest, session, feed), feed, store)
+    assert landing + shuffled_rows(store.read("readings")) < 20
+    assert column(store.read("readings"), "demand_kwh") == [41.0] + [1.0] * (len(FLEET) - 1)

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmend.scaling.joins import keep_newest
-from wattmend.scaling.sieve import Sieve
+from wattmend.scaling.limits import max_task_rows
+from wattmend.scaling.sieve import Sieve, drop_superseded
 from wattmend.session import plan_unions_safely
 from wattmend.sources import files
 from wattmend.sources.scratch import scratch_scope
@@ -117,7 +118,9 @@ class Snapshot:
             rows = rows.join(among.toDF(*(f"_{column}" for column in among.columns)), agrees, "left_semi")
         if len(table.segments) == 1 and table.version == _STEP:
             return rows
-        return keep_newest(rows, table.key, table.version)
+        # Rows seldom take less than a byte, which spares counting those of a small table.
+        is_large = among is None and sieve is None and sum(table.segments.values()) > max_task_rows(self.spark)
+        return (drop_superseded if is_large else keep_newest)(rows, table.key, table.version)
 
 
 @dataclass(frozen=True)
