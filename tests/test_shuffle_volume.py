@@ -85,3 +85,12 @@ def test_ingest_shuffles_only_contested_readings(session, feed, store):
     landing = _stream_and_revise(partial(ingest.start_ingest, session, feed), feed, store)
     assert landing + shuffled_rows(store.read("readings")) < 20
     assert column(store.read("readings"), "demand_kwh") == [41.0] + [1.0] * (len(FLEET) - 1)
+
+
+def test_quarantine_shuffles_only_records_that_share_a_key(session, tmp_path):
+    dataset = save([*FLEET, REVISION, REVISION, reading("d", 0, -1.0)], tmp_path / "raw.parquet")
+    with shuffles_of_writes() as counts:
+        records = run_quarantine(session, dataset, str(tmp_path / "out"))
+    assert sum(counts) < 50
+    assert records.accepted.count() == len(FLEET)
+    assert column(records.quarantine, "reason") == ["superseded", "negative_demand"]
