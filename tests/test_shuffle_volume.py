@@ -94,3 +94,11 @@ def test_quarantine_shuffles_only_records_that_share_a_key(session, tmp_path):
     assert sum(counts) < 50
     assert records.accepted.count() == len(FLEET)
     assert column(records.quarantine, "reason") == ["superseded", "negative_demand"]
+
+
+def test_scoring_shuffles_only_the_readings_of_forecast_days(session, feed, store, tmp_path):
+    point = {"site_id": "a", "timestamp": at(0), "provider": "p", "point_id": 1, "prediction_kwh": 5.0}
+    save([point], tmp_path / "points" / "first.parquet", ISSUED_FORECAST)
+    start = partial(monitors.start_forecast_scoring, session, feed, Feed(str(tmp_path / "points")))
+    assert _stream_and_revise(start, feed, store) < 0.1 * len(FLEET)
+    assert [row.mae for row in store.read("metrics").collect()] == [36.0]

@@ -197,7 +197,8 @@ def start_forecast_scoring(
             lambda: land(update, "readings", dated_readings(batch.where("reading_id IS NOT NULL"))),
             lambda: update.upsert("points", new_points, POINT_OF_PROVIDER, "point_id"),
         )
-        actuals, issued = (update.after.read(table, dates) for table in ("readings", "points"))
+        forecast_days = Sieve.of(update.after.versions("points", dates), SITE_DAY)
+        actuals, issued = update.after.read("readings", dates, sieve=forecast_days), update.after.read("points", dates)
         matched = match_actuals(issued.where("prediction_kwh IS NOT NULL"), actuals)
         day = F.col("date").alias("forecast_date")
         scores = matched.groupBy("provider", day).agg(*named(metrics()))
