@@ -102,3 +102,11 @@ def test_scoring_shuffles_only_the_readings_of_forecast_days(session, feed, stor
     start = partial(monitors.start_forecast_scoring, session, feed, Feed(str(tmp_path / "points")))
     assert _stream_and_revise(start, feed, store) < 0.1 * len(FLEET)
     assert [row.mae for row in store.read("metrics").collect()] == [36.0]
+
+
+def test_a_merge_shuffles_the_history_once(session, store, tmp_path):
+    history, delivery = save(FLEET, tmp_path / "history.parquet"), save([REVISION], tmp_path / "delivery.parquet")
+    with shuffles_of_writes() as counts:
+        merged = merge_delivery(session, history, delivery, store.folder)
+    assert sum(counts) + shuffled_rows(merged) < 1.1 * len(FLEET)
+    assert column(merged, "origin") == ["replaced"] + ["history"] * (len(FLEET) - 1)

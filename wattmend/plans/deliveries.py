@@ -16,11 +16,12 @@ from wattmend.models.baseline import hourly_means
 from wattmend.models.boosted import BoostedForecaster, BoostedModel
 from wattmend.operators.holdout import overlay
 from wattmend.operators.repair import heal
-from wattmend.panel import Panel, row_version
+from wattmend.panel import HAS_KEY, Panel, row_version
 from wattmend.plans.components import BASELINE, Components
 from wattmend.plans.forecast import decide_sites, review_sites
 from wattmend.plans.prepare import admit
-from wattmend.schemas import BAND, DEMAND, KEY, TELEMETRY
+from wattmend.scaling.sieve import Sieve, drop_superseded
+from wattmend.schemas import BAND, DEMAND, KEY, SITE_DAY, TELEMETRY
 from wattmend.sources.files import qualified
 from wattmend.sources.scratch import frees_its_scratch, stage
 from wattmend.sources.store import TableStore, Update, dates_in
@@ -54,14 +55,16 @@ def merge_delivery(spark: SparkSession, history: str, delivery: str, store_dir:
     store = TableStore(spark, store_dir)
 
     def dated(dataset: str) -> DataFrame:
-        return _readings(spark, dataset, TELEMETRY).rows.withColumn("date", reading_date())
+        raw = read_deliveries(spark, dataset)
+        keyed = raw.where(HAS_KEY).select(*TELEMETRY, row_version(raw).alias("version"))
+        return drop_superseded(keyed, KEY, "version").select(*TELEMETRY, reading_date().alias("date"))
 
     def load(update: Update) -> None:
         update.upsert("history", dated(history).withColumn("origin", F.lit("history")), KEY)
 
     def upsert(update: Update) -> None:
         arrived = stage(dated(delivery), "delivery")
-        stored = update.before.read("history", dates_in(arrived), among=arrived.select(*KEY))
+        stored = update.before.read("history", dates_in(arrived), arrived.select(*KEY), Sieve.of(arrived, SITE_DAY))
         marked = arrived.join(stored.selectExpr(*KEY, "'replaced' AS origin"), list(KEY), "left")
         update.upsert("history", marked.fillna({"origin": "inserted"}).select(*stored.columns), KEY)
 
