@@ -15,6 +15,7 @@ from wattmend.scaling.census import Census, Span
 from wattmend.scaling.joins import keep_newest, look_up
 from wattmend.scaling.numbering import number_rows, running_count
 from wattmend.scaling.ranking import first_rows, latest_since
+from wattmend.scaling.tasks import in_bounded_tasks
 from wattmend.schemas import KEY
 from wattmend.session import plan_unions_safely
 from wattmend.sources.scratch import stage
@@ -62,7 +63,7 @@ class Panel:
             newest = keep_newest(rows, KEY, "_version", F.count("*").alias("delivered_rows"))
             return stage(newest.select(*kept), "crowded-readings")
 
-        followed = raw.regular.selectExpr(
+        followed = in_bounded_tasks(raw.regular, ["site_id"], raw.census.rows).selectExpr(
             "*", "lead(timestamp) OVER (PARTITION BY site_id ORDER BY timestamp, _version) AS _next"
         ).selectExpr("*", "count(*) OVER (PARTITION BY site_id, timestamp) AS delivered_rows")
         regular = followed.where("_next IS DISTINCT FROM timestamp").select(*kept)
