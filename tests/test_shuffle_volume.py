@@ -110,3 +110,8 @@ def test_a_merge_shuffles_the_history_once(session, store, tmp_path):
         merged = merge_delivery(session, history, delivery, store.folder)
     assert sum(counts) + shuffled_rows(merged) < 1.1 * len(FLEET)
     assert column(merged, "origin") == ["replaced"] + ["history"] * (len(FLEET) - 1)
+
+
+def test_the_streamed_baseline_shuffles_a_reading_once(session, feed, store):
+    assert _stream_and_revise(partial(learning.start_baseline_fit, session, feed), feed, store) < 1.3 * len(FLEET)
+    assert column(store.read("model"), "mean_kwh", "site_id", "hour") == [2.0] + [1.0] * 71

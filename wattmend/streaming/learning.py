@@ -11,9 +11,9 @@ from wattmend.scaling.joins import keep_newest
 from wattmend.scaling.ranking import first_rows
 from wattmend.schemas import DEMAND, KEY
 from wattmend.sources.scratch import stage
-from wattmend.sources.store import TableStore, Update, dates_in
+from wattmend.sources.store import TableStore, Update
 from wattmend.streaming.feeds import Feed, maintain
-from wattmend.streaming.ingest import dated_readings, land
+from wattmend.streaming.ingest import dated_readings, land, on_days_of
 
 # Demands are summed apart by order of magnitude. Taking back an absurd value that was later revised
 # then cannot wipe out the digits of the ordinary ones.
@@ -25,25 +25,24 @@ _HISTORY_ID = -(2**63)
 def start_baseline_fit(spark: SparkSession, feed: Feed, store_dir: str, interval: str | None = None) -> StreamingQuery:
     """Keep the hourly-mean ``model``: a batch swaps the old share of the readings it brings for their new one."""
 
-    def share(readings: DataFrame, sign: int) -> DataFrame:
-        return keep_newest(readings, KEY, "reading_id").where("demand_kwh IS NOT NULL").selectExpr(
-            "site_id",
-            "hour(timestamp) AS hour",
-            f"{_MAGNITUDE} AS magnitude",
-            f"{sign}L AS demand_rows",
-            f"{sign} * demand_kwh AS kwh",
-        )
+    cell = ["site_id", "hour"]
+
+    def share(delivered: DataFrame, sign: int) -> DataFrame:
+        sums = {"demand_rows": sign * F.count("*"), "kwh": sign * F.sum("demand_kwh")}
+        readings = Panel.of(delivered, DEMAND).where("demand_kwh IS NOT NULL")
+        return readings.aggregate(sums, hour_of_day().alias("hour"), F.expr(f"{_MAGNITUDE} AS magnitude"))
 
     def refit(update: Update, batch: DataFrame) -> None:
         arrived = land(update, "readings", dated_readings(batch))
         if update.before.has("readings"):
-            keys = arrived.select(*KEY).distinct()
-            stored = stage(update.before.read("readings", dates_in(arrived), keys), "contested")
-            change = share(arrived.unionByName(stored), 1).union(share(stored, -1))
+            stored = stage(on_days_of(arrived, update.before), "contested")
+            both = share(arrived.unionByName(stored), 1).union(share(stored, -1)).groupBy(*cell, "magnitude")
+            change = both.agg(F.expr("sum(demand_rows) AS demand_rows"), F.expr("sum(kwh) AS kwh"))
         else:
             change = share(arrived, 1)
 
-        cell, cells = ["site_id", "hour"], arrived.select("site_id", hour_of_day().alias("hour")).distinct()
+        change = stage(change.where("demand_rows != 0 OR kwh != 0"), "change")
+        cells = change.select(*cell)
         sums = update.before.together_with("totals", change, cells).groupBy(*cell, "magnitude")
         rows = F.expr("sum(demand_rows) AS demand_rows")
         totals = sums.agg(rows, F.expr("IF(sum(demand_rows) > 0, sum(kwh), 0) AS kwh"))
