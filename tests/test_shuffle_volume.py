@@ -115,3 +115,9 @@ def test_a_merge_shuffles_the_history_once(session, store, tmp_path):
 def test_the_streamed_baseline_shuffles_a_reading_once(session, feed, store):
     assert _stream_and_revise(partial(learning.start_baseline_fit, session, feed), feed, store) < 1.3 * len(FLEET)
     assert column(store.read("model"), "mean_kwh", "site_id", "hour") == [2.0] + [1.0] * 71
+
+
+def test_counting_keys_groups_only_those_that_repeat(session):
+    counts = key_counts(frame(session, [*FLEET, REVISION, reading(None, 0, 1.0), reading(None, 0, 2.0)]))
+    assert shuffled_rows(counts) < 20
+    assert column(counts, "row_count") == [2] + [1] * (len(FLEET) - 1) + [2]
