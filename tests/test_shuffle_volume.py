@@ -121,3 +121,17 @@ def test_counting_keys_groups_only_those_that_repeat(session):
     counts = key_counts(frame(session, [*FLEET, REVISION, reading(None, 0, 1.0), reading(None, 0, 2.0)]))
     assert shuffled_rows(counts) < 20
     assert column(counts, "row_count") == [2] + [1] * (len(FLEET) - 1) + [2]
+
+
+def test_only_ticketed_readings_look_up_a_repair_value(session, feed, store, monkeypatch):
+    looked_up = []
+
+    def count_and_look_up(rows, *arguments, look_up=ingest.look_up, **options):
+        looked_up.append(rows.count())
+        return look_up(rows, *arguments, **options)
+
+    monkeypatch.setattr(ingest, "look_up", count_and_look_up)
+    tickets = frame(session, [builders.ticket(1, "a", 0, 1)], builders.TICKET)
+    ingest.start_repair(builders.panel(session, hourly("a", [7.0])), tickets, feed, store.folder).awaitTermination()
+    assert looked_up == [2]
+    assert column(store.read("healed"), "demand_kwh") == [7.0] + [1.0] * (len(FLEET) - 1)

@@ -70,8 +70,10 @@ def start_repair(
         arrived = dated_readings(batch)
         dates = dates_in(arrived)
         covered = stage(covered_time(repairable(tickets), _span_of(dates)), "covered-time")
-        marked = mark_covered(arrived, covered, "is_covered").withColumn("hour", hour_of_day())
-        repaired = look_up(marked, profile, ["site_id", "hour"], table_rows=profile_rows, spread_by="timestamp")
+        marked = stage(mark_covered(arrived, covered, "is_covered"), "marked")
+        due = marked.where("is_covered").withColumn("hour", hour_of_day())
+        profiled = look_up(due, profile, ["site_id", "hour"], table_rows=profile_rows, spread_by="timestamp")
+        repaired = profiled.unionByName(marked.where("NOT is_covered"), allowMissingColumns=True)
         healed = repaired.selectExpr(
             *KEY,
             "demand_kwh AS original_demand_kwh",
