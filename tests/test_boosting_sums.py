@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from wattmend.models import boosting
+from wattmend.models.forest import Forest
 
 SIZES = [64, 11, 24, 7, 2, 1, 2, 64, 52, 256, 64, 64, 64, 64]
 
@@ -27,3 +28,23 @@ def test_no_run_has_more_rows_than_its_count_can_hold():
     blocks = [(np.zeros((2, rows)), np.arange(rows), np.arange(rows)) for rows in (10, 300_000, 0, 5)]
     sizes = [sum(len(block[1]) for block in run) for run in boosting._runs(iter(blocks))]
     assert sum(sizes) == 300_015 and max(sizes) < 2**boosting._COUNT_BITS
+
+
+def test_a_tree_walks_the_rows_only_for_the_features_that_it_may_split_on():
+    random, features = np.random.default_rng(0), [0, 2, 3, 7]
+    bins = np.array([random.integers(0, size, 5_000) for size in SIZES], np.uint8)
+    weight = random.integers(-100, 100, 5_000)
+    found = boosting._BinSums(bins, SIZES).of(weight, np.zeros(5_000, np.uint8), 1, features)
+    np.testing.assert_array_equal(found[:, 0], [np.bincount(bins[one], weight, max(SIZES)) for one in features])
+    assert len(boosting._bundle_features(SIZES, boosting._BUNDLE_CELLS, features)) == 2
+
+
+@pytest.mark.parametrize("largest", [2**10, 2**34])
+def test_ticks_and_counts_are_exact_however_large_the_residuals(largest):
+    random, rows, settings = np.random.default_rng(0), 50_000, boosting.BoostingSettings(trees=1, depth=1, seed=1)
+    bins, ticks = random.integers(0, 2, (1, rows), np.uint8), random.integers(-largest, largest // 4, rows)
+    row_hash = random.integers(0, 2**32, rows, np.uint32)
+    step = boosting._Pass(Forest.empty([np.array([0.5])], 0.0, 1, 1), settings, 1.0, range(0), {0: 0})
+    *_, histogram = step.measure(iter([(bins, ticks.astype(float), row_hash)]))
+    sides = [ticks[settings.sampled_rows(0, row_hash) & (bins[0] == side)] for side in (0, 1)]
+    np.testing.assert_array_equal(histogram[:, 0], [[side.sum() for side in sides], [len(side) for side in sides]])
