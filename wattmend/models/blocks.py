@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmend.scaling.limits import busy_partitions
@@ -102,6 +102,21 @@ def sum_over_tasks(table: DataFrame, partial: Callable[[Batches], Arrays]) -> Ar
     return add_up(_decode(partials.toArrow().to_batches()))
 
 
+def _task_count(rows: int, cores: int) -> int:
+    """Beyond one task per core they come in whole waves, since every pass waits for its last task."""
+    return max(min(cores, rows // _MIN_TASK_ROWS), 1) * max(math.ceil(rows / (_MAX_TASK_ROWS * cores)), 1)
+
+
+def _reading_whole_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session that reads each file in a task of its own, and does not split or merge them by size."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        session.conf.set(name, "1t")
+    return session
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A stored table of blocks."""
@@ -111,9 +126,8 @@ class Blocks:
     @classmethod
     def pack(cls, frame: DataFrame, to_blocks: Callable[[Batches], Iterable[Arrays]], rows: int) -> Blocks:
         """Turn ``frame``, which has at most ``rows`` rows, into blocks spread evenly over tasks."""
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        files = max(min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS), 1)
-        return cls._store(_per_task(frame, to_blocks).repartition(files))
+        files = _task_count(rows, frame.sparkSession.sparkContext.defaultParallelism)
+        return cls._store(_per_task(frame, to_blocks).repartition(files), _reading_whole_files(frame.sparkSession))
 
     @classmethod
     def by_shard(cls, frame: DataFrame, to_blocks: Callable[[pa.Table], Iterable[Arrays]], shards: int) -> Blocks:
@@ -125,10 +139,10 @@ class Blocks:
         return cls._store(frame.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack, _SCHEMA))
 
     @classmethod
-    def _store(cls, blocks: DataFrame) -> Blocks:
+    def _store(cls, blocks: DataFrame, reader: SparkSession | None = None) -> Blocks:
         path = scratch_path(blocks.sparkSession, "blocks")
         blocks.write.options(**_LARGE_VALUES).parquet(path)
-        return cls(blocks.sparkSession.read.schema(_SCHEMA).parquet(path))
+        return cls((reader or blocks.sparkSession).read.schema(_SCHEMA).parquet(path))
 
     def rewrite(self, change: Callable[[Arrays], Arrays]) -> Blocks:
         """Store a changed copy of every block."""
