@@ -1,6 +1,7 @@
 """The quantile model's inputs and working memory. The readings are made up for the tests."""
 
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 
@@ -30,3 +31,24 @@ def test_clock_lags_skip_gaps_take_an_hours_last_reading_and_stay_within_the_sit
     np.testing.assert_array_equal(found[1], [np.nan, np.nan, 4, 6])
     np.testing.assert_array_equal(found[2], [2, np.nan, np.nan, np.nan])
     np.testing.assert_array_equal(found[3], [0, np.nan, np.nan, np.nan])
+
+
+def test_the_first_pass_works_out_one_curvature_for_all_levels():
+    samples, lookback, weights = 500, 48, {"max_deviation": np.array(4.0)}
+    channels = np.random.default_rng(0).uniform(0.5, 2, (len(_CHANNELS), samples + lookback))
+    channels[_CHANNELS.index("clock_hour")] = np.arange(samples + lookback)
+    block = channels, lookback + np.arange(samples), np.full(samples, lookback), np.array(lookback)
+    with patch.object(quantile, "_curvatures", wraps=quantile._curvatures) as products:
+        _, found, _ = quantile._loss_bound(iter([block]), weights, tariffs=2)
+    [((inputs, *_), residuals)] = quantile._residuals(iter([block]), weights)
+    bends = 0.5 / np.hypot(residuals, quantile._FIRST_SMOOTHING)
+    np.testing.assert_allclose(found, [(inputs.T * bend) @ inputs for bend in bends], rtol=1e-12, atol=1e-10)
+    assert [len(call.args[1]) for call in products.call_args_list] == [1]
+
+
+def test_clock_lags_reach_across_a_short_gap_but_not_across_years():
+    hours = np.array([0, 3, 7, 10**7, 10**7 + 1], float)
+    windows = Windows({"clock_hour": hours}, np.arange(1, 5), np.arange(1, 5), 4)
+    found = quantile._hours_back(windows, windows.past(np.arange(5.0)), np.array([1, 3]))
+    np.testing.assert_array_equal(found[1], [np.nan, np.nan, np.nan, 3])
+    np.testing.assert_array_equal(found[3], [0, np.nan, np.nan, np.nan])
