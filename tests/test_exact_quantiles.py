@@ -1,8 +1,11 @@
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.sessions import session_for
+from wattmend.scaling import quantiles
 from wattmend.scaling.quantiles import exact_quantile, exact_quantiles
 
 _RANDOM = np.random.default_rng(0)
@@ -37,3 +40,11 @@ def test_narrowing_keeps_quantiles_exact(values, level, size_bound):
 
 def test_an_empty_frame_has_no_quantile(values):
     assert exact_quantile(values.limit(0), "value", 0.5) is None
+
+
+def test_few_distinct_values_are_counted_without_a_sketch(values):
+    names = ["two clusters", "with nulls", "size 10"]
+    with patch.object(quantiles, "_narrow", wraps=quantiles._narrow) as sketch:
+        found = exact_quantiles(values.where(values["name"].isin(names)), ["name"], 0.5, groups=3, group_rows=4_000)
+    assert dict(found.collect()) == pytest.approx({name: np.nanmedian(GROUPS[name]) for name in names}, rel=1e-14)
+    assert not sketch.called
