@@ -1,5 +1,7 @@
 """The sums from which splits are chosen, on made-up bins."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -48,3 +50,14 @@ def test_ticks_and_counts_are_exact_however_large_the_residuals(largest):
     *_, histogram = step.measure(iter([(bins, ticks.astype(float), row_hash)]))
     sides = [ticks[settings.sampled_rows(0, row_hash) & (bins[0] == side)] for side in (0, 1)]
     np.testing.assert_array_equal(histogram[:, 0], [[side.sum() for side in sides], [len(side) for side in sides]])
+
+
+@pytest.mark.parametrize("ticks", [-(2**23), 2**23])
+def test_half_a_million_rows_with_large_residuals_are_summed_and_counted_in_one_table(ticks):
+    rows, settings = 500_000, boosting.BoostingSettings(trees=1, depth=1, seed=1, row_sampling=1)
+    block = np.ones((1, rows), np.uint8), np.full(rows, float(ticks)), np.zeros(rows, np.uint32)
+    step = boosting._Pass(Forest.empty([np.array([0.5])], 0.0, 1, 1), settings, 1.0, range(0), {0: 0})
+    with patch.object(boosting._BinSums, "of", autospec=True, side_effect=boosting._BinSums.of) as tables:
+        *_, histogram = step.measure(iter([block]))
+    np.testing.assert_array_equal(histogram[:, 0], [[0, rows * ticks], [0, rows]])
+    assert tables.call_count == 1
