@@ -61,3 +61,19 @@ def test_half_a_million_rows_with_large_residuals_are_summed_and_counted_in_one_
         *_, histogram = step.measure(iter([block]))
     np.testing.assert_array_equal(histogram[:, 0], [[0, rows * ticks], [0, rows]])
     assert tables.call_count == 1
+
+
+@pytest.mark.parametrize(("trees", "tables_needed"), [(4, 1), (6, 2)])
+def test_new_trees_share_a_walk_over_the_rows_and_keep_their_own_samples(trees, tables_needed):
+    random, rows, settings = np.random.default_rng(0), 40_000, boosting.BoostingSettings(trees, depth=2, seed=1)
+    bins = np.array([random.integers(0, size, rows) for size in SIZES], np.uint8)
+    ticks, row_hash = random.integers(-999, 999, rows) / 4, random.integers(0, 2**32, rows, np.uint32)
+    forest = Forest.empty([np.arange(1.0, size) for size in SIZES], 0.0, trees, 2)
+    step = boosting._Pass(forest, settings, 1.0, range(0), dict.fromkeys(range(trees), 0))
+    with patch.object(boosting._BinSums, "of", autospec=True, side_effect=boosting._BinSums.of) as tables:
+        _, _, *histograms = step.measure(iter([(bins, ticks, row_hash)]))
+    for (tree, features), histogram in zip(step.growing.items(), histograms, strict=True):
+        seen = settings.sampled_rows(tree, row_hash)
+        for found, weight in zip(histogram, (np.rint(ticks[seen]), None), strict=True):
+            np.testing.assert_array_equal(found, [np.bincount(bins[one, seen], weight, max(SIZES)) for one in features])
+    assert tables.call_count == tables_needed

@@ -31,3 +31,15 @@ def test_a_feature_is_read_once_per_binary_digit_of_its_bins():
     with patch("numpy.packbits", wraps=np.packbits) as reads:
         BinnedRows(np.arange(64, dtype=np.uint8)[None])
     assert reads.call_count == 6
+
+
+@pytest.mark.parametrize("rows", [128_000, 128_003])
+def test_many_rows_reach_the_nodes_that_they_reach_a_few_at_a_time(rows):
+    random = np.random.default_rng(0)
+    bins = np.array([random.integers(0, size, rows) for size in SIZES], np.uint8)
+    feature = random.integers(0, len(SIZES), 255)
+    cut = random.integers(0, np.array(SIZES)[feature])
+    expected = [BinnedRows(few).descend(feature, cut, 8) for few in np.array_split(bins, 9, axis=1)]
+    many = BinnedRows(bins.copy())
+    np.testing.assert_array_equal(many.descend(feature, cut, 8), np.concatenate(expected))
+    np.testing.assert_array_equal(many.bins, bins)
