@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.builders import daily_cycle, panel
-from wattmend.models import boosted
+from wattmend.models import boosted, boosting
 from wattmend.models.boosting import BoostingSettings
 from wattmend.models.training_set import TrainingSet
 
@@ -19,3 +19,12 @@ def test_the_margin_is_found_without_scoring_the_design_matrix(spark):
     errors = [abs(row.fitted_kwh - row.demand_kwh) for row in fitted]
     assert model.margin_kwh == pytest.approx(np.quantile(errors, 0.9), rel=1e-12)
     assert not scoring.called
+
+
+def test_the_errors_take_up_where_the_stored_residuals_end(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_REWRITE", 4)
+    training = TrainingSet(panel(spark, daily_cycle("a", 10.0, range(100))))
+    forest, residuals = boosting.fit_with_residuals(training.binned(64), BoostingSettings(trees=6, depth=1, seed=1))
+    errors = [row.demand_kwh - row.fitted_kwh for row in boosted.apply_forest(forest, training.design).collect()]
+    assert sorted(row.residual for row in residuals.collect()) == pytest.approx(sorted(errors), abs=1e-12)
+    assert set(residuals.inputFiles()).isdisjoint(training.binned(64).blocks.table.inputFiles())
