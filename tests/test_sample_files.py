@@ -9,6 +9,7 @@ from pyspark import TaskContext
 
 from tests.builders import hourly, panel
 from tests.sessions import session_for
+from tests.shuffles import large_table_session
 from wattmend.operators.sequences import encoder_steps, expand_samples
 from wattmend.sources import scratch
 
@@ -45,3 +46,12 @@ def test_a_task_that_fails_while_writing_neither_loses_nor_doubles_rows(spark):
 @pytest.mark.parametrize("hours", [0, 24])
 def test_too_short_a_history_has_no_samples(spark, hours):
     assert expand_samples(encoder_steps(panel(spark, hourly("a", [1.0] * hours)))).collect() == []
+
+
+def test_the_samples_of_many_stored_readings_are_cut_in_bounded_tasks(spark):
+    rows = [row for site in range(70) for row in hourly(str(site), [100.0 * site + hour for hour in range(30)])]
+    samples = expand_samples(encoder_steps(panel(large_table_session(spark), rows).stored()))
+    found = {(int(row.site_id), row.time_idx): [step.demand_kwh for step in row.steps] for row in samples.collect()}
+    targets = [(site, hour) for site in range(70) for hour in range(24, 30)]
+    assert found == {(site, hour): list(range(100 * site, 100 * site + hour)) for site, hour in targets}
+    assert len(samples.inputFiles()) > 1
