@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattmend import panel
-from wattmend.operators import repair
+from wattmend.operators import quality, repair
 from wattmend.scaling.limits import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from wattmend.schemas import DEMAND
 from wattmend.sources.scratch import stage
@@ -39,3 +39,7 @@ def test_escalation_sees_the_newest_readings_only(readings):
     site = repair.escalate(readings, max_attempts=1).first()
     assert (site.rounds, site.low_rows_before, site.low_rows_after, site.outcome) == (1, 24 * HOURS, 0, "healed")
     assert site.demand_total_kwh == 29.5 * (60 * HOURS - 36) + sum(range(24, 60))
+
+
+def test_the_grain_audit_counts_each_reading_once(readings):
+    assert quality.audit_grain(readings).collect() == [("campus", 60 * HOURS, 59 * HOURS, 0, HOURS, 0, 0, 0)]
