@@ -43,3 +43,8 @@ def test_escalation_sees_the_newest_readings_only(readings):
 
 def test_the_grain_audit_counts_each_reading_once(readings):
     assert quality.audit_grain(readings).collect() == [("campus", 60 * HOURS, 59 * HOURS, 0, HOURS, 0, 0, 0)]
+
+
+def test_resampling_averages_the_newest_readings(readings):
+    hours = quality.resample_hourly(readings).select("reading_count", "demand_kwh", "is_filled")
+    assert hours.collect() == [(60, 29.5, False)] * HOURS
