@@ -41,7 +41,8 @@ def hourly_median_profile(readings: Panel) -> DataFrame:
 
 
 def _with_profile(readings: Panel, demand: Column) -> Panel:
-    return readings.with_median("profile_kwh", demand, per="hour").drop("hour")
+    profiled = readings.with_median("profile_kwh", demand, per="hour")
+    return profiled if readings.period == "hour" else profiled.drop("hour")
 
 
 def _overwrite(rows: DataFrame) -> DataFrame:
@@ -120,11 +121,14 @@ def heal(
 
 
 def escalate(readings: Panel, detector: DropDetector = DropDetector(), max_attempts: int = 3) -> DataFrame:
-    """Repair repeatedly, and tell the sites that were clean or healed from those that need a person."""
-    current = readings
+    """Repair repeatedly, and tell the sites that were clean or healed from those that need a person.
+
+    All attempts share one sort and none holds the lookups of another, so they do not add up in a task's memory.
+    """
+    current = readings.sorted_by_site().with_period("hour")
     for attempt in range(max_attempts):
         repaired = repair_drops(current, detector).with_columns({f"low_rows_{attempt}": F.col("low_rows")})
-        current = repaired.drop("low_rows", "was_repaired", "original_demand_kwh")
+        current = repaired.drop("low_rows", "was_repaired", "original_demand_kwh").with_crowded_stored()
 
     was_needed = [f"int(low_rows_{attempt} >= {detector.min_duration_hours})" for attempt in range(max_attempts)]
     sites = with_site_median(current).aggregate(

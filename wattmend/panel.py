@@ -42,6 +42,7 @@ class Panel:
     census: Census
     is_filtered: bool = False
     is_stored: bool = False
+    period: str | None = None
 
     @classmethod
     def of(
@@ -107,6 +108,10 @@ class Panel:
         copy = write(self.rows) if write else stage(self.rows, "readings")
         return replace(self._divide(copy, self.census), is_filtered=self.is_filtered, is_stored=True)
 
+    def with_crowded_stored(self) -> Panel:
+        """Compute the crowded sites now, so that later passes over them do not hold every earlier lookup again."""
+        return self._derive(self.regular, lambda rows: stage(rows, "crowded-readings"))
+
     def sorted_by_site(self) -> Panel:
         """Lay many stored readings out for a chain of windows by site: in tasks of bounded size, and sorted once."""
         if not (self.is_stored and outgrows_cores(self.spark, self.census.rows)):
@@ -124,6 +129,10 @@ class Panel:
     def with_columns(self, columns: Mapping[str, Column]) -> Panel:
         return replace(self.transform(lambda rows: rows.withColumns(columns)), is_stored=self.is_stored)
 
+    def with_period(self, per: str) -> Panel:
+        """Add ``"hour"`` or ``"date"`` once for a chain of operations by it, which then share one sort."""
+        return replace(self.with_columns({per: _PERIODS[per]()}), period=per)
+
     def drop(self, *columns: str) -> Panel:
         return replace(self.transform(lambda rows: rows.drop(*columns)), is_stored=self.is_stored)
 
@@ -294,6 +303,8 @@ class Panel:
     def _grouped(self, per: str | None) -> tuple[Panel, list[str]]:
         if per is None:
             return self, ["site_id"]
+        if per == self.period and per in self.regular.columns:
+            return self, ["site_id", per]
         return self.with_columns({per: _PERIODS[per]()}), ["site_id", per]
 
     def _groups(self, per: str | None = None) -> int:

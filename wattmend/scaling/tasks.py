@@ -5,12 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmend.scaling.limits import max_task_rows
+from wattmend.scaling.limits import max_task_rows, shuffle_partitions
 
 
 def outgrows_cores(spark: SparkSession, rows: int) -> bool:
-    """Whether ``rows`` are too many for one task per core."""
-    return rows > max_task_rows(spark) * spark.sparkContext.defaultParallelism
+    """Whether ``rows`` are too many for one task per core, or per shuffle partition where those are fewer."""
+    return rows > max_task_rows(spark) * min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
 def in_bounded_tasks(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
