@@ -1,13 +1,20 @@
 """What a task holds at once: its readings, sorted copies of them, and hash tables. The readings are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from wattmend.operators.quality import audit_grain
 from wattmend.operators.repair import escalate
 from wattmend.panel import Panel
 from wattmend.scaling.limits import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from wattmend.schemas import DEMAND
 
+HASH_BY_SITE_AND_MORE = re.compile(r"HashAggregate\(keys=\[site_id#\d+,")
+# Two readings in hour 0, one in hour 1, two in hour 4 and one in hour 6.
+UNEVEN = {"minutes": "array(0, 30, 60, 250, 299, 360)[n]", "demand": "array(NULL, NULL, 3, 4, 8, NULL)[n]"}
+
 
 def session_with(spark, settings):
     session = spark.newSession()
@@ -53,3 +60,17 @@ def test_a_crowded_site_does_not_keep_the_lookups_of_earlier_attempts(spark, cap
 def test_tasks_stay_small_with_fewer_shuffle_partitions_than_cores(spark, store):
     session = session_with(spark, {TASK_ROWS_SETTING: 400, "spark.sql.shuffle.partitions": 1})
     assert most_rows_of_a_task(escalate(fleet(session, 400, 2, store=store))) < 300
+
+
+def test_the_audit_sorts_once_and_hashes_no_hours(spark, capsys):
+    sites = audit_grain(fleet(spark, 1, 6, **UNEVEN))
+    plan = plan_of(sites, capsys)
+    assert plan.count("Sort [") == 1 and not HASH_BY_SITE_AND_MORE.search(plan)
+    assert sites.collect() == [("0", 6, 3, 3, 7, 3, 2, 2)]
+
+
+def test_the_audit_deals_many_crowded_sites_out_to_small_tasks(spark):
+    session = session_with(spark, {GROUP_ROWS_SETTING: 5, TASK_ROWS_SETTING: 120, "spark.sql.shuffle.partitions": 2})
+    sites = audit_grain(fleet(session, 200, 6, **UNEVEN))
+    assert most_rows_of_a_task(sites) < 40
+    assert sites.drop("site_id").collect() == [(6, 3, 3, 7, 3, 2, 2)] * 200
