@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from wattmend.operators.quality import audit_grain
+from wattmend.operators.quality import audit_grain, resample_hourly
 from wattmend.operators.repair import escalate
 from wattmend.panel import Panel
 from wattmend.scaling.limits import GROUP_ROWS_SETTING, TASK_ROWS_SETTING
@@ -74,3 +74,17 @@ def test_the_audit_deals_many_crowded_sites_out_to_small_tasks(spark):
     sites = audit_grain(fleet(session, 200, 6, **UNEVEN))
     assert most_rows_of_a_task(sites) < 40
     assert sites.drop("site_id").collect() == [(6, 3, 3, 7, 3, 2, 2)] * 200
+
+
+def test_resampling_hashes_no_hours(spark, capsys):
+    grid = resample_hourly(fleet(spark, 1, 6, **UNEVEN))
+    assert not HASH_BY_SITE_AND_MORE.search(plan_of(grid, capsys))
+    assert sorted(grid.select(F.hour("timestamp"), "reading_count", "demand_kwh", "is_filled").collect()) == [
+        (0, 2, None, False),
+        (1, 1, 3.0, False),
+        (2, 0, 3.0, True),
+        (3, 0, 3.0, True),
+        (4, 2, 6.0, False),
+        (5, 0, 6.0, True),
+        (6, 1, 6.0, True),
+    ]
